@@ -10,9 +10,11 @@ from pyspark.sql import functions as F
 
 from duebook.operators import history, star
 from duebook.operators.skew import look_up, measured
+from duebook.plans import build
 from duebook.session import run_concurrently
 from duebook.sources.warehouse import (
     DIM_CUSTOMER,
+    DIM_DATE,
     DIM_POLICY,
     FACT_TRANSACTION,
     PAYMENT_MART,
@@ -42,18 +44,23 @@ def upsert_facts(warehouse: Warehouse, staged: DataFrame) -> None:
 
 def upsert_dimensions(warehouse: Warehouse, staged: DataFrame) -> None:
     """Give each staged customer and policy one row, holding its latest attributes."""
+    merges = [
+        partial(_upsert_table, warehouse, DIM_CUSTOMER, history.latest_customers(staged)),
+        partial(_upsert_table, warehouse, DIM_POLICY, history.latest_policies(staged)),
+    ]
+    run_concurrently(warehouse.spark, merges)
 
-    def merge(table: Table, latest: DataFrame, key: str) -> None:
-        warehouse.recover(table)
-        warehouse.rewrite(table, _upsert(warehouse.read(table), measured(latest, "latest"), key))
 
-    run_concurrently(
-        warehouse.spark,
-        [
-            partial(merge, DIM_CUSTOMER, history.latest_customers(staged), "customer_id"),
-            partial(merge, DIM_POLICY, history.latest_policies(staged), "policy_id"),
-        ],
-    )
+def upsert_dates(warehouse: Warehouse, staged: DataFrame) -> None:
+    """Add the staged days that the date dimension lacks."""
+    _upsert_table(warehouse, DIM_DATE, star.dim_date(staged))
+
+
+def merge_extract(warehouse: Warehouse, extract: DataFrame) -> None:
+    """Stage a cleaned extract and merge it into all four tables of the star schema."""
+    staged = build.store_staging(warehouse, extract)
+    merges = (upsert_facts, upsert_dimensions, upsert_dates)
+    run_concurrently(warehouse.spark, [partial(merge, warehouse, staged) for merge in merges])
 
 
 def refresh_mart_months(warehouse: Warehouse, extract: DataFrame) -> list[int]:
@@ -64,6 +71,14 @@ def refresh_mart_months(warehouse: Warehouse, extract: DataFrame) -> list[int]:
     return months
 
 
+def _upsert_table(warehouse: Warehouse, dimension: Table, incoming: DataFrame) -> None:
+    """Merge rows into a dimension on its first column, which is its key."""
+    warehouse.recover(dimension)
+    key = dimension.schema.names[0]
+    merged = _upsert(warehouse.read(dimension), measured(incoming, dimension.name), key)
+    warehouse.rewrite(dimension, merged)
+
+
 def _upsert(stored: DataFrame, incoming: DataFrame, key: str) -> DataFrame:
     return look_up(stored, incoming.select(key), key, "left_anti").unionByName(incoming)
 

@@ -32,7 +32,7 @@ _MEASURES = {
         )
         for status in ("Paid", "Overdue", "Pending")
     },
-    "high_priority_transactions": rows_where("payment_priority = 'HIGH'"),
+    "high_priority_transactions": "sum((payment_priority = 'HIGH')::INTEGER)::BIGINT",
     "paid_transaction_rate_percent": percent(rows_where(PAID), _ROWS, 1),
     "collection_paid_rate_percent": percent(rows_where(PAID), _ROWS, 2),
     "total_revenue": rounded(_PREMIUM, 2),

@@ -15,7 +15,7 @@ FILE_ORDER = ("source_file", "split_start", "split_position")
 MAX_RECORDS_PER_PART = 2_000_000
 
 _DIALECT = {"header": True, "escape": '"', "charToEscapeQuoteEscaping": '"'}
-_CLEAN_DIALECT = {**_DIALECT, "lineSep": "\n", "dateFormat": "yyyy-MM-dd"}
+_CLEAN_DIALECT = {**_DIALECT, "dateFormat": "yyyy-MM-dd"}
 _WHOLE_CENTS = r"\A[+-]?[0-9]{1,16}(?:\.[0-9]{1,2}0*)?\z"
 
 
@@ -57,7 +57,7 @@ def write_clean_csv(transactions: DataFrame, path: str) -> None:
         transactions.select(*schemas.TRANSACTION_FIELDS)
         .write.mode("overwrite")
         .options(**_CLEAN_DIALECT, ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False)
-        .options(emptyValue="", maxRecordsPerFile=MAX_RECORDS_PER_PART)
+        .options(lineSep="\n", emptyValue="", maxRecordsPerFile=MAX_RECORDS_PER_PART)
         .csv(path)
     )
 

@@ -116,6 +116,7 @@ class Warehouse:
             raise UnfinishedTableError(f"{table} is unfinished in {self.root}; run its job again")
         rows = self._scan(table, self.path(table))
         if months is not None:
+            self._require_by_month(table)
             rows = rows.where(F.col(MONTH).isin(*months))
         return rows.drop(MONTH)
 
@@ -141,8 +142,8 @@ class Warehouse:
 
         The rows are stored beside the table first, so a stop at any point loses nothing.
         """
-        if months is not None and not self.is_by_month(table):
-            raise ValueError(f"{table} is not stored month by month; build it with by_month=True")
+        if months is not None:
+            self._require_by_month(table)
         self.recover(table)
         self._writer(table, rows, self.is_by_month(table), "static").save(self._pending_path(table))
         self._set_state(table, "pending", {"months": months})
@@ -165,6 +166,10 @@ class Warehouse:
         self._refresh_catalog(table)
         self._set_state(table, "pending", {})
 
+    def _require_by_month(self, table: Table) -> None:
+        if not self.is_by_month(table):
+            raise ValueError(f"{table} is not stored month by month; build it with by_month=True")
+
     def _layer_path(self, layer: str) -> str:
         return f"{files.qualified(self.spark, self.root)}/{layer}"
 
