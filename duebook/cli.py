@@ -53,7 +53,7 @@ def _clean(spark: SparkSession, options: argparse.Namespace) -> None:
     else:
         raw = csv_files.read_raw_csv(spark, options.source, options.format == "multiline-csv")
         cleaned = feed.clean_feed(raw, options.output, csv_files.FILE_ORDER)
-    _preview({"before cleaning": cleaned.raw_quality, "after cleaning": cleaned.clean_quality})
+    _preview(cleaned.reports)
 
 
 def _build(spark: SparkSession, options: argparse.Namespace) -> None:

@@ -4,10 +4,10 @@ The model is trained on snapshots of the book at earlier dates, whose outcomes w
 the cut-off, and is then applied to the snapshot at the cut-off.
 """
 
+from collections.abc import Sequence
 from datetime import date
-from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from duebook.functions.payments import is_lapsed, is_overdue
@@ -19,59 +19,70 @@ HORIZON_MONTHS = 6
 TRAINING_SNAPSHOTS = 2
 RECENT_DAYS = 92
 
-_FEATURES = ("overdue_log_odds", "recent_overdue", "last_overdue", "monthly", "silent")
-
 
 def fit(staged: DataFrame, cutoff: date, horizon_months: int = HORIZON_MONTHS) -> LogisticModel:
     """Learn from the transactions dated before the cut-off."""
     history = staged.where(F.col("transaction_date") < cutoff)
-    snapshots = (
-        _snapshot(history, cutoff, -steps_back * horizon_months, horizon_months)
-        for steps_back in range(1, TRAINING_SNAPSHOTS + 1)
-    )
-    lapsed = F.col("lapsed").cast("long")
-    return fit_logistic(reduce(DataFrame.unionByName, snapshots), _FEATURES, lapsed, 1 - lapsed)
+    shifts = [-steps_back * horizon_months for steps_back in range(1, TRAINING_SNAPSHOTS + 1)]
+    snapshots, lapsed = _snapshots(history, cutoff, shifts, horizon_months), F.col("lapsed")
+    return fit_logistic(snapshots, list(_features()), lapsed.cast("long"), (~lapsed).cast("long"))
 
 
 def score(
     model: LogisticModel, staged: DataFrame, cutoff: date, horizon_months: int = HORIZON_MONTHS
 ) -> DataFrame:
     """Each policy active at the cut-off, whether it then lapsed, and its predicted probability."""
-    return _snapshot(staged, cutoff, 0, horizon_months).select(
+    return _snapshots(staged, cutoff, [0], horizon_months).select(
         "policy_id", "lapsed", model.probability().alias("lapse_probability")
     )
 
 
-def _snapshot(staged: DataFrame, cutoff: date, shift_months: int, horizon_months: int) -> DataFrame:
-    """The policies active some months from the cut-off: features from before, outcome from after."""
+def _snapshots(
+    staged: DataFrame, cutoff: date, shifts: Sequence[int], horizon_months: int
+) -> DataFrame:
+    """The policies active at each shift, in months, from the cut-off; one pass serves them all."""
+
+    def shifted(months: int) -> Column:
+        return F.add_months(F.lit(cutoff), months)
+
+    records = [_record(shifted(shift), shifted(shift + horizon_months)) for shift in shifts]
+    return (
+        staged.where(F.col("transaction_date") < shifted(max(shifts) + horizon_months))
+        .groupBy("policy_id")
+        .agg(F.array(*records).alias("records"))
+        .select("policy_id", F.inline("records"))
+        .where("latest.active")
+        .withColumns({name: feature.cast("double") for name, feature in _features().items()})
+    )
+
+
+def _record(as_of: Column, horizon: Column) -> Column:
+    """Aggregate: a policy's record before a day, and whether it lapsed from then to the horizon."""
     day = F.col("transaction_date")
-    as_of = F.add_months(F.lit(cutoff), shift_months)
     known = day < as_of
+    recent = known & (F.datediff(as_of, day) <= RECENT_DAYS)
     state = F.struct(
         *BILLING_ORDER,
         F.col("policy_status").eqNullSafe(ACTIVE).alias("active"),
         F.col("payment_frequency").eqNullSafe("Monthly").alias("monthly"),
         is_overdue().alias("overdue"),
     )
-    recent = known & (F.datediff(as_of, day) <= RECENT_DAYS)
-    features = (
-        smoothed_log_odds(F.col("overdue"), F.col("billed"), PRIOR_OVERDUE, PRIOR_BILLED),
-        F.col("recently_overdue") / (F.col("recently_billed") + 1),
-        F.col("latest.overdue"),
-        F.col("latest.monthly"),
-        F.col("recently_billed") == 0,
-    )
-    return (
-        staged.where(day < F.add_months(F.lit(cutoff), shift_months + horizon_months))
-        .groupBy("policy_id")
-        .agg(
-            F.max(F.when(known, state)).alias("latest"),
-            F.count_if(known).alias("billed"),
-            F.count_if(known & is_overdue()).alias("overdue"),
-            F.count_if(recent).alias("recently_billed"),
-            F.count_if(recent & is_overdue()).alias("recently_overdue"),
-            F.bool_or(~known & is_lapsed()).alias("lapsed"),
-        )
-        .where("latest.active")
-        .withColumns({name: feature.cast("double") for name, feature in zip(_FEATURES, features)})
+    return F.struct(
+        F.max(F.when(known, state)).alias("latest"),
+        F.count_if(known).alias("billed"),
+        F.count_if(known & is_overdue()).alias("overdue"),
+        F.count_if(recent).alias("recently_billed"),
+        F.count_if(recent & is_overdue()).alias("recently_overdue"),
+        F.bool_or(~known & (day < horizon) & is_lapsed()).alias("lapsed"),
     )
+
+
+def _features() -> dict[str, Column]:
+    overdue, billed = F.col("overdue"), F.col("billed")
+    return {
+        "overdue_log_odds": smoothed_log_odds(overdue, billed, PRIOR_OVERDUE, PRIOR_BILLED),
+        "recent_overdue": F.col("recently_overdue") / (F.col("recently_billed") + 1),
+        "last_overdue": F.col("latest.overdue"),
+        "monthly": F.col("latest.monthly"),
+        "silent": F.col("recently_billed") == 0,
+    }

@@ -29,10 +29,10 @@ def score(model: LogisticModel, staged: DataFrame, cutoff: date) -> DataFrame:
     A score reads payment statuses of strictly earlier days only, so it is known at billing time.
     """
     due = F.col("transaction_date") >= cutoff
-    policy_day = F.struct("policy_id", "transaction_date").alias("policy_day")
-    history = _policy_days(staged).where(due).select(policy_day, *_HISTORY_FEATURES)
+    policy_day = ["policy_id", "transaction_date"]
+    history = _policy_days(staged).where(due).select(*policy_day, *_HISTORY_FEATURES)
     return (
-        look_up(staged.where(due).select("*", policy_day), history, "policy_day")
+        look_up(staged.where(due), history, policy_day)
         .withColumns(_own_features())
         .select(
             "transaction_id",
@@ -65,11 +65,12 @@ def _policy_days(staged: DataFrame) -> DataFrame:
         return F.sum(column).over(so_far) - F.col(column)
 
     share = F.col("overdue") / F.col("billed")
+    overdue, billed = before_today("overdue"), before_today("billed")
     history = (
-        smoothed_log_odds(before_today("overdue"), before_today("billed"), PRIOR_OVERDUE, PRIOR_BILLED),
+        smoothed_log_odds(overdue, billed, PRIOR_OVERDUE, PRIOR_BILLED),
         F.lag(share, 1, 0.0).over(in_order),
         F.lag(share, 2, 0.0).over(in_order),
-        (before_today("billed") == 0).cast("double"),
+        (billed == 0).cast("double"),
     )
     return (
         staged.groupBy("policy_id", "transaction_date")

@@ -6,8 +6,9 @@ from pyspark.sql import functions as F
 from duebook.functions.payments import is_overdue, is_pending, payment_priority, premium_where
 from duebook.operators.components import connected_components
 from duebook.operators.history import policy_timelines
-from duebook.operators.skew import look_up, measured
+from duebook.operators.skew import look_up
 from duebook.schemas import BILLING_ORDER, HIGH, MEDIUM, MONEY_TOTAL
+from duebook.sources.sizes import measured
 
 AGE_BUCKET_LIMITS = {"0-30": 30, "31-60": 60, "61-90": 90}
 OLDEST_AGE_BUCKET = "91+"

@@ -6,8 +6,9 @@ from pyspark.sql import functions as F
 from duebook.functions.dates import month_number
 from duebook.operators.history import policy_timelines
 from duebook.operators.ordered import OrderedGroups
-from duebook.operators.skew import look_up, measured
+from duebook.operators.skew import look_up
 from duebook.schemas import BILLING_ORDER, BILLING_PERIOD_MONTHS
+from duebook.sources.sizes import measured
 
 
 def suspected_double_charges(staged: DataFrame, within_days: int = 3) -> DataFrame:

@@ -16,9 +16,8 @@ def duplicate_keys(rows: DataFrame, key: str, count_as: str = "dup_count") -> Da
 
 def null_counts(rows: DataFrame, columns: Mapping[str, str]) -> DataFrame:
     """One row with the nulls of each column, under the name it maps to; all null for no rows."""
-    return rows.agg(
-        *(F.sum(F.col(column).isNull().cast("long")).alias(name) for column, name in columns.items())
-    )
+    nulls = (F.sum(F.isnull(column).cast("long")).alias(name) for column, name in columns.items())
+    return rows.agg(*nulls)
 
 
 def orphans(rows: DataFrame, parent: DataFrame, key: str) -> DataFrame:
@@ -33,8 +32,14 @@ def unexpected_values(rows: DataFrame, column: str, allowed: Sequence[str]) -> D
 
 def row_counts(tables: Mapping[str, DataFrame], name_as: str = "table_name") -> DataFrame:
     """One row per table, with its name and its ``row_count``."""
-    counts = (
-        rows.agg(F.lit(name).alias(name_as), F.count("*").alias("row_count"))
-        for name, rows in tables.items()
-    )
-    return reduce(DataFrame.unionByName, counts)
+    ones = {name: rows.select(F.lit(1)) for name, rows in tables.items()}
+    return totals(ones).toDF(name_as, "row_count")
+
+
+def totals(counts: Mapping[str, DataFrame]) -> DataFrame:
+    """The ``name`` and ``total`` of each one-column table, 0 if it is empty, in a single stage."""
+    spark = next(iter(counts.values())).sparkSession
+    zeros = spark.range(1, numPartitions=1).select(F.explode(F.lit(list(counts))), F.lit(0))
+    named = (table.select(F.lit(name), "*") for name, table in counts.items())
+    everything = reduce(DataFrame.union, named, zeros).toDF("name", "count")
+    return everything.groupBy("name").agg(F.sum("count").alias("total"))

@@ -1,13 +1,15 @@
 """Turning raw feed records into typed, complete and unique transactions."""
 
+import operator
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from duebook.functions import parsing, text
 from duebook.operators.ordered import first_per_key
-from duebook.schemas import CATEGORY_FIELDS, TRANSACTION_FIELDS
+from duebook.schemas import CATEGORY_FIELDS, KNOWN_VALUES, TRANSACTION_FIELDS
 
 FEED_ORDER = ("feed_seq",)
 
@@ -25,8 +27,7 @@ def null_missing(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
 
 def standardize_text(rows: DataFrame, columns: Sequence[str] = CATEGORY_FIELDS) -> DataFrame:
     """Strip and title-case the columns. Missing values give null, white space alone empty text."""
-    present = null_missing(rows, columns)
-    return present.withColumns({name: text.standardize(F.col(name)) for name in columns})
+    return rows.withColumns({name: _standardized(name) for name in columns})
 
 
 def coerce_id(rows: DataFrame, column: str = "transaction_id") -> DataFrame:
@@ -81,8 +82,20 @@ def clean_transactions(raw: DataFrame, order: Sequence[str] = FEED_ORDER) -> Dat
     return drop_incomplete(first_records(raw, order))
 
 
+def is_usable() -> Column:
+    """Whether a raw record is complete and valid, so that cleaning keeps it unless it repeats."""
+    return ~reduce(operator.or_, map(is_unusable, TRANSACTION_FIELDS))
+
+
 def is_unusable(field: str) -> Column:
     """Whether a field of a raw record is missing or invalid, so that cleaning drops the record."""
     if field in _TYPED_FIELDS:
         return _TYPED_FIELDS[field](F.col(field)).isNull()
     return parsing.is_missing(F.col(field))
+
+
+def _standardized(field: str) -> Column:
+    """Nearly every value is a known one, which a comparison settles without any pattern match."""
+    value = F.col(field)
+    is_known = value.isin(*KNOWN_VALUES.get(field, ()))
+    return F.when(is_known, value).when(~parsing.is_missing(value), text.standardize(value))

@@ -11,8 +11,9 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from duebook.operators.skew import is_small, look_up
+from duebook.operators.skew import look_up
 from duebook.sources.scratch import materialize
+from duebook.sources.sizes import is_small
 
 
 def connected_components(links: DataFrame) -> DataFrame:

@@ -9,8 +9,9 @@ from pyspark.sql import functions as F
 
 from duebook.functions.csv_fields import line_content, split_fields, unquote
 from duebook.operators.cleaning import null_missing
-from duebook.operators.skew import look_up, measured
+from duebook.operators.skew import look_up
 from duebook.schemas import TRANSACTION_FIELDS
+from duebook.sources.sizes import measured
 
 LINE_ORDER = ("file_id", "line_no")
 

@@ -1,69 +1,29 @@
-"""Profiles of the feed before and after cleaning, and accounts of what cleaning discards."""
+"""Accounts of what cleaning discards: record by record, file by file and id by id."""
 
-import operator
-from functools import reduce
-
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from duebook.functions import parsing
-from duebook.functions.dates import utc_day
 from duebook.functions.payments import premium_where
-from duebook.operators.cleaning import FEED_ORDER, coerce_id, is_unusable
+from duebook.operators.cleaning import FEED_ORDER, is_unusable, is_usable
 from duebook.operators.ordered import first_per_key
-from duebook.operators.skew import look_up, measured
-from duebook.schemas import MONEY_TOTAL, TRANSACTION_FIELDS
-
-LATE_AFTER_DAYS = 30
-
-_OTHER_FIELDS = tuple(name for name in TRANSACTION_FIELDS if name != "transaction_id")
-
-
-def raw_quality_report(raw: DataFrame) -> DataFrame:
-    """One row: records received, repeats of an id, and missing values per field.
-
-    A date or premium that is present but unreadable is not missing yet.
-    """
-    records = coerce_id(raw)
-    # Counted apart, so that the shuffle carries the ids alone and not a dozen counters with each.
-    distinct_ids = records.select("transaction_id").distinct().agg(F.count("*")).scalar()
-    missing = {
-        "missing_transaction_id": F.col("transaction_id").isNull(),
-        **{f"missing_{name}": parsing.is_missing(F.col(name)) for name in _OTHER_FIELDS},
-    }
-    counts = records.agg(
-        F.count("*").alias("rows_received"),
-        *(F.count_if(condition).alias(name) for name, condition in missing.items()),
-    )
-    repeats = (F.col("rows_received") - distinct_ids).alias("duplicate_transaction_ids")
-    return counts.select("rows_received", repeats, *missing)
-
-
-def clean_quality_report(first_records: DataFrame) -> DataFrame:
-    """One row: records written and removed as incomplete, and the defects left in those written."""
-    null_cells = sum(F.col(name).isNull().cast("long") for name in TRANSACTION_FIELDS)
-    written = F.col("null_cells") == 0
-    per_id = (
-        first_records.select("transaction_id", null_cells.alias("null_cells"))
-        .groupBy("transaction_id")
-        .agg(
-            F.count_if(written).alias("rows_written"),
-            F.count_if(~written).alias("rows_removed"),
-            F.greatest(F.count_if(written) - 1, F.lit(0)).alias("remaining_duplicate_ids"),
-            F.sum(F.when(written, F.col("null_cells"))).alias("remaining_missing_values"),
-        )
-        .drop("transaction_id")
-    )
-    return per_id.agg(*(_sum_or_zero(name) for name in per_id.columns))
+from duebook.operators.skew import look_up
+from duebook.schemas import DETAIL_FIELDS, MONEY_TOTAL, TRANSACTION_FIELDS
+from duebook.sources.scratch import materialize
 
 
 def rejected_records(raw: DataFrame) -> DataFrame:
     """Every raw record that cleaning discards, with its ``reason`` and its ``bad_fields``."""
-    keyed = _with_id_key(raw)
-    repeated = F.col("feed_seq") > F.col("first_feed_seq")
+    keyed = _with_id(raw)
+    repeated_ids = _repeated_ids(keyed)
+    # A join matches no null, yet the records without a readable id count as one id.
+    unreadable = F.col("id").isNull()
+    first_unreadable = repeated_ids.where(unreadable).agg(F.min("first_feed_seq")).scalar()
+    first = F.when(unreadable, first_unreadable).otherwise(F.col("first_feed_seq"))
+    repeated = F.col("feed_seq") > first
     bad_fields = F.concat_ws(",", *(F.when(is_unusable(name), name) for name in TRANSACTION_FIELDS))
     return (
-        look_up(keyed, _repeated_ids(keyed), "id_key")
+        look_up(keyed, repeated_ids, "id")
         .withColumn("bad_fields", bad_fields)
         .where(repeated | (F.col("bad_fields") != ""))
         .withColumn("reason", F.when(repeated, "duplicate_id").otherwise("incomplete"))
@@ -73,12 +33,12 @@ def rejected_records(raw: DataFrame) -> DataFrame:
 
 def funnel_by_file(raw: DataFrame) -> DataFrame:
     """Per delivered file: how many of its records were repeats, were removed and were written."""
-    verdicts = raw.select(
+    verdicts = _with_id(raw).select(
         "source_file",
         "feed_seq",
-        parsing.parse_id(F.col("transaction_id")).alias("id"),
+        "id",
         parsing.parse_premium(F.col("premium_amount")).alias("premium_amount"),
-        _is_usable().alias("usable"),
+        is_usable().alias("usable"),
     )
     usable = F.col("usable")
     cleaned = (
@@ -108,15 +68,14 @@ def funnel_by_file(raw: DataFrame) -> DataFrame:
 
 def id_conflicts(raw: DataFrame) -> DataFrame:
     """Per repeated id: how many versions arrived, and whether a bad first one hid a sound one."""
-    keyed = _with_id_key(raw)
-    readable = _repeated_ids(keyed).where(F.col("id_key.id").isNotNull())
+    keyed = _with_id(raw)
     versions = (
-        look_up(keyed, readable.select("id_key"), "id_key", "left_semi")
-        .groupBy(F.col("id_key.id").alias("id"), *_OTHER_FIELDS)
+        look_up(keyed, _repeated_ids(keyed).select("id"), "id", "left_semi")
+        .groupBy("id", *DETAIL_FIELDS)
         .agg(
             F.count("*").alias("copies"),
             F.min("feed_seq").alias("arrived"),
-            F.bool_or(_is_usable()).alias("usable"),
+            F.bool_or(is_usable()).alias("usable"),
         )
     )
     return versions.groupBy(F.col("id").alias("transaction_id")).agg(
@@ -127,44 +86,17 @@ def id_conflicts(raw: DataFrame) -> DataFrame:
     )
 
 
-def daily_feed_quality(raw: DataFrame, late_after_days: int = LATE_AFTER_DAYS) -> DataFrame:
-    """Volume and defects per UTC day of delivery. Works on a table or on a stream."""
-    day, premium = F.col("transaction_date"), F.col("premium_amount")
-    incomplete = reduce(operator.or_, (parsing.is_missing(F.col(c)) for c in TRANSACTION_FIELDS))
-    bad_premium = parsing.premium_outcome(premium).isin(parsing.INVALID, parsing.NEGATIVE)
-    late = F.datediff("received_day", parsing.parse_date(day)) > late_after_days
-    return (
-        raw.withColumn("received_day", utc_day(F.col("received_at")))
-        .groupBy("received_day")
-        .agg(
-            F.count("*").alias("rows_received"),
-            F.count_if(incomplete).alias("rows_with_missing"),
-            F.count_if(parsing.date_outcome(day) == parsing.INVALID).alias("invalid_dates"),
-            F.count_if(bad_premium).alias("bad_premiums"),
-            F.count_if(late).alias("late_rows"),
-        )
-    )
-
-
-def _sum_or_zero(column: str) -> Column:
-    return F.coalesce(F.sum(column), F.lit(0)).alias(column)
-
-
-def _is_usable() -> Column:
-    return ~reduce(operator.or_, map(is_unusable, TRANSACTION_FIELDS))
-
-
-def _with_id_key(raw: DataFrame) -> DataFrame:
-    """Add the integer id inside a struct, where a join treats null as equal to null."""
-    return raw.withColumn("id_key", F.struct(parsing.parse_id(F.col("transaction_id")).alias("id")))
+def _with_id(raw: DataFrame) -> DataFrame:
+    """Add the transaction id as the integer ``id``, keeping its text."""
+    return raw.withColumn("id", parsing.parse_id(F.col("transaction_id")))
 
 
 def _repeated_ids(keyed: DataFrame) -> DataFrame:
-    """The ids held by several records, with the position of the first."""
+    """The ids held by several records, null included, with the position of the first."""
     repeated = (
-        keyed.groupBy(F.col("id_key.id").alias("id"))
+        keyed.groupBy("id")
         .agg(F.min("feed_seq").alias("first_feed_seq"), F.count("*").alias("records"))
         .where(F.col("records") > 1)
-        .select(F.struct("id").alias("id_key"), "first_feed_seq")
+        .drop("records")
     )
-    return measured(repeated, "repeated-ids")
+    return materialize(repeated, "repeated-ids")

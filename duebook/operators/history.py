@@ -8,8 +8,9 @@ from duebook.functions.dates import calendar_parts
 from duebook.functions.payments import payment_priority
 from duebook.functions.rounding import ratio
 from duebook.operators.ordered import OrderedGroups, first_per_key
-from duebook.operators.skew import look_up, measured
+from duebook.operators.skew import look_up
 from duebook.schemas import BILLING_ORDER, POLICY_ATTRIBUTES
+from duebook.sources.sizes import measured
 
 
 def policy_timelines(staged: DataFrame) -> OrderedGroups:

@@ -13,7 +13,8 @@ from dataclasses import dataclass, replace
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from duebook.operators.skew import is_small, slice_sample
+from duebook.operators.skew import bounded_slice_sample
+from duebook.sources.sizes import is_small
 
 _POSITION, _CUTS_PASSED = "_position", "_cuts_passed"
 _SLICE, _LENT, _CONTINUES, _CARRY = "_slice", "_lent", "_continues", "_carry"
@@ -118,7 +119,7 @@ def _find_cuts(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> tu
 
     They are fixed here, so that every use of the slices and every retried task sees the same ones.
     """
-    sample, per_slice = slice_sample(rows.select(*keys, *order))
+    sample, per_slice = bounded_slice_sample(rows.select(*keys, *order))
     place = F.row_number().over(Window.partitionBy(*keys).orderBy(*order))
     cuts = (
         sample.withColumn(_SLICE, F.floor((place - 1) / per_slice))

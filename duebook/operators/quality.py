@@ -2,7 +2,6 @@
 
 from collections.abc import Mapping
 from dataclasses import replace
-from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -10,7 +9,6 @@ from pyspark.sql import functions as F
 from duebook import schemas
 from duebook.operators import checks
 from duebook.operators.reconciliation import layer_reconciliation
-from duebook.operators.skew import look_up, measured
 from duebook.operators.star import Mart, StarSchema, mart_rows
 from duebook.operators.subtotals import grouped, row_count
 
@@ -88,14 +86,9 @@ def warehouse_findings(staged: DataFrame, star: StarSchema, mart: Mart) -> dict[
 
 def scorecard(findings: Mapping[str, DataFrame]) -> DataFrame:
     """One row per check of ``warehouse_findings``: its ``violations`` and whether it ``passed``."""
-    scores = (
-        found.agg(F.lit(name).alias("check_name"), F.sum(_violations(name, found)).alias("found"))
-        for name, found in findings.items()
-    )
-    violations = F.coalesce("found", F.lit(0))
-    return reduce(DataFrame.unionByName, scores).select(
-        "check_name", violations.alias("violations"), (violations == 0).alias("passed")
-    )
+    counts = {name: found.select(_violations(name, found)) for name, found in findings.items()}
+    scores = checks.totals(counts).toDF("check_name", "violations")
+    return scores.withColumn("passed", F.col("violations") == 0)
 
 
 def _violations(check: str, found: DataFrame) -> Column:
@@ -109,20 +102,7 @@ def _violations(check: str, found: DataFrame) -> Column:
 
 def duplicate_mart_transactions(mart: Mart) -> DataFrame:
     """Transactions that the mart counts more than once, through repeated facts or keys."""
-    if not isinstance(mart, StarSchema):
-        return checks.duplicate_keys(mart, "transaction_id", "duplicate_count")
-
-    # A fact's mart rows are the product of its matches, so the rows need not be produced.
-    facts = mart.facts.select("transaction_id", "customer_id", "policy_id")
-    weighted = facts.withColumn("mart_rows", F.lit(1))
-    for key, dimension in (("policy_id", mart.policies), ("customer_id", mart.customers)):
-        repeated = measured(checks.duplicate_keys(dimension, key), "repeated-keys")
-        weighted = (
-            look_up(weighted, repeated, key, keys_from=facts)
-            .withColumn("mart_rows", F.col("mart_rows") * F.coalesce("dup_count", F.lit(1)))
-            .drop(key, "dup_count")
-        )
-    counts = weighted.groupBy("transaction_id").agg(row_count().alias("duplicate_count"))
+    counts = grouped(mart, "transaction_id").agg(row_count().alias("duplicate_count"))
     return counts.where(F.col("duplicate_count") > 1)
 
 

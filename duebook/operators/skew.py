@@ -5,93 +5,92 @@ rows than one task should take, and each such key is spread over several *slices
 decides where rows are processed, never which rows come out.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from duebook.sources.scratch import materialize
+from duebook.sources.sizes import is_small
 
 SLICE_ROWS_SETTING = "spark.duebook.sliceRows"
 DEFAULT_SLICE_ROWS = 100_000
+SAMPLE_ROWS_PER_SLICE = 32
 
-# Slices grow once a table would need more than this many. That bounds the sample at about a
-# million rows, and every list of hot keys or slice boundaries at about MAX_SLICES entries.
+# Bounds the slices of one key, and every list of hot keys or slice boundaries.
 MAX_SLICES = 32_768
-SAMPLE_ROWS_PER_SLICE = 32
 
+_FILTERING_JOINS = ("left_semi", "left_anti")
 _HOT_KEY, _SLICES, _SALT = "_hot_key", "_slices", "_salt"
 
 
-def estimated_bytes(rows: DataFrame) -> int:
-    """Spark's own size estimate, which comes from file sizes and runs no job."""
-    return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
-
-
-def is_small(rows: DataFrame) -> bool:
-    """Whether the rows are within ``spark.sql.autoBroadcastJoinThreshold``, and so fit any task."""
-    limit = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return estimated_bytes(rows) <= limit
-
-
-def measured(rows: DataFrame, label: str) -> DataFrame:
-    """The same rows with a size that ``is_small`` can trust.
-
-    Spark estimates an aggregate to be as large as its input. Storing it shows its true size, which
-    often spares the other side of a join its shuffle.
-    """
-    return rows if is_small(rows) else materialize(rows, label)
-
-
-def slice_sample(rows: DataFrame) -> tuple[DataFrame, int]:
-    """A bounded sample of the rows, and how many sampled rows stand for one slice."""
+def slice_sample(rows: DataFrame, min_slice_rows: int = 1) -> tuple[DataFrame, int]:
+    """A thin sample of the rows, and how many sampled rows stand for one slice."""
     wanted = int(rows.sparkSession.conf.get(SLICE_ROWS_SETTING, str(DEFAULT_SLICE_ROWS)))
-    slice_rows = max(wanted, rows.count() // MAX_SLICES + 1)
+    slice_rows = max(wanted, min_slice_rows)
     per_slice = min(SAMPLE_ROWS_PER_SLICE, slice_rows)
     return rows.sample(fraction=per_slice / slice_rows, seed=0), per_slice
 
 
-def hot_keys(rows: DataFrame, key: str) -> DataFrame | None:
+def bounded_slice_sample(rows: DataFrame) -> tuple[DataFrame, int]:
+    """A ``slice_sample`` of about a million rows at most, for which slices grow with the table."""
+    return slice_sample(rows, min_slice_rows=rows.count() // MAX_SLICES + 1)
+
+
+def hot_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame | None:
     """The keys that need several slices and how many each needs, or None if there is no such key.
 
+    Only the heaviest ``MAX_SLICES`` keys are listed; any other holds too small a share to matter.
     The list is fixed here, so that both sides of a join and every retried task see the same one.
     """
     if is_small(rows):
         return None
-    sample, per_slice = slice_sample(rows.select(F.col(key).alias(_HOT_KEY)))
-    slices = F.ceil(F.count("*") / per_slice).alias(_SLICES)
-    hot = sample.groupBy(_HOT_KEY).agg(slices).where(F.col(_SLICES) > 1).toArrow()
+    sample, per_slice = slice_sample(rows.select(*keys))
+    slices = F.least(F.ceil(F.count("*") / per_slice), F.lit(MAX_SLICES))
+    hot = (
+        sample.groupBy(*keys)
+        .agg(slices.alias(_SLICES))
+        .where(F.col(_SLICES) > 1)
+        .select(F.struct(*keys).alias(_HOT_KEY), _SLICES)
+        .orderBy(F.desc(_SLICES))
+        .limit(MAX_SLICES)
+        .toArrow()
+    )
     return rows.sparkSession.createDataFrame(hot) if hot.num_rows else None
 
 
 def look_up(
     rows: DataFrame,
     table: DataFrame,
-    key: str,
+    on: str | Sequence[str],
     how: str = "left",
     *,
     keys_from: DataFrame | None = None,
-    spread_by: Column | None = None,
 ) -> DataFrame:
-    """Join many rows to a lookup table on the column ``key``, whatever their sizes and skew.
+    """Join many rows to a lookup table on columns of the same name, whatever their sizes and skew.
+
+    A hot key's rows are spread by the partition they arrive in, which separates even identical
+    rows and is the same when a task is retried.
 
     Args:
         how: ``left``, ``inner``, ``left_semi`` or ``left_anti``.
         keys_from: where to sample for hot keys, if ``rows`` is costly to compute twice.
-        spread_by: an integer that varies among the rows of a hot key. The default, the partition a
-            row arrives in, spreads even identical rows and is the same when a task is retried.
     """
-    if how not in ("left", "inner", "left_semi", "left_anti"):
+    if how not in ("left", "inner", *_FILTERING_JOINS):
         raise ValueError(f"a lookup cannot be a {how} join")
+    keys = [on] if isinstance(on, str) else list(on)
     if is_small(table):
-        return rows.join(F.broadcast(table), key, how)
-    hot = hot_keys(rows if keys_from is None else keys_from, key)
+        return rows.join(F.broadcast(table), keys, how)
+    if how in _FILTERING_JOINS:
+        table = table.select(*keys).distinct()
+    hot = hot_keys(rows if keys_from is None else keys_from, keys)
     if hot is None:
-        return rows.join(table, key, how)
+        return rows.join(table, keys, how)
 
     def salted(side: DataFrame, salt: Column) -> DataFrame:
-        marked = side.join(F.broadcast(hot), F.col(key).eqNullSafe(F.col(_HOT_KEY)), "left")
-        return marked.select(*side.columns, salt.alias(_SALT))
+        is_hot = [F.col(key).eqNullSafe(F.col(_HOT_KEY)[key]) for key in keys]
+        return side.join(F.broadcast(hot), is_hot, "left").select(*side.columns, salt.alias(_SALT))
 
     slices = F.coalesce(_SLICES, F.lit(1))
-    one_slice = F.pmod(F.spark_partition_id() if spread_by is None else spread_by, slices)
-    every_slice = F.explode(F.sequence(F.lit(0), slices - 1))
-    return salted(rows, one_slice).join(salted(table, every_slice), [key, _SALT], how).drop(_SALT)
+    in_one_slice = salted(rows, F.pmod(F.spark_partition_id(), slices))
+    in_every_slice = salted(table, F.explode(F.sequence(F.lit(0), slices - 1)))
+    return in_one_slice.join(in_every_slice, [*keys, _SALT], how).drop(_SALT)

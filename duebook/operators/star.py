@@ -14,7 +14,8 @@ from pyspark.sql.types import StringType
 from duebook import schemas
 from duebook.functions.dates import calendar_parts
 from duebook.functions.payments import payment_priority
-from duebook.operators.skew import look_up, measured
+from duebook.operators.skew import look_up
+from duebook.sources.sizes import measured
 
 
 def staging(extract: DataFrame) -> DataFrame:

@@ -12,12 +12,16 @@ from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from duebook.functions.payments import payment_priority
-from duebook.operators.skew import is_small, look_up
+from duebook.operators.skew import look_up
 from duebook.operators.star import Mart, StarSchema
+from duebook.sources.sizes import gathered_if_tiny, is_small, measured
 
 _ADDITIVE = ("mart_rows", "priced_rows", "premium")
 _MEASURES = (*_ADDITIVE, "smallest", "largest")
 
+# A policy is billed about once a month, so subtotals that keep these apart are as many as facts.
+_AS_FINE_AS_FACTS = frozenset({"month", "date_key", "transaction_date", "transaction_id"})
+
 
 def subtotals(mart: Mart, *columns: str) -> DataFrame:
     """Subtotals that keep the given mart columns apart; a combination may have many rows.
@@ -43,20 +47,16 @@ def joined_subtotals(
 
     Lookup rows that agree in those columns become one row with a weight, so repeated keys multiply
     measures instead of rows. Before a join that needs a shuffle, the facts are first added up by
-    the keys that remain, which also shrinks a hot customer or policy.
+    the keys that remain, wherever that leaves fewer rows.
     """
     parts = _one_each(facts)
     grain = [name for name in columns if name in facts.columns] + list(lookups)
     for key, lookup in lookups.items():
         attributes = [name for name in columns if name in lookup.columns]
-        weights = lookup.groupBy(key, *attributes).agg(F.count("*").alias("weight"))
-        if not attributes:
-            weights = weights.where(F.col("weight") > 1)
-        if not is_small(weights):
+        weights = _weights(lookup, key, attributes)
+        if not is_small(weights) and _AS_FINE_AS_FACTS.isdisjoint(grain):
             parts = _combine(parts, grain)
-        parts = look_up(parts, weights, key, keys_from=facts, spread_by=F.xxhash64(*grain))
-        weight = F.coalesce("weight", F.lit(1))
-        parts = parts.withColumns({name: F.col(name) * weight for name in _ADDITIVE}).drop("weight")
+        parts = _weighted(look_up(parts, weights, key, keys_from=facts))
         grain = [name for name in grain if name != key] + attributes
     return parts
 
@@ -98,6 +98,25 @@ def _one_each(rows: DataFrame) -> DataFrame:
     )
 
 
+def _weights(lookup: DataFrame, key: str, attributes: Sequence[str]) -> DataFrame:
+    """The lookup's distinct rows in the given columns, each with its number as ``weight``.
+
+    A lookup that supplies no column matters only where its key repeats. In a sound warehouse that
+    is nowhere, and the facts are not shuffled for it however large it is.
+    """
+    needed = gathered_if_tiny(lookup.select(key, *attributes))
+    weights = needed.groupBy(*needed.columns).agg(F.count("*").alias("weight"))
+    return weights if attributes else measured(weights.where(F.col("weight") > 1), "repeated-keys")
+
+
+def _weighted(parts: DataFrame) -> DataFrame:
+    weight = F.col("weight")
+    scaled = {
+        name: F.when(weight > 1, F.col(name) * weight).otherwise(F.col(name)) for name in _ADDITIVE
+    }
+    return parts.withColumns(scaled).drop("weight")
+
+
 def _combine(parts: DataFrame, columns: Sequence[str]) -> DataFrame:
     return parts.groupBy(*columns).agg(
         *(F.sum(name).alias(name) for name in _ADDITIVE),

@@ -6,6 +6,7 @@ from duebook.operators import dashboard, quality, reconciliation, reports
 from duebook.operators.star import Mart, StarSchema
 from duebook.sources.results import write_result, write_results
 from duebook.sources.scratch import materialize
+from duebook.sources.sizes import gathered_if_tiny
 
 # These only add rows up, so one summary of the mart serves them all.
 SUMMARY_ANALYSES = (
@@ -34,19 +35,24 @@ ROW_ANALYSES = (
 )
 
 
+def stored_summary(mart: DataFrame) -> DataFrame:
+    """Scan the mart once for the summary that stands in for it in every grouped report."""
+    return gathered_if_tiny(materialize(reports.report_summary(mart), "mart-summary"))
+
+
 def run_quality_checks(
     staged: DataFrame, star: StarSchema, mart: Mart, output: str
 ) -> dict[str, DataFrame]:
     """Write and return the findings of all ten checks and their ``scorecard``."""
     findings = write_results(quality.warehouse_findings(staged, star, mart), output)
-    return {**findings, "scorecard": write_result(quality.scorecard(findings), f"{output}/scorecard")}
+    return findings | write_results({"scorecard": quality.scorecard(findings)}, output)
 
 
 def run_analyses(
     staged: DataFrame, facts: DataFrame, mart: DataFrame, output: str
 ) -> dict[str, DataFrame]:
     """Write and return all twenty business and quality results of one stored mart."""
-    summary = materialize(reports.report_summary(mart), "mart-summary")
+    summary = stored_summary(mart)
     results = {
         **{analysis.__name__: analysis(mart) for analysis in ROW_ANALYSES},
         **{analysis.__name__: analysis(summary) for analysis in SUMMARY_ANALYSES},

@@ -10,7 +10,6 @@ from duebook.plans import analysis, feed
 from duebook.session import run_concurrently
 from duebook.sources import csv_files
 from duebook.sources.results import write_results
-from duebook.sources.scratch import materialize
 from duebook.sources.warehouse import (
     DIM_CUSTOMER,
     DIM_DATE,
@@ -84,7 +83,7 @@ def build_warehouse(warehouse: Warehouse, extract: DataFrame, output: str) -> di
     and their ``scorecard``. A check that fails does not stop the build.
     """
     build_tables(warehouse, extract)
-    summary = materialize(reports.report_summary(warehouse.read(PAYMENT_MART)), "mart-summary")
+    summary = analysis.stored_summary(warehouse.read(PAYMENT_MART))
     results = {report.__name__: report(summary) for report in BUILD_REPORTS}
     layers = (STAGING, FACT_TRANSACTION, PAYMENT_MART)
     results["layer_row_counts"] = stored_row_counts(warehouse, layers)
@@ -107,9 +106,4 @@ def feed_to_reports(
     Returns the results of ``build_warehouse`` and the feed's two quality reports.
     """
     cleaned = feed.clean_feed(raw, output, order)
-    extract = csv_files.read_clean_csv(warehouse.spark, cleaned.csv_path)
-    return {
-        "raw_quality_report": cleaned.raw_quality,
-        "clean_quality_report": cleaned.clean_quality,
-        **build_warehouse(warehouse, extract, output),
-    }
+    return cleaned.reports | build_warehouse(warehouse, cleaned.extract, output)

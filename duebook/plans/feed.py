@@ -3,55 +3,61 @@
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
 from duebook import schemas
-from duebook.operators import cleaning, deliveries, feed_audit
+from duebook.operators import cleaning, deliveries, feed_audit, feed_profile
 from duebook.session import run_concurrently
 from duebook.sources import csv_files
-from duebook.sources.results import write_result
-from duebook.sources.scratch import materialize
+from duebook.sources.results import write_result, write_results
 
 
 @dataclass(frozen=True)
 class CleanedFeed:
-    """What a cleaning job leaves behind."""
+    """What a cleaning job leaves behind.
 
-    transactions: DataFrame
-    csv_path: str
-    raw_quality: DataFrame
-    clean_quality: DataFrame
+    Attributes:
+        extract: the clean CSV as it reads back, in which empty text has become null.
+        reports: ``raw_quality_report`` and ``clean_quality_report``, as stored.
+    """
+
+    extract: DataFrame
+    reports: dict[str, DataFrame]
+
+    def transactions(self) -> DataFrame:
+        """The clean rows as they were written. None held a null, so a null was empty text."""
+        return self.extract.fillna("")
 
 
-def clean_feed(raw: DataFrame, output: str, order: Sequence[str] = cleaning.FEED_ORDER) -> CleanedFeed:
+def clean_feed(
+    raw: DataFrame, output: str, order: Sequence[str] = cleaning.FEED_ORDER
+) -> CleanedFeed:
     """Profile and clean raw records, which the ``order`` columns put in order of delivery.
 
-    Replaces ``raw_quality_report``, ``clean_csv`` and ``clean_quality_report`` in ``output``.
+    Replaces ``raw_quality_report``, ``clean_csv`` and ``clean_quality_report`` in ``output``. The
+    feed is read once: both reports are observed on the rows as they pass to the CSV writer. Spark
+    counts each task of a writing stage once, however often it runs, so the reports are exact.
     """
     spark, csv_path = raw.sparkSession, f"{output}/clean_csv"
-    raw_quality, first = run_concurrently(
-        spark,
-        [
-            lambda: write_result(feed_audit.raw_quality_report(raw), f"{output}/raw_quality_report"),
-            lambda: materialize(cleaning.first_records(raw, order), "first-records"),
-        ],
-    )
-    transactions = cleaning.drop_incomplete(first)
-    report = feed_audit.clean_quality_report(first)
-    clean_quality, _ = run_concurrently(
-        spark,
-        [
-            lambda: write_result(report, f"{output}/clean_quality_report"),
-            lambda: csv_files.write_clean_csv(transactions, csv_path),
-        ],
+    before, after = Observation(), Observation()
+    first_records = (
+        feed_profile.profiled_first_records(raw, order)
+        .observe(before, *feed_profile.raw_quality_measures())
+        .observe(after, *feed_profile.clean_quality_measures())
     )
-    return CleanedFeed(transactions, csv_path, raw_quality, clean_quality)
+    csv_files.write_clean_csv(cleaning.drop_incomplete(first_records), csv_path)
+    reports = {
+        "raw_quality_report": _as_report(spark, before),
+        "clean_quality_report": _as_report(spark, after),
+    }
+    return CleanedFeed(csv_files.read_clean_csv(spark, csv_path), write_results(reports, output))
 
 
 def accept_deliveries(lines: DataFrame, output: str) -> DataFrame:
     """The readable records of delivered files. Replaces ``rejected_lines`` in ``output``."""
     records, rejected = deliveries.split_lines(lines)
-    write_result(rejected, f"{output}/rejected_lines")
+    _set_aside(rejected, output)
     return records
 
 
@@ -67,10 +73,26 @@ def clean_deliveries(
         lines = spark.read.schema(schemas.FEED_LINE).parquet(source)
     else:
         lines = csv_files.read_lines(spark, source)
-    records = materialize(accept_deliveries(lines, output), "delivered-records")
-    return clean_feed(records, output, deliveries.LINE_ORDER)
+    records, rejected = deliveries.split_lines(lines)
+    cleaned, _ = run_concurrently(
+        spark,
+        [
+            lambda: clean_feed(records, output, deliveries.LINE_ORDER),
+            lambda: _set_aside(rejected, output),
+        ],
+    )
+    return cleaned
 
 
 def quarantine(raw: DataFrame, output: str) -> DataFrame:
     """Replace ``quarantine`` in ``output`` by the records that cleaning discards, with reasons."""
     return write_result(feed_audit.rejected_records(raw), f"{output}/quarantine")
+
+
+def _set_aside(rejected_lines: DataFrame, output: str) -> None:
+    write_result(rejected_lines, f"{output}/rejected_lines")
+
+
+def _as_report(spark: SparkSession, observed: Observation) -> DataFrame:
+    counts = (F.lit(count).cast("long").alias(name) for name, count in observed.get.items())
+    return spark.range(1, numPartitions=1).select(*counts)

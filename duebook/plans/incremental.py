@@ -9,9 +9,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from duebook.operators import history, star
-from duebook.operators.skew import look_up, measured
+from duebook.operators.skew import look_up
 from duebook.plans import build
 from duebook.session import run_concurrently
+from duebook.sources.sizes import measured
 from duebook.sources.warehouse import (
     DIM_CUSTOMER,
     DIM_DATE,

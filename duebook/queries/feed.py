@@ -4,24 +4,23 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from duebook.functions import parsing
-from duebook.operators import cleaning, deliveries, feed_audit
+from duebook.operators import cleaning, deliveries, feed_audit, feed_profile
 from duebook.plans import feed
 from duebook.queries.outputs import output_folder
 from duebook.schemas import CATEGORY_FIELDS, TRANSACTION_FIELDS
-from duebook.sources import csv_files
 from duebook.sources.tables import FEED_LINES, RAW_FEED
 
 
 def clean_transactions(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Clean the raw feed into the clean CSV, profiling it before and after; return the clean rows."""
-    return feed.clean_feed(RAW_FEED.read(spark, data_dir), output_folder(spark, output)).transactions
+    """Clean the raw feed into the clean CSV, profiled before and after; return the clean rows."""
+    cleaned = feed.clean_feed(RAW_FEED.read(spark, data_dir), output_folder(spark, output))
+    return cleaned.transactions()
 
 
 def clean_csv_files(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Clean the brokers' files into the clean CSV; return that CSV as it reads back."""
     source, folder = FEED_LINES.path(data_dir), output_folder(spark, output)
-    cleaned = feed.clean_deliveries(spark, source, folder, line_table=True)
-    return csv_files.read_clean_csv(spark, cleaned.csv_path)
+    return feed.clean_deliveries(spark, source, folder, line_table=True).extract
 
 
 def read_raw_csv(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
@@ -70,12 +69,12 @@ def coerce_premiums(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def raw_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """The feed before cleaning: records, repeated ids and missing values per field."""
-    return feed_audit.raw_quality_report(RAW_FEED.read(spark, data_dir))
+    return feed_profile.raw_quality_report(RAW_FEED.read(spark, data_dir))
 
 
 def clean_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """The feed after cleaning: rows written, rows removed and the defects that remain."""
-    return feed_audit.clean_quality_report(cleaning.first_records(RAW_FEED.read(spark, data_dir)))
+    return feed_profile.clean_quality_report(cleaning.first_records(RAW_FEED.read(spark, data_dir)))
 
 
 def quarantine_rejected_rows(

@@ -2,10 +2,9 @@
 
 from duebook.functions.parsing import MISSING_MARKERS
 from duebook.queries.shared_sql import premium_where, rows_where, staging_of
-from duebook.schemas import CATEGORY_FIELDS, TRANSACTION_FIELDS
+from duebook.schemas import CATEGORY_FIELDS, DETAIL_FIELDS, TRANSACTION_FIELDS
 
 _FIELDS = ", ".join(TRANSACTION_FIELDS)
-_OTHER_FIELDS = TRANSACTION_FIELDS[1:]
 _MARKERS = ", ".join(f"'{marker}'" for marker in ("", *MISSING_MARKERS))
 
 
@@ -99,7 +98,7 @@ _CLEAN_DELIVERIES = _clean(f"({READ_RAW_CSV})", "file_id, line_no")
 CLEAN_CSV_FILES = f"SELECT * FROM {staging_of(f'({_CLEAN_DELIVERIES})')}"
 
 DEDUP_KEEP_FIRST = f"""
-    SELECT feed_seq, transaction_id, {", ".join(f"raw.{field}" for field in _OTHER_FIELDS)}
+    SELECT feed_seq, transaction_id, {", ".join(f"raw.{field}" for field in DETAIL_FIELDS)}
     FROM {_JUDGED_FEED} WHERE is_first"""
 
 STANDARDIZE_TEXT = f"SELECT feed_seq, {', '.join(CATEGORY_FIELDS)} FROM {_JUDGED_FEED}"
@@ -118,7 +117,7 @@ COERCE_PREMIUMS = f"""
     FROM raw_transactions"""
 
 _MISSING_COUNTS = ", ".join(
-    f"count(*) - count({_present(field)}) AS missing_{field}" for field in _OTHER_FIELDS
+    f"count(*) - count({_present(field)}) AS missing_{field}" for field in DETAIL_FIELDS
 )
 
 RAW_QUALITY_REPORT = f"""
@@ -151,7 +150,7 @@ CLEANING_FUNNEL_BY_FILE = f"""
 
 DUPLICATE_ID_CONFLICTS = f"""
     SELECT transaction_id, count(*) AS occurrences, min(feed_seq) AS first_feed_seq,
-           count(DISTINCT [{", ".join(f"raw.{field}" for field in _OTHER_FIELDS)}]) AS versions,
+           count(DISTINCT [{", ".join(f"raw.{field}" for field in DETAIL_FIELDS)}]) AS versions,
            bool_or(bad_fields = '') AND NOT bool_or({_WRITTEN}) AS lost_valid_row
     FROM {_JUDGED_FEED} WHERE transaction_id IS NOT NULL
     GROUP BY transaction_id HAVING count(*) > 1"""

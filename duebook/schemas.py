@@ -20,6 +20,14 @@ ACTIVE, LAPSED = "Active", "Lapsed"
 HIGH, MEDIUM, LOW = PRIORITIES = ("HIGH", "MEDIUM", "LOW")
 BILLING_PERIOD_MONTHS = {"Monthly": 1, "Quarterly": 3}
 
+# The values that the business knows. The list of provinces is open.
+KNOWN_VALUES = {
+    "product_type": ("Life", "Annuity"),
+    "policy_status": (ACTIVE, LAPSED, "Pending"),
+    "payment_frequency": ("Monthly", "Quarterly", "Semi-Annual"),
+    "payment_status": PAYMENT_STATUSES,
+}
+
 CATEGORY_FIELDS = (
     "province",
     "product_type",
@@ -49,7 +57,8 @@ TRANSACTION = _schema(
     payment_frequency=StringType(),
     payment_status=StringType(),
 )
-TRANSACTION_FIELDS = tuple(TRANSACTION.fieldNames())
+TRANSACTION_FIELDS = tuple(TRANSACTION.names)
+DETAIL_FIELDS = tuple(name for name in TRANSACTION_FIELDS if name != "transaction_id")
 
 _FIELDS_AS_TEXT = dict.fromkeys(TRANSACTION_FIELDS, StringType())
 

@@ -7,17 +7,19 @@ held by aggregations, which combine each task's rows before the shuffle and so a
 from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
+from threading import Lock
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from duebook.functions.dates import calendar_parts
 from duebook.functions.payments import is_lapsed, is_overdue, payment_priority, premium_where
 from duebook.functions.rounding import rounded
-from duebook.operators import arrears, cleaning, feed_audit, reports
-from duebook.operators.skew import look_up, measured
+from duebook.operators import arrears, cleaning, feed_profile, reports
+from duebook.operators.skew import look_up
 from duebook.schemas import BILLING_ORDER, TRANSACTION_FIELDS
+from duebook.sources.sizes import measured
 from duebook.streaming.sinks import AppendTable, UpsertTable
 
 # Applied when a query starts, unless the session has its own value.
@@ -27,6 +29,7 @@ STATE_SETTINGS = {
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
+_STARTING = Lock()
 
 
 @dataclass(frozen=True)
@@ -59,23 +62,29 @@ class StreamJob:
 def clean_feed(raw: DataFrame, path: str) -> StreamJob:
     """Keep a table of clean transactions, equal to cleaning all that has arrived in one go.
 
-    An unusable first record is stored too, hidden from readers, so that it can displace a sound
-    record that was sent after it but overtook it on the way.
+    The state holds no records, only the lowest position seen for each id, and a record is stored
+    only if it has that position. If it was overtaken on the way by a record sent after it, it is
+    marked as displacing that one, and does so even if it is itself unusable.
     """
-    fields = [name for name in TRANSACTION_FIELDS if name != "transaction_id"]
-    first = (
-        cleaning.typed_fields(cleaning.coerce_id(raw))
+    records = cleaning.coerce_id(raw).select("feed_seq", *TRANSACTION_FIELDS)
+    first_positions = (
+        _with_batch_time(records)
         .groupBy("transaction_id")
-        .agg(F.min_by(F.struct(*fields), "feed_seq").alias("record"))
-        .select("transaction_id", "record.*")
+        .agg(F.min("feed_seq").alias("feed_seq"), (~_is_new()).alias("displaces"))
+        .drop("transaction_id")
     )
-    table = UpsertTable(raw.sparkSession, path, first.schema, ["transaction_id"])
-    return StreamJob(first, table, table.write_batch, lambda: cleaning.drop_incomplete(table.read()))
+    changes = records.unionByName(first_positions, allowMissingColumns=True)
+    table = AppendTable(raw.sparkSession, path, cleaning.typed_fields(changes).schema)
+
+    def write_batch(batch: DataFrame, batch_id: int) -> None:
+        table.write_batch(_first_records(batch), batch_id)
+
+    return StreamJob(changes, table, write_batch, lambda: _undisplaced(table.read()))
 
 
 def feed_quality(raw: DataFrame, path: str) -> StreamJob:
     """Keep the feed's volume and defects per delivery day."""
-    return _upserting(feed_audit.daily_feed_quality(raw), path, ["received_day"])
+    return _upserting(feed_profile.daily_feed_quality(raw), path, ["received_day"])
 
 
 def monthly_payment_status(staged: DataFrame, path: str) -> StreamJob:
@@ -122,13 +131,11 @@ def high_priority_alerts(facts: DataFrame, policies: DataFrame, path: str) -> St
     """Raise one alert for each distinct overdue fact whose policy has a lapsed version."""
     lapsed = measured(policies.where(is_lapsed()).select("policy_id"), "lapsed-policies")
     overdue = facts.where(is_overdue()).drop("payment_status")
-
-    # In a stream the current time is that of the batch, also when the batch is run again. A fact
-    # is new if only one batch has seen it. `dropDuplicates` would send all its copies to one task.
+    # `dropDuplicates` would send all the copies of a fact to one task.
     new = (
-        overdue.withColumn("batch_time", F.current_timestamp())
+        _with_batch_time(overdue)
         .groupBy(*overdue.columns)
-        .agg((F.min("batch_time") == F.max("batch_time")).alias("is_new"))
+        .agg(_is_new().alias("is_new"))
         .where("is_new")
         .drop("is_new")
     )
@@ -162,6 +169,41 @@ def overdue_cases(staged: DataFrame, path: str, gap_days: int = arrears.CASE_GAP
     return StreamJob(payments, table, write_batch, table.read)
 
 
+def _with_batch_time(rows: DataFrame) -> DataFrame:
+    """In a stream the current time is that of the batch, also when the batch is run again."""
+    return rows.withColumn("batch_time", F.current_timestamp())
+
+
+def _is_new() -> Column:
+    """Aggregate of rows ``_with_batch_time``: whether no earlier batch has seen the group."""
+    return F.min("batch_time") == F.max("batch_time")
+
+
+def _first_records(batch: DataFrame) -> DataFrame:
+    """The records of a batch that stand at one of its first positions, typed.
+
+    Pairing them in a window, and not by a join, computes the batch and its state only once.
+    """
+    displaces = F.col("displaces")
+    paired = batch.withColumns(
+        {
+            "is_record": displaces.isNull(),
+            "displaces": F.max(displaces).over(Window.partitionBy("feed_seq")),
+        }
+    )
+    return cleaning.typed_fields(paired.where(F.col("is_record") & displaces.isNotNull()))
+
+
+def _undisplaced(first_records: DataFrame) -> DataFrame:
+    """The clean transactions among the stored records. Few displace any, so little is shuffled."""
+    displacing = first_records.where("displaces").groupBy("transaction_id")
+    earliest = measured(displacing.agg(F.min("feed_seq").alias("earliest")), "displacing")
+    standing = look_up(cleaning.drop_incomplete(first_records), earliest, "transaction_id").where(
+        F.col("feed_seq") == F.coalesce("earliest", "feed_seq")
+    )
+    return standing.select(*TRANSACTION_FIELDS)
+
+
 def _upserting(changes: DataFrame, path: str, keys: Sequence[str]) -> StreamJob:
     table = UpsertTable(changes.sparkSession, path, changes.schema, keys)
     return StreamJob(changes, table, table.write_batch, table.read)
@@ -180,11 +222,12 @@ def _cached(rows: DataFrame) -> Iterator[None]:
 @contextmanager
 def _state_settings(spark: SparkSession) -> Iterator[None]:
     """A query copies the session's settings as it starts, so they are needed only that long."""
-    unset = [name for name in STATE_SETTINGS if spark.conf.get(name, None) is None]
-    for name in unset:
-        spark.conf.set(name, STATE_SETTINGS[name])
-    try:
-        yield
-    finally:
+    with _STARTING:
+        unset = [name for name in STATE_SETTINGS if spark.conf.get(name, None) is None]
         for name in unset:
-            spark.conf.unset(name)
+            spark.conf.set(name, STATE_SETTINGS[name])
+        try:
+            yield
+        finally:
+            for name in unset:
+                spark.conf.unset(name)

@@ -65,13 +65,15 @@ class AppendTable:
 class UpsertTable(AppendTable):
     """A table in which a batch's rows replace all earlier rows with the same keys.
 
-    A batch stores only its changes, so its cost does not grow with the table. Once in
-    ``snapshot_every`` batches it stores the whole table instead, which bounds what a reader has to
-    merge. Folders are reused two snapshots later. The interval is fixed for the life of a table.
+    A batch stores only its changes. Every ``fan_in``-th batch also absorbs those since the last
+    such batch, every ``fan_in``-th of these does the same, and so on. A row is thus rewritten, and
+    a reader opens folders, in proportion to the logarithm of the table's age. Absorbed folders are
+    reused a full turn later, which leaves readers time to finish. ``fan_in`` is fixed for the life
+    of a table.
     """
 
     keys: Sequence[str]
-    snapshot_every: int = 32
+    fan_in: int = 16
 
     def read(self) -> DataFrame:
         """The table as of the last stored batch."""
@@ -79,23 +81,36 @@ class UpsertTable(AppendTable):
 
     def read_matching(self, wanted: DataFrame, key: str) -> DataFrame:
         """The current rows whose ``key``, one of the table's keys, occurs in ``wanted``."""
-        return self._newest(look_up(self._scan(self._batches()), wanted.select(key), key, "left_semi"))
+        versions = self._scan(self._batches())
+        return self._newest(look_up(versions, wanted.select(key), key, "left_semi"))
 
     def _content(self, rows: DataFrame, batch_id: int) -> DataFrame:
-        if batch_id == 0 or self._snapshot_of(batch_id) != batch_id:
+        if self._span(batch_id) == 1:
             return rows
+        absorbed = [older for older in self._batches() if self._absorbs(batch_id, older)]
         changes = rows.withColumn(_BATCH, F.lit(batch_id))
-        return self._newest(changes.unionByName(self._scan(self._batches())))
+        return self._newest(changes.unionByName(self._scan(absorbed)))
 
     def _folder(self, batch_id: int) -> str:
-        return super()._folder(batch_id % (2 * self.snapshot_every))
+        span = self._span(batch_id)
+        return f"{self.path}/batches/{span}-{batch_id // span % (2 * self.fan_in)}"
 
     def _batches(self) -> list[int]:
-        stored = super()._batches()
-        return [batch_id for batch_id in stored if batch_id >= self._snapshot_of(stored[-1])]
-
-    def _snapshot_of(self, batch_id: int) -> int:
-        return batch_id // self.snapshot_every * self.snapshot_every
+        live = []
+        for batch_id in reversed(super()._batches()):
+            if not (live and self._absorbs(live[-1], batch_id)):
+                live.append(batch_id)
+        return live
+
+    def _absorbs(self, batch_id: int, older: int) -> bool:
+        return batch_id - older < self._span(batch_id)
+
+    def _span(self, batch_id: int) -> int:
+        """How many batches, ending with this one, its folder holds."""
+        span = 1
+        while (batch_id + 1) % (span * self.fan_in) == 0:
+            span *= self.fan_in
+        return span
 
     def _newest(self, versions: DataFrame) -> DataFrame:
         age = F.rank().over(Window.partitionBy(*self.keys).orderBy(F.desc(_BATCH)))

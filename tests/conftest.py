@@ -2,9 +2,8 @@ import os
 
 import pytest
 
-from duebook.operators.skew import SLICE_ROWS_SETTING
 from duebook.session import build_session
-from tests.helpers import session_settings
+from tests.helpers import AS_IF_LARGE, session_settings
 
 
 @pytest.fixture(scope="session")
@@ -12,6 +11,8 @@ def spark(tmp_path_factory):
     settings = {
         "spark.sql.shuffle.partitions": "8",
         "spark.driver.memory": "6g",
+        # The tests run thousands of tiny jobs, which the JVM's optimising compiler only slows down.
+        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
         "spark.ui.showConsoleProgress": "false",
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("catalog")),
@@ -30,8 +31,8 @@ def data_root() -> str:
 
 @pytest.fixture
 def as_if_large(spark):
-    """Make a few rows take the paths meant for large tables: no broadcasts, and tiny slices."""
-    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": -1, SLICE_ROWS_SETTING: 2}):
+    """Make a few rows take the paths meant for large tables."""
+    with session_settings(spark, AS_IF_LARGE):
         yield
 
 

@@ -15,8 +15,12 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from duebook import schemas
+from duebook.operators.skew import SLICE_ROWS_SETTING
 from duebook.sources.tables import INPUT_TABLES
 
+# No table passes the size check, and every group of more than two rows is hot.
+AS_IF_LARGE = {"spark.sql.autoBroadcastJoinThreshold": -1, SLICE_ROWS_SETTING: 2}
+
 # Every person, place and amount in the tests is made up.
 SOUND_RECORD = {
     "customer_id": "C1",
@@ -103,6 +107,11 @@ def sort_rows(records: Iterable[tuple]) -> list[tuple]:
     return sorted(records, key=lambda record: [(value is None, value) for value in record])
 
 
+def plan_of(result: DataFrame) -> str:
+    """The physical plan as text."""
+    return result._jdf.queryExecution().executedPlan().toString()
+
+
 def statement_of(query: Callable) -> str | None:
     """The SQL that states a named query's result, if it has a single right one."""
     return getattr(importlib.import_module(f"{query.__module__}_sql"), query.__name__.upper(), None)

@@ -3,11 +3,14 @@
 from datetime import date
 from decimal import Decimal
 
+import pytest
 from pyspark.sql import functions as F
 
-from duebook.operators import cleaning, feed_audit
+from duebook.operators import cleaning, feed_audit, feed_profile
+from duebook.plans import feed
 from duebook.sources.tables import RAW_FEED
-from tests.helpers import raw_feed, rows
+from tests.awkward_tables import awkward_records
+from tests.helpers import frame, raw_feed, rows
 
 
 def test_a_record_is_typed_and_its_ids_stay_untouched(spark):
@@ -27,7 +30,7 @@ def test_a_record_is_typed_and_its_ids_stay_untouched(spark):
 def test_an_unusable_first_record_takes_its_sound_repeat_with_it(spark, any_size):
     raw = raw_feed(spark, {"payment_status": None, "premium_amount": "-1"}, {"transaction_id": "01"})
     assert cleaning.clean_transactions(raw).isEmpty()
-    assert rows(feed_audit.clean_quality_report(cleaning.first_records(raw))) == [(0, 1, 0, 0)]
+    assert rows(feed_profile.clean_quality_report(cleaning.first_records(raw))) == [(0, 1, 0, 0)]
     assert rows(feed_audit.id_conflicts(raw)) == [(1, 2, 1, 2, True)]
     assert rows(feed_audit.rejected_records(raw), "feed_seq", "reason", "bad_fields") == [
         (1, "incomplete", "premium_amount,payment_status"),
@@ -42,7 +45,7 @@ def test_first_means_lowest_position_not_storage_order(spark):
 
 def test_records_without_a_readable_id_count_as_one_id(spark, any_size):
     raw = raw_feed(spark, *({"transaction_id": text} for text in (None, "7.0", "N/A")))
-    report = feed_audit.raw_quality_report(raw)
+    report = feed_profile.raw_quality_report(raw)
     assert rows(report, "duplicate_transaction_ids", "missing_transaction_id") == [(2, 3)]
     assert rows(feed_audit.funnel_by_file(raw)) == [("office.csv", 3, 2, 1, 0, Decimal(0))]
     assert feed_audit.id_conflicts(raw).isEmpty()
@@ -50,7 +53,20 @@ def test_records_without_a_readable_id_count_as_one_id(spark, any_size):
 
 def test_unreadable_values_are_not_yet_missing_in_the_raw_profile(spark):
     raw = raw_feed(spark, {"transaction_date": "soon", "premium_amount": "-1", "province": " "})
-    assert rows(feed_audit.raw_quality_report(raw)) == [(1,) + (0,) * 11]
+    assert rows(feed_profile.raw_quality_report(raw)) == [(1,) + (0,) * 11]
+
+
+@pytest.mark.parametrize("records", [awkward_records()[RAW_FEED], []], ids=["awkward", "empty"])
+def test_the_job_observes_the_same_reports_as_separate_passes_give(spark, tmp_path, records):
+    raw = frame(spark, RAW_FEED.schema, records)
+    observed = feed.clean_feed(raw, str(tmp_path)).reports
+    separate = {
+        "raw_quality_report": feed_profile.raw_quality_report(raw),
+        "clean_quality_report": feed_profile.clean_quality_report(cleaning.first_records(raw)),
+    }
+    for name, report in separate.items():
+        assert observed[name].dtypes == report.dtypes
+        assert rows(observed[name]) == rows(report)
 
 
 def test_every_record_is_either_clean_or_quarantined(spark, data_root):

@@ -48,4 +48,4 @@ def test_a_named_query_is_shown_and_saved(spark, run, data_root, tmp_path, capsy
 def test_a_stream_catches_up_and_ends(spark, run, data_root, tmp_path):
     STAGED.read(spark, f"{data_root}/sf0.001").write.parquet(f"{tmp_path}/landing")
     assert run("stream", "policy-state", tmp_path / "landing", tmp_path / "table") == 0
-    assert not spark.read.parquet(f"{tmp_path}/table/batches/0").isEmpty()
+    assert not spark.read.parquet(f"{tmp_path}/table/batches/*").isEmpty()

@@ -145,8 +145,8 @@ def test_delivered_files_of_any_layout_are_cleaned_as_one_feed(spark, tmp_path):
     for _ in range(2):
         cleaned = feed.clean_deliveries(spark, str(inbox), output)
 
-    extract = csv_files.read_clean_csv(spark, cleaned.csv_path)
-    assert rows(extract, "transaction_id", "customer_id") == [(1, "first"), (2, "C1")]
-    assert rows(cleaned.raw_quality, "rows_received", "duplicate_transaction_ids") == [(3, 1)]
-    assert rows(cleaned.clean_quality) == [(2, 0, 0, 0)]
+    before, after = cleaned.reports.values()
+    assert rows(cleaned.extract, "transaction_id", "customer_id") == [(1, "first"), (2, "C1")]
+    assert rows(before, "rows_received", "duplicate_transaction_ids") == [(3, 1)]
+    assert rows(after) == [(2, 0, 0, 0)]
     assert spark.read.parquet(f"{output}/rejected_lines").count() == 1

@@ -43,6 +43,15 @@ def test_lookup_equals_a_plain_join(spark, any_size, how):
     assert rows(skew.look_up(facts, table, "key", how)) == rows(facts.join(table, "key", how))
 
 
+def test_lookup_on_several_columns_equals_a_plain_join(spark, any_size):
+    keys = [("hot", 1)] * 30 + [("hot", None)] * 10 + [("hot", 2), ("cold", 1)]
+    facts = frame(spark, "key string, day long", keys)
+    labels = [("hot", 1, "a"), ("hot", None, "b"), ("cold", 1, "c")]
+    table = frame(spark, "key string, day long, label string", labels)
+    on = ["key", "day"]
+    assert rows(skew.look_up(facts, table, on)) == rows(facts.join(table, on, "left"))
+
+
 def test_lookup_refuses_joins_that_salting_would_change(spark):
     with pytest.raises(ValueError, match="full"):
         skew.look_up(spark.range(1), spark.range(1), "id", "full")
@@ -61,11 +70,18 @@ def test_ordered_groups_spread_a_large_group(spark, fixed_partitions, keys):
     assert largest_task_share(groups.with_next("id").with_running_totals(place=F.lit(1)).rows()) < 0.15
 
 
-def test_the_sample_stays_bounded_as_the_table_grows(spark, as_if_large):
-    sample, _ = skew.slice_sample(spark.range(20_000_000))
+def test_the_sample_that_is_sorted_stays_bounded_as_the_table_grows(spark, as_if_large):
+    sample, _ = skew.bounded_slice_sample(spark.range(20_000_000))
     assert sample.count() < 1.1 * skew.MAX_SLICES * skew.SAMPLE_ROWS_PER_SLICE
 
 
+def test_the_list_of_hot_keys_stays_bounded_and_keeps_the_heaviest(spark, as_if_large):
+    key = F.least(F.floor(F.col("id") / 3), F.lit(2 * skew.MAX_SLICES)).alias("key")
+    hot = rows(skew.hot_keys(spark.range(9 * skew.MAX_SLICES).select(key), ["key"]))
+    assert len(hot) == skew.MAX_SLICES
+    assert hot[-1] == ((2 * skew.MAX_SLICES,), skew.MAX_SLICES)
+
+
 @pytest.mark.parametrize("slice_rows", [1, 3, 50, 1000])
 def test_ordered_groups_equal_a_sequential_pass(spark, as_if_large, slice_rows):
     rng = random.Random(slice_rows)

@@ -1,42 +1,89 @@
 """Every named query against its SQL statement: on the sample data, on awkward data and on none."""
 
+import re
+from concurrent.futures import ThreadPoolExecutor
+from dataclasses import dataclass
+
+import pyarrow as pa
 import pytest
 
 from duebook.queries import named_queries
 from tests.awkward_tables import awkward_records, write_tables
-from tests.helpers import assert_same_table, run_sql, statement_of
+from tests.helpers import (
+    AS_IF_LARGE,
+    assert_same_table,
+    plan_of,
+    run_sql,
+    session_settings,
+    statement_of,
+)
+
+QUERIES = named_queries()
+CONCURRENT_QUERIES = 6
+
+pytestmark = pytest.mark.parametrize("name", QUERIES)
+
+
+@dataclass(frozen=True)
+class Run:
+    """What a query returned, how, and what its statement returned if it has one."""
+
+    result: pa.Table
+    plan: str
+    expected: pa.Table | None
+
+    def check(self) -> pa.Table:
+        """Queries without a statement only have to run here; their quality is tested on its own."""
+        if self.expected is not None:
+            assert_same_table(self.result, self.expected)
+        return self.result
+
 
-each_query = pytest.mark.parametrize("query", named_queries().values(), ids=named_queries())
+@pytest.fixture(scope="module")
+def run_all(spark, request):
+    """Run the selected queries side by side. Each one's failure is raised in its own test."""
+    tests = (item for item in request.session.items if item.module is request.module)
+    names = dict.fromkeys(item.callspec.params["name"] for item in tests)
+
+    def run(name, data_dir):
+        result, statement = QUERIES[name](spark, data_dir), statement_of(QUERIES[name])
+        return Run(result.toArrow(), plan_of(result), statement and run_sql(statement, data_dir))
+
+    def run_selected(data_dir):
+        with ThreadPoolExecutor(CONCURRENT_QUERIES) as pool:
+            return {name: pool.submit(run, name, data_dir) for name in names}
+
+    return run_selected
+
+
+@pytest.fixture(scope="module")
+def sample_runs(run_all, data_root):
+    return run_all(f"{data_root}/sf0.01")
 
 
 @pytest.fixture(scope="module")
-def awkward_dir(tmp_path_factory):
-    return write_tables(tmp_path_factory.mktemp("awkward"), awkward_records())
+def awkward_runs(run_all, spark, tmp_path_factory):
+    with session_settings(spark, AS_IF_LARGE):
+        return run_all(write_tables(tmp_path_factory.mktemp("awkward"), awkward_records()))
 
 
 @pytest.fixture(scope="module")
-def empty_dir(tmp_path_factory):
-    return write_tables(tmp_path_factory.mktemp("empty"), {})
+def empty_runs(run_all, tmp_path_factory):
+    return run_all(write_tables(tmp_path_factory.mktemp("empty"), {}))
 
 
-def run_and_compare(spark, query, data_dir):
-    """Queries without a statement only have to run here; their quality is tested on its own."""
-    result = query(spark, data_dir).toArrow()
-    if statement := statement_of(query):
-        assert_same_table(result, run_sql(statement, data_dir))
-    return result
+def test_sample_tables(sample_runs, name):
+    assert sample_runs[name].result().check().num_rows > 0
 
 
-@each_query
-def test_sample_tables(spark, data_root, query):
-    assert run_and_compare(spark, query, f"{data_root}/sf0.01").num_rows > 0
+def test_awkward_tables_on_the_paths_for_large_data(awkward_runs, name):
+    assert awkward_runs[name].result().check().num_rows > 0
 
 
-@each_query
-def test_awkward_tables_on_the_paths_for_large_data(spark, as_if_large, awkward_dir, query):
-    assert run_and_compare(spark, query, awkward_dir).num_rows > 0
+def test_empty_tables(empty_runs, name):
+    empty_runs[name].result().check()
 
 
-@each_query
-def test_empty_tables(spark, empty_dir, query):
-    run_and_compare(spark, query, empty_dir)
+def test_no_result_needs_a_cross_join_or_python_row_by_row(sample_runs, awkward_runs, name):
+    for runs in (sample_runs, awkward_runs):
+        assert not re.search("CartesianProduct|NestedLoop|EvalPython", runs[name].result().plan)

@@ -1,5 +1,6 @@
 """Streaming jobs fed out of order, one delivery at a time, and restarted after each."""
 
+from collections import Counter
 from dataclasses import replace
 from datetime import date, timedelta
 from decimal import Decimal
@@ -13,7 +14,7 @@ from duebook.operators import star
 from duebook.streaming import jobs
 from duebook.streaming.sinks import UpsertTable
 from duebook.streaming.sources import landing_stream, replay_table
-from tests.helpers import arrow_table, frame, raw_records, rows, staged, staged_records
+from tests.helpers import arrow_table, frame, raw_records, rows, sort_rows, staged, staged_records
 
 OVERDUE = {"payment_status": "Overdue"}
 
@@ -60,6 +61,17 @@ def test_the_clean_feed_follows_feed_order_not_arrival_order(spark, tmp_path):
     assert rows(after, "transaction_id", "customer_id") == [(3, "C1")]
 
 
+def test_the_clean_feed_stores_no_repeats_and_lets_each_earlier_record_displace(spark, tmp_path):
+    first, second, third, fourth = raw_records(
+        *({"transaction_id": "1", "customer_id": f"C{place}"} for place in range(1, 5))
+    )
+    deliveries = [[third], [second, fourth], [first]]
+    tables = run_with_stops(spark, tmp_path, jobs.clean_feed, schemas.RAW_FEED, deliveries)
+    assert [rows(table, "customer_id") for table in tables] == [[("C3",)], [("C2",)], [("C1",)]]
+    stored = spark.read.parquet(f"{tmp_path}/table/batches/*")
+    assert rows(stored, "feed_seq") == [(1,), (2,), (3,)]
+
+
 def test_feed_quality_counts_each_record_once(spark, tmp_path):
     deliveries = [
         raw_records({"transaction_date": "2023-01-02"}, {"premium_amount": "NA"}),
@@ -108,17 +120,21 @@ def test_a_late_payment_merges_the_cases_it_bridges(spark, tmp_path):
     assert rows(after) == [("C1", day[0], day[2], 3, 300), ("C1", day[3], day[3], 1, 100)]
 
 
-def test_an_upsert_table_stays_right_and_bounded_through_snapshots(spark, tmp_path):
+def test_an_upsert_table_stays_right_and_bounded_as_batches_are_absorbed(spark, tmp_path):
     schema = frame(spark, "key string, value long", []).schema
-    table = UpsertTable(spark, str(tmp_path), schema, ["key"], snapshot_every=2)
+    table = UpsertTable(spark, str(tmp_path), schema, ["key"], fan_in=2)
     expected = {}
     assert table.read().isEmpty()
-    for batch_id, keys in enumerate([["a", "b"], ["b", None], [], ["c"], [None], ["c"], ["b"]]):
+    batches = [["a", "b"], *[["b", None], [], ["c"], [None], ["c"], ["b"]] * 3]
+    for batch_id, keys in enumerate(batches):
         changes = dict.fromkeys(keys, batch_id)
         table.write_batch(frame(spark, schema, changes.items()), batch_id)
         expected |= changes
-        assert sorted(rows(table.read()), key=str) == sorted(expected.items(), key=str)
-    assert len(list((tmp_path / "batches").iterdir())) == 4
+        assert rows(table.read()) == sort_rows(expected.items())
+
+    # Two folders at most for each span of 1, 2, 4, 8 and 16 batches.
+    spans = Counter(folder.name.partition("-")[0] for folder in (tmp_path / "batches").iterdir())
+    assert spans == {"1": 2, "2": 2, "4": 2, "8": 1, "16": 1}
 
 
 @pytest.mark.parametrize("files", [1, 7])
