@@ -1,13 +1,15 @@
 """Run the premium book's jobs and queries."""
 
 import argparse
+from argparse import Namespace
 from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
 from duebook import schemas
+from duebook.operators import cleaning, deliveries
 from duebook.plans import analysis, build, feed, incremental
-from duebook.queries import named_queries
+from duebook.queries import named_queries, purpose, stores_output
 from duebook.session import build_session
 from duebook.sources import csv_files
 from duebook.sources.results import write_result
@@ -26,140 +28,203 @@ STREAMS = {
     "overdue-cases": (jobs.overdue_cases, schemas.TRANSACTION),
 }
 
-LOCATIONS = {
-    "source": "file, folder or glob of the raw feed",
-    "extract": "file or folder of a clean CSV extract",
-    "warehouse": "root folder of the warehouse",
-    "output": "folder whose results are replaced",
-    "landing": "folder in which Parquet files arrive",
-    "table": "folder of the table to keep current, and of its checkpoint",
-    "data_dir": "folder of the input tables",
+ARGUMENTS = {
+    "source": {"help": "file, folder or glob of the raw feed"},
+    "extract": {"help": "file or folder of a clean CSV extract"},
+    "warehouse": {"help": "root folder of the warehouse"},
+    "output": {"help": "folder whose results are replaced"},
+    "landing": {"help": "folder in which Parquet files arrive"},
+    "table": {"help": "folder of the table to keep current, and of its checkpoint"},
+    "data_dir": {"help": "folder of the input tables"},
+    "statement": {"help": "one Spark SQL statement"},
+    "job": {"choices": STREAMS},
+    "name": {"choices": named_queries(), "metavar": "name", "help": "see the list command"},
+    "--format": {
+        "choices": ("csv", "multiline-csv", "deliveries", "parquet"),
+        "default": "csv",
+        "help": "standard CSV, CSV with quoted line breaks, brokers' files of any layout, Parquet",
+    },
+    "--date-layout": {
+        "action": "append",
+        "default": [],
+        "help": "also accept dates like this, such as dd/MM/yyyy; may be repeated",
+    },
+    "--quarantine": {"action": "store_true", "help": "keep the discarded records, with reasons"},
+    "--prefix": {"default": "", "help": "put before the namespaces' names"},
+    "--by-month": {"action": "store_true", "help": "allow later incremental merges"},
+    "--build-id": {"help": "repeat the id of a stopped build to resume it"},
+    "--interval": {"help": "keep running, with a batch every '5 minutes'"},
+    "--output": {"help": "folder for what the query stores; by default it is discarded"},
+    "--save": {"help": "folder to replace by the whole result, as Parquet"},
 }
+_FEED = ("source", "--format", "--date-layout", "--quarantine")
+_WAREHOUSE = ("warehouse", "--prefix")
+_NEW_WAREHOUSE = (*_WAREHOUSE, "--by-month", "--build-id")
 
 
 def main(arguments: Sequence[str] | None = None) -> int:
     """Run one command and return its exit status."""
     options = _parser().parse_args(arguments)
-    return options.run(build_session(), options) or 0
+    return options.run(options) or 0
 
 
-def _clean(spark: SparkSession, options: argparse.Namespace) -> None:
+def _clean(options: Namespace) -> None:
     """Clean a raw feed into OUTPUT/clean_csv and profile it before and after."""
-    if options.format == "deliveries":
-        cleaned = feed.clean_deliveries(spark, options.source, options.output)
-    elif options.format == "parquet":
-        raw = spark.read.schema(schemas.RAW_FEED).parquet(options.source)
-        cleaned = feed.clean_feed(raw, options.output)
-    else:
-        raw = csv_files.read_raw_csv(spark, options.source, options.format == "multiline-csv")
-        cleaned = feed.clean_feed(raw, options.output, csv_files.FILE_ORDER)
-    _preview(cleaned.reports)
+    raw, order = _take_in_feed(options)
+    _preview(feed.clean_feed(raw, options.output, order).reports)
 
 
-def _build(spark: SparkSession, options: argparse.Namespace) -> None:
+def _build(options: Namespace) -> None:
     """Rebuild the warehouse from a clean extract, then report on it and check it."""
-    warehouse = Warehouse(spark, options.warehouse, options.prefix, options.by_month, options.build_id)
-    extract = csv_files.read_clean_csv(spark, options.extract)
-    _preview(build.build_warehouse(warehouse, extract, options.output))
+    _preview(build.build_warehouse(_warehouse(options), _extract(options), options.output))
+
+
+def _run(options: Namespace) -> None:
+    """Clean a raw feed and rebuild the warehouse from it."""
+    raw, order = _take_in_feed(options)
+    _preview(build.feed_to_reports(_warehouse(options), raw, options.output, order))
 
 
-def _merge(spark: SparkSession, options: argparse.Namespace) -> None:
+def _merge(options: Namespace) -> None:
     """Merge a clean extract into the star schema of a warehouse built with --by-month."""
-    extract = csv_files.read_clean_csv(spark, options.extract)
-    incremental.merge_extract(_warehouse(spark, options), extract)
+    incremental.merge_extract(_warehouse(options), _extract(options))
+
+
+def _mart(options: Namespace) -> None:
+    """Rebuild the whole mart from the stored star schema, as is due after a merge."""
+    warehouse = _warehouse(options).laid_out_like(FACT_TRANSACTION)
+    warehouse.create_layers()
+    build.store_mart(warehouse, warehouse.star())
 
 
-def _refresh_months(spark: SparkSession, options: argparse.Namespace) -> None:
-    """Rebuild the months of the mart that a clean extract covers."""
-    extract = csv_files.read_clean_csv(spark, options.extract)
-    print("refreshed:", *incremental.refresh_mart_months(_warehouse(spark, options), extract))
+def _refresh_months(options: Namespace) -> None:
+    """Rebuild the months of the mart that a clean extract covers, from that extract alone."""
+    print("refreshed:", *incremental.refresh_mart_months(_warehouse(options), _extract(options)))
 
 
-def _check(spark: SparkSession, options: argparse.Namespace) -> int:
+def _check(options: Namespace) -> int:
     """Run the ten quality checks; the exit status is 1 if any fails."""
-    warehouse = _warehouse(spark, options)
+    warehouse = _warehouse(options)
     staged, mart = warehouse.read(STAGING), warehouse.read(PAYMENT_MART)
-    scorecard = analysis.run_quality_checks(staged, warehouse.star(), mart, options.output)["scorecard"]
-    _preview({"scorecard": scorecard})
-    return 0 if scorecard.where("NOT passed").isEmpty() else 1
+    results = analysis.run_quality_checks(staged, warehouse.star(), mart, options.output)
+    _preview({"scorecard": results["scorecard"]})
+    return 0 if results["scorecard"].where("NOT passed").isEmpty() else 1
 
 
-def _analyse(spark: SparkSession, options: argparse.Namespace) -> None:
+def _analyse(options: Namespace) -> None:
     """Write the twenty analyses of the mart."""
-    layers = map(_warehouse(spark, options).read, (STAGING, FACT_TRANSACTION, PAYMENT_MART))
+    layers = map(_warehouse(options).read, (STAGING, FACT_TRANSACTION, PAYMENT_MART))
     _preview(analysis.run_analyses(*layers, options.output))
 
 
-def _dashboard(spark: SparkSession, options: argparse.Namespace) -> None:
+def _dashboard(options: Namespace) -> None:
     """Write the dashboard's extract."""
-    mart = _warehouse(spark, options).read(PAYMENT_MART)
+    mart = _warehouse(options).read(PAYMENT_MART)
     _preview({"dashboard_extract": analysis.refresh_dashboard(mart, options.output)})
 
 
-def _stream(spark: SparkSession, options: argparse.Namespace) -> None:
+def _sql(options: Namespace) -> None:
+    """Run SQL on the warehouse's tables, such as mart.operations_payment_mart."""
+    warehouse = _warehouse(options)
+    warehouse.register()
+    _deliver("result", warehouse.spark.sql(options.statement), options.save)
+
+
+def _stream(options: Namespace) -> None:
     """Keep a table current from arriving files; resumes where it stopped."""
     define, schema = STREAMS[options.job]
-    job = define(landing_stream(spark, options.landing, schema), options.table)
+    job = define(landing_stream(_spark(), options.landing, schema), options.table)
     job.start(options.interval).awaitTermination()
+    _deliver(options.job, job.read(), options.save)
 
 
-def _alerts(spark: SparkSession, options: argparse.Namespace) -> None:
+def _alerts(options: Namespace) -> None:
     """Alert on arriving overdue facts of the warehouse's lapsed policies."""
-    facts = landing_stream(spark, options.landing, schemas.FACT)
-    policies = _warehouse(spark, options).read(DIM_POLICY)
-    job = jobs.high_priority_alerts(facts, policies, options.table)
+    facts = landing_stream(_spark(), options.landing, schemas.FACT)
+    job = jobs.high_priority_alerts(facts, _warehouse(options).read(DIM_POLICY), options.table)
     job.start(options.interval).awaitTermination()
+    _deliver("alerts", job.read(), options.save)
+
+
+def _list(_: Namespace) -> None:
+    """List the named queries and what each is for."""
+    for name, query in named_queries().items():
+        print(f"{name}: {purpose(query)}")
 
 
-def _query(spark: SparkSession, options: argparse.Namespace) -> None:
+def _query(options: Namespace) -> None:
     """Run a named query on a folder of input tables."""
-    result = named_queries()[options.name](spark, options.data_dir)
-    _preview({options.name: write_result(result, options.save) if options.save else result})
+    query = named_queries()[options.name]
+    output = {"output": options.output} if stores_output(query) else {}
+    _deliver(options.name, query(_spark(), options.data_dir, **output), options.save)
+
+
+COMMANDS: dict[str, tuple[Callable[[Namespace], int | None], Sequence[str]]] = {
+    "clean": (_clean, (*_FEED, "output")),
+    "build": (_build, ("extract", *_NEW_WAREHOUSE, "output")),
+    "run": (_run, (*_FEED, *_NEW_WAREHOUSE, "output")),
+    "merge": (_merge, ("extract", *_WAREHOUSE)),
+    "mart": (_mart, _WAREHOUSE),
+    "refresh-months": (_refresh_months, ("extract", *_WAREHOUSE)),
+    "check": (_check, (*_WAREHOUSE, "output")),
+    "analyse": (_analyse, (*_WAREHOUSE, "output")),
+    "dashboard": (_dashboard, (*_WAREHOUSE, "output")),
+    "sql": (_sql, (*_WAREHOUSE, "statement", "--save")),
+    "stream": (_stream, ("job", "landing", "table", "--interval", "--save")),
+    "alerts": (_alerts, ("landing", *_WAREHOUSE, "table", "--interval", "--save")),
+    "list": (_list, ()),
+    "query": (_query, ("name", "data_dir", "--output", "--save")),
+}
+
+
+def _parser() -> argparse.ArgumentParser:
+    parser = argparse.ArgumentParser(prog="duebook", description=__doc__)
+    parser.set_defaults(by_month=False, build_id=None)
+    commands = parser.add_subparsers(required=True, metavar="COMMAND")
+    for verb, (run, arguments) in COMMANDS.items():
+        command = commands.add_parser(verb, help=run.__doc__, description=run.__doc__)
+        command.set_defaults(run=run)
+        for argument in arguments:
+            command.add_argument(argument, **ARGUMENTS[argument])
+    return parser
 
 
-def _warehouse(spark: SparkSession, options: argparse.Namespace) -> Warehouse:
-    return Warehouse(spark, options.warehouse, options.prefix)
+def _spark() -> SparkSession:
+    return SparkSession.getActiveSession() or build_session()
+
+
+def _take_in_feed(options: Namespace) -> tuple[DataFrame, Sequence[str]]:
+    """The raw records and the columns that order them. Writes what is set aside on the way."""
+    spark, source = _spark(), options.source
+    if options.format == "parquet":
+        raw, order = spark.read.schema(schemas.RAW_FEED).parquet(source), cleaning.FEED_ORDER
+    elif options.format == "deliveries":
+        raw = feed.accept_deliveries(csv_files.read_lines(spark, source), options.output)
+        order = deliveries.LINE_ORDER
+    else:
+        raw = csv_files.read_raw_csv(spark, source, options.format == "multiline-csv")
+        order = csv_files.FILE_ORDER
+
+    raw = cleaning.restate_dates(raw, options.date_layout)
+    if options.quarantine:
+        feed.quarantine(raw, options.output, order)
+    return raw, order
+
+
+def _extract(options: Namespace) -> DataFrame:
+    return csv_files.read_clean_csv(_spark(), options.extract)
+
+
+def _warehouse(options: Namespace) -> Warehouse:
+    layout = {"prefix": options.prefix, "by_month": options.by_month, "build_id": options.build_id}
+    return Warehouse(_spark(), options.warehouse, **layout)
+
+
+def _deliver(name: str, result: DataFrame, folder: str | None) -> None:
+    _preview({name: write_result(result, folder) if folder else result})
 
 
 def _preview(results: Mapping[str, DataFrame]) -> None:
     for name, result in results.items():
         print(name)
         result.show(PREVIEW_ROWS, truncate=40)
-
-
-def _parser() -> argparse.ArgumentParser:
-    parser = argparse.ArgumentParser(prog="duebook", description=__doc__)
-    commands = parser.add_subparsers(required=True, metavar="COMMAND")
-
-    def command(verb: str, run: Callable, *locations: str, **choices) -> argparse.ArgumentParser:
-        options = commands.add_parser(verb, help=run.__doc__, description=run.__doc__)
-        options.set_defaults(run=run)
-        for argument, values in choices.items():
-            options.add_argument(argument, choices=values, metavar=argument, help="%(choices)s")
-        for location in locations:
-            options.add_argument(location, help=LOCATIONS[location])
-        if "warehouse" in locations:
-            options.add_argument("--prefix", default="", help="put before the namespaces' names")
-        if "landing" in locations:
-            options.add_argument("--interval", help="keep running, with a batch every '5 minutes'")
-        return options
-
-    command("clean", _clean, "source", "output").add_argument(
-        "--format",
-        choices=("csv", "multiline-csv", "deliveries", "parquet"),
-        default="csv",
-        help="standard CSV, CSV with quoted line breaks, brokers' files of any layout, or Parquet",
-    )
-    rebuild = command("build", _build, "extract", "warehouse", "output")
-    rebuild.add_argument("--by-month", action="store_true", help="allow later incremental merges")
-    rebuild.add_argument("--build-id", help="repeat the id of a stopped build to resume it")
-    command("merge", _merge, "extract", "warehouse")
-    command("refresh-months", _refresh_months, "extract", "warehouse")
-    command("check", _check, "warehouse", "output")
-    command("analyse", _analyse, "warehouse", "output")
-    command("dashboard", _dashboard, "warehouse", "output")
-    command("stream", _stream, "landing", "table", job=STREAMS)
-    command("alerts", _alerts, "landing", "warehouse", "table")
-    query = command("query", _query, "data_dir", name=named_queries())
-    query.add_argument("--save", help="folder to replace by the whole result, as Parquet")
-    return parser

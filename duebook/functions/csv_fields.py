@@ -31,4 +31,5 @@ def split_fields(line: Column) -> Column:
 def unquote(field: Column) -> Column:
     """The text of a field from ``split_fields``."""
     enclosed = F.substring(field, 2, F.length(field) - 2)
-    return F.when(field.startswith('"'), F.replace(enclosed, F.lit('""'), F.lit('"'))).otherwise(field)
+    unescaped = F.replace(enclosed, F.lit('""'), F.lit('"'))
+    return F.when(field.startswith('"'), unescaped).otherwise(field)

@@ -87,7 +87,9 @@ def parse_premium(text: Column) -> Column:
 
 def date_outcome(text: Column) -> Column:
     """How parsing a date went: ``ok``, ``missing`` or ``invalid``."""
-    return F.when(parse_date(text).isNotNull(), OK).when(is_missing(text), MISSING).otherwise(INVALID)
+    return (
+        F.when(parse_date(text).isNotNull(), OK).when(is_missing(text), MISSING).otherwise(INVALID)
+    )
 
 
 def premium_outcome(text: Column) -> Column:

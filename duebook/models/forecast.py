@@ -89,7 +89,7 @@ def forecast_errors(forecast: DataFrame) -> DataFrame:
 def project_totals(history: Mapping[int, float], months: Sequence[int]) -> list[float]:
     """Extend monthly totals to other months by least squares, never going below zero.
 
-    A level is always fitted, a trend from half a year of history, and a season from more than a year.
+    A level is always fitted, a trend from half a year of history, and a season from over a year.
     """
     if not history:
         return [0.0] * len(months)

@@ -30,7 +30,9 @@ class LogisticModel:
         return 1 / (1 + F.exp(-sum(terms, F.lit(self.intercept))))
 
 
-def smoothed_log_odds(hits: Column, trials: Column, prior_hits: float, prior_trials: float) -> Column:
+def smoothed_log_odds(
+    hits: Column, trials: Column, prior_hits: float, prior_trials: float
+) -> Column:
     """The log odds of a rate, pulled towards a prior so that short histories say little."""
     return F.log((hits + prior_hits) / (trials - hits + (prior_trials - prior_hits)))
 
@@ -57,6 +59,9 @@ def fit_logistic(
     ).where(F.col("weight") > 0)
 
     (outcomes,) = weighted.agg(F.sum("weight")).first()
-    regression = LogisticRegression(weightCol="weight", regParam=1 / outcomes, standardization=False)
+    regression = LogisticRegression(
+        weightCol="weight", regParam=1 / outcomes, standardization=False
+    )
     fitted = regression.fit(weighted)
-    return LogisticModel(fitted.intercept, dict(zip(features, fitted.coefficients.toArray().tolist())))
+    weights = fitted.coefficients.toArray().tolist()
+    return LogisticModel(fitted.intercept, dict(zip(features, weights)))

@@ -13,7 +13,12 @@ from duebook.operators.skew import look_up
 # A policy without history counts as one overdue instalment in seven.
 PRIOR_OVERDUE, PRIOR_BILLED = 1, 7
 
-_HISTORY_FEATURES = ("past_log_odds", "overdue_last_time", "overdue_time_before", "first_instalment")
+_HISTORY_FEATURES = (
+    "past_log_odds",
+    "overdue_last_time",
+    "overdue_time_before",
+    "first_instalment",
+)
 
 
 def fit(staged: DataFrame, cutoff: date) -> LogisticModel:

@@ -12,7 +12,7 @@ FEATURES = ("log_premium", "overdue_share", "pending_share")
 
 
 def payment_behaviour(staged: DataFrame) -> DataFrame:
-    """Per customer: the logarithm of their premium and their shares of overdue and pending payments."""
+    """Per customer: the logarithm of their premium and their overdue and pending shares."""
     premium = F.greatest(F.sum("premium_amount").cast("double"), F.lit(0.0))
     return staged.groupBy("customer_id").agg(
         F.log1p(premium).alias("log_premium"),
@@ -22,11 +22,14 @@ def payment_behaviour(staged: DataFrame) -> DataFrame:
 
 
 def segment_customers(staged: DataFrame, segments: int = 5, seed: int = 0) -> DataFrame:
-    """Each customer's features and ``segment``. Features are standardised so that they weigh alike."""
+    """Each customer's features and ``segment``. Features are standardised to weigh alike."""
     customers = materialize(payment_behaviour(staged), "payment-behaviour")
-    scales = customers.agg(*(F.struct(F.avg(name), F.stddev_pop(name)) for name in FEATURES)).first()
+    moments = (F.struct(F.avg(name), F.stddev_pop(name)) for name in FEATURES)
+    scales = customers.agg(*moments).first()
     standardised = [
-        (F.col(name) - mean) / deviation for name, (mean, deviation) in zip(FEATURES, scales) if deviation
+        (F.col(name) - mean) / deviation
+        for name, (mean, deviation) in zip(FEATURES, scales)
+        if deviation
     ]
     if not standardised:
         return customers.withColumn("segment", F.lit(0).cast("long"))

@@ -27,7 +27,9 @@ def status_moves(staged: DataFrame) -> DataFrame:
             F.col("policy_status").alias("source"),
             F.coalesce("next_policy_status", "policy_status").alias("target"),
         )
-        .agg(F.count_if("has_next").alias("pairs"), F.count_if(~F.col("has_next")).alias("policies"))
+        .agg(
+            F.count_if("has_next").alias("pairs"), F.count_if(~F.col("has_next")).alias("policies")
+        )
     )
     stay = F.struct(
         F.col("source").alias("target"), F.lit(0).alias("pairs"), F.lit(0).alias("policies")
@@ -74,16 +76,19 @@ def _project_in_one_row(moves: DataFrame, steps: int) -> DataFrame:
     )
     present = F.array("policies").cast("array<map<string,double>>")
     states = F.aggregate(F.array_repeat(F.lit(0), steps), present, advance)
-    return chain.select(F.posexplode(states).alias("step", "state")).select("step", F.explode("state"))
+    numbered = chain.select(F.posexplode(states).alias("step", "state"))
+    return numbered.select("step", F.explode("state"))
 
 
 def _project_by_joins(moves: DataFrame, steps: int) -> DataFrame:
     def state(rows: DataFrame, expected: Column) -> DataFrame:
-        totals = rows.groupBy(F.col("target").alias("source")).agg(F.sum(expected).alias("expected"))
+        by_status = rows.groupBy(F.col("target").alias("source"))
+        totals = by_status.agg(F.sum(expected).alias("expected"))
         return materialize(totals, "status-step")
 
     states = [state(moves, F.col("policies"))]
     for _ in range(steps):
         flows = look_up(moves, states[-1], "source")
         states.append(state(flows, F.col("expected") * F.col("chance")))
-    return reduce(DataFrame.union, (rows.select(F.lit(step), "*") for step, rows in enumerate(states)))
+    numbered = (rows.select(F.lit(step), "*") for step, rows in enumerate(states))
+    return reduce(DataFrame.union, numbered)

@@ -153,4 +153,5 @@ def linked_customer_groups(staged: DataFrame) -> DataFrame:
         F.sum("policies").alias("group_policies"),
         F.sum("overdue").cast(MONEY_TOTAL).alias("group_overdue_amount"),
     )
-    return look_up(members.select("customer_id", "component"), groups, "component").drop("component")
+    customers = members.select("customer_id", "component")
+    return look_up(customers, groups, "component").drop("component")

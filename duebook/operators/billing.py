@@ -35,7 +35,7 @@ def suspected_double_charges(staged: DataFrame, within_days: int = 3) -> DataFra
 
 
 def missed_instalments(staged: DataFrame) -> DataFrame:
-    """Gaps between consecutive transactions of a policy that its payment frequency does not allow."""
+    """Gaps between a policy's consecutive transactions that its payment frequency forbids."""
     frequency = F.col("payment_frequency")
     period = F.coalesce(
         *(F.when(frequency == name, months) for name, months in BILLING_PERIOD_MONTHS.items())
@@ -58,7 +58,7 @@ def missed_instalments(staged: DataFrame) -> DataFrame:
 
 
 def premium_profiles(staged: DataFrame) -> DataFrame:
-    """Per policy: its ``transactions`` and its ``smallest``, exact ``median`` and ``largest`` premium.
+    """Per policy: its ``transactions`` and its ``smallest``, ``median`` and ``largest`` premium.
 
     The median is read off the running count of each policy's distinct amounts, so no task ever
     holds a policy's amounts in memory.

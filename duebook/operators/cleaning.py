@@ -35,6 +35,17 @@ def coerce_id(rows: DataFrame, column: str = "transaction_id") -> DataFrame:
     return rows.withColumn(column, parsing.parse_id(F.col(column)))
 
 
+def restate_dates(
+    rows: DataFrame, layouts: Sequence[str], column: str = "transaction_date"
+) -> DataFrame:
+    """Rewrite dates in further layouts, such as ``dd/MM/yyyy``, as text that cleaning accepts.
+
+    The first layout that fits wins, and text that fits none stays as it is.
+    """
+    restated = (parsing.format_date(F.try_to_date(column, layout)) for layout in layouts)
+    return rows.withColumn(column, F.coalesce(*restated, column))
+
+
 def coerce_date(rows: DataFrame, column: str = "transaction_date") -> DataFrame:
     """Read a text column as a day, null where that fails."""
     return rows.withColumn(column, parsing.parse_date(F.col(column)))

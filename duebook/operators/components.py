@@ -35,12 +35,13 @@ def connected_components(links: DataFrame) -> DataFrame:
 
 def _choose_leaders(edges: DataFrame, seed: int) -> DataFrame:
     """For each node, the ``leader`` with the lowest hash among itself and its neighbours."""
+    ends = F.array(*edges.columns)
     ranked = [
         F.struct(F.xxhash64(end, F.lit(seed)).alias("rank"), F.col(end).alias("id"))
         for end in edges.columns
     ]
     return (
-        edges.select(F.explode(F.array(*edges.columns)).alias("node"), F.least(*ranked).alias("best"))
+        edges.select(F.explode(ends).alias("node"), F.least(*ranked).alias("best"))
         .groupBy("node")
         .agg(F.min("best")["id"].alias("leader"))
     )

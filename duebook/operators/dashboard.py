@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from duebook.functions.payments import is_paid
 from duebook.functions.rounding import percent, rounded
-from duebook.operators.reports import largest_first, percent_of_total
+from duebook.operators.reports import largest_first, with_shares
 from duebook.operators.star import Mart
 from duebook.operators.subtotals import grouped, premium_sum, row_count
 
@@ -60,12 +60,17 @@ def payment_frequency_distribution(mart: Mart) -> DataFrame:
     counts = grouped(mart, "payment_frequency", using=["payment_status"]).agg(
         row_count().alias("transaction_count"), row_count(is_paid()).alias("paid_transactions")
     )
-    report = counts.select(
+    report = with_shares(
+        counts,
+        PLACES,
+        percent_of_transactions="transaction_count",
+        percent_of_paid_transactions="paid_transactions",
+    ).select(
         "payment_frequency",
         "transaction_count",
-        percent_of_total("transaction_count", PLACES).alias("percent_of_transactions"),
+        "percent_of_transactions",
         "paid_transactions",
-        percent_of_total("paid_transactions", PLACES).alias("percent_of_paid_transactions"),
+        "percent_of_paid_transactions",
     )
     return largest_first(report, "transaction_count", "payment_frequency")
 
@@ -81,11 +86,8 @@ def product_revenue_share(mart: Mart) -> DataFrame:
 
 
 def _revenue_share(mart: Mart, key: str) -> DataFrame:
-    report = (
-        grouped(mart, key)
-        .agg(_revenue(), premium_sum().alias("exact"))
-        .select(key, "total_revenue", percent_of_total("exact", PLACES).alias("percent_of_revenue"))
-    )
+    revenue = grouped(mart, key).agg(_revenue(), premium_sum().alias("exact"))
+    report = with_shares(revenue, PLACES, percent_of_revenue="exact").drop("exact")
     return largest_first(report, "total_revenue", key)
 
 

@@ -46,7 +46,8 @@ def distinct_policies(staged: DataFrame) -> DataFrame:
 def premium_percentiles(staged: DataFrame) -> DataFrame:
     """Estimated premium percentiles per province and product. Each is an amount that was billed."""
     keys, amount = ["province", "product_type"], F.col("premium_amount")
-    sketch = F.percentile_approx(amount.cast("double"), list(PERCENTILES.values()), PERCENTILE_ACCURACY)
+    quantiles = list(PERCENTILES.values())
+    sketch = F.percentile_approx(amount.cast("double"), quantiles, PERCENTILE_ACCURACY)
     estimates = staged.groupBy(*keys).agg(
         F.count("*").alias("transaction_count"), sketch.alias("estimates")
     )

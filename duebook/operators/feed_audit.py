@@ -1,6 +1,8 @@
 """Accounts of what cleaning discards: record by record, file by file and id by id."""
 
-from pyspark.sql import DataFrame
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from duebook.functions import parsing
@@ -12,15 +14,15 @@ from duebook.schemas import DETAIL_FIELDS, MONEY_TOTAL, TRANSACTION_FIELDS
 from duebook.sources.scratch import materialize
 
 
-def rejected_records(raw: DataFrame) -> DataFrame:
+def rejected_records(raw: DataFrame, order: Sequence[str] = FEED_ORDER) -> DataFrame:
     """Every raw record that cleaning discards, with its ``reason`` and its ``bad_fields``."""
     keyed = _with_id(raw)
-    repeated_ids = _repeated_ids(keyed)
+    repeated_ids = _repeated_ids(keyed, order)
     # A join matches no null, yet the records without a readable id count as one id.
     unreadable = F.col("id").isNull()
-    first_unreadable = repeated_ids.where(unreadable).agg(F.min("first_feed_seq")).scalar()
-    first = F.when(unreadable, first_unreadable).otherwise(F.col("first_feed_seq"))
-    repeated = F.col("feed_seq") > first
+    first_unreadable = repeated_ids.where(unreadable).agg(F.min("first_position")).scalar()
+    first = F.when(unreadable, first_unreadable).otherwise(F.col("first_position"))
+    repeated = _position(order) > first
     bad_fields = F.concat_ws(",", *(F.when(is_unusable(name), name) for name in TRANSACTION_FIELDS))
     return (
         look_up(keyed, repeated_ids, "id")
@@ -31,18 +33,28 @@ def rejected_records(raw: DataFrame) -> DataFrame:
     )
 
 
-def funnel_by_file(raw: DataFrame) -> DataFrame:
-    """Per delivered file: how many of its records were repeats, were removed and were written."""
+def first_verdicts(raw: DataFrame) -> DataFrame:
+    """The first record of each id: its delivery, its day, its premium and whether it is ``usable``.
+
+    Records are judged before the shuffle, which then carries none of their text fields.
+    """
     verdicts = _with_id(raw).select(
-        "source_file",
-        "feed_seq",
         "id",
+        "feed_seq",
+        "source_file",
+        "received_at",
+        parsing.parse_date(F.col("transaction_date")).alias("transaction_date"),
         parsing.parse_premium(F.col("premium_amount")).alias("premium_amount"),
         is_usable().alias("usable"),
     )
+    return first_per_key(verdicts, ["id"], FEED_ORDER)
+
+
+def funnel_by_file(raw: DataFrame) -> DataFrame:
+    """Per delivered file: how many of its records were repeats, were removed and were written."""
     usable = F.col("usable")
     cleaned = (
-        first_per_key(verdicts, ["id"], FEED_ORDER)
+        first_verdicts(raw)
         .groupBy("source_file")
         .agg(
             F.count_if(~usable).alias("rows_removed"),
@@ -91,11 +103,16 @@ def _with_id(raw: DataFrame) -> DataFrame:
     return raw.withColumn("id", parsing.parse_id(F.col("transaction_id")))
 
 
-def _repeated_ids(keyed: DataFrame) -> DataFrame:
+def _position(order: Sequence[str]) -> Column:
+    """A record's place in the feed. A plain column, unlike a struct, is aggregated unsorted."""
+    return F.col(order[0]) if len(order) == 1 else F.struct(*order)
+
+
+def _repeated_ids(keyed: DataFrame, order: Sequence[str] = FEED_ORDER) -> DataFrame:
     """The ids held by several records, null included, with the position of the first."""
     repeated = (
         keyed.groupBy("id")
-        .agg(F.min("feed_seq").alias("first_feed_seq"), F.count("*").alias("records"))
+        .agg(F.min(_position(order)).alias("first_position"), F.count("*").alias("records"))
         .where(F.col("records") > 1)
         .drop("records")
     )

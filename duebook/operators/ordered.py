@@ -91,13 +91,14 @@ class OrderedGroups:
         ends_run = ~F.col("has_next")
         for name in columns:
             ends_run |= ~F.col(name).eqNullSafe(F.col(f"next_{name}"))
-        marked = replace(self, frame=self.with_next(*columns).frame.withColumn("ends_run", ends_run))
+        compared = self.with_next(*columns).frame
+        marked = replace(self, frame=compared.withColumn("ends_run", ends_run))
         ended = F.col("ends_run").cast("long")
         counted = marked.with_running_totals(run=ended).frame
         return replace(self, frame=counted.withColumn("run", F.col("run") - ended + 1))
 
     def _window(self) -> WindowSpec:
-        # Partitioning on _CONTINUES too changes no group, but lets `_carries` filter before it sorts.
+        # _CONTINUES changes no group, but as a partition column it lets `_carries` filter early.
         slicing = (_SLICE, _CONTINUES) if self.sliced else ()
         return Window.partitionBy(*self.keys, *slicing).orderBy(*self.order)
 

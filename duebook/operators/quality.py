@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from duebook import schemas
 from duebook.operators import checks
 from duebook.operators.reconciliation import layer_reconciliation
+from duebook.operators.skew import look_up
 from duebook.operators.star import Mart, StarSchema, mart_rows
 from duebook.operators.subtotals import grouped, row_count
 
@@ -58,6 +59,18 @@ def orphan_dates(facts: DataFrame, dates: DataFrame) -> DataFrame:
     return checks.orphans(facts.select("transaction_id", "date_key"), dates, "date_key")
 
 
+def policy_holder_mismatches(facts: DataFrame, policies: DataFrame) -> DataFrame:
+    """Facts billed to a customer who is not a holder of their policy in any of its versions.
+
+    The mart joins on the policy id alone, so it never shows this. Facts without a customer or a
+    known policy are left to the orphan checks.
+    """
+    holding = ["policy_id", "customer_id"]
+    unheld = look_up(facts.dropna(subset=holding), policies.select(*holding), holding, "left_anti")
+    known = look_up(unheld, policies.select("policy_id"), "policy_id", "left_semi", keys_from=facts)
+    return known.select(*facts.columns)
+
+
 def nonpositive_premiums(facts: DataFrame) -> DataFrame:
     """Facts that bill nothing or less. Cleaning lets a zero through so that it shows up here."""
     return facts.where(F.col("premium_amount") <= 0)

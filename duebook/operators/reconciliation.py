@@ -20,6 +20,16 @@ def layer_reconciliation(staged: DataFrame, facts: DataFrame, mart: Mart) -> Dat
     return counts.withColumn("staging_vs_fact_diff", F.col("staging_rows") - F.col("fact_rows"))
 
 
+def layer_row_counts(staged: DataFrame, facts: DataFrame, mart: Mart) -> DataFrame:
+    """The same three counts as rows, each under the ``table_name`` that the warehouse gives it."""
+    tables = [
+        F.col("staging_rows").alias("staging.transactions"),
+        F.col("fact_rows").alias("dw.fact_transaction"),
+        F.col("mart_rows").alias("mart.operations_payment_mart"),
+    ]
+    return layer_reconciliation(staged, facts, mart).unpivot([], tables, "table_name", "row_count")
+
+
 def source_reconciliation(staged: DataFrame, facts: DataFrame) -> DataFrame:
     """One row with the row counts of staging and the fact table, and their difference."""
     return (

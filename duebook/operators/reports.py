@@ -5,7 +5,7 @@ its own, premium measures skip null amounts, and ties are broken by the group so
 repeatable. Figures are rounded to one decimal, except in the reports that follow a build.
 """
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from duebook.functions.payments import is_overdue, is_paid, is_pending, priority_rank
@@ -13,6 +13,7 @@ from duebook.functions.rounding import percent, ratio, rounded, rounded_ratio
 from duebook.operators.star import Mart, mart_rows
 from duebook.operators.subtotals import grouped, premium_sum, priced_count, row_count, summarize
 from duebook.schemas import HIGH, MONEY_TOTAL
+from duebook.sources.sizes import gathered_if_tiny, measured
 
 PLACES = 1
 
@@ -90,9 +91,8 @@ def premium_by_month(mart: Mart) -> DataFrame:
 
 def payment_status_summary(mart: Mart) -> DataFrame:
     """Transactions, premium and share of all transactions per payment status."""
-    share = percent_of_total("transaction_count", PLACES)
     report = grouped(mart, "payment_status").agg(_count(), _total())
-    report = report.withColumn("percentage_of_transactions", share)
+    report = with_shares(report, PLACES, percentage_of_transactions="transaction_count")
     return largest_first(report, "total_premium", "payment_status")
 
 
@@ -114,12 +114,9 @@ def payment_status_by_month(mart: Mart) -> DataFrame:
 
 def overdue_share_by_province(mart: Mart) -> DataFrame:
     """The provinces that hold overdue money, with each one's share of it, largest first."""
-    report = _overdue_by_province(mart).select(
-        "province",
-        "overdue_transactions",
-        rounded(F.col("overdue_amount"), PLACES).alias("overdue_amount"),
-        percent_of_total("overdue_amount", PLACES).alias("percent_of_overdue_amount"),
-    )
+    report = with_shares(
+        _overdue_by_province(mart), PLACES, percent_of_overdue_amount="overdue_amount"
+    ).withColumn("overdue_amount", rounded(F.col("overdue_amount"), PLACES))
     return largest_first(report, "overdue_amount", "province")
 
 
@@ -181,7 +178,9 @@ def build_report_digest(mart: Mart) -> DataFrame:
         "priority_cases": ("payment_priority", F.lit(True)),
     }
     entries = [
-        F.struct(F.lit(name).alias("report"), F.col(key).alias("group_value"), covers.alias("covers"))
+        F.struct(
+            F.lit(name).alias("report"), F.col(key).alias("group_value"), covers.alias("covers")
+        )
         for name, (key, covers) in sections.items()
     ]
     report, group = F.col("report"), F.col("group_value")
@@ -205,9 +204,18 @@ def largest_first(report: DataFrame, measure: str, *keys: str) -> DataFrame:
     return report.orderBy(F.desc_nulls_last(measure), *_ascending(*keys))
 
 
-def percent_of_total(column: str, places: int) -> Column:
-    """A column as a percentage of its total. For finished reports, which have a row per category."""
-    return percent(F.col(column), F.sum(column).over(Window.partitionBy()), places)
+def with_shares(report: DataFrame, places: int, **shares: str) -> DataFrame:
+    """Add, under each name, one of the report's columns as a percentage of its total.
+
+    A window over the whole report would put all its groups in one task, however many there are.
+    """
+    groups = gathered_if_tiny(measured(report, "report-groups"))
+    return groups.withColumns(
+        {
+            name: percent(F.col(column), groups.agg(F.sum(column)).scalar(), places)
+            for name, column in shares.items()
+        }
+    )
 
 
 def _ascending(*keys: str) -> list[Column]:

@@ -93,7 +93,8 @@ def lapse_cohorts(staged: DataFrame) -> DataFrame:
     return (
         cohorts.withColumn("age", last_month - month_number(cohort))
         .withColumn("months_since", F.explode(F.sequence(F.lit(0), "age")))
-        .select(cohort, "months_since", size, F.sum(newly_lapsed).over(so_far).alias("lapsed_policies"))
+        .withColumn("lapsed_policies", F.sum(newly_lapsed).over(so_far))
+        .select(cohort, "months_since", size, "lapsed_policies")
         .withColumn("persistency_percent", percent(size - F.col("lapsed_policies"), size, places=1))
     )
 

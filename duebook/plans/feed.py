@@ -84,9 +84,11 @@ def clean_deliveries(
     return cleaned
 
 
-def quarantine(raw: DataFrame, output: str) -> DataFrame:
+def quarantine(
+    raw: DataFrame, output: str, order: Sequence[str] = cleaning.FEED_ORDER
+) -> DataFrame:
     """Replace ``quarantine`` in ``output`` by the records that cleaning discards, with reasons."""
-    return write_result(feed_audit.rejected_records(raw), f"{output}/quarantine")
+    return write_result(feed_audit.rejected_records(raw, order), f"{output}/quarantine")
 
 
 def _set_aside(rejected_lines: DataFrame, output: str) -> None:

@@ -23,3 +23,13 @@ def named_queries() -> dict[str, Callable[..., DataFrame]]:
         and function.__module__ == module.__name__
         and not name.startswith("_")
     }
+
+
+def purpose(query: Callable[..., DataFrame]) -> str:
+    """What a named query is for, in one line."""
+    return inspect.getdoc(query).partition("\n")[0]
+
+
+def stores_output(query: Callable[..., DataFrame]) -> bool:
+    """Whether a named query stores something, and so takes an ``output`` folder."""
+    return "output" in inspect.signature(query).parameters

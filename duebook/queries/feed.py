@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from duebook.functions import parsing
-from duebook.operators import cleaning, deliveries, feed_audit, feed_profile
+from duebook.operators import arrivals, cleaning, deliveries, feed_audit, feed_profile
 from duebook.plans import feed
 from duebook.queries.outputs import output_folder
 from duebook.schemas import CATEGORY_FIELDS, TRANSACTION_FIELDS
@@ -93,3 +93,18 @@ def cleaning_funnel_by_file(spark: SparkSession, data_dir: str) -> DataFrame:
 def duplicate_id_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Repeated ids, telling plain resends from conflicting versions and lost sound records."""
     return feed_audit.id_conflicts(RAW_FEED.read(spark, data_dir))
+
+
+def resent_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Files that repeat an earlier delivery record for record, each with the file it repeats."""
+    return arrivals.resent_files(RAW_FEED.read(spark, data_dir))
+
+
+def implausible_dates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Records dated over a month after, or over a year before, the day they were delivered."""
+    return arrivals.implausible_dates(RAW_FEED.read(spark, data_dir))
+
+
+def reporting_lag(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of each month's premium had been delivered after each further month."""
+    return arrivals.reporting_lag(RAW_FEED.read(spark, data_dir))

@@ -1,7 +1,7 @@
 """What the feed queries return, stated in SQL."""
 
 from duebook.functions.parsing import MISSING_MARKERS
-from duebook.queries.shared_sql import premium_where, rows_where, staging_of
+from duebook.queries.shared_sql import percent, premium_where, rows_where, staging_of, stripped
 from duebook.schemas import CATEGORY_FIELDS, DETAIL_FIELDS, TRANSACTION_FIELDS
 
 _FIELDS = ", ".join(TRANSACTION_FIELDS)
@@ -13,11 +13,10 @@ def _present(text: str) -> str:
 
 
 def _standardised(field: str) -> str:
-    space, cased = r"[\t-\r\x1c-\x1f\x85\pZ]", r"\p{Lu}\p{Ll}\p{Lt}"
-    stripped = f"regexp_replace({_present(field)}, '^{space}+|{space}+$', '', 'g')"
-    runs = f"regexp_extract_all({stripped}, '[{cased}]+|[^{cased}]+')"
+    text, cased = stripped(_present(field)), r"\p{Lu}\p{Ll}\p{Lt}"
+    runs = f"regexp_extract_all({text}, '[{cased}]+|[^{cased}]+')"
     titled = f"list_transform({runs}, lambda run: upper(run[1]) || lower(run[2:]))"
-    return f"if({stripped} = '', '', array_to_string({titled}, ''))"
+    return f"if({text} = '', '', array_to_string({titled}, ''))"
 
 
 _ID = """if(regexp_full_match(transaction_id, ' *[+-]?[0-9]+ *'),
@@ -43,7 +42,7 @@ _CLEANED_FIELD = {
 
 
 def _judged(feed: str, order: str) -> str:
-    """Each record cleaned, with the ``raw`` record, whether it ``is_first`` and its ``bad_fields``."""
+    """Each record cleaned, with the ``raw`` one, whether it ``is_first`` and its ``bad_fields``."""
     cleaned = ", ".join(f"{_CLEANED_FIELD[field]} AS {field}" for field in TRANSACTION_FIELDS)
     faults = ", ".join(f"if({field} IS NULL, '{field}', NULL)" for field in TRANSACTION_FIELDS)
     return f"""(
@@ -155,4 +154,30 @@ DUPLICATE_ID_CONFLICTS = f"""
     FROM {_JUDGED_FEED} WHERE transaction_id IS NOT NULL
     GROUP BY transaction_id HAVING count(*) > 1"""
 
+RESENT_FILES = f"""
+    SELECT source_file,
+           first_value(source_file) OVER (PARTITION BY content ORDER BY arrived) AS original_file,
+           len(content) AS records
+    FROM (SELECT source_file, min(feed_seq) AS arrived, list_sort(list([{_FIELDS}])) AS content
+          FROM raw_transactions GROUP BY source_file)
+    QUALIFY source_file <> original_file"""
+
+_RECEIVED_DAY = "make_timestamp(epoch_us(raw.received_at))::DATE"
+
+IMPLAUSIBLE_DATES = f"""
+    SELECT feed_seq, raw.source_file, raw.transaction_id, transaction_date,
+           {_RECEIVED_DAY} AS received_day, received_day - transaction_date AS days_late
+    FROM {_JUDGED_FEED} WHERE days_late NOT BETWEEN -31 AND 366"""
+
+REPORTING_LAG = f"""
+    SELECT * EXCLUDE (arrived, whole), {percent("arrived", "whole", 1)} AS arrived_percent
+    FROM (
+        SELECT *, sum(total_premium) OVER (PARTITION BY billing_month) AS whole,
+               sum(total_premium) OVER (PARTITION BY billing_month ORDER BY months_late) AS arrived
+        FROM (
+            SELECT date_trunc('month', transaction_date)::DATE AS billing_month,
+                   greatest(datediff('month', transaction_date, {_RECEIVED_DAY}), 0) AS months_late,
+                   count(*) AS transaction_count, {premium_where("true")} AS total_premium
+            FROM {_JUDGED_FEED} WHERE {_WRITTEN} GROUP BY ALL))"""
+
 ANY_FIELD_MISSING = " OR ".join(f"{_present(field)} IS NULL" for field in TRANSACTION_FIELDS)

@@ -48,7 +48,8 @@ OVERDUE_AGING = f"""
                 ELSE '0-30' END AS age_bucket,
            count(*) AS overdue_transactions, count(DISTINCT policy_id) AS overdue_policies,
            {EXACT_PREMIUM} AS overdue_amount
-    FROM (SELECT *, max(transaction_date) OVER () - transaction_date AS age FROM staged_transactions)
+    FROM (SELECT *, max(transaction_date) OVER () - transaction_date AS age
+          FROM staged_transactions)
     WHERE {OVERDUE} GROUP BY ALL"""
 
 COLLECTIONS_WORKLIST = f"""
@@ -114,7 +115,8 @@ def _earlier_total(interval: str) -> str:
 
 PREMIUM_GROWTH_BY_MONTH = f"""
     WITH monthly AS (
-        SELECT product_type, date_trunc('month', transaction_date) AS start, {EXACT_PREMIUM} AS total
+        SELECT product_type, date_trunc('month', transaction_date) AS start,
+               {EXACT_PREMIUM} AS total
         FROM staged_transactions GROUP BY ALL),
     compared AS (
         SELECT *, {_earlier_total("1 MONTH")} AS last_month, {_earlier_total("1 YEAR")} AS last_year
@@ -146,7 +148,8 @@ LAPSE_COHORTS = f"""
         SELECT cohort_month, months_since, count(*) AS cohort_policies,
                {rows_where("date_diff('month', cohort_month, lapsed_on) <= months_since")}
                    AS lapsed_policies
-        FROM (SELECT *, unnest(range(date_diff('month', cohort_month, last_day) + 1)) AS months_since
+        FROM (SELECT *,
+                     unnest(range(date_diff('month', cohort_month, last_day) + 1)) AS months_since
               FROM policies)
         GROUP BY ALL)
     SELECT *, {percent("cohort_policies - lapsed_policies", "cohort_policies", 1)}
@@ -158,6 +161,7 @@ CUSTOMER_REVENUE_CONCENTRATION = f"""
            (sum(total_revenue) OVER ranking)::DECIMAL(28, 2) AS cumulative_revenue,
            sum(total_revenue) OVER ranking / nullif(sum(total_revenue) OVER (), 0)
                AS cumulative_share
-    FROM (SELECT customer_id, count(DISTINCT policy_id) AS policies, {EXACT_PREMIUM} AS total_revenue
+    FROM (SELECT customer_id, count(DISTINCT policy_id) AS policies,
+                 {EXACT_PREMIUM} AS total_revenue
           FROM staged_transactions GROUP BY ALL)
     WINDOW ranking AS (ORDER BY total_revenue DESC, customer_id)"""

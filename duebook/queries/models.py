@@ -28,7 +28,7 @@ def lapse_risk_model(spark: SparkSession, data_dir: str, cutoff: date = RISK_CUT
 def customer_payment_segments(
     spark: SparkSession, data_dir: str, output: str | None = None
 ) -> DataFrame:
-    """Put each customer in one of five segments, and store each segment's size and mean features."""
+    """Put each customer in one of five segments; store each segment's size and mean features."""
     segmented = segments.segment_customers(STAGED.read(spark, data_dir))
     profiles = segments.segment_profiles(segmented)
     write_result(profiles, f"{output_folder(spark, output)}/segment_profiles")

@@ -1,4 +1,4 @@
-"""What the status projection returns, stated in SQL. The other models have no single right result."""
+"""What the status projection returns, stated in SQL. The other models have no one right result."""
 
 from duebook.queries.shared_sql import POLICY_TIMELINE
 
@@ -18,5 +18,6 @@ POLICY_STATUS_PROJECTION = f"""
         SELECT 0::BIGINT, source, policies::DOUBLE FROM statuses
         UNION ALL
         SELECT step + 1, target, sum(expected_policies * chance)
-        FROM projection JOIN chances ON source = policy_status WHERE step < 24 GROUP BY step, target)
+        FROM projection JOIN chances ON source = policy_status
+        WHERE step < 24 GROUP BY step, target)
     SELECT * FROM projection"""

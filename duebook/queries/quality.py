@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from duebook.operators import quality, reconciliation
+from duebook.operators import quality, reconciliation, spelling
 from duebook.plans import analysis
 from duebook.queries.outputs import output_folder
 from duebook.sources.tables import CUSTOMERS, DATES, FACTS, POLICIES, STAGED, read_star
@@ -52,6 +52,12 @@ def orphan_dates(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.orphan_dates(FACTS.read(spark, data_dir), DATES.read(spark, data_dir))
 
 
+def policy_holder_mismatches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Facts billed to a customer who does not hold their policy."""
+    facts, policies = FACTS.read(spark, data_dir), POLICIES.read(spark, data_dir)
+    return quality.policy_holder_mismatches(facts, policies)
+
+
 def nonpositive_premiums(spark: SparkSession, data_dir: str) -> DataFrame:
     """Facts with a zero or negative premium."""
     return quality.nonpositive_premiums(FACTS.read(spark, data_dir))
@@ -62,6 +68,16 @@ def unexpected_payment_statuses(spark: SparkSession, data_dir: str) -> DataFrame
     return quality.unexpected_payment_statuses(FACTS.read(spark, data_dir))
 
 
+def unknown_category_values(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Staged products, statuses and frequencies outside the business's vocabulary."""
+    return spelling.unknown_category_values(STAGED.read(spark, data_dir))
+
+
+def id_spelling_variants(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Staged ids that are padded or in lower case, and so split a customer or policy in two."""
+    return spelling.id_spelling_variants(STAGED.read(spark, data_dir))
+
+
 def duplicate_mart_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Transactions that the mart counts more than once."""
     return quality.duplicate_mart_transactions(read_star(spark, data_dir))
@@ -83,6 +99,12 @@ def layer_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     return reconciliation.layer_reconciliation(STAGED.read(spark, data_dir), star.facts, star)
 
 
+def layer_row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The row counts of staging, the fact table and the mart, as reported after a build."""
+    star = read_star(spark, data_dir)
+    return reconciliation.layer_row_counts(STAGED.read(spark, data_dir), star.facts, star)
+
+
 def source_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """The row counts of staging and the fact table, and their difference."""
     staged, facts = STAGED.read(spark, data_dir), FACTS.read(spark, data_dir)

@@ -1,7 +1,7 @@
 """What the quality and reconciliation queries return, stated in SQL."""
 
-from duebook.queries.shared_sql import STORED_MART
-from duebook.schemas import FACT
+from duebook.queries.shared_sql import EXACT_PREMIUM, STORED_MART, stripped
+from duebook.schemas import FACT, KNOWN_VALUES
 
 
 def _repeated(table: str, key: str, count_as: str = "dup_count") -> str:
@@ -22,6 +22,15 @@ def _size(table: str) -> str:
     return f"(SELECT count(*) FROM {table})"
 
 
+def _tally(conditions: dict[str, str]) -> str:
+    return " UNION ALL ".join(
+        f"""SELECT '{field}' AS field, {field} AS value, count(*) AS transaction_count,
+                   {EXACT_PREMIUM} AS total_premium
+            FROM staged_transactions WHERE {condition} GROUP BY ALL"""
+        for field, condition in conditions.items()
+    )
+
+
 DUPLICATE_CUSTOMERS = _repeated("dim_customer", "customer_id")
 DUPLICATE_POLICIES = _repeated("dim_policy", "policy_id")
 DUPLICATE_FACT_TRANSACTIONS = _repeated("fact_transaction", "transaction_id")
@@ -31,6 +40,12 @@ ORPHAN_CUSTOMERS = _orphans("dim_customer", "customer_id")
 ORPHAN_POLICIES = _orphans("dim_policy", "policy_id")
 ORPHAN_DATES = _orphans("dim_date", "date_key")
 
+POLICY_HOLDER_MISMATCHES = """
+    SELECT * FROM fact_transaction
+    SEMI JOIN dim_policy AS known USING (policy_id)
+    ANTI JOIN dim_policy AS held USING (policy_id, customer_id)
+    WHERE customer_id IS NOT NULL"""
+
 NONPOSITIVE_PREMIUMS = "SELECT * FROM fact_transaction WHERE premium_amount <= 0"
 NEGATIVE_PREMIUMS = f"SELECT * FROM {STORED_MART} WHERE premium_amount < 0"
 
@@ -38,6 +53,17 @@ UNEXPECTED_PAYMENT_STATUSES = """
     SELECT payment_status FROM fact_transaction
     EXCEPT SELECT unnest(['Paid', 'Pending', 'Overdue', NULL])"""
 
+UNKNOWN_CATEGORY_VALUES = _tally(
+    {field: f"{field} NOT IN {known}" for field, known in KNOWN_VALUES.items()}
+)
+
+_VARIANT_IDS = _tally(
+    {field: f"{field} <> upper({stripped(field)})" for field in ("customer_id", "policy_id")}
+)
+
+ID_SPELLING_VARIANTS = f"""
+    SELECT *, upper({stripped("value")}) AS standard_value FROM ({_VARIANT_IDS})"""
+
 FACT_MISSING_VALUES = f"""
     SELECT {", ".join(f"{_nulls(column)} AS missing_{column}" for column in FACT.names)}
     FROM fact_transaction"""
@@ -57,6 +83,13 @@ LAYER_RECONCILIATION = f"""
     FROM (SELECT {_size("staged_transactions")} AS staging_rows,
                  {_size("fact_transaction")} AS fact_rows, {_size(STORED_MART)} AS mart_rows)"""
 
+LAYER_ROW_COUNTS = f"""
+    SELECT * FROM (VALUES
+        ('staging.transactions', {_size("staged_transactions")}),
+        ('dw.fact_transaction', {_size("fact_transaction")}),
+        ('mart.operations_payment_mart', {_size(STORED_MART)})
+    ) AS layers(table_name, row_count)"""
+
 SOURCE_RECONCILIATION = f"""
     SELECT *, staging_count - fact_count AS difference
     FROM (SELECT {_size("staged_transactions")} AS staging_count,
@@ -76,7 +109,8 @@ WAREHOUSE_QUALITY_CHECKS = f"""
         ('nonpositive_premiums', {_size(f"({NONPOSITIVE_PREMIUMS})")}),
         ('unexpected_payment_statuses', {_size(f"({UNEXPECTED_PAYMENT_STATUSES})")}),
         ('layer_reconciliation',
-            (SELECT abs(staging_vs_fact_diff) + mart_rows - fact_rows FROM ({LAYER_RECONCILIATION})))
+            (SELECT abs(staging_vs_fact_diff) + mart_rows - fact_rows
+             FROM ({LAYER_RECONCILIATION})))
     ) AS checks(check_name, found)"""
 
 MART_FANOUT_AUDIT = """
@@ -87,8 +121,10 @@ MART_FANOUT_AUDIT = """
                (SELECT count(*) FROM dim_policy WHERE policy_id = fact.policy_id) AS policy_matches
         FROM fact_transaction AS fact),
     weighted AS (
-        SELECT *, greatest(customer_matches, 1) * greatest(policy_matches, 1) AS weight FROM matched)
-    SELECT customer_matches, policy_matches, count(*) AS fact_rows, sum(weight)::BIGINT AS mart_rows,
+        SELECT *, greatest(customer_matches, 1) * greatest(policy_matches, 1) AS weight
+        FROM matched)
+    SELECT customer_matches, policy_matches, count(*) AS fact_rows,
+           sum(weight)::BIGINT AS mart_rows,
            sum(amount)::DECIMAL(28, 2) AS fact_premium,
            sum(amount * weight)::DECIMAL(28, 2) AS mart_premium,
            (mart_premium - fact_premium)::DECIMAL(28, 2) AS excess_premium

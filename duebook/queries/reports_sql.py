@@ -40,7 +40,9 @@ _MEASURES = {
     "percent_of_revenue": percent(_PREMIUM, f"sum({_PREMIUM}) OVER ()", 2),
     "percent_of_transactions": percent(_ROWS, f"sum({_ROWS}) OVER ()", 2),
     "paid_transactions": rows_where(PAID),
-    "percent_of_paid_transactions": percent(rows_where(PAID), f"sum({rows_where(PAID)}) OVER ()", 2),
+    "percent_of_paid_transactions": percent(
+        rows_where(PAID), f"sum({rows_where(PAID)}) OVER ()", 2
+    ),
 }
 
 _EXACT_MEASURES = {

@@ -7,7 +7,7 @@ def rounded(amount: str, places: int) -> str:
 
 
 def rounded_ratio(numerator: str, denominator: str, places: int) -> str:
-    """An exactly rounded quotient. DuckDB divides decimals as doubles, so this works in integers."""
+    """An exactly rounded quotient, in integers because DuckDB divides decimals as doubles."""
     top, bottom = (f"(({term}) * 100)::HUGEINT" for term in (numerator, denominator))
     units = f"(2 * abs({top}) * {10**places} + abs({bottom})) // nullif(2 * abs({bottom}), 0)"
     return f"(sign({top}) * sign({bottom}) * ({units}))::DOUBLE / {10**places}"
@@ -18,6 +18,12 @@ def percent(part: str, whole: str, places: int) -> str:
     return rounded_ratio(f"100 * ({part})", whole, places)
 
 
+def stripped(text: str) -> str:
+    """Text without Unicode white space at its ends."""
+    space = r"[\t-\r\x1c-\x1f\x85\pZ]"
+    return f"regexp_replace({text}, '^{space}+|{space}+$', '', 'g')"
+
+
 def rows_where(condition: str) -> str:
     """The number of a group's rows that meet a condition."""
     return f"count(*) FILTER ({condition})"

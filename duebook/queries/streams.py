@@ -1,48 +1,65 @@
-"""Backfills: each streaming job run over a stored table, batch by batch, until it has caught up."""
+"""Backfills: each streaming job run over a stored table, batch by batch, until it has caught up.
+
+Given the ``output`` folder of a backfill that stopped, a query carries on from there.
+"""
+
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from duebook.sources.scratch import scratch_folder
+from duebook.queries.outputs import output_folder
 from duebook.sources.tables import FACTS, POLICIES, RAW_FEED, STAGED, InputTable
 from duebook.streaming import jobs
 from duebook.streaming.sources import replay_table
 
 
-def stream_clean_feed(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_clean_feed(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Clean the raw feed as it arrives; return the table of clean transactions."""
-    raw = _replay(spark, data_dir, RAW_FEED)
-    return jobs.clean_feed(raw, scratch_folder(spark, "clean-feed")).catch_up()
+    return _backfill(spark, jobs.clean_feed, RAW_FEED, data_dir, output)
 
 
-def stream_feed_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_feed_quality(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Monitor the raw feed as it arrives; return its volume and defects per delivery day."""
-    raw = _replay(spark, data_dir, RAW_FEED)
-    return jobs.feed_quality(raw, scratch_folder(spark, "feed-quality")).catch_up()
+    return _backfill(spark, jobs.feed_quality, RAW_FEED, data_dir, output)
 
 
-def stream_monthly_payment_status(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_monthly_payment_status(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
     """Keep the monthly payment-status report current as transactions arrive; return the report."""
-    staged = _replay(spark, data_dir, STAGED)
-    return jobs.monthly_payment_status(staged, scratch_folder(spark, "monthly-status")).catch_up()
+    return _backfill(spark, jobs.monthly_payment_status, STAGED, data_dir, output)
 
 
-def stream_high_priority_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_high_priority_alerts(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
     """Alert once on each overdue fact of a lapsed policy as it arrives; return the alerts."""
-    facts, policies = _replay(spark, data_dir, FACTS), POLICIES.read(spark, data_dir)
-    return jobs.high_priority_alerts(facts, policies, scratch_folder(spark, "alerts")).catch_up()
 
+    def high_priority_alerts(facts: DataFrame, path: str) -> jobs.StreamJob:
+        return jobs.high_priority_alerts(facts, POLICIES.read(spark, data_dir), path)
 
-def stream_policy_state(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Follow each policy's latest status and overdue total; return the table of policies."""
-    staged = _replay(spark, data_dir, STAGED)
-    return jobs.policy_state(staged, scratch_folder(spark, "policy-state")).catch_up()
+    return _backfill(spark, high_priority_alerts, FACTS, data_dir, output)
 
 
-def stream_overdue_cases(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Group each customer's overdue payments into collection cases; return the cases."""
-    staged = _replay(spark, data_dir, STAGED)
-    return jobs.overdue_cases(staged, scratch_folder(spark, "overdue-cases")).catch_up()
+def stream_policy_state(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Follow each policy's latest status and overdue total; return the table of policies."""
+    return _backfill(spark, jobs.policy_state, STAGED, data_dir, output)
 
 
-def _replay(spark: SparkSession, data_dir: str, table: InputTable) -> DataFrame:
-    return replay_table(spark, table.path(data_dir), table.schema)
+def stream_overdue_cases(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
+    """Group each customer's overdue payments into collection cases; return the cases."""
+    return _backfill(spark, jobs.overdue_cases, STAGED, data_dir, output)
+
+
+def _backfill(
+    spark: SparkSession,
+    define: Callable[[DataFrame, str], jobs.StreamJob],
+    source: InputTable,
+    data_dir: str,
+    output: str | None,
+) -> DataFrame:
+    folder = f"{output_folder(spark, output)}/{define.__name__}"
+    arrivals = replay_table(spark, source.path(data_dir), source.schema, f"{folder}/replay")
+    return define(arrivals, folder).catch_up()

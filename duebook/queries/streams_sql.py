@@ -42,7 +42,8 @@ STREAM_POLICY_STATE = f"""
            transaction_date AS last_transaction_date, customer_id, policy_status, payment_status,
            {PRIORITY} AS payment_priority, transaction_count, overdue_amount
     FROM {latest_per("policy_id")}
-    JOIN (SELECT policy_id, count(*) AS transaction_count, {premium_where(OVERDUE)} AS overdue_amount
+    JOIN (SELECT policy_id, count(*) AS transaction_count,
+                 {premium_where(OVERDUE)} AS overdue_amount
           FROM staged_transactions GROUP BY ALL) USING (policy_id)"""
 
 STREAM_OVERDUE_CASES = f"""
@@ -54,6 +55,7 @@ STREAM_OVERDUE_CASES = f"""
         SELECT *, {rows_where("gap > 45")} OVER (
             PARTITION BY customer_id ORDER BY transaction_date) AS case_no
         FROM gaps)
-    SELECT customer_id, min(transaction_date) AS opened_on, max(transaction_date) AS last_overdue_on,
+    SELECT customer_id, min(transaction_date) AS opened_on,
+           max(transaction_date) AS last_overdue_on,
            count(*) AS overdue_transactions, {EXACT_PREMIUM} AS overdue_amount
     FROM numbered GROUP BY customer_id, case_no"""

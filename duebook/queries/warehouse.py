@@ -33,7 +33,7 @@ def feed_to_reports(spark: SparkSession, data_dir: str, output: str | None = Non
 
 
 def load_staging(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Hand the staged extract over as CSV and load that into the staging table; return the table."""
+    """Hand the staged extract over as CSV and load that into staging; return the staging table."""
     warehouse = own_warehouse(spark, output)
     csv_path = f"{results_folder(warehouse)}/clean_csv"
     csv_files.write_clean_csv(STAGED.read(spark, data_dir), csv_path)

@@ -42,7 +42,8 @@ def read_lines(spark: SparkSession, path: str) -> DataFrame:
     text = spark.read.text(path, lineSep="\n")
     lines = materialize(text.select(*_file_positions(), F.col("value").alias("line_text")), "lines")
     split = ["source_file", "split_start"]
-    lines_so_far = F.sum(F.count("*")).over(Window.partitionBy("source_file").orderBy("split_start"))
+    splits_so_far = Window.partitionBy("source_file").orderBy("split_start")
+    lines_so_far = F.sum(F.count("*")).over(splits_so_far)
     offsets = lines.groupBy(*split).agg((lines_so_far - F.max("split_position")).alias("offset"))
     return lines.join(materialize(offsets, "line-offsets"), split).select(
         F.col("source_file").alias("file_id"),
@@ -63,7 +64,7 @@ def write_clean_csv(transactions: DataFrame, path: str) -> None:
 
 
 def read_clean_csv(spark: SparkSession, path: str) -> DataFrame:
-    """A clean extract, typed. Empty text is null; a wrong header or an unfit value fails the read."""
+    """A clean extract, typed. Empty text is null; a wrong header or unfit value fails the read."""
     # Spark's own decimal parser would drop commas and extra digits, reading 1906,53 as 190653.00.
     schema = StructType(
         [

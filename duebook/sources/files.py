@@ -16,6 +16,12 @@ def qualified(spark: SparkSession, path: str) -> str:
     return file_system.makeQualified(location).toString()
 
 
+def exists(spark: SparkSession, path: str) -> bool:
+    """Whether there is a file or folder at the path."""
+    file_system, location = _locate(spark, path)
+    return file_system.exists(location)
+
+
 def read_text(spark: SparkSession, path: str) -> str:
     """The content of a small file; empty if there is no such file."""
     file_system, location = _locate(spark, path)

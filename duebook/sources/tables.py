@@ -1,4 +1,4 @@
-"""The input tables: one Parquet file or folder each, named ``<table>.parquet``, in a data folder."""
+"""The input tables of a data folder: one Parquet file or folder each, named ``<table>.parquet``."""
 
 from dataclasses import dataclass
 
@@ -38,4 +38,5 @@ INPUT_TABLES = (RAW_FEED, FEED_LINES, STAGED, FACTS, CUSTOMERS, POLICIES, DATES)
 
 def read_star(spark: SparkSession, data_dir: str) -> StarSchema:
     """The fact table and its three dimensions."""
-    return StarSchema(*(table.read(spark, data_dir) for table in (FACTS, CUSTOMERS, POLICIES, DATES)))
+    tables = (FACTS, CUSTOMERS, POLICIES, DATES)
+    return StarSchema(*(table.read(spark, data_dir) for table in tables))

@@ -11,7 +11,7 @@ A table is readable only with the first filled and the second empty. One job wri
 
 import json
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -91,7 +91,8 @@ class Warehouse:
         """Create the staging, dw and mart namespaces where they are absent."""
         for layer in LAYERS:
             location = self._layer_path(layer).replace("\\", "\\\\").replace("'", "\\'")
-            self.spark.sql(f"CREATE SCHEMA IF NOT EXISTS `{self.prefix}{layer}` LOCATION '{location}'")
+            namespace = f"`{self.prefix}{layer}`"
+            self.spark.sql(f"CREATE SCHEMA IF NOT EXISTS {namespace} LOCATION '{location}'")
 
     def register(self) -> None:
         """Make every finished table known to the catalog of a session that did not build it."""
@@ -110,6 +111,10 @@ class Warehouse:
         """Whether the table was stored month by month."""
         return self._state(table, "built").get("by_month", False)
 
+    def laid_out_like(self, table: Table) -> "Warehouse":
+        """The same warehouse, storing dated tables month by month if this table is stored so."""
+        return replace(self, by_month=self.is_by_month(table))
+
     def read(self, table: Table, months: Sequence[int] | None = None) -> DataFrame:
         """A finished table, or only some months of one that is stored month by month."""
         if not self.is_finished(table):
@@ -185,7 +190,8 @@ class Warehouse:
         writer = rows.write
         if by_month:
             writer = rows.withColumn(MONTH, table.month()).write.partitionBy(MONTH)
-        return writer.format("parquet").mode("overwrite").option("partitionOverwriteMode", overwrite_scope)
+        writer = writer.option("partitionOverwriteMode", overwrite_scope)
+        return writer.format("parquet").mode("overwrite")
 
     def _refresh_catalog(self, table: Table) -> None:
         name = self.catalog_name(table)

@@ -19,6 +19,7 @@ from duebook.functions.rounding import rounded
 from duebook.operators import arrears, cleaning, feed_profile, reports
 from duebook.operators.skew import look_up
 from duebook.schemas import BILLING_ORDER, TRANSACTION_FIELDS
+from duebook.sources.scratch import materialize
 from duebook.sources.sizes import measured
 from duebook.streaming.sinks import AppendTable, UpsertTable
 
@@ -34,7 +35,7 @@ _STARTING = Lock()
 
 @dataclass(frozen=True)
 class StreamJob:
-    """A stream of changed rows, the table it keeps current, and how to write and read that table."""
+    """A stream of changed rows, the table it keeps current, and how to write and read the table."""
 
     changes: DataFrame
     table: AppendTable
@@ -88,7 +89,7 @@ def feed_quality(raw: DataFrame, path: str) -> StreamJob:
 
 
 def monthly_payment_status(staged: DataFrame, path: str) -> StreamJob:
-    """Keep transactions and premium per month and payment status, restating months for late rows."""
+    """Keep transactions and premium per month and payment status; late rows restate their month."""
     keys = ["year", "month", "payment_status"]
     report = (
         staged.withColumns(calendar_parts(F.col("transaction_date")))
@@ -128,8 +129,11 @@ def policy_state(staged: DataFrame, path: str) -> StreamJob:
 
 
 def high_priority_alerts(facts: DataFrame, policies: DataFrame, path: str) -> StreamJob:
-    """Raise one alert for each distinct overdue fact whose policy has a lapsed version."""
-    lapsed = measured(policies.where(is_lapsed()).select("policy_id"), "lapsed-policies")
+    """Raise one alert for each distinct overdue fact whose policy has a lapsed version.
+
+    The job keeps its own copy of the lapsed policies, so the dimension may be rebuilt meanwhile.
+    """
+    lapsed = materialize(policies.where(is_lapsed()).select("policy_id"), "lapsed-policies")
     overdue = facts.where(is_overdue()).drop("payment_status")
     # `dropDuplicates` would send all the copies of a fact to one task.
     new = (

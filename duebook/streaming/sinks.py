@@ -34,13 +34,14 @@ class AppendTable:
     def write_batch(self, rows: DataFrame, batch_id: int) -> None:
         """Store one micro-batch, unless it is stored already."""
         folder = self._folder(batch_id)
-        if files.matching_names(self.spark, f"{folder}/{_MARKER}{batch_id}"):
+        marker = f"{folder}/{_MARKER}{batch_id}"
+        if files.exists(self.spark, marker):
             # A stateful query saves its state only when the batch is computed in full.
             rows.write.format("noop").mode("overwrite").save()
             return
         content = self._content(rows.select(*self.schema.names), batch_id)
         content.withColumn(_BATCH, F.lit(batch_id).cast("long")).write.parquet(folder, "overwrite")
-        files.write_text(self.spark, f"{folder}/{_MARKER}{batch_id}", "")
+        files.write_text(self.spark, marker, "")
 
     def read(self) -> DataFrame:
         """The table as of the last stored batch."""

@@ -5,30 +5,42 @@ import math
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from duebook.sources.scratch import scratch_folder
+from duebook.sources import files
 
 MAX_FILES_PER_BATCH = 10_000
 
+# By default Spark silently skips a file that was written a week before the newest one it has seen.
+_ANY_AGE = "36500d"
+
 
 def landing_stream(
     spark: SparkSession, folder: str, schema: StructType, files_per_batch: int = MAX_FILES_PER_BATCH
 ) -> DataFrame:
-    """The Parquet files that arrive in a folder, oldest first."""
-    return spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch).parquet(folder)
+    """The Parquet files that arrive in a folder, oldest first, however old."""
+    reader = spark.readStream.options(maxFilesPerTrigger=files_per_batch, maxFileAge=_ANY_AGE)
+    return reader.schema(schema).parquet(folder)
 
 
-def replay_table(spark: SparkSession, path: str, schema: StructType, batches: int = 3) -> DataFrame:
+def replay_table(
+    spark: SparkSession, path: str, schema: StructType, parts_folder: str, batches: int = 3
+) -> DataFrame:
     """A stored table as a stream of at least ``batches`` batches, to backfill a streaming job.
 
-    Spark never divides a file among batches, so a table in too few files is first cut into more.
+    Spark never divides a file among batches, so a table in too few files is first cut into more, in
+    ``parts_folder``. That is done once, so that a resumed backfill finds the files that it knows.
     Any other table is streamed where it lies.
     """
     table = spark.read.schema(schema).parquet(path)
-    file_count = len(table.inputFiles())
-    if file_count < batches:
-        path = scratch_folder(spark, "replay")
-        rows_per_file = math.ceil(table.count() / batches)
-        table.write.mode("append").option("maxRecordsPerFile", rows_per_file).parquet(path)
-        file_count = len(spark.read.schema(schema).parquet(path).inputFiles())
-    files_per_batch = min(max(file_count // batches, 1), MAX_FILES_PER_BATCH)
+    if len(table.inputFiles()) < batches:
+        _cut_once(table, parts_folder, batches)
+        path, table = parts_folder, spark.read.schema(schema).parquet(parts_folder)
+    files_per_batch = min(max(len(table.inputFiles()) // batches, 1), MAX_FILES_PER_BATCH)
     return landing_stream(spark, path, schema, files_per_batch)
+
+
+def _cut_once(table: DataFrame, folder: str, parts: int) -> None:
+    spark, marker = table.sparkSession, f"{folder}/_complete"
+    if not files.exists(spark, marker):
+        rows_per_file = math.ceil(table.count() / parts)
+        table.write.mode("overwrite").option("maxRecordsPerFile", rows_per_file).parquet(folder)
+        files.write_text(spark, marker, "")

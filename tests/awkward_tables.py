@@ -23,7 +23,7 @@ CATEGORIES = {
     "product_type": ["Life", "Life", "Annuity", 'Annuity "Plus"', "", None],
     "policy_status": ["Active", "Active", "Active", "Lapsed", "Pending", "lapsed", "", None],
     "payment_frequency": ["Monthly", "Monthly", "Quarterly", "Semi-Annual", None],
-    "payment_status": ["Paid", "Paid", "Overdue", "Overdue", "Overdue", "Pending", " Paid", "", None],
+    "payment_status": ["Paid"] * 2 + ["Overdue"] * 3 + ["Pending", " Paid", "", None],
 }
 AMOUNTS = ["100.00"] * 8 + ["0.00", "0.05", "0.10", "0.35", "9.99", "1000.00", "1000.01", "-7.25"]
 
@@ -61,7 +61,7 @@ def awkward_records(seed: int = 0) -> dict[tables.InputTable, list]:
     customers = {(r["customer_id"], r["province"]): None for r in transactions[::5]}
     policies = {tuple(r[name] for name in policy_columns): None for r in transactions[::5]}
     return {
-        tables.RAW_FEED: _raw_feed(rng, transactions),
+        tables.RAW_FEED: _with_a_file_resent(_raw_feed(rng, transactions)),
         tables.FEED_LINES: _feed_lines(rng, _raw_feed(rng, transactions)),
         tables.STAGED: transactions,
         tables.FACTS: _facts(rng, transactions),
@@ -91,7 +91,8 @@ def _transactions(rng: random.Random, count: int) -> list[dict]:
         }
         kept = {name: value for name, value in latest.get(policy, {}).items() if rng.random() < 0.8}
         latest[policy] = {name: rng.choice(values) for name, values in choices.items()} | kept
-        identity = {"transaction_id": transaction_id, "policy_id": f"P{policy}" if policy != 9 else ""}
+        policy_id = f"P{policy}" if policy != 9 else ""
+        identity = {"transaction_id": transaction_id, "policy_id": policy_id}
         records.append({**identity, "transaction_date": day, **latest[policy]})
     rng.shuffle(records)
     records[0]["premium_amount"] = LARGEST_AMOUNT
@@ -113,7 +114,9 @@ def _facts(rng: random.Random, transactions: list[dict]) -> list[dict]:
 def _raw_feed(rng: random.Random, transactions: list[dict]) -> list[dict]:
     records = []
     for feed_seq, transaction in zip(rng.sample(range(5000), len(transactions)), transactions):
-        record = {name: None if value is None else str(value) for name, value in transaction.items()}
+        record = {
+            name: None if value is None else str(value) for name, value in transaction.items()
+        }
         record["transaction_id"] = "7" if rng.random() < 1 / 3 else str(rng.randrange(400))
         for name, faults in RAW_FAULTS.items():
             if rng.random() < 0.1:
@@ -124,6 +127,14 @@ def _raw_feed(rng: random.Random, transactions: list[dict]) -> list[dict]:
     return records
 
 
+def _with_a_file_resent(records: list[dict]) -> list[dict]:
+    original = [record for record in records if record["source_file"] == records[0]["source_file"]]
+    return records + [
+        {**record, "feed_seq": 10_000 - record["feed_seq"], "source_file": "again.csv"}
+        for record in original
+    ]
+
+
 def _feed_lines(rng: random.Random, records: list[dict]) -> list[tuple]:
     fields = list(TRANSACTION_FIELDS)
     headers = [

@@ -59,7 +59,7 @@ def arrow_table(schema: StructType, records: Iterable[tuple | dict]) -> pa.Table
         return reader(value) if reader and isinstance(value, str) else value
 
     named = (r if isinstance(r, dict) else dict(zip(schema.names, r, strict=True)) for r in records)
-    values = [{field.name: typed(field, record[field.name]) for field in schema} for record in named]
+    values = [{field.name: typed(field, row[field.name]) for field in schema} for row in named]
     return pa.Table.from_pylist(values, to_arrow_schema(schema))
 
 
@@ -70,7 +70,8 @@ def frame(spark: SparkSession, schema: StructType | str, records: Iterable) -> D
 
 def raw_records(*changes: dict) -> list[dict]:
     """Sound raw records with consecutive ids and positions, each with its changes applied."""
-    delivery = {"source_file": "office.csv", "received_at": datetime(2023, 2, 1, tzinfo=timezone.utc)}
+    received = datetime(2023, 2, 1, tzinfo=timezone.utc)
+    delivery = {"source_file": "office.csv", "received_at": received}
     return [
         {"feed_seq": place, "transaction_id": str(place), **delivery, **SOUND_RECORD, **change}
         for place, change in enumerate(changes, start=1)
@@ -135,7 +136,8 @@ def assert_same_table(actual: pa.Table, expected: pa.Table) -> None:
     for name in expected.column_names:
         if actual[name].equals(expected[name]):
             continue
-        for index, (got, wanted) in enumerate(zip(actual[name].to_pylist(), expected[name].to_pylist())):
+        pairs = zip(actual[name].to_pylist(), expected[name].to_pylist())
+        for index, (got, wanted) in enumerate(pairs):
             both_doubles = isinstance(got, float) and isinstance(wanted, float)
             same = math.isclose(got, wanted, rel_tol=1e-12) if both_doubles else got == wanted
-            assert same, f"{name}: {got!r} instead of {wanted!r} in {expected.slice(index, 1).to_pylist()}"
+            assert same, f"{name} is {got!r}; expected {expected.slice(index, 1).to_pylist()}"

@@ -28,7 +28,8 @@ def test_a_record_is_typed_and_its_ids_stay_untouched(spark):
 
 
 def test_an_unusable_first_record_takes_its_sound_repeat_with_it(spark, any_size):
-    raw = raw_feed(spark, {"payment_status": None, "premium_amount": "-1"}, {"transaction_id": "01"})
+    unusable = {"payment_status": None, "premium_amount": "-1"}
+    raw = raw_feed(spark, unusable, {"transaction_id": "01"})
     assert cleaning.clean_transactions(raw).isEmpty()
     assert rows(feed_profile.clean_quality_report(cleaning.first_records(raw))) == [(0, 1, 0, 0)]
     assert rows(feed_audit.id_conflicts(raw)) == [(1, 2, 1, 2, True)]

@@ -5,6 +5,7 @@ from uuid import uuid4
 import pytest
 
 from duebook import cli
+from duebook.queries import named_queries
 from duebook.sources.tables import STAGED
 from duebook.sources.warehouse import DIM_DATE, PAYMENT_MART, Warehouse
 from tests.helpers import rows
@@ -38,6 +39,35 @@ def test_clean_build_check_analyse_and_merge(spark, run, tmp_path):
     assert rows(warehouse.read(DIM_DATE), "month") == [(1,), (2,)]
     assert run("check", root, output, prefix) == 1
 
+    correction = write_file(tmp_path / "correction.csv", HEADER, line(1, premium="2"))
+    assert run("merge", correction, root, prefix) == 0
+    assert run("mart", root, prefix) == 0
+    assert rows(warehouse.read(PAYMENT_MART, [202301]), "premium_amount") == [(2,), (10.5,)]
+
+
+def test_a_feed_with_other_dates_is_run_to_the_end_and_queried_in_sql(spark, run, tmp_path):
+    root, output, prefix = tmp_path / "warehouse", tmp_path / "output", f"test_{uuid4().hex}_"
+    lines = [line(1, day="31/01/2023"), line(1), line(2, day="31/02/2023"), line(3)]
+    raw = write_file(tmp_path / "raw.csv", HEADER, *lines)
+    options = ["--date-layout=dd/MM/yyyy", "--quarantine", f"--prefix={prefix}"]
+    assert run("run", raw, root, output, *options) == 0
+    quarantined = spark.read.parquet(f"{output}/quarantine")
+    assert rows(quarantined, "transaction_id", "transaction_date", "reason") == [
+        ("1", "2023-01-15", "duplicate_id"),
+        ("2", "31/02/2023", "incomplete"),
+    ]
+
+    statement = f"SELECT day FROM other_{prefix}dw.dim_date"
+    assert run("sql", root, statement, f"--prefix=other_{prefix}", "--save", output / "days") == 0
+    assert rows(spark.read.parquet(f"{output}/days")) == [(15,), (31,)]
+
+
+def test_every_named_query_is_listed_with_its_purpose(run, capsys):
+    assert run("list") == 0
+    listed = dict(line.split(": ", 1) for line in capsys.readouterr().out.splitlines())
+    assert list(listed) == list(named_queries())
+    assert all(purpose.endswith(".") for purpose in listed.values())
+
 
 def test_a_named_query_is_shown_and_saved(spark, run, data_root, tmp_path, capsys):
     assert run("query", "dashboard_kpis", f"{data_root}/sf0.001", "--save", tmp_path) == 0
@@ -46,6 +76,9 @@ def test_a_named_query_is_shown_and_saved(spark, run, data_root, tmp_path, capsy
 
 
 def test_a_stream_catches_up_and_ends(spark, run, data_root, tmp_path):
-    STAGED.read(spark, f"{data_root}/sf0.001").write.parquet(f"{tmp_path}/landing")
-    assert run("stream", "policy-state", tmp_path / "landing", tmp_path / "table") == 0
-    assert not spark.read.parquet(f"{tmp_path}/table/batches/*").isEmpty()
+    transactions = STAGED.read(spark, f"{data_root}/sf0.001")
+    landing, table, copy = (f"{tmp_path}/{name}" for name in ("landing", "table", "copy"))
+    transactions.write.parquet(landing)
+    assert run("stream", "policy-state", landing, table, "--save", copy) == 0
+    policies = transactions.select("policy_id").distinct()
+    assert rows(spark.read.parquet(copy), "policy_id") == rows(policies)

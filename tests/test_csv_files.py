@@ -36,7 +36,8 @@ def tiny_splits(spark):
 
 def test_any_text_survives_the_clean_extract(spark, tmp_path):
     pieces = ["a", " ", '"', ",", "\n", "\r", "\\", "\x00", "#", "é", "NA"]
-    texts = ["".join(parts) for size in range(4) for parts in itertools.product(pieces, repeat=size)]
+    combinations = (itertools.product(pieces, repeat=size) for size in range(4))
+    texts = ["".join(parts) for parts in itertools.chain(*combinations)]
     extract = staged(
         spark,
         *({"province": text, "payment_status": text} for text in [*texts, None, "long " * 50_000]),
@@ -58,7 +59,8 @@ def test_the_clean_extract_is_ordinary_csv_and_replaces_the_last_one(spark, tmp_
 
 
 def test_a_clean_extract_with_windows_line_ends_loads(spark, tmp_path):
-    path = write_file(tmp_path / "clean.csv", HEADER, line(1), line(2, premium="7.5"), line_end="\r\n")
+    lines = [HEADER, line(1), line(2, premium="7.5")]
+    path = write_file(tmp_path / "clean.csv", *lines, line_end="\r\n")
     loaded = csv_files.read_clean_csv(spark, path)
     assert rows(loaded, "transaction_id", "payment_status") == [(1, "Paid"), (2, "Paid")]
 
@@ -94,7 +96,8 @@ def test_raw_csv_keeps_file_order_across_splits(spark, tmp_path, tiny_splits):
 
 def test_raw_csv_may_hold_quoted_line_breaks(spark, tmp_path):
     path = write_file(tmp_path / "raw.csv", HEADER, line(1, '"C\n1"'))
-    assert rows(csv_files.read_raw_csv(spark, path, quoted_line_breaks=True), "customer_id") == [("C\n1",)]
+    raw = csv_files.read_raw_csv(spark, path, quoted_line_breaks=True)
+    assert rows(raw, "customer_id") == [("C\n1",)]
 
 
 def test_lines_are_numbered_across_splits(spark, tmp_path, tiny_splits):

@@ -50,10 +50,13 @@ def test_percentiles_are_billed_amounts_of_nearly_the_right_rank(transactions):
         for estimate, quantile in zip(percentiles, estimates.PERCENTILES.values()):
             below, up_to = bisect_left(amounts, estimate), bisect_right(amounts, estimate)
             assert below < up_to
-            assert below <= (quantile + 0.001) * count + 1 and up_to >= (quantile - 0.001) * count - 1
+            assert below <= (quantile + 0.001) * count + 1
+            assert up_to >= (quantile - 0.001) * count - 1
 
 
-@pytest.mark.parametrize("amount", ["9999999999999999.99", "-1234567890123456.78", "9999999999999.99"])
+@pytest.mark.parametrize(
+    "amount", ["9999999999999999.99", "-1234567890123456.78", "9999999999999.99"]
+)
 def test_a_percentile_keeps_its_cents_however_large(spark, amount):
     transactions = staged(spark, {"premium_amount": amount, "province": None})
     assert rows(estimates.premium_percentiles(transactions), "p50") == [(Decimal(amount),)]

@@ -91,12 +91,13 @@ def test_premiums_are_exact_and_never_negative(spark, either_cast_mode):
         "0" * 60 + "1": "1",
         "9999999999999999.994": "9999999999999999.99",
     }
-    assert_maps(spark, parsing.parse_premium, {raw: Decimal(value) for raw, value in amounts.items()})
+    parsed = {raw: Decimal(value) for raw, value in amounts.items()}
+    assert_maps(spark, parsing.parse_premium, parsed)
 
     outcomes = {
         "missing": [None, "", "NaN"],
         "negative": ["-0.004", " -5", "-1e-400"],
-        "invalid": [" ", ".", "1,000", "$5", "inf", "1d", "1e", "9e30", "-1e16", "9999999999999999.995"],
+        "invalid": [" ", ".", "1,000", "$5", "inf", "1d", "1e", "9e30", "-1e16", "9" * 16 + ".995"],
     }
     refused = {raw: outcome for outcome, values in outcomes.items() for raw in values}
     assert_maps(spark, parsing.premium_outcome, refused | dict.fromkeys(amounts, "ok"))
@@ -161,7 +162,8 @@ def test_ratios_are_rounded_exactly(spark, drawn):
         tenths = int(abs(Fraction(top, bottom)) * 10 + Fraction(1, 2))
         return float(Fraction(tenths if top * bottom > 0 else -tenths, 10))
 
-    table = frame(spark, "top decimal(38,2), bottom long", [(str(top), bottom) for top, bottom in pairs])
+    records = [(str(top), bottom) for top, bottom in pairs]
+    table = frame(spark, "top decimal(38,2), bottom long", records)
     result = in_order(table.select(rounding.rounded_ratio(F.col("top"), F.col("bottom"), 1)))
     assert result == [(expected(top, bottom) if bottom else None,) for top, bottom in pairs]
 
@@ -176,7 +178,8 @@ def test_payment_priority(spark):
         ("overdue", "Lapsed", "LOW"),
         (None, "Lapsed", "LOW"),
     ]
-    table = frame(spark, "payment_status string, policy_status string", [case[:2] for case in cases])
+    statuses = [case[:2] for case in cases]
+    table = frame(spark, "payment_status string, policy_status string", statuses)
     assert in_order(table.withColumn("priority", payments.payment_priority())) == cases
 
 

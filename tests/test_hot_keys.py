@@ -39,7 +39,8 @@ def largest_task_share(result):
 def test_lookup_equals_a_plain_join(spark, any_size, how):
     keys = ["hot"] * 30 + [None] * 10 + ["hot but unknown"] * 10 + ["cold", "unknown"]
     facts = frame(spark, "key string, amount long", [(key, 5) for key in keys])
-    table = frame(spark, "key string, label string", zip(["hot", "hot", "cold", None, "idle"], "abcde"))
+    labels = zip(["hot", "hot", "cold", None, "idle"], "abcde")
+    table = frame(spark, "key string, label string", labels)
     assert rows(skew.look_up(facts, table, "key", how)) == rows(facts.join(table, "key", how))
 
 
@@ -67,7 +68,8 @@ def test_lookup_spreads_a_hot_key(spark, fixed_partitions, hot_key):
 @pytest.mark.parametrize("keys", [["key"], []], ids=["hot group", "one group"])
 def test_ordered_groups_spread_a_large_group(spark, fixed_partitions, keys):
     groups = OrderedGroups.of(half_on_one_key(spark, 7), keys, ["id"])
-    assert largest_task_share(groups.with_next("id").with_running_totals(place=F.lit(1)).rows()) < 0.15
+    numbered = groups.with_next("id").with_running_totals(place=F.lit(1))
+    assert largest_task_share(numbered.rows()) < 0.15
 
 
 def test_the_sample_that_is_sorted_stays_bounded_as_the_table_grows(spark, as_if_large):
@@ -85,7 +87,8 @@ def test_the_list_of_hot_keys_stays_bounded_and_keeps_the_heaviest(spark, as_if_
 @pytest.mark.parametrize("slice_rows", [1, 3, 50, 1000])
 def test_ordered_groups_equal_a_sequential_pass(spark, as_if_large, slice_rows):
     rng = random.Random(slice_rows)
-    values = [value for _ in range(60) for value in [rng.choice(["a", "b", None])] * rng.randint(1, 12)]
+    drawn_runs = ([rng.choice(["a", "b", None])] * rng.randint(1, 12) for _ in range(60))
+    values = [value for run in drawn_runs for value in run]
     records = [
         (rng.choice(["hot", "hot", "hot", None, "warm", f"cold{place}"]), place, value)
         for place, value in enumerate(values)
@@ -122,5 +125,6 @@ def test_components_of_a_long_chain_a_hub_and_a_ring(spark, any_size):
         (400, 400),
     ]
     found = rows(connected_components(frame(spark, "a long, b long", links)), "component", "node")
-    groups = [[node for _, node in members] for _, members in groupby(found, key=lambda row: row[0])]
+    by_component = groupby(found, key=lambda row: row[0])
+    groups = [[node for _, node in members] for _, members in by_component]
     assert groups == [list(range(100)), list(range(200, 260)), [300, 301, 302], [400]]

@@ -32,7 +32,8 @@ def book(spark, data_root):
 
 def area_under_roc(outcomes, scores):
     positives, negatives = outcomes.sum(), (~outcomes).sum()
-    return (scores.rank()[outcomes].sum() - positives * (positives + 1) / 2) / (positives * negatives)
+    pairs_in_order = scores.rank()[outcomes].sum() - positives * (positives + 1) / 2
+    return pairs_in_order / (positives * negatives)
 
 
 def changed_from(book, day, **values):
@@ -65,7 +66,9 @@ def test_overdue_risk_ignores_payments_of_the_same_and_later_days(book):
 
     def scores(transactions):
         model = overdue_risk.fit(transactions, RISK_CUTOFF)
-        scored = overdue_risk.score(model, transactions, RISK_CUTOFF).join(until_then, "transaction_id")
+        scored = overdue_risk.score(model, transactions, RISK_CUTOFF).join(
+            until_then, "transaction_id"
+        )
         return dict(rows(scored, "transaction_id", "overdue_probability"))
 
     assert scores(changed_from(book, day, payment_status="Overdue")) == pytest.approx(scores(book))
@@ -90,7 +93,8 @@ def test_lapse_risk_matches_the_overdue_share_and_is_calibrated(spark, data_dir,
 
 def test_lapse_risk_ignores_everything_from_the_cutoff_on(book):
     def scores(transactions):
-        scored = lapse_risk.score(lapse_risk.fit(transactions, RISK_CUTOFF), transactions, RISK_CUTOFF)
+        model = lapse_risk.fit(transactions, RISK_CUTOFF)
+        scored = lapse_risk.score(model, transactions, RISK_CUTOFF)
         return dict(rows(scored, "policy_id", "lapse_probability"))
 
     changed = changed_from(book, RISK_CUTOFF, payment_status="Overdue", policy_status="Lapsed")
@@ -98,8 +102,11 @@ def test_lapse_risk_ignores_everything_from_the_cutoff_on(book):
 
 
 def test_risk_is_scored_without_any_history_or_known_category(spark):
-    unknown = dict.fromkeys(["product_type", "policy_status", "payment_status", "payment_frequency"])
-    transactions = staged(spark, {**unknown, "transaction_date": RISK_CUTOFF, "premium_amount": "-5"})
+    unknown = dict.fromkeys(
+        ["product_type", "policy_status", "payment_status", "payment_frequency"]
+    )
+    record = {**unknown, "transaction_date": RISK_CUTOFF, "premium_amount": "-5"}
+    transactions = staged(spark, record)
     model = overdue_risk.fit(transactions, RISK_CUTOFF)
     assert rows(overdue_risk.score(model, transactions, RISK_CUTOFF)) == [(1, False, 0.5)]
 
@@ -108,7 +115,8 @@ def test_segments_are_compact_and_their_profiles_are_delivered(spark, data_dir,
     customers = models.customer_payment_segments(spark, data_dir, str(tmp_path)).toPandas()
     customers = customers.set_index("customer_id").sort_index()
     by_customer = history.assign(pending=history.payment_status == "Pending").groupby("customer_id")
-    assert np.allclose(customers.log_premium, np.log1p(by_customer.premium_amount.sum().astype(float)))
+    premium = by_customer.premium_amount.sum().astype(float)
+    assert np.allclose(customers.log_premium, np.log1p(premium))
     assert np.allclose(customers.overdue_share, by_customer.overdue.mean())
     assert np.allclose(customers.pending_share, by_customer.pending.mean())
 
@@ -121,7 +129,8 @@ def test_segments_are_compact_and_their_profiles_are_delivered(spark, data_dir,
     assert distances[range(len(points)), customers.segment].sum() <= 0.45 * points.size
 
     profiles = spark.read.parquet(str(tmp_path / "segment_profiles"))
-    assert dict(rows(profiles, "segment", "customers")) == customers.segment.value_counts().to_dict()
+    sizes = customers.segment.value_counts().to_dict()
+    assert dict(rows(profiles, "segment", "customers")) == sizes
 
 
 @pytest.mark.parametrize(("other_amount", "expected"), [("100.00", 1), ("-3.00", 2)])

@@ -1,4 +1,4 @@
-"""Reports and checks: their order, their arithmetic, and their agreement across forms of the mart."""
+"""Reports and checks: their order, their arithmetic, and their agreement across forms of mart."""
 
 from dataclasses import replace
 from decimal import Decimal
@@ -95,7 +95,8 @@ def test_the_stored_mart_reports_what_the_star_does(star, mart, report):
 
 
 def test_halves_are_rounded_up_where_doubles_would_fall_short(spark):
-    star = StarSchema.from_staging(staged(spark, {"premium_amount": "0.10"}, {"premium_amount": "0.35"}))
+    transactions = staged(spark, {"premium_amount": "0.10"}, {"premium_amount": "0.35"})
+    star = StarSchema.from_staging(transactions)
     assert rows(reports.portfolio_summary(star)) == [(2, 0.5, 0.2, 0.1, 0.4)]
 
 
@@ -111,7 +112,8 @@ def test_a_customer_who_moved_doubles_in_the_mart_and_the_checks_say_so(spark):
 
 
 def test_an_unmatched_fact_shows_a_null_key_in_the_mart(spark):
-    star = StarSchema.from_staging(staged(spark, {"payment_status": "Overdue", "policy_status": "Lapsed"}))
+    transactions = staged(spark, {"payment_status": "Overdue", "policy_status": "Lapsed"})
+    star = StarSchema.from_staging(transactions)
     mart = payment_mart(replace(star, policies=star.policies.limit(0)))
     assert rows(mart, "customer_id", "policy_id", "payment_priority") == [("C1", None, "MEDIUM")]
 

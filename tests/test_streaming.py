@@ -1,5 +1,6 @@
 """Streaming jobs fed out of order, one delivery at a time, and restarted after each."""
 
+import os
 from collections import Counter
 from dataclasses import replace
 from datetime import date, timedelta
@@ -11,10 +12,21 @@ from pyspark.errors import StreamingQueryException
 
 from duebook import schemas
 from duebook.operators import star
+from duebook.queries import streams, streams_sql
 from duebook.streaming import jobs
 from duebook.streaming.sinks import UpsertTable
 from duebook.streaming.sources import landing_stream, replay_table
-from tests.helpers import arrow_table, frame, raw_records, rows, sort_rows, staged, staged_records
+from tests.helpers import (
+    arrow_table,
+    assert_same_table,
+    frame,
+    raw_records,
+    rows,
+    run_sql,
+    sort_rows,
+    staged,
+    staged_records,
+)
 
 OVERDUE = {"payment_status": "Overdue"}
 
@@ -75,7 +87,9 @@ def test_the_clean_feed_stores_no_repeats_and_lets_each_earlier_record_displace(
 def test_feed_quality_counts_each_record_once(spark, tmp_path):
     deliveries = [
         raw_records({"transaction_date": "2023-01-02"}, {"premium_amount": "NA"}),
-        raw_records({"transaction_date": "2023-01-01"}, {"transaction_date": "?", "premium_amount": "-1"}),
+        raw_records(
+            {"transaction_date": "2023-01-01"}, {"transaction_date": "?", "premium_amount": "-1"}
+        ),
     ]
     *_, counts = run_with_stops(spark, tmp_path, jobs.feed_quality, schemas.RAW_FEED, deliveries)
     assert rows(counts) == [(date(2023, 2, 1), 4, 1, 1, 1, 1)]
@@ -89,6 +103,20 @@ def test_a_late_row_restates_its_month_from_the_exact_sum(spark, tmp_path):
     assert rows(report) == [(2023, 1, "Paid", 2, 0.1), (2030, 6, "Paid", 1, 100.0)]
 
 
+def test_a_file_counts_however_long_ago_it_was_written(spark, tmp_path):
+    landing = tmp_path / "landing"
+    landing.mkdir()
+    arrivals = landing_stream(spark, str(landing), schemas.TRANSACTION)
+    job = jobs.monthly_payment_status(arrivals, str(tmp_path / "table"))
+    for name in ("recent", "mislaid"):
+        pq.write_table(arrow_table(schemas.TRANSACTION, staged_records({})), tmp_path / name)
+    os.utime(tmp_path / "mislaid", (1e9, 1e9))
+
+    for count, name in enumerate(("recent", "mislaid"), start=1):
+        (tmp_path / name).rename(landing / name)
+        assert rows(job.catch_up(), "transaction_count") == [(count,)]
+
+
 def test_a_late_row_adds_to_a_policy_but_does_not_overwrite_it(spark, tmp_path):
     older, newer = staged_records({**OVERDUE, "policy_status": "Lapsed"}, {"policy_status": None})
     deliveries = [[newer], [older]]
@@ -98,7 +126,8 @@ def test_a_late_row_adds_to_a_policy_but_does_not_overwrite_it(spark, tmp_path):
 
 def test_a_fact_alerts_once_however_often_it_comes(spark, tmp_path):
     lapsed = {"policy_status": "Lapsed"}
-    policies = star.dim_policy(staged(spark, lapsed, {**lapsed, "customer_id": "C2"}, {"policy_id": "P2"}))
+    versions = staged(spark, lapsed, {**lapsed, "customer_id": "C2"}, {"policy_id": "P2"})
+    policies = star.dim_policy(versions)
 
     def fact(policy, amount):
         return (1, None, policy, "2023-01-15", amount, "Overdue")
@@ -115,7 +144,8 @@ def test_a_late_payment_merges_the_cases_it_bridges(spark, tmp_path):
     day = [date(2023, 1, 1) + timedelta(days) for days in (0, 45, 90, 136)]
     first, bridge, third, apart = staged_records(*({**OVERDUE, "transaction_date": d} for d in day))
     deliveries = [[first, third, apart], [bridge]]
-    before, after = run_with_stops(spark, tmp_path, jobs.overdue_cases, schemas.TRANSACTION, deliveries)
+    job = jobs.overdue_cases
+    before, after = run_with_stops(spark, tmp_path, job, schemas.TRANSACTION, deliveries)
     assert before.count() == 3
     assert rows(after) == [("C1", day[0], day[2], 3, 300), ("C1", day[3], day[3], 1, 100)]
 
@@ -137,12 +167,29 @@ def test_an_upsert_table_stays_right_and_bounded_as_batches_are_absorbed(spark,
     assert spans == {"1": 2, "2": 2, "4": 2, "8": 1, "16": 1}
 
 
+def test_a_stopped_backfill_carries_on_in_its_folder(spark, data_root, tmp_path, monkeypatch):
+    data_dir, write_batch, attempted = f"{data_root}/sf0.001", UpsertTable.write_batch, []
+
+    def stop_at_the_second_attempt(table, batch, batch_id):
+        attempted.append(batch_id)
+        if len(attempted) == 2:
+            raise RuntimeError("stopped for the test")
+        write_batch(table, batch, batch_id)
+
+    monkeypatch.setattr(UpsertTable, "write_batch", stop_at_the_second_attempt)
+    with pytest.raises(StreamingQueryException, match="stopped for the test"):
+        streams.stream_policy_state(spark, data_dir, str(tmp_path))
+    state = streams.stream_policy_state(spark, data_dir, str(tmp_path))
+    assert attempted == [0, 1, 1, 2]
+    assert_same_table(state.toArrow(), run_sql(streams_sql.STREAM_POLICY_STATE, data_dir))
+
+
 @pytest.mark.parametrize("files", [1, 7])
 def test_a_table_is_replayed_whole_in_several_batches(spark, tmp_path, files):
     path, sizes = str(tmp_path / "table"), []
     spark.range(100, numPartitions=files).write.parquet(path)
     (
-        replay_table(spark, path, spark.range(0).schema)
+        replay_table(spark, path, spark.range(0).schema, str(tmp_path / "parts"))
         .writeStream.option("checkpointLocation", str(tmp_path / "checkpoint"))
         .foreachBatch(lambda batch, _: sizes.append(batch.count()))
         .trigger(availableNow=True)

@@ -43,7 +43,7 @@ def part_files(warehouse, table, pattern="**"):
 
 
 def stop_while_copying_into(patch, warehouse, table, pattern="**"):
-    """Stop at the worst moment: some of the table's old files are gone and the new not yet there."""
+    """Stop at the worst moment: some of the old files are gone and the new not yet there."""
     save = DataFrameWriter.save
 
     def save_or_stop(writer, path):
@@ -65,7 +65,8 @@ def test_a_build_replaces_the_last_one_and_sql_sees_it(spark, warehouse, by_mont
     other_catalog = replace(warehouse, prefix=f"other_{warehouse.prefix}")
     other_catalog.register()
     for catalog in (warehouse, other_catalog):
-        assert [spark.table(catalog.catalog_name(table)).count() for table in CORE_TABLES] == [1] * 6
+        counts = [spark.table(catalog.catalog_name(table)).count() for table in CORE_TABLES]
+        assert counts == [1] * 6
     assert rows(warehouse.read(PAYMENT_MART), "province") == [(None,)]
 
 
@@ -74,7 +75,8 @@ def test_a_stopped_build_resumes_and_distrusts_its_half_written_table(spark, war
     extract = staged(spark, JANUARY, {**FEBRUARY, "province": "Southmark"})
     build.store_staging(warehouse, extract)
     build.store_dimensions(warehouse)
-    failing = star.fact_transaction(extract).where(F.assert_true(F.col("transaction_id") < 2).isNull())
+    fails_at_the_second_row = F.assert_true(F.col("transaction_id") < 2).isNull()
+    failing = star.fact_transaction(extract).where(fails_at_the_second_row)
     with pytest.raises((Py4JJavaError, PySparkException)):
         warehouse.replace(FACT_TRANSACTION, failing)
     with pytest.raises(UnfinishedTableError):
@@ -106,7 +108,8 @@ def test_a_merge_rewrites_only_the_months_it_touches(spark, warehouse, any_size)
 def test_a_stopped_fact_merge_loses_and_doubles_nothing(spark, warehouse, monkeypatch):
     unnumbered = {**JANUARY, "transaction_id": None}
     correction = {**JANUARY, "payment_status": None}
-    warehouse.replace(FACT_TRANSACTION, star.fact_transaction(staged(spark, JANUARY, unnumbered, MARCH)))
+    stored = staged(spark, JANUARY, unnumbered, MARCH)
+    warehouse.replace(FACT_TRANSACTION, star.fact_transaction(stored))
 
     with monkeypatch.context() as patch, pytest.raises(Stopped):
         stop_while_copying_into(patch, warehouse, FACT_TRANSACTION, "*202301")
@@ -118,7 +121,7 @@ def test_a_stopped_fact_merge_loses_and_doubles_nothing(spark, warehouse, monkey
     assert rows(warehouse.read(FACT_TRANSACTION)) == rows(expected)
 
 
-def test_a_stopped_dimension_merge_keeps_the_keys_that_were_not_staged(spark, warehouse, monkeypatch):
+def test_a_stopped_dimension_merge_keeps_the_keys_not_staged(spark, warehouse, monkeypatch):
     stored = staged(spark, {}, {"province": "Southmark"}, {"customer_id": "C2", "policy_id": "P2"})
     warehouse.replace(DIM_CUSTOMER, star.dim_customer(stored))
     warehouse.replace(DIM_POLICY, star.dim_policy(stored))
@@ -133,7 +136,8 @@ def test_a_stopped_dimension_merge_keeps_the_keys_that_were_not_staged(spark, wa
 
 
 def test_a_mart_refresh_leaves_other_months_files_alone(spark, warehouse):
-    build.store_mart(warehouse, star.StarSchema.from_staging(staged(spark, JANUARY, FEBRUARY, FEBRUARY)))
+    stored = staged(spark, JANUARY, FEBRUARY, FEBRUARY)
+    build.store_mart(warehouse, star.StarSchema.from_staging(stored))
     january = part_files(warehouse, PAYMENT_MART, "*202301")
 
     extract = staged(spark, {**FEBRUARY, "transaction_id": 8}, {**MARCH, "transaction_id": 9})
