@@ -37,9 +37,18 @@ def row_counts(tables: Mapping[str, DataFrame], name_as: str = "table_name") ->
 
 
 def totals(counts: Mapping[str, DataFrame]) -> DataFrame:
-    """The ``name`` and ``total`` of each one-column table, 0 if it is empty, in a single stage."""
-    spark = next(iter(counts.values())).sparkSession
-    zeros = spark.range(1, numPartitions=1).select(F.explode(F.lit(list(counts))), F.lit(0))
+    """The ``name`` and ``total`` of each one-column table, in the given order; 0 if it is empty.
+
+    All the tables are added up in one stage, which leaves a single row for each to be sorted.
+    """
+    spark, names = next(iter(counts.values())).sparkSession, F.lit(list(counts))
+    zeros = spark.range(1, numPartitions=1).select(F.explode(names), F.lit(0))
     named = (table.select(F.lit(name), "*") for name, table in counts.items())
-    everything = reduce(DataFrame.union, named, zeros).toDF("name", "count")
-    return everything.groupBy("name").agg(F.sum("count").alias("total"))
+    return (
+        reduce(DataFrame.union, named, zeros)
+        .toDF("name", "count")
+        .groupBy("name")
+        .agg(F.sum("count").alias("total"))
+        .coalesce(1)
+        .sortWithinPartitions(F.array_position(names, F.col("name")))
+    )

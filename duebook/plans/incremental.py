@@ -68,7 +68,7 @@ def refresh_mart_months(warehouse: Warehouse, extract: DataFrame) -> list[int]:
     """Rebuild the mart's months that an extract covers from that extract alone; return them."""
     source = star.StarSchema.from_staging(star.staging(extract))
     months = _months(FACT_TRANSACTION, source.dates)
-    warehouse.rewrite(PAYMENT_MART, star.payment_mart(source), months)
+    warehouse.replace_months(PAYMENT_MART, star.payment_mart(source), months)
     return months
 
 

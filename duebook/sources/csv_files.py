@@ -23,15 +23,20 @@ def read_raw_csv(spark: SparkSession, path: str, quoted_line_breaks: bool = Fals
     """Raw records from CSV files that all have the standard header; any other header fails.
 
     The ``FILE_ORDER`` columns order the records by file name and then as they stand in the file.
-    Allow ``quoted_line_breaks`` only where needed: such files cannot be split among tasks.
+    Allow ``quoted_line_breaks`` only where needed, since such files cannot be split among tasks.
+    Without that, a record that runs over several lines fails the read instead of falling apart.
     """
+    schema = StructType([*schemas.RAW_RECORD, StructField("odd_line", StringType())])
     records = (
-        spark.read.schema(schemas.RAW_RECORD)
+        spark.read.schema(schema)
         .options(**_DIALECT, enforceSchema=False, multiLine=quoted_line_breaks)
+        .options(columnNameOfCorruptRecord="odd_line", columnPruning=False)
         .csv(path)
-        .select(*_file_positions(), *schemas.TRANSACTION_FIELDS)
     )
-    return null_missing(records, schemas.TRANSACTION_FIELDS)
+    if not quoted_line_breaks:
+        records = records.where(_assert_quotes_closed(F.col("odd_line")))
+    positioned = records.select(*_file_positions(), *schemas.TRANSACTION_FIELDS)
+    return null_missing(positioned, schemas.TRANSACTION_FIELDS)
 
 
 def read_lines(spark: SparkSession, path: str) -> DataFrame:
@@ -84,6 +89,13 @@ def read_clean_csv(spark: SparkSession, path: str) -> DataFrame:
     )
 
 
+def _assert_quotes_closed(line: Column) -> Column:
+    """True, unless the line ends inside a quoted field, which raises an error."""
+    problem = F.concat(F.lit("a quote is left open; allow quoted line breaks to read: "), line)
+    left_open = F.regexp_count(line, F.lit('"')) % 2 == 1
+    return F.when(left_open, F.raise_error(problem)).otherwise(True)
+
+
 def _file_positions() -> list[Column]:
     """The ``FILE_ORDER`` columns. A retried task reads the same splits and numbers them alike."""
     positions = (

@@ -1,12 +1,13 @@
 """The warehouse: Parquet tables under one root folder, registered in Spark's catalog.
 
-Overwriting Parquet is not atomic, so two small files per table record how far a write got:
+Overwriting Parquet is not atomic, so small files in ``state`` record how far a write got:
 
 * ``<table>.built`` is filled only once the table is complete.
 * ``<table>.pending`` is filled while new content, already stored in full beside the table, is being
   copied into it. A job that finds it filled finishes the copy.
+* ``<table>.unsettled`` lists the months whose replacement has begun and not ended.
 
-A table is readable only with the first filled and the second empty. One job writes at a time.
+A table is readable only with the first filled and the others empty. One job writes at a time.
 """
 
 import json
@@ -105,7 +106,8 @@ class Warehouse:
 
     def is_finished(self, table: Table) -> bool:
         """Whether the table is completely written."""
-        return bool(self._state(table, "built")) and not self._state(table, "pending")
+        in_progress = self._state(table, "pending") or self._state(table, "unsettled")
+        return bool(self._state(table, "built")) and not in_progress
 
     def is_by_month(self, table: Table) -> bool:
         """Whether the table was stored month by month."""
@@ -135,13 +137,23 @@ class Warehouse:
         if self.build_id and self.is_finished(table) and self._state(table, "built") == built:
             return self.read(table)
 
-        self._set_state(table, "built", {})
-        self._set_state(table, "pending", {})
+        for kind in ("built", "pending", "unsettled"):
+            self._set_state(table, kind, {})
         writer = self._writer(table, rows, built["by_month"], "static")
         writer.option("path", self.path(table)).saveAsTable(self.catalog_name(table))
         self._set_state(table, "built", built)
         return self.read(table)
 
+    def replace_months(self, table: Table, rows: DataFrame, months: Sequence[int]) -> None:
+        """Replace the ``months`` that the rows belong to. They must not be read from the table."""
+        self._require_by_month(table)
+        self.recover(table)
+        left_open = set(self._state(table, "unsettled").get("months", ())).difference(months)
+        self._set_state(table, "unsettled", {"months": sorted(left_open.union(months))})
+        self._writer(table, rows, True, "dynamic").save(self.path(table))
+        self._refresh_catalog(table)
+        self._set_state(table, "unsettled", {"months": sorted(left_open)} if left_open else {})
+
     def rewrite(self, table: Table, rows: DataFrame, months: Sequence[int] | None = None) -> None:
         """Replace the table, or just the given months, by rows that may be read from it.
 

@@ -100,6 +100,17 @@ def test_raw_csv_may_hold_quoted_line_breaks(spark, tmp_path):
     assert rows(raw, "customer_id") == [("C\n1",)]
 
 
+def test_a_quoted_line_break_fails_the_read_unless_it_is_allowed(spark, tmp_path):
+    path = write_file(tmp_path / "raw.csv", HEADER, line(1, '"C\n1"'))
+    with pytest.raises(SPARK_FAILURES, match="quote is left open"):
+        csv_files.read_raw_csv(spark, path).select("transaction_id").collect()
+
+
+def test_a_short_raw_line_is_a_record_with_missing_fields(spark, tmp_path):
+    raw = csv_files.read_raw_csv(spark, write_file(tmp_path / "raw.csv", HEADER, '1,"C,1"'))
+    assert rows(raw, "customer_id", "policy_id") == [("C,1", None)]
+
+
 def test_lines_are_numbered_across_splits(spark, tmp_path, tiny_splits):
     sizes = {"long.csv": 3000, "short.csv": 3, "shorter.csv": 2}
     for name, size in sizes.items():

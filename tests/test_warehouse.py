@@ -22,7 +22,7 @@ from duebook.sources.warehouse import (
     UnfinishedTableError,
     Warehouse,
 )
-from tests.helpers import rows, staged
+from tests.helpers import in_order, rows, staged
 
 JANUARY, FEBRUARY, MARCH = ({"transaction_date": f"2023-0{month}-10"} for month in (1, 2, 3))
 
@@ -146,6 +146,27 @@ def test_a_mart_refresh_leaves_other_months_files_alone(spark, warehouse):
     assert january and part_files(warehouse, PAYMENT_MART, "*202301") == january
 
 
+def test_a_stopped_mart_refresh_is_distrusted_until_its_months_are_done(
+    spark, warehouse, monkeypatch
+):
+    build.store_mart(warehouse, star.StarSchema.from_staging(staged(spark, JANUARY, FEBRUARY)))
+    february = staged(spark, {**FEBRUARY, "transaction_id": 8})
+    with monkeypatch.context() as patch, pytest.raises(Stopped):
+        stop_while_copying_into(patch, warehouse, PAYMENT_MART, "*202302")
+        incremental.refresh_mart_months(warehouse, february)
+
+    incremental.refresh_mart_months(warehouse, staged(spark, {**MARCH, "transaction_id": 9}))
+    assert not warehouse.is_finished(PAYMENT_MART)
+    incremental.refresh_mart_months(warehouse, february)
+    assert rows(warehouse.read(PAYMENT_MART), "transaction_id") == [(1,), (8,), (9,)]
+
+
+def test_row_counts_come_in_the_order_of_the_layers(spark, warehouse):
+    build.build_tables(warehouse, staged(spark, JANUARY))
+    counts = build.stored_row_counts(warehouse, CORE_TABLES)
+    assert in_order(counts) == [(str(table), 1) for table in CORE_TABLES]
+
+
 def test_merging_needs_a_table_stored_by_month(spark, warehouse):
     warehouse = replace(warehouse, by_month=False)
     warehouse.replace(FACT_TRANSACTION, star.fact_transaction(staged(spark, JANUARY)))
