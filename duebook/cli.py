@@ -1,6 +1,7 @@
 """Run the premium book's jobs and queries."""
 
 import argparse
+import logging
 from argparse import Namespace
 from collections.abc import Callable, Mapping, Sequence
 
@@ -13,11 +14,20 @@ from duebook.queries import named_queries, purpose, stores_output
 from duebook.session import build_session
 from duebook.sources import csv_files
 from duebook.sources.results import write_result
-from duebook.sources.warehouse import DIM_POLICY, FACT_TRANSACTION, PAYMENT_MART, STAGING, Warehouse
+from duebook.sources.scratch import materialize
+from duebook.sources.warehouse import (
+    DIM_POLICY,
+    FACT_TRANSACTION,
+    PAYMENT_MART,
+    STAGING,
+    UnfinishedTableError,
+    Warehouse,
+)
 from duebook.streaming import jobs
 from duebook.streaming.sources import landing_stream
 
 PREVIEW_ROWS = 30
+CHECK_FAILED, TABLE_UNFINISHED = 3, 4
 
 # Each streaming job and the schema of the files that it reads.
 STREAMS = {
@@ -65,7 +75,13 @@ _NEW_WAREHOUSE = (*_WAREHOUSE, "--by-month", "--build-id")
 def main(arguments: Sequence[str] | None = None) -> int:
     """Run one command and return its exit status."""
     options = _parser().parse_args(arguments)
-    return options.run(options) or 0
+    logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
+    logging.getLogger("duebook").setLevel(logging.INFO)
+    try:
+        return options.run(options) or 0
+    except UnfinishedTableError as error:
+        logging.getLogger(__name__).error("%s", error)
+        return TABLE_UNFINISHED
 
 
 def _clean(options: Namespace) -> None:
@@ -103,12 +119,12 @@ def _refresh_months(options: Namespace) -> None:
 
 
 def _check(options: Namespace) -> int:
-    """Run the ten quality checks; the exit status is 1 if any fails."""
+    """Run the ten quality checks; the exit status is 3 if any fails."""
     warehouse = _warehouse(options)
     staged, mart = warehouse.read(STAGING), warehouse.read(PAYMENT_MART)
     results = analysis.run_quality_checks(staged, warehouse.star(), mart, options.output)
     _preview({"scorecard": results["scorecard"]})
-    return 0 if results["scorecard"].where("NOT passed").isEmpty() else 1
+    return 0 if results["scorecard"].where("NOT passed").isEmpty() else CHECK_FAILED
 
 
 def _analyse(options: Namespace) -> None:
@@ -133,14 +149,14 @@ def _sql(options: Namespace) -> None:
 def _stream(options: Namespace) -> None:
     """Keep a table current from arriving files; resumes where it stopped."""
     define, schema = STREAMS[options.job]
-    job = define(landing_stream(_spark(), options.landing, schema), options.table)
+    job = define(landing_stream(_spark(options), options.landing, schema), options.table)
     job.start(options.interval).awaitTermination()
     _deliver(options.job, job.read(), options.save)
 
 
 def _alerts(options: Namespace) -> None:
     """Alert on arriving overdue facts of the warehouse's lapsed policies."""
-    facts = landing_stream(_spark(), options.landing, schemas.FACT)
+    facts = landing_stream(_spark(options), options.landing, schemas.FACT)
     job = jobs.high_priority_alerts(facts, _warehouse(options).read(DIM_POLICY), options.table)
     job.start(options.interval).awaitTermination()
     _deliver("alerts", job.read(), options.save)
@@ -156,7 +172,7 @@ def _query(options: Namespace) -> None:
     """Run a named query on a folder of input tables."""
     query = named_queries()[options.name]
     output = {"output": options.output} if stores_output(query) else {}
-    _deliver(options.name, query(_spark(), options.data_dir, **output), options.save)
+    _deliver(options.name, query(_spark(options), options.data_dir, **output), options.save)
 
 
 COMMANDS: dict[str, tuple[Callable[[Namespace], int | None], Sequence[str]]] = {
@@ -179,6 +195,9 @@ COMMANDS: dict[str, tuple[Callable[[Namespace], int | None], Sequence[str]]] = {
 
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="duebook", description=__doc__)
+    parser.add_argument(
+        "--conf", action="append", default=[], metavar="KEY=VALUE", help="a Spark setting"
+    )
     parser.set_defaults(by_month=False, build_id=None)
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
     for verb, (run, arguments) in COMMANDS.items():
@@ -189,13 +208,15 @@ def _parser() -> argparse.ArgumentParser:
     return parser
 
 
-def _spark() -> SparkSession:
-    return SparkSession.getActiveSession() or build_session()
+def _spark(options: Namespace) -> SparkSession:
+    pairs = (setting.partition("=") for setting in options.conf)
+    settings = {name: value for name, _, value in pairs}
+    return SparkSession.getActiveSession() or build_session(settings=settings)
 
 
 def _take_in_feed(options: Namespace) -> tuple[DataFrame, Sequence[str]]:
     """The raw records and the columns that order them. Writes what is set aside on the way."""
-    spark, source = _spark(), options.source
+    spark, source = _spark(options), options.source
     if options.format == "parquet":
         raw, order = spark.read.schema(schemas.RAW_FEED).parquet(source), cleaning.FEED_ORDER
     elif options.format == "deliveries":
@@ -207,17 +228,19 @@ def _take_in_feed(options: Namespace) -> tuple[DataFrame, Sequence[str]]:
 
     raw = cleaning.restate_dates(raw, options.date_layout)
     if options.quarantine:
+        if order == csv_files.FILE_ORDER:
+            raw = materialize(raw, "raw-records")
         feed.quarantine(raw, options.output, order)
     return raw, order
 
 
 def _extract(options: Namespace) -> DataFrame:
-    return csv_files.read_clean_csv(_spark(), options.extract)
+    return csv_files.read_clean_csv(_spark(options), options.extract)
 
 
 def _warehouse(options: Namespace) -> Warehouse:
     layout = {"prefix": options.prefix, "by_month": options.by_month, "build_id": options.build_id}
-    return Warehouse(_spark(), options.warehouse, **layout)
+    return Warehouse(_spark(options), options.warehouse, **layout)
 
 
 def _deliver(name: str, result: DataFrame, folder: str | None) -> None:

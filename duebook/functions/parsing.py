@@ -80,9 +80,14 @@ def parse_amount(text: Column) -> Column:
     return F.when(text.rlike(_PLAIN_NUMBER), exact).when(text.rlike(_SCIENTIFIC_NUMBER), scientific)
 
 
+def is_negative(text: Column) -> Column:
+    """Whether a written number is below zero before any rounding: -0.004 is, and -0.0 is not."""
+    return text.contains("-") & text.rlike(_BELOW_ZERO)
+
+
 def parse_premium(text: Column) -> Column:
-    """An amount that is not negative. The sign is read before rounding, so -0.004 is refused."""
-    return F.when(~text.rlike(_BELOW_ZERO), parse_amount(text))
+    """An amount that is not negative; null for any other text."""
+    return F.when(~is_negative(text), parse_amount(text))
 
 
 def date_outcome(text: Column) -> Column:

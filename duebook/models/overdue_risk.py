@@ -37,7 +37,7 @@ def score(model: LogisticModel, staged: DataFrame, cutoff: date) -> DataFrame:
     policy_day = ["policy_id", "transaction_date"]
     history = _policy_days(staged).where(due).select(*policy_day, *_HISTORY_FEATURES)
     return (
-        look_up(staged.where(due), history, policy_day)
+        look_up(staged.where(due), history, policy_day, spread_by=["transaction_id"])
         .withColumns(_own_features())
         .select(
             "transaction_id",

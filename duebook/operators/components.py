@@ -2,46 +2,43 @@
 
 In each pass every node merges into the neighbour with the lowest hash, which shrinks the graph by
 a constant factor on average however long its chains are (Boegeholz, Brand and Todor, "In-database
-connected component analysis", ICDE 2020). One task finishes what is left once that is small.
+connected component analysis", ICDE 2020). Each pass is stored, so no lineage builds up.
 """
 
-from collections.abc import Iterator
-
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from duebook.operators.skew import look_up
 from duebook.sources.scratch import materialize
-from duebook.sources.sizes import is_small
+from duebook.sources.sizes import gathered_if_tiny
 
 
 def connected_components(links: DataFrame) -> DataFrame:
     """Every ``node`` in a two-column table of links, with the node that names its ``component``."""
     edges = materialize(links.toDF("node", "neighbour").dropna(), "edges")
-    passes = []
-    while not (is_small(edges) or edges.isEmpty()):
-        leaders = materialize(_choose_leaders(edges, seed=len(passes)), "leaders")
-        edges = materialize(_contract(edges, leaders), "edges")
-        passes.append(leaders)
+    return _components(edges, seed=0)
+
 
-    components = _finish_in_one_task(edges)
-    for leaders in reversed(passes):
-        merged = look_up(leaders, components.withColumnRenamed("node", "leader"), "leader")
-        component = F.coalesce("component", "leader").alias("component")
-        components = materialize(merged.select("node", component), "components")
-    return components
+def _components(edges: DataFrame, seed: int) -> DataFrame:
+    """A node is in its leader's component, and a leader left without edges names its own."""
+    leaders = materialize(_choose_leaders(edges, seed), "leaders")
+    remaining = materialize(_contract(edges, leaders), "edges")
+    if remaining.isEmpty():
+        return leaders.toDF("node", "component")
+    of_leaders = _components(remaining, seed + 1).toDF("leader", "component")
+    component = F.coalesce("component", "leader").alias("component")
+    return look_up(leaders, of_leaders, "leader").select("node", component)
 
 
 def _choose_leaders(edges: DataFrame, seed: int) -> DataFrame:
     """For each node, the ``leader`` with the lowest hash among itself and its neighbours."""
-    ends = F.array(*edges.columns)
     ranked = [
         F.struct(F.xxhash64(end, F.lit(seed)).alias("rank"), F.col(end).alias("id"))
         for end in edges.columns
     ]
     return (
-        edges.select(F.explode(ends).alias("node"), F.least(*ranked).alias("best"))
+        gathered_if_tiny(edges)
+        .select(F.explode(F.array(*edges.columns)).alias("node"), F.least(*ranked).alias("best"))
         .groupBy("node")
         .agg(F.min("best")["id"].alias("leader"))
     )
@@ -58,25 +55,3 @@ def _contract(edges: DataFrame, leaders: DataFrame) -> DataFrame:
         .select(F.least(*ends).alias("node"), F.greatest(*ends).alias("neighbour"))
         .distinct()
     )
-
-
-def _finish_in_one_task(edges: DataFrame) -> DataFrame:
-    def union_find(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        parent = {}
-
-        def root(node):
-            while parent.setdefault(node, node) != node:
-                parent[node] = parent[parent[node]]
-                node = parent[node]
-            return node
-
-        for batch in batches:
-            for node, neighbour in zip(batch["node"], batch["neighbour"]):
-                # The smaller root wins, so a retried task names the components the same way.
-                smaller, larger = sorted((root(node), root(neighbour)))
-                parent[larger] = smaller
-        if parent:
-            yield pd.DataFrame({"node": list(parent), "component": [root(node) for node in parent]})
-
-    schema = edges.toDF("node", "component").schema
-    return edges.coalesce(1).mapInPandas(union_find, schema)

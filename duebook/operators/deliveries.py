@@ -55,9 +55,12 @@ def split_lines(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
     header is rejected whole. Empty lines and sound headers appear in neither result.
     """
     layouts = measured(file_layouts(lines), "file-layouts")
+    laid_out = look_up(
+        _with_content(lines), layouts, "file_id", "inner", keys_from=lines, spread_by=["line_no"]
+    )
+    is_data = F.col("line_no") > F.col("header_line")
     judged = (
-        look_up(_with_content(lines), layouts, "file_id", "inner", keys_from=lines)
-        .where((F.col("line_no") > F.col("header_line")) | F.col("header_fault").isNotNull())
+        laid_out.where(is_data | F.col("header_fault").isNotNull())
         .withColumn("cells", split_fields(F.col("content")))
         .withColumn("reason", _rejection_reason())
     )

@@ -1,16 +1,26 @@
 """Accounts of what cleaning discards: record by record, file by file and id by id."""
 
+import operator
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from duebook.functions import parsing
 from duebook.functions.payments import premium_where
-from duebook.operators.cleaning import FEED_ORDER, is_unusable, is_usable
+from duebook.operators.cleaning import (
+    FEED_ORDER,
+    coerce_date,
+    coerce_id,
+    coerce_premium,
+    is_unusable,
+    is_usable,
+    null_missing,
+)
 from duebook.operators.ordered import first_per_key
 from duebook.operators.skew import look_up
-from duebook.schemas import DETAIL_FIELDS, MONEY_TOTAL, TRANSACTION_FIELDS
+from duebook.schemas import DETAIL_FIELDS, MONEY_TOTAL, TEXT_FIELDS, TRANSACTION_FIELDS
 from duebook.sources.scratch import materialize
 
 
@@ -38,16 +48,17 @@ def first_verdicts(raw: DataFrame) -> DataFrame:
 
     Records are judged before the shuffle, which then carries none of their text fields.
     """
-    verdicts = _with_id(raw).select(
-        "id",
+    typed = raw.transform(coerce_id).transform(coerce_date).transform(coerce_premium)
+    verdicts = null_missing(typed, TEXT_FIELDS).select(
         "feed_seq",
         "source_file",
         "received_at",
-        parsing.parse_date(F.col("transaction_date")).alias("transaction_date"),
-        parsing.parse_premium(F.col("premium_amount")).alias("premium_amount"),
-        is_usable().alias("usable"),
+        "transaction_id",
+        "transaction_date",
+        "premium_amount",
+        reduce(operator.and_, map(F.isnotnull, TRANSACTION_FIELDS)).alias("usable"),
     )
-    return first_per_key(verdicts, ["id"], FEED_ORDER)
+    return first_per_key(verdicts, ["transaction_id"], FEED_ORDER)
 
 
 def funnel_by_file(raw: DataFrame) -> DataFrame:
@@ -81,8 +92,9 @@ def funnel_by_file(raw: DataFrame) -> DataFrame:
 def id_conflicts(raw: DataFrame) -> DataFrame:
     """Per repeated id: how many versions arrived, and whether a bad first one hid a sound one."""
     keyed = _with_id(raw)
+    repeated_ids = _repeated_ids(keyed).select("id")
     versions = (
-        look_up(keyed, _repeated_ids(keyed).select("id"), "id", "left_semi")
+        look_up(keyed, repeated_ids, "id", "left_semi", spread_by=FEED_ORDER)
         .groupBy("id", *DETAIL_FIELDS)
         .agg(
             F.count("*").alias("copies"),

@@ -51,7 +51,7 @@ def current_state_mart(staged: DataFrame) -> DataFrame:
     customers = measured(latest_customers(staged), "latest-customers")
     own = staged.drop("province", "product_type", "policy_status", "payment_frequency")
     return (
-        look_up(look_up(own, policies, "policy_id"), customers, "customer_id", keys_from=own)
+        look_up(look_up(own, customers, "customer_id"), policies, "policy_id", keys_from=own)
         .withColumns(calendar_parts(F.col("transaction_date")))
         .withColumn("payment_priority", payment_priority())
         .select(*schemas.MART.names)

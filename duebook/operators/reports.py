@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from duebook.functions.payments import is_overdue, is_paid, is_pending, priority_rank
 from duebook.functions.rounding import percent, ratio, rounded, rounded_ratio
-from duebook.operators.star import Mart, mart_rows
+from duebook.operators.star import Mart, high_priority_rows
 from duebook.operators.subtotals import grouped, premium_sum, priced_count, row_count, summarize
 from duebook.schemas import HIGH, MONEY_TOTAL
 from duebook.sources.sizes import gathered_if_tiny, measured
@@ -132,8 +132,7 @@ def overdue_rate_by_product(mart: Mart) -> DataFrame:
 
 def high_priority_transactions(mart: Mart) -> DataFrame:
     """Every overdue payment on a lapsed policy, largest first. A summary cannot give these rows."""
-    urgent = mart_rows(mart.where(is_overdue())).where(F.col("payment_priority") == HIGH)
-    listed = urgent.select(
+    listed = high_priority_rows(mart).select(
         "transaction_id",
         "customer_id",
         "policy_id",

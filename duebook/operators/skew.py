@@ -5,6 +5,7 @@ rows than one task should take, and each such key is spread over several *slices
 decides where rows are processed, never which rows come out.
 """
 
+import logging
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -12,6 +13,8 @@ from pyspark.sql import functions as F
 
 from duebook.sources.sizes import is_small
 
+log = logging.getLogger(__name__)
+
 SLICE_ROWS_SETTING = "spark.duebook.sliceRows"
 DEFAULT_SLICE_ROWS = 100_000
 SAMPLE_ROWS_PER_SLICE = 32
@@ -55,6 +58,7 @@ def hot_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame | None:
         .limit(MAX_SLICES)
         .toArrow()
     )
+    log.info("found %d hot values of %s", hot.num_rows, ", ".join(keys))
     return rows.sparkSession.createDataFrame(hot) if hot.num_rows else None
 
 
@@ -65,15 +69,17 @@ def look_up(
     how: str = "left",
     *,
     keys_from: DataFrame | None = None,
+    spread_by: Sequence[str] | None = None,
 ) -> DataFrame:
     """Join many rows to a lookup table on columns of the same name, whatever their sizes and skew.
 
-    A hot key's rows are spread by the partition they arrive in, which separates even identical
-    rows and is the same when a task is retried.
+    A hot key's rows are spread by their content and by the partition they arrive in. That separates
+    even identical rows and, unlike a random salt, is the same when a task is retried.
 
     Args:
         how: ``left``, ``inner``, ``left_semi`` or ``left_anti``.
         keys_from: where to sample for hot keys, if ``rows`` is costly to compute twice.
+        spread_by: the columns that count as content, so that unused others need not be read.
     """
     if how not in ("left", "inner", *_FILTERING_JOINS):
         raise ValueError(f"a lookup cannot be a {how} join")
@@ -91,6 +97,7 @@ def look_up(
         return side.join(F.broadcast(hot), is_hot, "left").select(*side.columns, salt.alias(_SALT))
 
     slices = F.coalesce(_SLICES, F.lit(1))
-    in_one_slice = salted(rows, F.pmod(F.spark_partition_id(), slices))
+    spread = F.xxhash64(F.spark_partition_id(), *(spread_by or rows.columns))
+    in_one_slice = salted(rows, F.when(slices > 1, F.pmod(spread, slices)).otherwise(0))
     in_every_slice = salted(table, F.explode(F.sequence(F.lit(0), slices - 1)))
     return in_one_slice.join(in_every_slice, [*keys, _SALT], how).drop(_SALT)

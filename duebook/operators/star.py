@@ -9,20 +9,20 @@ from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType
 
 from duebook import schemas
 from duebook.functions.dates import calendar_parts
-from duebook.functions.payments import payment_priority
+from duebook.functions.payments import is_lapsed, is_overdue, payment_priority
 from duebook.operators.skew import look_up
-from duebook.sources.sizes import measured
+from duebook.sources.sizes import is_small, measured
+
+_FACT_VALUES = ("transaction_id", "date_key", "premium_amount")
 
 
 def staging(extract: DataFrame) -> DataFrame:
     """A cleaned extract as the staging table holds it: empty text becomes null."""
-    text = [field.name for field in schemas.TRANSACTION if field.dataType == StringType()]
-    nulled = extract.withColumns({name: F.nullif(F.col(name), F.lit("")) for name in text})
-    return nulled.select(*schemas.TRANSACTION_FIELDS)
+    nulled = {name: F.nullif(F.col(name), F.lit("")) for name in schemas.TEXT_FIELDS}
+    return extract.withColumns(nulled).select(*schemas.TRANSACTION_FIELDS)
 
 
 def dim_customer(staged: DataFrame) -> DataFrame:
@@ -97,11 +97,21 @@ Mart = DataFrame | StarSchema
 def payment_mart(star: StarSchema) -> DataFrame:
     """One row per fact and combination of matching dimension rows, with its collection priority."""
     rows = facts = star.keyed_facts()
-    for key, dimension in star.lookups().items():
-        rows = look_up(rows, dimension, key, keys_from=facts)
+    lookups = star.lookups()
+    # Every join widens the rows, so those that need a shuffle go first, and of them the narrowest.
+    for key in sorted(lookups, key=lambda key: (is_small(lookups[key]), len(lookups[key].columns))):
+        rows = look_up(rows, lookups[key], key, keys_from=facts, spread_by=_FACT_VALUES)
     return rows.withColumn("payment_priority", payment_priority()).select(*schemas.MART.names)
 
 
 def mart_rows(mart: Mart) -> DataFrame:
     """The rows of a mart in either form."""
     return payment_mart(mart) if isinstance(mart, StarSchema) else mart
+
+
+def high_priority_rows(mart: Mart) -> DataFrame:
+    """The mart's rows of HIGH priority. A star schema is cut down to them before it is joined."""
+    if isinstance(mart, StarSchema):
+        lapsed = measured(mart.policies.where(is_lapsed()), "lapsed-policies")
+        mart = replace(mart.where(is_overdue()), policies=lapsed)
+    return mart_rows(mart).where(F.col("payment_priority") == schemas.HIGH)

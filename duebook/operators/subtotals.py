@@ -56,7 +56,7 @@ def joined_subtotals(
         weights = _weights(lookup, key, attributes)
         if not is_small(weights) and _AS_FINE_AS_FACTS.isdisjoint(grain):
             parts = _combine(parts, grain)
-        parts = _weighted(look_up(parts, weights, key, keys_from=facts))
+        parts = _weighted(look_up(parts, weights, key, keys_from=facts, spread_by=grain))
         grain = [name for name in grain if name != key] + attributes
     return parts
 

@@ -59,6 +59,7 @@ TRANSACTION = _schema(
 )
 TRANSACTION_FIELDS = tuple(TRANSACTION.names)
 DETAIL_FIELDS = tuple(name for name in TRANSACTION_FIELDS if name != "transaction_id")
+TEXT_FIELDS = tuple(field.name for field in TRANSACTION if field.dataType == StringType())
 
 _FIELDS_AS_TEXT = dict.fromkeys(TRANSACTION_FIELDS, StringType())
 

@@ -8,7 +8,8 @@ from duebook import schemas
 from duebook.operators.cleaning import null_missing
 from duebook.sources.scratch import materialize
 
-# The columns that put the records of `read_raw_csv` in delivery order.
+# The columns that put the records of `read_raw_csv` in delivery order. Their values depend on how
+# a scan splits the files, so a job that compares them between scans must store the records first.
 FILE_ORDER = ("source_file", "split_start", "split_position")
 
 # A file with quoted line breaks is read by one task, so the extract is written in bounded parts.

@@ -24,9 +24,9 @@ def exists(spark: SparkSession, path: str) -> bool:
 
 def read_text(spark: SparkSession, path: str) -> str:
     """The content of a small file; empty if there is no such file."""
-    file_system, location = _locate(spark, path)
-    if not file_system.exists(location):
+    if not exists(spark, path):
         return ""
+    file_system, location = _locate(spark, path)
     with closing(file_system.open(location)) as stream:
         return bytes(stream.readAllBytes()).decode()
 

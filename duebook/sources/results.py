@@ -1,5 +1,6 @@
 """Delivering reports and findings as Parquet folders."""
 
+import logging
 from collections.abc import Mapping
 from functools import partial
 
@@ -7,10 +8,13 @@ from pyspark.sql import DataFrame
 
 from duebook.session import run_concurrently
 
+log = logging.getLogger(__name__)
+
 
 def write_result(result: DataFrame, path: str) -> DataFrame:
     """Replace the output at ``path`` and return it as stored. An empty result keeps its columns."""
     result.write.mode("overwrite").parquet(path)
+    log.info("wrote %s", path)
     return result.sparkSession.read.schema(result.schema).parquet(path)
 
 

@@ -11,10 +11,11 @@ A table is readable only with the first filled and the others empty. One job wri
 """
 
 import json
+import logging
 from collections.abc import Sequence
 from dataclasses import dataclass, replace
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, StructField, StructType
 
@@ -22,6 +23,8 @@ from duebook import schemas
 from duebook.operators.star import StarSchema
 from duebook.sources import files
 
+log = logging.getLogger(__name__)
+
 LAYERS = ("staging", "dw", "mart")
 
 MONTH = "billing_month"
@@ -91,17 +94,18 @@ class Warehouse:
     def create_layers(self) -> None:
         """Create the staging, dw and mart namespaces where they are absent."""
         for layer in LAYERS:
-            location = self._layer_path(layer).replace("\\", "\\\\").replace("'", "\\'")
-            namespace = f"`{self.prefix}{layer}`"
-            self.spark.sql(f"CREATE SCHEMA IF NOT EXISTS {namespace} LOCATION '{location}'")
+            namespace, location = f"`{self.prefix}{layer}`", _sql_text(self._layer_path(layer))
+            self.spark.sql(f"CREATE SCHEMA IF NOT EXISTS {namespace} LOCATION {location}")
 
     def register(self) -> None:
         """Make every finished table known to the catalog of a session that did not build it."""
         self.create_layers()
         for table in filter(self.is_finished, TABLES):
-            name = self.catalog_name(table)
-            if not self.spark.catalog.tableExists(name):
-                self.spark.catalog.createTable(name, self.path(table), "parquet")
+            partitioning = f"PARTITIONED BY ({MONTH} INT)" if self.is_by_month(table) else ""
+            self.spark.sql(
+                f"CREATE TABLE IF NOT EXISTS {self.catalog_name(table)} ({table.schema.toDDL()}) "
+                f"USING parquet {partitioning} LOCATION {_sql_text(self.path(table))}"
+            )
             self._refresh_catalog(table)
 
     def is_finished(self, table: Table) -> bool:
@@ -135,8 +139,10 @@ class Warehouse:
         """Store the rows as the whole table and return it. They must not be read from the table."""
         built = {"build_id": self.build_id, "by_month": self.by_month and bool(table.date_column)}
         if self.build_id and self.is_finished(table) and self._state(table, "built") == built:
+            log.info("keeping %s, which build %s has finished", table, self.build_id)
             return self.read(table)
 
+        log.info("replacing %s", table)
         for kind in ("built", "pending", "unsettled"):
             self._set_state(table, kind, {})
         writer = self._writer(table, rows, built["by_month"], "static")
@@ -148,6 +154,7 @@ class Warehouse:
         """Replace the ``months`` that the rows belong to. They must not be read from the table."""
         self._require_by_month(table)
         self.recover(table)
+        log.info("replacing months %s of %s", months, table)
         left_open = set(self._state(table, "unsettled").get("months", ())).difference(months)
         self._set_state(table, "unsettled", {"months": sorted(left_open.union(months))})
         self._writer(table, rows, True, "dynamic").save(self.path(table))
@@ -172,6 +179,7 @@ class Warehouse:
         if not pending:
             return
         months, source = pending["months"], self._pending_path(table)
+        log.info("copying the pending rows of %s into place", table)
         scope = "static" if months is None else "dynamic"
         rows = self._scan(table, source)
         self._writer(table, rows, self.is_by_month(table), scope).save(self.path(table))
@@ -197,7 +205,9 @@ class Warehouse:
         partitioning = [StructField(MONTH, IntegerType())] if self.is_by_month(table) else []
         return self.spark.read.schema(StructType([*table.schema, *partitioning])).parquet(path)
 
-    def _writer(self, table: Table, rows: DataFrame, by_month: bool, overwrite_scope: str):
+    def _writer(
+        self, table: Table, rows: DataFrame, by_month: bool, overwrite_scope: str
+    ) -> DataFrameWriter:
         rows = rows.select(*table.schema.names)
         writer = rows.write
         if by_month:
@@ -218,3 +228,8 @@ class Warehouse:
     def _set_state(self, table: Table, kind: str, state: dict) -> None:
         if state != self._state(table, kind):
             files.write_text(self.spark, f"{self.root}/state/{table}.{kind}", json.dumps(state))
+
+
+def _sql_text(text: str) -> str:
+    escaped = text.replace("\\", "\\\\").replace("'", "\\'")
+    return f"'{escaped}'"

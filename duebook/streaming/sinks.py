@@ -4,6 +4,7 @@ A batch is written to a folder of its own and counts only once an empty marker f
 batch that Spark runs again after a stop either overwrites its unmarked folder or is skipped.
 """
 
+import logging
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -14,6 +15,8 @@ from pyspark.sql.types import LongType, StructField, StructType
 from duebook.operators.skew import look_up
 from duebook.sources import files
 
+log = logging.getLogger(__name__)
+
 _BATCH = "_batch_id"
 _MARKER = "_committed_"
 
@@ -36,6 +39,7 @@ class AppendTable:
         folder = self._folder(batch_id)
         marker = f"{folder}/{_MARKER}{batch_id}"
         if files.exists(self.spark, marker):
+            log.info("batch %d is already in %s", batch_id, self.path)
             # A stateful query saves its state only when the batch is computed in full.
             rows.write.format("noop").mode("overwrite").save()
             return

@@ -37,7 +37,7 @@ def test_clean_build_check_analyse_and_merge(spark, run, tmp_path):
     warehouse = Warehouse(spark, str(root))
     assert rows(warehouse.read(PAYMENT_MART), "transaction_id") == [(1,), (3,), (4,)]
     assert rows(warehouse.read(DIM_DATE), "month") == [(1,), (2,)]
-    assert run("check", root, output, prefix) == 1
+    assert run("check", root, output, prefix) == cli.CHECK_FAILED
 
     correction = write_file(tmp_path / "correction.csv", HEADER, line(1, premium="2"))
     assert run("merge", correction, root, prefix) == 0
@@ -62,6 +62,11 @@ def test_a_feed_with_other_dates_is_run_to_the_end_and_queried_in_sql(spark, run
     assert rows(spark.read.parquet(f"{output}/days")) == [(15,), (31,)]
 
 
+def test_an_unfinished_warehouse_is_reported_without_a_traceback(run, tmp_path, caplog):
+    assert run("analyse", tmp_path, tmp_path / "output") == cli.TABLE_UNFINISHED
+    assert "staging.transactions is unfinished" in caplog.text
+
+
 def test_every_named_query_is_listed_with_its_purpose(run, capsys):
     assert run("list") == 0
     listed = dict(line.split(": ", 1) for line in capsys.readouterr().out.splitlines())

@@ -25,9 +25,9 @@ def fixed_partitions(spark):
         yield
 
 
-def half_on_one_key(spark, hot_key):
+def half_on_one_key(spark, hot_key, partitions=40):
     key = F.when(F.rand(1) < 0.5, F.lit(hot_key)).otherwise(F.col("id"))
-    return spark.range(40_000, numPartitions=40).withColumn("key", key)
+    return spark.range(40_000, numPartitions=partitions).withColumn("key", key)
 
 
 def largest_task_share(result):
@@ -58,9 +58,14 @@ def test_lookup_refuses_joins_that_salting_would_change(spark):
         skew.look_up(spark.range(1), spark.range(1), "id", "full")
 
 
-@pytest.mark.parametrize("hot_key", [7, None])
-def test_lookup_spreads_a_hot_key(spark, fixed_partitions, hot_key):
-    facts, table = half_on_one_key(spark, hot_key), spark.range(40_000).toDF("key")
+@pytest.mark.parametrize(
+    "hot_key, partitions, columns",
+    [(7, 40, "*"), (None, 40, "*"), (7, 1, "*"), (7, 40, "key")],
+    ids=["hot key", "null key", "in one partition", "identical rows"],
+)
+def test_lookup_spreads_a_hot_key(spark, fixed_partitions, hot_key, partitions, columns):
+    facts = half_on_one_key(spark, hot_key, partitions).select(columns)
+    table = spark.range(40_000).toDF("key")
     assert largest_task_share(facts.join(table, "key", "left")) > 0.5
     assert largest_task_share(skew.look_up(facts, table, "key")) < 0.15
 

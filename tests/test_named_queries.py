@@ -84,6 +84,7 @@ def test_empty_tables(empty_runs, name):
     empty_runs[name].result().check()
 
 
-def test_no_result_needs_a_cross_join_or_python_row_by_row(sample_runs, awkward_runs, name):
+def test_no_result_needs_a_cross_join_or_a_python_worker(sample_runs, awkward_runs, name):
     for runs in (sample_runs, awkward_runs):
-        assert not re.search("CartesianProduct|NestedLoop|EvalPython", runs[name].result().plan)
+        plan = runs[name].result().plan
+        assert not re.search("CartesianProduct|NestedLoop|EvalPython|InPandas|InArrow", plan)

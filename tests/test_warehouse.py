@@ -70,6 +70,14 @@ def test_a_build_replaces_the_last_one_and_sql_sees_it(spark, warehouse, by_mont
     assert rows(warehouse.read(PAYMENT_MART), "province") == [(None,)]
 
 
+def test_an_empty_warehouse_in_an_oddly_named_folder_can_be_registered(spark, warehouse):
+    warehouse = replace(warehouse, root=f"{warehouse.root}/broker's book")
+    build.build_tables(warehouse, staged(spark))
+    other_catalog = replace(warehouse, prefix=f"other_{warehouse.prefix}")
+    other_catalog.register()
+    assert spark.table(other_catalog.catalog_name(PAYMENT_MART)).isEmpty()
+
+
 def test_a_stopped_build_resumes_and_distrusts_its_half_written_table(spark, warehouse):
     warehouse = replace(warehouse, build_id="night-1")
     extract = staged(spark, JANUARY, {**FEBRUARY, "province": "Southmark"})
