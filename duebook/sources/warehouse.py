@@ -29,34 +29,35 @@ LAYERS = ("staging", "dw", "mart")
 
 MONTH = "billing_month"
 NO_MONTH = 0
+_FACT_MONTH = "year(date_key) * 100 + month(date_key)"
+_MART_MONTH = "`year` * 100 + `month`"
 
 
 @dataclass(frozen=True)
 class Table:
-    """A table of the warehouse. One with a ``date_column`` can be stored month by month."""
+    """A table of the warehouse. One with a ``month_sql`` can be stored month by month."""
 
     layer: str
     name: str
     schema: StructType
-    date_column: str | None = None
+    month_sql: str | None = None
 
     def __str__(self) -> str:
         return f"{self.layer}.{self.name}"
 
     def month(self) -> Column:
         """The month that a row is stored under, as yyyymm."""
-        day = F.col(self.date_column)
-        return F.coalesce(F.year(day) * 100 + F.month(day), F.lit(NO_MONTH))
+        return F.coalesce(F.expr(self.month_sql).cast("int"), F.lit(NO_MONTH))
 
 
 STAGING = Table("staging", "transactions", schemas.TRANSACTION)
 DIM_CUSTOMER = Table("dw", "dim_customer", schemas.CUSTOMER)
 DIM_POLICY = Table("dw", "dim_policy", schemas.POLICY)
 DIM_DATE = Table("dw", "dim_date", schemas.DATE)
-FACT_TRANSACTION = Table("dw", "fact_transaction", schemas.FACT, "date_key")
+FACT_TRANSACTION = Table("dw", "fact_transaction", schemas.FACT, _FACT_MONTH)
 POLICY_HISTORY = Table("dw", "policy_history", schemas.POLICY_VERSION)
-PAYMENT_MART = Table("mart", "operations_payment_mart", schemas.MART, "transaction_date")
-CURRENT_STATE_MART = Table("mart", "current_state_mart", schemas.MART, "transaction_date")
+PAYMENT_MART = Table("mart", "operations_payment_mart", schemas.MART, _MART_MONTH)
+CURRENT_STATE_MART = Table("mart", "current_state_mart", schemas.MART, _MART_MONTH)
 
 CORE_TABLES = (STAGING, DIM_CUSTOMER, DIM_POLICY, DIM_DATE, FACT_TRANSACTION, PAYMENT_MART)
 TABLES = (*CORE_TABLES, POLICY_HISTORY, CURRENT_STATE_MART)
@@ -137,7 +138,7 @@ class Warehouse:
 
     def replace(self, table: Table, rows: DataFrame) -> DataFrame:
         """Store the rows as the whole table and return it. They must not be read from the table."""
-        built = {"build_id": self.build_id, "by_month": self.by_month and bool(table.date_column)}
+        built = {"build_id": self.build_id, "by_month": self.by_month and bool(table.month_sql)}
         if self.build_id and self.is_finished(table) and self._state(table, "built") == built:
             log.info("keeping %s, which build %s has finished", table, self.build_id)
             return self.read(table)

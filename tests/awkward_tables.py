@@ -67,10 +67,16 @@ def awkward_records(seed: int = 0) -> dict[tables.InputTable, list]:
         tables.FACTS: _facts(rng, transactions),
         tables.CUSTOMERS: list(customers),
         tables.POLICIES: list(policies),
-        tables.DATES: [(d, d.year, d.month, (d.month + 2) // 3, d.day) for d in days],
+        tables.DATES: [_date_record(day) for day in days],
     }
 
 
+def _date_record(day: date) -> tuple:
+    """Every tenth of a month is booked in a year of its own, which no transaction is dated in."""
+    year = 2010 if day.day == 10 else day.year
+    return day, year, day.month, (day.month + 2) // 3, day.day
+
+
 def _transactions(rng: random.Random, count: int) -> list[dict]:
     """Each field mostly keeps its value from the policy's last transaction, which makes runs."""
     slots = []
