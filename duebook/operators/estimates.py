@@ -9,10 +9,9 @@ from duebook.schemas import MONEY
 DISTINCT_SKETCH_BITS = 14
 
 PERCENTILES = {"p25": 0.25, "p50": 0.5, "p75": 0.75, "p95": 0.95, "p99": 0.99}
-PERCENTILE_ACCURACY = 10_000
 
-# The percentile sketch holds doubles, which tell cents apart only below this amount.
-_EXACT_AS_DOUBLE = 10**13
+# A sketch of this size misplaces a percentile by under 0.02% of the rows, 99 times in 100.
+PERCENTILE_SKETCH_SIZE = 16_384
 
 
 def distinct_policies(staged: DataFrame) -> DataFrame:
@@ -44,28 +43,20 @@ def distinct_policies(staged: DataFrame) -> DataFrame:
 
 
 def premium_percentiles(staged: DataFrame) -> DataFrame:
-    """Estimated premium percentiles per province and product. Each is an amount that was billed."""
-    keys, amount = ["province", "product_type"], F.col("premium_amount")
-    quantiles = list(PERCENTILES.values())
-    sketch = F.percentile_approx(amount.cast("double"), quantiles, PERCENTILE_ACCURACY)
-    estimates = staged.groupBy(*keys).agg(
-        F.count("*").alias("transaction_count"), sketch.alias("estimates")
-    )
+    """Estimated premium percentiles per province and product. Each is an amount that was billed.
 
-    # An estimate too large to show its cents is replaced by a billed amount that it stands for.
-    # Parquet statistics let this second scan skip every row group without such an amount.
-    huge = (
-        staged.where((amount >= _EXACT_AS_DOUBLE) | (amount <= -_EXACT_AS_DOUBLE))
-        .select(F.struct(*keys).alias("group"), amount)
-        .distinct()
-    )
-    billed = []
-    for index, name in enumerate(PERCENTILES):
-        estimate = F.col("estimates")[index]
-        match = F.min(F.when(amount.cast("double") == estimate, amount))
-        billed.append(F.coalesce(match, F.min(estimate).try_cast(MONEY)).alias(name))
+    The sketch holds whole cents; ``percentile_approx`` would round large amounts to doubles.
+    """
+    cents = (F.col("premium_amount") * 100).cast("long")
+    sketch = F.kll_sketch_agg_bigint(cents, PERCENTILE_SKETCH_SIZE)
+    estimates = F.kll_sketch_get_quantile_bigint(sketch, F.lit(list(PERCENTILES.values())))
+    amounts = {
+        name: (F.col("cents")[index].cast("decimal(18)") / 100).cast(MONEY)
+        for index, name in enumerate(PERCENTILES)
+    }
     return (
-        estimates.join(huge, F.struct(*keys) == F.col("group"), "left")
-        .groupBy(*keys, "transaction_count")
-        .agg(*billed)
+        staged.groupBy("province", "product_type")
+        .agg(F.count("*").alias("transaction_count"), estimates.alias("cents"))
+        .withColumns(amounts)
+        .drop("cents")
     )

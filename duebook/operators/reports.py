@@ -143,7 +143,10 @@ def high_priority_transactions(mart: Mart) -> DataFrame:
         rounded(F.col("premium_amount"), PLACES).alias("premium_amount"),
         "payment_priority",
     )
-    return largest_first(listed, "premium_amount", "transaction_id")
+    # Rows that tie in every sort key end up in one task, so copies go by where they come from.
+    return listed.orderBy(
+        F.desc_nulls_last("premium_amount"), *_ascending("transaction_id"), F.spark_partition_id()
+    )
 
 
 def mart_premium_by_province(mart: Mart) -> DataFrame:

@@ -6,10 +6,10 @@ from itertools import accumulate, groupby
 import pytest
 from pyspark.sql import functions as F
 
-from duebook.operators import skew
+from duebook.operators import reports, skew, star
 from duebook.operators.components import connected_components
 from duebook.operators.ordered import OrderedGroups, first_per_key
-from tests.helpers import frame, rows, session_settings, sort_rows
+from tests.helpers import frame, rows, session_settings, sort_rows, staged
 
 
 @pytest.fixture
@@ -77,6 +77,14 @@ def test_ordered_groups_spread_a_large_group(spark, fixed_partitions, keys):
     assert largest_task_share(numbered.rows()) < 0.15
 
 
+def test_sorting_spreads_the_copies_of_one_urgent_payment(spark, fixed_partitions):
+    urgent = staged(spark, {"payment_status": "Overdue", "policy_status": "Lapsed"})
+    row = star.payment_mart(star.StarSchema.from_staging(urgent)).first()
+    values = (F.lit(value).alias(name) for name, value in row.asDict().items())
+    copies = spark.range(40_000, numPartitions=40).select(*values)
+    assert largest_task_share(reports.high_priority_transactions(copies)) < 0.15
+
+
 def test_the_sample_that_is_sorted_stays_bounded_as_the_table_grows(spark, as_if_large):
     sample, _ = skew.bounded_slice_sample(spark.range(20_000_000))
     assert sample.count() < 1.1 * skew.MAX_SLICES * skew.SAMPLE_ROWS_PER_SLICE
