@@ -50,9 +50,13 @@ ARGUMENTS = {
     "job": {"choices": STREAMS},
     "name": {"choices": named_queries(), "metavar": "name", "help": "see the list command"},
     "--format": {
-        "choices": ("csv", "multiline-csv", "deliveries", "parquet"),
+        "choices": ("csv", "deliveries", "parquet"),
         "default": "csv",
-        "help": "standard CSV, CSV with quoted line breaks, brokers' files of any layout, Parquet",
+        "help": "CSV with the standard header, brokers' files of any layout, or Parquet",
+    },
+    "--whole-files": {
+        "action": "store_true",
+        "help": "read even very large CSV files in one task each, to allow quoted line breaks",
     },
     "--date-layout": {
         "action": "append",
@@ -67,7 +71,7 @@ ARGUMENTS = {
     "--output": {"help": "folder for what the query stores; by default it is discarded"},
     "--save": {"help": "folder to replace by the whole result, as Parquet"},
 }
-_FEED = ("source", "--format", "--date-layout", "--quarantine")
+_FEED = ("source", "--format", "--whole-files", "--date-layout", "--quarantine")
 _WAREHOUSE = ("warehouse", "--prefix")
 _NEW_WAREHOUSE = (*_WAREHOUSE, "--by-month", "--build-id")
 
@@ -223,8 +227,8 @@ def _take_in_feed(options: Namespace) -> tuple[DataFrame, Sequence[str]]:
         raw = feed.accept_deliveries(csv_files.read_lines(spark, source), options.output)
         order = deliveries.LINE_ORDER
     else:
-        raw = csv_files.read_raw_csv(spark, source, options.format == "multiline-csv")
-        order = csv_files.FILE_ORDER
+        split_above_bytes = None if options.whole_files else csv_files.SPLIT_ABOVE_BYTES
+        raw, order = csv_files.read_raw_csv(spark, source, split_above_bytes), csv_files.FILE_ORDER
 
     raw = cleaning.restate_dates(raw, options.date_layout)
     if options.quarantine:

@@ -7,6 +7,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from duebook.operators.skew import look_up
+from duebook.sources.scratch import materialize
+from duebook.sources.sizes import is_small
 
 
 def duplicate_keys(rows: DataFrame, key: str, count_as: str = "dup_count") -> DataFrame:
@@ -21,8 +23,17 @@ def null_counts(rows: DataFrame, columns: Mapping[str, str]) -> DataFrame:
 
 
 def orphans(rows: DataFrame, parent: DataFrame, key: str) -> DataFrame:
-    """The rows whose ``key`` is null or absent from the parent table."""
-    return look_up(rows, parent.select(key), key, "left_anti").select(*rows.columns)
+    """The rows whose ``key`` is null or absent from the parent table.
+
+    Against a large parent only the distinct keys are shuffled. Few of them are normally unknown, so
+    the rows can then be picked out where they lie.
+    """
+    known = parent.select(key)
+    if is_small(known):
+        return look_up(rows, known, key, "left_anti").select(*rows.columns)
+    unknown = rows.select(key).distinct().join(known.distinct(), key, "left_anti")
+    unmatched = look_up(rows, materialize(unknown, "unknown-keys"), key, "left_semi")
+    return rows.where(F.col(key).isNull()).unionByName(unmatched)
 
 
 def unexpected_values(rows: DataFrame, column: str, allowed: Sequence[str]) -> DataFrame:

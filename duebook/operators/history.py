@@ -10,6 +10,7 @@ from duebook.functions.rounding import ratio
 from duebook.operators.ordered import OrderedGroups, first_per_key
 from duebook.operators.skew import look_up
 from duebook.schemas import BILLING_ORDER, POLICY_ATTRIBUTES
+from duebook.sources.scratch import materialize
 from duebook.sources.sizes import measured
 
 
@@ -18,14 +19,16 @@ def policy_timelines(staged: DataFrame) -> OrderedGroups:
     return OrderedGroups.of(staged, ["policy_id"], BILLING_ORDER)
 
 
-def latest_customers(staged: DataFrame) -> DataFrame:
-    """One customer row per customer, as of that customer's latest transaction."""
-    return _latest(staged, "customer_id").select(*schemas.CUSTOMER.names)
+def latest_dimensions(staged: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """One row per customer and one per policy, each as of its own latest transaction.
 
-
-def latest_policies(staged: DataFrame) -> DataFrame:
-    """One policy row per policy, as of that policy's latest transaction."""
-    return _latest(staged, "policy_id").select(*schemas.POLICY.names)
+    Both are among the latest transactions of each pair of policy and holder, which one pass finds.
+    """
+    attributes = staged.drop("premium_amount", "payment_status")
+    holdings = materialize(_latest(attributes, "policy_id", "customer_id"), "latest-holdings")
+    customers = _latest(holdings, "customer_id").select(*schemas.CUSTOMER.names)
+    policies = _latest(holdings, "policy_id").select(*schemas.POLICY.names)
+    return measured(customers, "latest-customers"), measured(policies, "latest-policies")
 
 
 def policy_history(staged: DataFrame) -> DataFrame:
@@ -47,11 +50,11 @@ def policy_history(staged: DataFrame) -> DataFrame:
 
 def current_state_mart(staged: DataFrame) -> DataFrame:
     """A mart with each transaction once, under the latest attributes of its customer and policy."""
-    policies = measured(latest_policies(staged).drop("customer_id"), "latest-policies")
-    customers = measured(latest_customers(staged), "latest-customers")
+    customers, policies = latest_dimensions(staged)
     own = staged.drop("province", "product_type", "policy_status", "payment_frequency")
+    located = look_up(own, customers, "customer_id")
     return (
-        look_up(look_up(own, customers, "customer_id"), policies, "policy_id", keys_from=own)
+        look_up(located, policies.drop("customer_id"), "policy_id", keys_from=own)
         .withColumns(calendar_parts(F.col("transaction_date")))
         .withColumn("payment_priority", payment_priority())
         .select(*schemas.MART.names)
@@ -76,5 +79,5 @@ def status_transitions(staged: DataFrame) -> DataFrame:
     )
 
 
-def _latest(staged: DataFrame, key: str) -> DataFrame:
-    return first_per_key(staged, [key], [F.desc(name) for name in BILLING_ORDER])
+def _latest(staged: DataFrame, *keys: str) -> DataFrame:
+    return first_per_key(staged, keys, [F.desc(name) for name in BILLING_ORDER])

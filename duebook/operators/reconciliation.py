@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from duebook.operators.star import Mart, fact_transaction
 from duebook.operators.subtotals import grouped, joined_subtotals, premium_sum, row_count
 from duebook.schemas import FACT, MONEY_TOTAL
+from duebook.sources.warehouse import FACT_TRANSACTION, PAYMENT_MART, STAGING
 
 _COMPARED = tuple(name for name in FACT.names if name != "transaction_id")
 
@@ -23,9 +24,9 @@ def layer_reconciliation(staged: DataFrame, facts: DataFrame, mart: Mart) -> Dat
 def layer_row_counts(staged: DataFrame, facts: DataFrame, mart: Mart) -> DataFrame:
     """The same three counts as rows, each under the ``table_name`` that the warehouse gives it."""
     tables = [
-        F.col("staging_rows").alias("staging.transactions"),
-        F.col("fact_rows").alias("dw.fact_transaction"),
-        F.col("mart_rows").alias("mart.operations_payment_mart"),
+        F.col("staging_rows").alias(str(STAGING)),
+        F.col("fact_rows").alias(str(FACT_TRANSACTION)),
+        F.col("mart_rows").alias(str(PAYMENT_MART)),
     ]
     return layer_reconciliation(staged, facts, mart).unpivot([], tables, "table_name", "row_count")
 

@@ -6,7 +6,6 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from duebook import schemas
 from duebook.operators import cleaning, deliveries, feed_audit, feed_profile
 from duebook.session import run_concurrently
 from duebook.sources import csv_files
@@ -61,21 +60,16 @@ def accept_deliveries(lines: DataFrame, output: str) -> DataFrame:
     return records
 
 
-def clean_deliveries(
-    spark: SparkSession, source: str, output: str, *, line_table: bool = False
-) -> CleanedFeed:
-    """Clean brokers' CSV files, whatever their column order, quoting and line ends.
+def clean_deliveries(spark: SparkSession, source: str, output: str) -> CleanedFeed:
+    """Clean the brokers' CSV files at ``source``, whatever their columns, quoting and line ends."""
+    return clean_delivered_lines(csv_files.read_lines(spark, source), output)
 
-    ``source`` holds the files themselves or, with ``line_table``, a Parquet table of their lines.
-    Writes what ``accept_deliveries`` and ``clean_feed`` write.
-    """
-    if line_table:
-        lines = spark.read.schema(schemas.FEED_LINE).parquet(source)
-    else:
-        lines = csv_files.read_lines(spark, source)
+
+def clean_delivered_lines(lines: DataFrame, output: str) -> CleanedFeed:
+    """Clean a table of the files' lines. Writes ``rejected_lines`` and what ``clean_feed`` does."""
     records, rejected = deliveries.split_lines(lines)
     cleaned, _ = run_concurrently(
-        spark,
+        lines.sparkSession,
         [
             lambda: clean_feed(records, output, deliveries.LINE_ORDER),
             lambda: _set_aside(rejected, output),

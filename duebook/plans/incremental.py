@@ -45,16 +45,17 @@ def upsert_facts(warehouse: Warehouse, staged: DataFrame) -> None:
 
 def upsert_dimensions(warehouse: Warehouse, staged: DataFrame) -> None:
     """Give each staged customer and policy one row, holding its latest attributes."""
+    customers, policies = history.latest_dimensions(staged)
     merges = [
-        partial(_upsert_table, warehouse, DIM_CUSTOMER, history.latest_customers(staged)),
-        partial(_upsert_table, warehouse, DIM_POLICY, history.latest_policies(staged)),
+        partial(_upsert_table, warehouse, DIM_CUSTOMER, customers),
+        partial(_upsert_table, warehouse, DIM_POLICY, policies),
     ]
     run_concurrently(warehouse.spark, merges)
 
 
 def upsert_dates(warehouse: Warehouse, staged: DataFrame) -> None:
     """Add the staged days that the date dimension lacks."""
-    _upsert_table(warehouse, DIM_DATE, star.dim_date(staged))
+    _upsert_table(warehouse, DIM_DATE, measured(star.dim_date(staged), "staged-days"))
 
 
 def merge_extract(warehouse: Warehouse, extract: DataFrame) -> None:
@@ -76,8 +77,7 @@ def _upsert_table(warehouse: Warehouse, dimension: Table, incoming: DataFrame) -
     """Merge rows into a dimension on its first column, which is its key."""
     warehouse.recover(dimension)
     key = dimension.schema.names[0]
-    merged = _upsert(warehouse.read(dimension), measured(incoming, dimension.name), key)
-    warehouse.rewrite(dimension, merged)
+    warehouse.rewrite(dimension, _upsert(warehouse.read(dimension), incoming, key))
 
 
 def _upsert(stored: DataFrame, incoming: DataFrame, key: str) -> DataFrame:

@@ -19,8 +19,8 @@ def clean_transactions(spark: SparkSession, data_dir: str, output: str | None =
 
 def clean_csv_files(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Clean the brokers' files into the clean CSV; return that CSV as it reads back."""
-    source, folder = FEED_LINES.path(data_dir), output_folder(spark, output)
-    return feed.clean_deliveries(spark, source, folder, line_table=True).extract
+    lines = FEED_LINES.read(spark, data_dir)
+    return feed.clean_delivered_lines(lines, output_folder(spark, output)).extract
 
 
 def read_raw_csv(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:

@@ -12,6 +12,9 @@ from duebook.sources.scratch import materialize
 # a scan splits the files, so a job that compares them between scans must store the records first.
 FILE_ORDER = ("source_file", "split_start", "split_position")
 
+# The largest raw file that one task reads whole.
+SPLIT_ABOVE_BYTES = 512 * 2**20
+
 # A file with quoted line breaks is read by one task, so the extract is written in bounded parts.
 MAX_RECORDS_PER_PART = 2_000_000
 
@@ -20,24 +23,29 @@ _CLEAN_DIALECT = {**_DIALECT, "dateFormat": "yyyy-MM-dd"}
 _WHOLE_CENTS = r"\A[+-]?[0-9]{1,16}(?:\.[0-9]{1,2}0*)?\z"
 
 
-def read_raw_csv(spark: SparkSession, path: str, quoted_line_breaks: bool = False) -> DataFrame:
+def read_raw_csv(
+    spark: SparkSession, path: str, split_above_bytes: int | None = SPLIT_ABOVE_BYTES
+) -> DataFrame:
     """Raw records from CSV files that all have the standard header; any other header fails.
 
     The ``FILE_ORDER`` columns order the records by file name and then as they stand in the file.
-    Allow ``quoted_line_breaks`` only where needed, since such files cannot be split among tasks.
-    Without that, a record that runs over several lines fails the read instead of falling apart.
+
+    A file larger than ``split_above_bytes`` is divided among tasks at its line ends. A quoted line
+    break in such a file fails the read instead of breaking its record; None reads all files whole.
     """
     schema = StructType([*schemas.RAW_RECORD, StructField("odd_line", StringType())])
-    records = (
-        spark.read.schema(schema)
-        .options(**_DIALECT, enforceSchema=False, multiLine=quoted_line_breaks)
-        .options(columnNameOfCorruptRecord="odd_line", columnPruning=False)
-        .csv(path)
-    )
-    if not quoted_line_breaks:
-        records = records.where(_assert_quotes_closed(F.col("odd_line")))
-    positioned = records.select(*_file_positions(), *schemas.TRANSACTION_FIELDS)
-    return null_missing(positioned, schemas.TRANSACTION_FIELDS)
+    options = {**_DIALECT, "enforceSchema": False, "columnNameOfCorruptRecord": "odd_line"}
+
+    def read(condition: Column, multi_line: bool) -> DataFrame:
+        reader = spark.read.options(**options, multiLine=multi_line, columnPruning=False)
+        records = reader.schema(schema).csv(path).where(condition)
+        return records.select(*_file_positions(), *schemas.TRANSACTION_FIELDS)
+
+    # Spark applies a condition on file size to the list of files, so each is read only one way.
+    is_large = F.col("_metadata.file_size") > F.lit(split_above_bytes).cast("long")
+    whole = read(~is_large.eqNullSafe(True), multi_line=True)
+    split = read(is_large & _assert_quotes_closed(F.col("odd_line")), multi_line=False)
+    return null_missing(whole.unionByName(split), schemas.TRANSACTION_FIELDS)
 
 
 def read_lines(spark: SparkSession, path: str) -> DataFrame:
@@ -92,7 +100,7 @@ def read_clean_csv(spark: SparkSession, path: str) -> DataFrame:
 
 def _assert_quotes_closed(line: Column) -> Column:
     """True, unless the line ends inside a quoted field, which raises an error."""
-    problem = F.concat(F.lit("a quote is left open; allow quoted line breaks to read: "), line)
+    problem = F.concat(F.lit("a quote is left open, so this file must be read whole: "), line)
     left_open = F.regexp_count(line, F.lit('"')) % 2 == 1
     return F.when(left_open, F.raise_error(problem)).otherwise(True)
 

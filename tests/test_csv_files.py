@@ -88,27 +88,40 @@ def test_an_unfit_clean_extract_fails_the_read(spark, tmp_path, lines):
 def test_raw_csv_keeps_file_order_across_splits(spark, tmp_path, tiny_splits):
     write_file(tmp_path / "1.csv", HEADER, *(line(1, f"C{number}") for number in range(300)))
     write_file(tmp_path / "2.csv", HEADER, line(1, "N/A"))
-    raw = csv_files.read_raw_csv(spark, str(tmp_path))
+    raw = csv_files.read_raw_csv(spark, str(tmp_path), split_above_bytes=1000)
     customers = in_order(raw.orderBy(*csv_files.FILE_ORDER), "customer_id")
     assert customers == [(f"C{number}",) for number in range(300)] + [(None,)]
     assert rows(cleaning.clean_transactions(raw, csv_files.FILE_ORDER), "customer_id") == [("C0",)]
 
 
-def test_raw_csv_may_hold_quoted_line_breaks(spark, tmp_path):
-    path = write_file(tmp_path / "raw.csv", HEADER, line(1, '"C\n1"'))
-    raw = csv_files.read_raw_csv(spark, path, quoted_line_breaks=True)
-    assert rows(raw, "customer_id") == [("C\n1",)]
+@pytest.mark.parametrize("split_above_bytes", [1000, None])
+def test_raw_csv_may_hold_quoted_line_breaks(spark, tmp_path, split_above_bytes):
+    write_file(tmp_path / "small.csv", HEADER, line(1, '"C\n1"'))
+    write_file(tmp_path / "large.csv", HEADER, *[line(2)] * 50)
+    raw = csv_files.read_raw_csv(spark, str(tmp_path), split_above_bytes)
+    assert rows(raw, "customer_id") == [("C\n1",)] + [("C1",)] * 50
+    assert raw.rdd.getNumPartitions() == 2
 
 
-def test_a_quoted_line_break_fails_the_read_unless_it_is_allowed(spark, tmp_path):
+def test_a_quoted_line_break_fails_the_read_of_a_file_that_is_split(spark, tmp_path):
     path = write_file(tmp_path / "raw.csv", HEADER, line(1, '"C\n1"'))
     with pytest.raises(SPARK_FAILURES, match="quote is left open"):
-        csv_files.read_raw_csv(spark, path).select("transaction_id").collect()
-
-
-def test_a_short_raw_line_is_a_record_with_missing_fields(spark, tmp_path):
-    raw = csv_files.read_raw_csv(spark, write_file(tmp_path / "raw.csv", HEADER, '1,"C,1"'))
-    assert rows(raw, "customer_id", "policy_id") == [("C,1", None)]
+        csv_files.read_raw_csv(spark, path, split_above_bytes=0).select("transaction_id").collect()
+
+
+@pytest.mark.parametrize("split_above_bytes", [0, None])
+@pytest.mark.parametrize("line_end", ["\n", "\r\n"])
+def test_untidy_raw_lines_read_the_same_whole_or_split(
+    spark, tmp_path, split_above_bytes, line_end
+):
+    lines = ["\N{BYTE ORDER MARK}" + HEADER, '1,"C,1"', "", line(2, " C\\2"), line(3, '"C""3"')]
+    path = write_file(tmp_path / "raw.csv", *lines, line_end=line_end)
+    raw = csv_files.read_raw_csv(spark, path, split_above_bytes)
+    assert rows(raw, "transaction_id", "customer_id", "payment_status") == [
+        ("1", "C,1", None),
+        ("2", " C\\2", "Paid"),
+        ("3", 'C"3', "Paid"),
+    ]
 
 
 def test_lines_are_numbered_across_splits(spark, tmp_path, tiny_splits):

@@ -65,6 +65,12 @@ def test_facts_are_not_shuffled_for_large_dimensions_that_supply_no_column(spark
         assert shuffle_keys(reports.premium_by_month(stored_star)) == ["year"]
 
 
+def test_facts_are_not_shuffled_to_find_the_orphans_of_a_large_dimension(spark, stored_star):
+    too_small = sizes.estimated_bytes(stored_star.customers.select("customer_id")) - 1
+    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": too_small}):
+        assert not shuffle_keys(quality.orphan_customers(stored_star.facts, stored_star.customers))
+
+
 def test_only_dimensions_within_the_size_limit_are_broadcast(spark, stored_star):
     limit = sizes.estimated_bytes(stored_star.dates) * 2
     settings = {"spark.sql.autoBroadcastJoinThreshold": limit, skew.SLICE_ROWS_SETTING: 10**9}
