@@ -13,7 +13,7 @@ from duebook.plans import analysis, build, feed, incremental
 from duebook.queries import named_queries, purpose, stores_output
 from duebook.session import build_session
 from duebook.sources import csv_files
-from duebook.sources.results import write_result
+from duebook.sources.results import write_results
 from duebook.sources.scratch import materialize
 from duebook.sources.warehouse import (
     DIM_POLICY,
@@ -69,7 +69,7 @@ ARGUMENTS = {
     "--build-id": {"help": "repeat the id of a stopped build to resume it"},
     "--interval": {"help": "keep running, with a batch every '5 minutes'"},
     "--output": {"help": "folder for what the query stores; by default it is discarded"},
-    "--save": {"help": "folder to replace by the whole result, as Parquet"},
+    "--save": {"help": "folder in which to store the whole result under its name, as Parquet"},
 }
 _FEED = ("source", "--format", "--whole-files", "--date-layout", "--quarantine")
 _WAREHOUSE = ("warehouse", "--prefix")
@@ -119,7 +119,8 @@ def _mart(options: Namespace) -> None:
 
 def _refresh_months(options: Namespace) -> None:
     """Rebuild the months of the mart that a clean extract covers, from that extract alone."""
-    print("refreshed:", *incremental.refresh_mart_months(_warehouse(options), _extract(options)))
+    extract = materialize(_extract(options), "extract")
+    print("refreshed:", *incremental.refresh_mart_months(_warehouse(options), extract))
 
 
 def _check(options: Namespace) -> int:
@@ -248,7 +249,7 @@ def _warehouse(options: Namespace) -> Warehouse:
 
 
 def _deliver(name: str, result: DataFrame, folder: str | None) -> None:
-    _preview({name: write_result(result, folder) if folder else result})
+    _preview(write_results({name: result}, folder) if folder else {name: result})
 
 
 def _preview(results: Mapping[str, DataFrame]) -> None:

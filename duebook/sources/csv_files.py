@@ -6,7 +6,9 @@ from pyspark.sql.types import StringType, StructField, StructType
 
 from duebook import schemas
 from duebook.operators.cleaning import null_missing
+from duebook.sources import files
 from duebook.sources.scratch import materialize
+from duebook.sources.warehouse import UnfinishedTableError
 
 # The columns that put the records of `read_raw_csv` in delivery order. Their values depend on how
 # a scan splits the files, so a job that compares them between scans must store the records first.
@@ -78,7 +80,11 @@ def write_clean_csv(transactions: DataFrame, path: str) -> None:
 
 
 def read_clean_csv(spark: SparkSession, path: str) -> DataFrame:
-    """A clean extract, typed. Empty text is null; a wrong header or unfit value fails the read."""
+    """A clean extract, typed. Empty text is null; a wrong header or unfit value fails the read.
+
+    What a stopped cleaning job leaves behind is refused, or it would pass for a short extract. One
+    that is truly empty still has a file with the header.
+    """
     # Spark's own decimal parser would drop commas and extra digits, reading 1906,53 as 190653.00.
     schema = StructType(
         [
@@ -89,13 +95,15 @@ def read_clean_csv(spark: SparkSession, path: str) -> DataFrame:
     text = F.col("premium_amount")
     unfit = F.raise_error(F.concat(F.lit("premium_amount is not an amount of money: "), text))
     amount = F.when(~text.rlike(_WHOLE_CENTS), unfit).otherwise(text.cast(schemas.MONEY))
-    return (
+    extract = (
         spark.read.schema(schema)
         .options(**_CLEAN_DIALECT, multiLine=True, enforceSchema=False, mode="FAILFAST")
         .option("enableDateTimeParsingFallback", False)
         .csv(path)
-        .withColumn("premium_amount", amount)
     )
+    if files.is_being_written(spark, path) or not extract.inputFiles():
+        raise UnfinishedTableError(f"the extract {path} is unfinished; run its job again")
+    return extract.withColumn("premium_amount", amount)
 
 
 def _assert_quotes_closed(line: Column) -> Column:

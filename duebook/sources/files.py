@@ -22,6 +22,12 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(location)
 
 
+def is_being_written(spark: SparkSession, path: str) -> bool:
+    """Whether the path is a folder in which Spark began a write that it has not committed."""
+    file_system, location = _locate(spark, path)
+    return file_system.isDirectory(location) and exists(spark, f"{path}/_temporary")
+
+
 def read_text(spark: SparkSession, path: str) -> str:
     """The content of a small file; empty if there is no such file."""
     if not exists(spark, path):

@@ -58,8 +58,8 @@ def test_a_feed_with_other_dates_is_run_to_the_end_and_queried_in_sql(spark, run
     ]
 
     statement = f"SELECT day FROM other_{prefix}dw.dim_date"
-    assert run("sql", root, statement, f"--prefix=other_{prefix}", "--save", output / "days") == 0
-    assert rows(spark.read.parquet(f"{output}/days")) == [(15,), (31,)]
+    assert run("sql", root, statement, f"--prefix=other_{prefix}", "--save", output) == 0
+    assert rows(spark.read.parquet(f"{output}/result")) == [(15,), (31,)]
 
 
 def test_an_unfinished_warehouse_is_reported_without_a_traceback(run, tmp_path, caplog):
@@ -75,9 +75,11 @@ def test_every_named_query_is_listed_with_its_purpose(run, capsys):
 
 
 def test_a_named_query_is_shown_and_saved(spark, run, data_root, tmp_path, capsys):
+    (tmp_path / "notes.txt").touch()
     assert run("query", "dashboard_kpis", f"{data_root}/sf0.001", "--save", tmp_path) == 0
     assert "total_revenue" in capsys.readouterr().out
-    assert spark.read.parquet(str(tmp_path)).count() == 1
+    assert spark.read.parquet(f"{tmp_path}/dashboard_kpis").count() == 1
+    assert (tmp_path / "notes.txt").exists()
 
 
 def test_a_stream_catches_up_and_ends(spark, run, data_root, tmp_path):
@@ -86,4 +88,4 @@ def test_a_stream_catches_up_and_ends(spark, run, data_root, tmp_path):
     transactions.write.parquet(landing)
     assert run("stream", "policy-state", landing, table, "--save", copy) == 0
     policies = transactions.select("policy_id").distinct()
-    assert rows(spark.read.parquet(copy), "policy_id") == rows(policies)
+    assert rows(spark.read.parquet(f"{copy}/policy-state"), "policy_id") == rows(policies)

@@ -6,11 +6,13 @@ import itertools
 import pytest
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
+from pyspark.sql import functions as F
 
 from duebook import schemas
 from duebook.operators import cleaning, deliveries, star
 from duebook.plans import feed
 from duebook.sources import csv_files
+from duebook.sources.warehouse import UnfinishedTableError
 from tests.helpers import frame, in_order, rows, session_settings, staged
 
 HEADER = ",".join(schemas.TRANSACTION_FIELDS)
@@ -85,6 +87,23 @@ def test_an_unfit_clean_extract_fails_the_read(spark, tmp_path, lines):
         csv_files.read_clean_csv(spark, path).collect()
 
 
+def test_what_a_failed_export_leaves_is_not_taken_for_an_empty_extract(spark, tmp_path):
+    extract = staged(spark, {}).coalesce(1)
+    csv_files.write_clean_csv(extract, str(tmp_path))
+    failing = extract.withColumn("province", F.raise_error("stopped").cast("string"))
+    with pytest.raises(SPARK_FAILURES, match="stopped"):
+        csv_files.write_clean_csv(failing, str(tmp_path))
+    with pytest.raises(UnfinishedTableError):
+        csv_files.read_clean_csv(spark, str(tmp_path))
+
+
+def test_an_extract_whose_parts_are_still_arriving_is_refused(spark, tmp_path):
+    write_file(tmp_path / "part-0.csv", HEADER, line(1))
+    write_file(tmp_path / "_temporary" / "part-1.csv", HEADER, line(2))
+    with pytest.raises(UnfinishedTableError):
+        csv_files.read_clean_csv(spark, str(tmp_path))
+
+
 def test_raw_csv_keeps_file_order_across_splits(spark, tmp_path, tiny_splits):
     write_file(tmp_path / "1.csv", HEADER, *(line(1, f"C{number}") for number in range(300)))
     write_file(tmp_path / "2.csv", HEADER, line(1, "N/A"))
