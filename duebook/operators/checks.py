@@ -3,12 +3,12 @@
 from collections.abc import Mapping, Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from duebook.operators.skew import look_up
 from duebook.sources.scratch import materialize
-from duebook.sources.sizes import is_small
+from duebook.sources.sizes import gathered_if_tiny, is_small
 
 
 def duplicate_keys(rows: DataFrame, key: str, count_as: str = "dup_count") -> DataFrame:
@@ -23,17 +23,32 @@ def null_counts(rows: DataFrame, columns: Mapping[str, str]) -> DataFrame:
 
 
 def orphans(rows: DataFrame, parent: DataFrame, key: str) -> DataFrame:
-    """The rows whose ``key`` is null or absent from the parent table.
+    """The rows whose ``key`` is null or absent from the parent table."""
+    return flag_orphans(rows, {key: parent}).where(is_orphan(key)).select(*rows.columns)
+
+
+def flag_orphans(rows: DataFrame, parents: Mapping[str, DataFrame]) -> DataFrame:
+    """The rows with what ``is_orphan`` needs for each key and its parent table.
 
     Against a large parent only the distinct keys are shuffled. Few of them are normally unknown, so
-    the rows can then be picked out where they lie.
+    the rows can then be looked up in that short list, where they lie.
     """
-    known = parent.select(key)
-    if is_small(known):
-        return look_up(rows, known, key, "left_anti").select(*rows.columns)
-    unknown = rows.select(key).distinct().join(known.distinct(), key, "left_anti")
-    unmatched = look_up(rows, materialize(unknown, "unknown-keys"), key, "left_semi")
-    return rows.where(F.col(key).isNull()).unionByName(unmatched)
+    flagged = rows
+    for key, parent in parents.items():
+        listed = gathered_if_tiny(parent.select(key)).distinct()
+        lists_unknown = not is_small(listed)
+        if lists_unknown:
+            unknown = rows.select(key).distinct().join(listed, key, "left_anti")
+            listed = materialize(unknown, "unknown-keys")
+        flag = f"unknown_{key}"
+        verdicts = listed.withColumn(flag, F.lit(lists_unknown))
+        flagged = look_up(flagged, verdicts, key, keys_from=rows).fillna({flag: not lists_unknown})
+    return flagged
+
+
+def is_orphan(key: str) -> Column:
+    """Whether the key of a row from ``flag_orphans`` is null or absent from its parent table."""
+    return F.col(key).isNull() | F.col(f"unknown_{key}")
 
 
 def unexpected_values(rows: DataFrame, column: str, allowed: Sequence[str]) -> DataFrame:

@@ -1,7 +1,9 @@
 """The quality checks of the star schema and the mart. A check that lists rows passes on none."""
 
+import operator
 from collections.abc import Mapping
 from dataclasses import replace
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -12,6 +14,7 @@ from duebook.operators.reconciliation import layer_reconciliation
 from duebook.operators.skew import look_up
 from duebook.operators.star import Mart, StarSchema, mart_rows
 from duebook.operators.subtotals import grouped, row_count
+from duebook.sources.scratch import materialize
 
 _ESSENTIAL_MART_COLUMNS = {
     "transaction_id": "missing_transaction_id",
@@ -73,7 +76,7 @@ def policy_holder_mismatches(facts: DataFrame, policies: DataFrame) -> DataFrame
 
 def nonpositive_premiums(facts: DataFrame) -> DataFrame:
     """Facts that bill nothing or less. Cleaning lets a zero through so that it shows up here."""
-    return facts.where(F.col("premium_amount") <= 0)
+    return facts.where(_bills_nothing())
 
 
 def unexpected_payment_statuses(facts: DataFrame) -> DataFrame:
@@ -81,18 +84,40 @@ def unexpected_payment_statuses(facts: DataFrame) -> DataFrame:
     return checks.unexpected_values(facts, "payment_status", schemas.PAYMENT_STATUSES)
 
 
+def suspect_facts(star: StarSchema) -> DataFrame:
+    """The facts that any check of single rows reports, flagged for ``checks.is_orphan``."""
+    parents = {"customer_id": star.customers, "policy_id": star.policies, "date_key": star.dates}
+    faults = (
+        *map(F.isnull, schemas.FACT.names),
+        *map(checks.is_orphan, parents),
+        _bills_nothing(),
+        ~F.col("payment_status").isin(*schemas.PAYMENT_STATUSES),
+    )
+    return checks.flag_orphans(star.facts, parents).where(reduce(operator.or_, faults))
+
+
 def warehouse_findings(staged: DataFrame, star: StarSchema, mart: Mart) -> dict[str, DataFrame]:
-    """What each of the ten warehouse checks finds, under the check's name."""
+    """What each of the ten warehouse checks finds, under the check's name.
+
+    Six of them judge single facts, so they share one scan of the table that keeps the suspect ones.
+    """
+    flagged = materialize(suspect_facts(star), "suspect-facts")
+    suspects = flagged.select(*schemas.FACT.names)
+    missing = fact_missing_values(suspects)
+
+    def orphans(key: str) -> DataFrame:
+        return flagged.where(checks.is_orphan(key)).select("transaction_id", key)
+
     return {
         "duplicate_customers": duplicate_customers(star.customers),
         "duplicate_policies": duplicate_policies(star.policies),
         "duplicate_fact_transactions": duplicate_fact_transactions(star.facts),
-        "fact_missing_values": fact_missing_values(star.facts),
-        "orphan_customers": orphan_customers(star.facts, star.customers),
-        "orphan_policies": orphan_policies(star.facts, star.policies),
-        "orphan_dates": orphan_dates(star.facts, star.dates),
-        "nonpositive_premiums": nonpositive_premiums(star.facts),
-        "unexpected_payment_statuses": unexpected_payment_statuses(star.facts),
+        "fact_missing_values": missing if star.facts.isEmpty() else missing.fillna(0),
+        "orphan_customers": orphans("customer_id"),
+        "orphan_policies": orphans("policy_id"),
+        "orphan_dates": orphans("date_key"),
+        "nonpositive_premiums": nonpositive_premiums(suspects),
+        "unexpected_payment_statuses": unexpected_payment_statuses(suspects),
         "layer_reconciliation": layer_reconciliation(staged, star.facts, mart),
     }
 
@@ -104,15 +129,6 @@ def scorecard(findings: Mapping[str, DataFrame]) -> DataFrame:
     return scores.withColumn("passed", F.col("violations") == 0)
 
 
-def _violations(check: str, found: DataFrame) -> Column:
-    """How many violations one row of a check's findings stands for."""
-    if check == "fact_missing_values":
-        return sum(F.col(name) for name in found.columns)
-    if check == "layer_reconciliation":
-        return F.abs("staging_vs_fact_diff") + F.abs(F.col("mart_rows") - F.col("fact_rows"))
-    return F.lit(1)
-
-
 def duplicate_mart_transactions(mart: Mart) -> DataFrame:
     """Transactions that the mart counts more than once, through repeated facts or keys."""
     counts = grouped(mart, "transaction_id").agg(row_count().alias("duplicate_count"))
@@ -151,3 +167,16 @@ def mart_missing_values(mart: Mart) -> DataFrame:
 def negative_premiums(mart: Mart) -> DataFrame:
     """Whole mart rows with a premium below zero."""
     return mart_rows(mart.where(F.col("premium_amount") < 0))
+
+
+def _bills_nothing() -> Column:
+    return F.col("premium_amount") <= 0
+
+
+def _violations(check: str, found: DataFrame) -> Column:
+    """How many violations one row of a check's findings stands for."""
+    if check == "fact_missing_values":
+        return sum(F.col(name) for name in found.columns)
+    if check == "layer_reconciliation":
+        return F.abs("staging_vs_fact_diff") + F.abs(F.col("mart_rows") - F.col("fact_rows"))
+    return F.lit(1)

@@ -12,6 +12,7 @@ from duebook.operators import history, star
 from duebook.operators.skew import look_up
 from duebook.plans import build
 from duebook.session import run_concurrently
+from duebook.sources.scratch import materialize
 from duebook.sources.sizes import measured
 from duebook.sources.warehouse import (
     DIM_CUSTOMER,
@@ -37,10 +38,12 @@ def upsert_facts(warehouse: Warehouse, staged: DataFrame) -> None:
     lowest, highest = incoming.agg(F.min(key), F.max(key)).first()
     nearby = warehouse.read(FACT_TRANSACTION).where(F.col(key).between(lowest, highest))
     matched = look_up(nearby.select(key, "date_key"), incoming.select(key), key, "left_semi")
+    # Most staged ids are new, so the matched ones are often few enough to spare a second shuffle.
+    matched = materialize(matched, "matched-facts")
     months = _months(FACT_TRANSACTION, matched.unionByName(incoming.select(key, "date_key")))
 
-    merged = _upsert(warehouse.read(FACT_TRANSACTION, months), incoming, key)
-    warehouse.rewrite(FACT_TRANSACTION, merged, months)
+    kept = _without(warehouse.read(FACT_TRANSACTION, months), matched, key)
+    warehouse.rewrite(FACT_TRANSACTION, kept.unionByName(incoming), months)
 
 
 def upsert_dimensions(warehouse: Warehouse, staged: DataFrame) -> None:
@@ -77,11 +80,12 @@ def _upsert_table(warehouse: Warehouse, dimension: Table, incoming: DataFrame) -
     """Merge rows into a dimension on its first column, which is its key."""
     warehouse.recover(dimension)
     key = dimension.schema.names[0]
-    warehouse.rewrite(dimension, _upsert(warehouse.read(dimension), incoming, key))
+    kept = _without(warehouse.read(dimension), incoming, key)
+    warehouse.rewrite(dimension, kept.unionByName(incoming))
 
 
-def _upsert(stored: DataFrame, incoming: DataFrame, key: str) -> DataFrame:
-    return look_up(stored, incoming.select(key), key, "left_anti").unionByName(incoming)
+def _without(stored: DataFrame, replaced: DataFrame, key: str) -> DataFrame:
+    return look_up(stored, replaced.select(key), key, "left_anti")
 
 
 def _months(table: Table, rows: DataFrame) -> list[int]:
