@@ -35,14 +35,14 @@ def flag_orphans(rows: DataFrame, parents: Mapping[str, DataFrame]) -> DataFrame
     """
     flagged = rows
     for key, parent in parents.items():
-        listed = gathered_if_tiny(parent.select(key)).distinct()
-        lists_unknown = not is_small(listed)
-        if lists_unknown:
-            unknown = rows.select(key).distinct().join(listed, key, "left_anti")
-            listed = materialize(unknown, "unknown-keys")
-        flag = f"unknown_{key}"
-        verdicts = listed.withColumn(flag, F.lit(lists_unknown))
-        flagged = look_up(flagged, verdicts, key, keys_from=rows).fillna({flag: not lists_unknown})
+        flag, known = f"unknown_{key}", gathered_if_tiny(parent.select(key)).distinct()
+        if is_small(known):
+            listed, if_unlisted = known.withColumn(flag, F.lit(False)), True
+        else:
+            unknown = rows.select(key).distinct().join(known, key, "left_anti")
+            unknown = materialize(unknown, "unknown-keys")
+            listed, if_unlisted = unknown.withColumn(flag, F.lit(True)), False
+        flagged = look_up(flagged, listed, key, keys_from=rows).fillna({flag: if_unlisted})
     return flagged
 
 
