@@ -2,14 +2,15 @@
 
 In each pass every node merges into the neighbour with the lowest hash, which shrinks the graph by
 a constant factor on average however long its chains are (Boegeholz, Brand and Todor, "In-database
-connected component analysis", ICDE 2020). Each pass is stored, so no lineage builds up.
+connected component analysis", ICDE 2020). Each pass is stored, so no lineage builds up, and its
+edges are freed as soon as the next pass has its own.
 """
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from duebook.operators.skew import look_up
-from duebook.sources.scratch import materialize
+from duebook.sources.scratch import materialize, materialize_counted, release
 from duebook.sources.sizes import gathered_if_tiny
 
 
@@ -22,8 +23,10 @@ def connected_components(links: DataFrame) -> DataFrame:
 def _components(edges: DataFrame, seed: int) -> DataFrame:
     """A node is in its leader's component, and a leader left without edges names its own."""
     leaders = materialize(_choose_leaders(edges, seed), "leaders")
-    remaining = materialize(_contract(edges, leaders), "edges")
-    if remaining.isEmpty():
+    remaining, edge_count = materialize_counted(_contract(edges, leaders), "edges")
+    release(edges)
+    if not edge_count:
+        release(remaining)
         return leaders.toDF("node", "component")
     of_leaders = _components(remaining, seed + 1).toDF("leader", "component")
     component = F.coalesce("component", "leader").alias("component")

@@ -38,10 +38,15 @@ def read_text(spark: SparkSession, path: str) -> str:
 
 
 def write_text(spark: SparkSession, path: str, text: str) -> None:
+    """Write a small text file, and the folders above it if they are absent."""
+    write_bytes(spark, path, text.encode())
+
+
+def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
     """Write a small file, and the folders above it if they are absent."""
     file_system, location = _locate(spark, path)
     with closing(file_system.create(location, True)) as stream:
-        stream.write(text.encode())
+        stream.write(content)
 
 
 def matching_names(spark: SparkSession, pattern: str) -> list[str]:
@@ -57,3 +62,10 @@ def make_temporary_folder(spark: SparkSession, path: str) -> None:
         raise FileExistsError(path)
     file_system.mkdirs(location)
     file_system.deleteOnExit(location)
+
+
+def remove_temporary_folder(spark: SparkSession, path: str) -> None:
+    """Remove a folder from ``make_temporary_folder`` early. Any other path is left alone."""
+    file_system, location = _locate(spark, path)
+    if file_system.cancelDeleteOnExit(location):
+        file_system.delete(location, True)

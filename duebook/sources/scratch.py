@@ -3,13 +3,17 @@
 import tempfile
 from pathlib import Path
 from uuid import uuid4
+from weakref import WeakKeyDictionary
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
 from duebook.sources import files
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+_folders: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that every executor can reach. Only a local session may leave it unset."""
@@ -36,4 +40,20 @@ def materialize(rows: DataFrame, label: str) -> DataFrame:
     spark = rows.sparkSession
     folder = scratch_folder(spark, label)
     rows.write.mode("append").parquet(folder)
-    return spark.read.schema(rows.schema).parquet(folder)
+    stored = spark.read.schema(rows.schema).parquet(folder)
+    _folders[stored] = folder
+    return stored
+
+
+def materialize_counted(rows: DataFrame, label: str) -> tuple[DataFrame, int]:
+    """``materialize`` the rows, and count them on their way to the writer."""
+    written = Observation()
+    stored = materialize(rows.observe(written, F.count("*").alias("rows")), label)
+    return stored, written.get["rows"]
+
+
+def release(*tables: DataFrame) -> None:
+    """Free results of ``materialize`` that nothing will read again. Other tables are left alone."""
+    for table in tables:
+        if folder := _folders.pop(table, None):
+            files.remove_temporary_folder(table.sparkSession, folder)
