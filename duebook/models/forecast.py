@@ -1,7 +1,11 @@
 """A forecast of the premium collected per province and product.
 
 Most series are too thin to show their own growth and season, so these are learned once, from the
-whole book, as a trend and a yearly wave. Each series then keeps its recent share of the book.
+number of payments in the whole book, which no single amount can sway. Each series then collects its
+usual amount per payment of the book. *Usual* means the middle of the series' own months, so a
+slipped decimal point does not recur, while large payments that come every month do.
+
+All months take part. Each weighs by its payments, and less the older it is.
 """
 
 from collections.abc import Mapping, Sequence
@@ -18,12 +22,15 @@ from duebook.sources.scratch import materialize
 
 SERIES = ("province", "product_type")
 
-TREND_MONTHS = 36
-SHARE_MONTHS = 6
 BASELINE_MONTHS = 3
+TREND_HALF_LIFE_MONTHS = 24
+LEVEL_HALF_LIFE_MONTHS = 6
+MIDDLE_QUANTILES = (0.3, 0.4, 0.5, 0.6, 0.7)
+
+# How firmly trend and season are held at zero by one month of history. It fades with each further.
+RIDGE = 100.0
 
-# A slipped decimal point will not recur, so learning counts a payment as at most this many means.
-LARGEST_ORDINARY_PAYMENT = 10
+_WEIGHT_UNITS = 2**40
 
 
 def forecast_collections(staged: DataFrame, start: date, months: int = 3) -> DataFrame:
@@ -31,49 +38,36 @@ def forecast_collections(staged: DataFrame, start: date, months: int = 3) -> Dat
 
     Both forecasts use only earlier months. The baseline repeats the mean of the last three.
     """
-    first_day = F.lit(start.replace(day=1))
-    offset, amount = F.col("offset"), F.col("premium_amount")
-    dated = staged.withColumn(
-        "offset", month_number(F.col("transaction_date")) - month_number(first_day)
-    ).where(F.col("transaction_date") < F.add_months(first_day, months))
-
-    past_payments = staged.where(is_paid() & (F.col("transaction_date") < first_day))
-    ceiling = past_payments.agg((F.avg(amount) * LARGEST_ORDINARY_PAYMENT).cast(MONEY_TOTAL))
+    first_day, offset = F.lit(start.replace(day=1)), F.col("offset")
     monthly = materialize(
-        dated.withColumn("ordinary", F.when(is_paid(), F.least(amount, ceiling.scalar())))
+        staged.where(F.col("transaction_date") < F.add_months(first_day, months))
+        .withColumn("offset", month_number(F.col("transaction_date")) - month_number(first_day))
         .groupBy(*SERIES, offset)
-        .agg(premium_where(is_paid()).alias("paid"), F.sum("ordinary").alias("ordinary")),
+        .agg(premium_where(is_paid()).alias("paid"), F.count_if(is_paid()).alias("payments")),
         "monthly-collections",
     )
 
-    # At most TREND_MONTHS totals, one per month.
-    totals = monthly.where(offset.between(-TREND_MONTHS, -1)).groupBy(offset).sum("ordinary")
-    book = {month: float(total or 0) for month, total in totals.collect()}
-    recent_book = sum(total for month, total in book.items() if month >= -SHARE_MONTHS)
-    outlook = project_totals(book, range(months))
-    growth = [total / recent_book if recent_book > 0 else 0.0 for total in outlook]
-
-    def total(column: str, first: int, last: int) -> Column:
-        within = F.sum(F.when(offset.between(first, last), F.col(column)))
-        return F.coalesce(within, F.lit(0)).cast(MONEY_TOTAL)
+    # One count per month, so the calendar bounds what is collected.
+    counts = monthly.where((offset < 0) & (F.col("payments") > 0)).groupBy(offset).sum("payments")
+    book = dict(counts.collect())
+    outlook = project_payments(book, range(months))
 
-    recent = F.greatest(total("ordinary", -SHARE_MONTHS, -1).cast("double"), F.lit(0.0))
-    baseline = total("paid", -BASELINE_MONTHS, -1).cast("double") / BASELINE_MONTHS
+    baseline = sum(_paid_in(F.lit(-back)) for back in range(1, BASELINE_MONTHS + 1))
     ahead = [
         F.struct(
             F.add_months(first_day, month).alias("month_start"),
-            total("paid", month, month).alias("actual_paid"),
-            (recent * growth[month]).alias("forecast_paid"),
-            baseline.alias("baseline_paid"),
+            _paid_in(F.lit(month)).alias("actual_paid"),
+            (F.col("usual") * outlook[month]).alias("forecast_paid"),
+            (baseline.cast("double") / BASELINE_MONTHS).alias("baseline_paid"),
         )
         for month in range(months)
     ]
-    return (
-        monthly.groupBy(*SERIES)
-        .agg(F.array(*ahead).alias("ahead"), F.min(offset).alias("first_seen"))
-        .where(F.col("first_seen") < 0)
-        .select(*SERIES, F.inline("ahead"))
+    series = monthly.groupBy(*SERIES).agg(
+        F.min(offset).alias("first_seen"),
+        F.map_from_entries(F.collect_list(F.struct(offset, "paid"))).alias("paid_by_month"),
     )
+    known = series.where(F.col("first_seen") < 0)
+    return _with_usual_amount(known, book).select(*SERIES, F.inline(F.array(*ahead)))
 
 
 def forecast_errors(forecast: DataFrame) -> DataFrame:
@@ -86,19 +80,60 @@ def forecast_errors(forecast: DataFrame) -> DataFrame:
     )
 
 
-def project_totals(history: Mapping[int, float], months: Sequence[int]) -> list[float]:
-    """Extend monthly totals to other months by least squares, never going below zero.
+def project_payments(history: Mapping[int, float], months: Sequence[int]) -> list[float]:
+    """Extend positive monthly counts by a level, a trend and a yearly wave, never below zero.
 
-    A level is always fitted, a trend from half a year of history, and a season from over a year.
+    It is one ridge regression for any length of history; a short one yields little but its level.
     """
     if not history:
         return [0.0] * len(months)
-    known = np.arange(min(history), min(months))
-    terms = 4 if len(known) > 12 else 2 if len(known) >= 6 else 1
 
-    def design(month: np.ndarray) -> np.ndarray:
-        angle = 2 * np.pi * month / 12
-        return np.column_stack([np.ones(len(month)), month, np.sin(angle), np.cos(angle)][:terms])
+    def design(offsets: Sequence[int]) -> np.ndarray:
+        years = np.array(offsets) / 12
+        angle = 2 * np.pi * years
+        return np.column_stack([np.ones(len(years)), years, np.sin(angle), np.cos(angle)])
+
+    weights = _weights(history, TREND_HALF_LIFE_MONTHS)
+    known = design(list(weights))
+    weighted = known.T * list(weights.values())
+    penalty = np.diag([0, 1, 1, 1]) * RIDGE / sum(weights.values()) ** 3
+    counts = [history[month] for month in weights]
+    terms = np.linalg.solve(weighted @ known + penalty, weighted @ counts)
+    return np.maximum(design(months) @ terms, 0.0).tolist()
+
+
+def _with_usual_amount(series: DataFrame, book: Mapping[int, int]) -> DataFrame:
+    """Add what each series has ``usual``ly collected per payment of the book since it appeared."""
+    weights = _weights(book, LEVEL_HALF_LIFE_MONTHS)
+    calendar = {
+        "offset": list(weights),
+        "book_payments": [book[month] for month in weights],
+        "weight": [int(weight * _WEIGHT_UNITS) + 1 for weight in weights.values()],
+    }
+    columns = (F.lit(values).cast("array<long>").alias(name) for name, values in calendar.items())
+    offset = F.col("offset")
+    rate = _paid_in(offset).cast("double") / F.col("book_payments")
+    middle = F.percentile(
+        F.when(offset >= F.col("first_seen"), rate), list(MIDDLE_QUANTILES), F.col("weight")
+    )
+    mean = sum(middle[place] for place in range(len(MIDDLE_QUANTILES))) / len(MIDDLE_QUANTILES)
+    return (
+        series.select("*", F.inline_outer(F.arrays_zip(*columns)))
+        .groupBy(*SERIES)
+        .agg(
+            F.greatest(mean, F.lit(0.0)).alias("usual"),
+            F.first("paid_by_month").alias("paid_by_month"),
+        )
+    )
+
+
+def _paid_in(offset: Column) -> Column:
+    return F.coalesce(F.try_element_at("paid_by_month", offset), F.lit(0)).cast(MONEY_TOTAL)
+
 
-    weights, *_ = np.linalg.lstsq(design(known), [history.get(month, 0.0) for month in known])
-    return np.maximum(design(np.array(months)) @ weights, 0.0).tolist()
+def _weights(counts: Mapping[int, float], half_life: float) -> dict[int, float]:
+    """The weight of each month, in order, with 1 for the heaviest."""
+    latest = max(counts, default=0)
+    aged = {month: counts[month] * 2 ** ((month - latest) / half_life) for month in sorted(counts)}
+    heaviest = max(aged.values(), default=1)
+    return {month: weight / heaviest for month, weight in aged.items()}

@@ -20,10 +20,20 @@ TRAINING_SNAPSHOTS = 2
 RECENT_DAYS = 92
 
 
-def fit(staged: DataFrame, cutoff: date, horizon_months: int = HORIZON_MONTHS) -> LogisticModel:
-    """Learn from the transactions dated before the cut-off."""
+def fit(
+    staged: DataFrame,
+    cutoff: date,
+    horizon_months: int = HORIZON_MONTHS,
+    training_snapshots: int = TRAINING_SNAPSHOTS,
+) -> LogisticModel:
+    """Learn from the transactions dated before the cut-off.
+
+    Args:
+        training_snapshots: bounds the labelled rows to this many per policy, taken one horizon
+            apart going back from the cut-off. The features of each cover all earlier history.
+    """
     history = staged.where(F.col("transaction_date") < cutoff)
-    shifts = [-steps_back * horizon_months for steps_back in range(1, TRAINING_SNAPSHOTS + 1)]
+    shifts = [-steps_back * horizon_months for steps_back in range(1, training_snapshots + 1)]
     snapshots, lapsed = _snapshots(history, cutoff, shifts, horizon_months), F.col("lapsed")
     return fit_logistic(snapshots, list(_features()), lapsed.cast("long"), (~lapsed).cast("long"))
 

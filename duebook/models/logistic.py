@@ -12,7 +12,7 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from duebook.sources.scratch import materialize
+from duebook.sources.scratch import materialize, release
 
 GRID_STEP = 0.25
 
@@ -63,5 +63,6 @@ def fit_logistic(
         weightCol="weight", regParam=1 / outcomes, standardization=False
     )
     fitted = regression.fit(weighted)
+    release(cells)
     weights = fitted.coefficients.toArray().tolist()
     return LogisticModel(fitted.intercept, dict(zip(features, weights)))

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from duebook.functions.payments import is_lapsed, is_overdue
 from duebook.models.logistic import LogisticModel, fit_logistic, smoothed_log_odds
 from duebook.operators.skew import look_up
+from duebook.sources.scratch import materialize
 
 # A policy without history counts as one overdue instalment in seven.
 PRIOR_OVERDUE, PRIOR_BILLED = 1, 7
@@ -21,21 +22,27 @@ _HISTORY_FEATURES = (
 )
 
 
-def fit(staged: DataFrame, cutoff: date) -> LogisticModel:
-    """Learn from the transactions dated before the cut-off."""
-    days = _policy_days(staged.where(F.col("transaction_date") < cutoff))
+def fit_and_score(staged: DataFrame, cutoff: date) -> DataFrame:
+    """``fit`` and ``score`` on one stored copy of the policies' days."""
+    days = materialize(policy_days(staged), "policy-days")
+    return score(fit(days, cutoff), staged, days, cutoff)
+
+
+def fit(days: DataFrame, cutoff: date) -> LogisticModel:
+    """Learn from the ``policy_days`` before the cut-off, whose features know nothing later."""
+    past = days.where(F.col("transaction_date") < cutoff)
     features = [*_own_features(), *_HISTORY_FEATURES]
-    return fit_logistic(days, features, F.col("overdue"), F.col("billed") - F.col("overdue"))
+    return fit_logistic(past, features, F.col("overdue"), F.col("billed") - F.col("overdue"))
 
 
-def score(model: LogisticModel, staged: DataFrame, cutoff: date) -> DataFrame:
+def score(model: LogisticModel, staged: DataFrame, days: DataFrame, cutoff: date) -> DataFrame:
     """Each transaction from the cut-off on, with its outcome and its predicted probability.
 
     A score reads payment statuses of strictly earlier days only, so it is known at billing time.
     """
     due = F.col("transaction_date") >= cutoff
     policy_day = ["policy_id", "transaction_date"]
-    history = _policy_days(staged).where(due).select(*policy_day, *_HISTORY_FEATURES)
+    history = days.where(due).select(*policy_day, *_HISTORY_FEATURES)
     return (
         look_up(staged.where(due), history, policy_day, spread_by=["transaction_id"])
         .withColumns(_own_features())
@@ -47,18 +54,7 @@ def score(model: LogisticModel, staged: DataFrame, cutoff: date) -> DataFrame:
     )
 
 
-def _own_features() -> dict[str, Column]:
-    season = F.month("transaction_date") * (2 * math.pi / 12)
-    return {
-        "lapsed": is_lapsed().cast("double"),
-        "annuity": F.col("product_type").eqNullSafe("Annuity").cast("double"),
-        "premium_digits": F.log10(F.greatest(F.col("premium_amount").cast("double"), F.lit(1.0))),
-        "season_sine": F.sin(season),
-        "season_cosine": F.cos(season),
-    }
-
-
-def _policy_days(staged: DataFrame) -> DataFrame:
+def policy_days(staged: DataFrame) -> DataFrame:
     """One row per policy and billing day: its outcomes, its mean features and its history so far.
 
     Adding up by day first bounds even the busiest policy's window by the calendar.
@@ -86,3 +82,14 @@ def _policy_days(staged: DataFrame) -> DataFrame:
         )
         .withColumns(dict(zip(_HISTORY_FEATURES, history)))
     )
+
+
+def _own_features() -> dict[str, Column]:
+    season = F.month("transaction_date") * (2 * math.pi / 12)
+    return {
+        "lapsed": is_lapsed().cast("double"),
+        "annuity": F.col("product_type").eqNullSafe("Annuity").cast("double"),
+        "premium_digits": F.log10(F.greatest(F.col("premium_amount").cast("double"), F.lit(1.0))),
+        "season_sine": F.sin(season),
+        "season_cosine": F.cos(season),
+    }

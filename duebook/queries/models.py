@@ -15,8 +15,7 @@ FORECAST_START = date(2023, 10, 1)
 
 def overdue_risk_model(spark: SparkSession, data_dir: str, cutoff: date = RISK_CUTOFF) -> DataFrame:
     """Learn which instalments went overdue before the cut-off, and score those from then on."""
-    staged = STAGED.read(spark, data_dir)
-    return overdue_risk.score(overdue_risk.fit(staged, cutoff), staged, cutoff)
+    return overdue_risk.fit_and_score(STAGED.read(spark, data_dir), cutoff)
 
 
 def lapse_risk_model(spark: SparkSession, data_dir: str, cutoff: date = RISK_CUTOFF) -> DataFrame:

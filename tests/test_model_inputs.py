@@ -50,7 +50,8 @@ def test_overdue_risk_reads_the_policys_strictly_earlier_days(transactions):
         if row.transaction_date >= RISK_CUTOFF
     }
     history_alone = LogisticModel(0.0, {"past_log_odds": 1.0})
-    scored = rows(overdue_risk.score(history_alone, transactions, RISK_CUTOFF))
+    days = overdue_risk.policy_days(transactions)
+    scored = rows(overdue_risk.score(history_alone, transactions, days, RISK_CUTOFF))
     assert len(scored) == len(expected)
     assert {row[:2]: row[2] for row in scored} == pytest.approx(expected)
 

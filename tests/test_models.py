@@ -65,11 +65,9 @@ def test_overdue_risk_ignores_payments_of_the_same_and_later_days(book):
     until_then = book.where(F.col("transaction_date") <= day).select("transaction_id")
 
     def scores(transactions):
-        model = overdue_risk.fit(transactions, RISK_CUTOFF)
-        scored = overdue_risk.score(model, transactions, RISK_CUTOFF).join(
-            until_then, "transaction_id"
-        )
-        return dict(rows(scored, "transaction_id", "overdue_probability"))
+        scored = overdue_risk.fit_and_score(transactions, RISK_CUTOFF)
+        known_then = scored.join(until_then, "transaction_id")
+        return dict(rows(known_then, "transaction_id", "overdue_probability"))
 
     assert scores(changed_from(book, day, payment_status="Overdue")) == pytest.approx(scores(book))
 
@@ -107,8 +105,7 @@ def test_risk_is_scored_without_any_history_or_known_category(spark):
     )
     record = {**unknown, "transaction_date": RISK_CUTOFF, "premium_amount": "-5"}
     transactions = staged(spark, record)
-    model = overdue_risk.fit(transactions, RISK_CUTOFF)
-    assert rows(overdue_risk.score(model, transactions, RISK_CUTOFF)) == [(1, False, 0.5)]
+    assert rows(overdue_risk.fit_and_score(transactions, RISK_CUTOFF)) == [(1, False, 0.5)]
 
 
 def test_segments_are_compact_and_their_profiles_are_delivered(spark, data_dir, history, tmp_path):
@@ -169,13 +166,43 @@ def test_the_forecast_ignores_the_months_it_forecasts(book):
     assert predicted(changed) == predicted(book)
 
 
-def test_projected_totals_follow_trend_and_season():
-    def total(month):
+MONTHLY_MILLION = [
+    {"transaction_date": date(year, month, 15), "province": "Giant", "premium_amount": "1000000"}
+    for year in (2022, 2023)
+    for month in range(1, 13)
+]
+
+
+@pytest.mark.parametrize(
+    "added", [[{"transaction_date": "2020-10-15"}], MONTHLY_MILLION], ids=["stray", "giant"]
+)
+def test_the_forecast_beats_its_baseline_despite_unusual_rows(spark, data_root, added):
+    transactions = STAGED.read(spark, f"{data_root}/sf0.1").union(staged(spark, *added))
+    predicted = forecast.forecast_collections(transactions, FORECAST_START)
+    ((error, baseline_error),) = rows(forecast.forecast_errors(predicted))
+    assert error < baseline_error
+    for (amount,) in rows(predicted.where("province = 'Giant'"), "forecast_paid"):
+        assert amount == pytest.approx(1_000_000, rel=0.15)
+
+
+def test_a_slipped_decimal_point_does_not_recur_in_the_forecast(spark):
+    payments = [{"transaction_date": date(2023, month, 1)} for month in range(1, 10)]
+    payments[-1]["premium_amount"] = "10000.00"
+    predicted = forecast.forecast_collections(staged(spark, *payments), FORECAST_START)
+    assert [amount for (amount,) in rows(predicted, "forecast_paid")] == pytest.approx([100] * 3)
+
+
+def test_projected_payments_follow_trend_and_season_as_far_as_the_history_shows_them():
+    def count(month):
         return 1000 + 5 * month + 80 * math.cos(month * math.pi / 6)
 
-    projected = forecast.project_totals({month: total(month) for month in range(-20, 0)}, range(3))
-    assert projected == pytest.approx([total(month) for month in range(3)])
-    assert forecast.project_totals({-2: 30.0}, range(1)) == pytest.approx([15.0])
+    def projected(history_months):
+        history = {month: count(month) for month in range(-history_months, 0)}
+        return forecast.project_payments(history, range(3))
+
+    assert projected(20) == pytest.approx([count(month) for month in range(3)], rel=0.002)
+    assert projected(60) != pytest.approx(projected(48), rel=1e-9)
+    assert forecast.project_payments({-2: 30}, range(1)) == pytest.approx([30])
 
 
 def test_both_ways_of_projecting_statuses_agree(spark, monkeypatch):
