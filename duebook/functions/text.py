@@ -16,12 +16,20 @@ def strip(text: Column) -> Column:
 def title_case(text: Column) -> Column:
     """Capitalise every run of cased letters, so ``semi-annual`` becomes ``Semi-Annual``.
 
-    ``initcap`` starts a word only after a space, so each run borrows one for the call.
+    ``initcap`` starts a word only after a space, so each run borrows one for the call. The text's
+    own spaces are escaped meanwhile, which leaves no doubt about the ones to take out again.
     """
-    spaced = F.regexp_replace(text, f"{_CASED_LETTER}++", " $0")
-    return F.regexp_replace(F.initcap(spaced), f" (?={_CASED_LETTER})", "")
+    escaped = _replaced(text, ("~", "~1"), (" ", "~0"))
+    capitalised = F.initcap(F.regexp_replace(escaped, f"{_CASED_LETTER}++", " $0"))
+    return _replaced(capitalised, (" ", ""), ("~0", " "), ("~1", "~"))
 
 
 def standardize(text: Column) -> Column:
     """Strip and title-case. Most values need neither and cost a single pattern match."""
     return F.when(text.rlike(_CAPITALISED_WORDS), text).otherwise(title_case(strip(text)))
+
+
+def _replaced(text: Column, *pairs: tuple[str, str]) -> Column:
+    for old, new in pairs:
+        text = F.replace(text, F.lit(old), F.lit(new))
+    return text

@@ -119,6 +119,8 @@ def test_standardised_text(spark):
         "\tPAYÉ\N{NO-BREAK SPACE}\N{EM SPACE}\x1f": "Payé",
         "12x  yearly": "12X  Yearly",
         "中a": "中A",
+        "x ŉ ~0": "X ʼN ~0",
+        "ŉa": "ʼNa",
         " \n ": "",
         "Word " * 20_000 + "End": "Word " * 20_000 + "End",
         None: None,
@@ -127,7 +129,7 @@ def test_standardised_text(spark):
 
 
 @few_examples
-@given(many(st.text("aAbZéÉßǆǄİıжЖ中ª12 -'_.\t\n\x1c\x85\xa0\N{IDEOGRAPHIC SPACE}", max_size=8)))
+@given(many(st.text("aAbZéÉßǆǄŉİıжЖ中ª~012 -'_.\t\n\x1c\x85\xa0\N{IDEOGRAPHIC SPACE}", max_size=8)))
 def test_standardised_text_agrees_with_python(spark, values):
     assert evaluate(spark, text.standardize, values) == [value.strip().title() for value in values]
 
