@@ -33,6 +33,7 @@ BUILD_REPORTS = (
     reports.mart_product_performance,
     reports.mart_priority_cases,
 )
+MART_SUMMARY = "mart_summary"
 
 
 def store_staging(warehouse: Warehouse, extract: DataFrame) -> DataFrame:
@@ -80,7 +81,8 @@ def build_warehouse(warehouse: Warehouse, extract: DataFrame, output: str) -> di
     """Refresh the warehouse from a cleaned extract, then report on it and check it.
 
     Writes and returns the four build reports, ``layer_row_counts``, the findings of the ten checks
-    and their ``scorecard``. A check that fails does not stop the build.
+    and their ``scorecard``. A check that fails does not stop the build. Also returns the
+    ``mart_summary``, from which any other grouped report follows without a scan of the mart.
     """
     build_tables(warehouse, extract)
     summary = analysis.stored_summary(warehouse.read(PAYMENT_MART))
@@ -95,7 +97,7 @@ def build_warehouse(warehouse: Warehouse, extract: DataFrame, output: str) -> di
             lambda: analysis.run_quality_checks(staged, stored_star, summary, output),
         ],
     )
-    return delivered | findings
+    return delivered | findings | {MART_SUMMARY: summary}
 
 
 def feed_to_reports(

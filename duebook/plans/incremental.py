@@ -12,7 +12,7 @@ from duebook.operators import history, star
 from duebook.operators.skew import look_up
 from duebook.plans import build
 from duebook.session import run_concurrently
-from duebook.sources.scratch import materialize
+from duebook.sources.scratch import materialize, release
 from duebook.sources.sizes import measured
 from duebook.sources.warehouse import (
     DIM_CUSTOMER,
@@ -44,6 +44,7 @@ def upsert_facts(warehouse: Warehouse, staged: DataFrame) -> None:
 
     kept = _without(warehouse.read(FACT_TRANSACTION, months), matched, key)
     warehouse.rewrite(FACT_TRANSACTION, kept.unionByName(incoming), months)
+    release(matched)
 
 
 def upsert_dimensions(warehouse: Warehouse, staged: DataFrame) -> None:
@@ -72,7 +73,7 @@ def refresh_mart_months(warehouse: Warehouse, extract: DataFrame) -> list[int]:
     """Rebuild the mart's months that an extract covers from that extract alone; return them."""
     source = star.StarSchema.from_staging(star.staging(extract))
     months = _months(FACT_TRANSACTION, source.dates)
-    warehouse.replace_months(PAYMENT_MART, star.payment_mart(source), months)
+    warehouse.rewrite(PAYMENT_MART, star.payment_mart(source), months)
     return months
 
 

@@ -1,9 +1,12 @@
 """Where named queries store their tables and results."""
 
-from uuid import uuid4
+from collections.abc import Iterator
+from contextlib import contextmanager
+from hashlib import sha256
 
 from pyspark.sql import SparkSession
 
+from duebook.sources import files
 from duebook.sources.scratch import scratch_folder
 from duebook.sources.warehouse import Warehouse
 
@@ -13,20 +16,25 @@ def output_folder(spark: SparkSession, output: str | None) -> str:
     return output or scratch_folder(spark, "output")
 
 
+@contextmanager
 def own_warehouse(
-    spark: SparkSession, output: str | None, *, by_month: bool = False, resumable: bool = False
-) -> Warehouse:
-    """A warehouse in the output folder whose namespaces cannot collide with those in production."""
-    run_id = uuid4().hex[:12]
-    warehouse = Warehouse(
-        spark,
-        root=output_folder(spark, output),
-        prefix=f"query_{run_id}_",
-        by_month=by_month,
-        build_id=run_id if resumable else None,
-    )
+    spark: SparkSession, output: str | None, *, by_month: bool = False, build_id: str | None = None
+) -> Iterator[Warehouse]:
+    """A warehouse in the output folder whose namespaces cannot collide with those in production.
+
+    They are named after the folder, so further runs into it use the same ones. Those of a scratch
+    folder, which this call made, are dropped afterwards; its tables stay readable by their paths.
+    """
+    root = output_folder(spark, output)
+    name = sha256(files.qualified(spark, root).encode()).hexdigest()[:12]
+    warehouse = Warehouse(spark, root, f"query_{name}_", by_month, build_id)
     warehouse.create_layers()
-    return warehouse
+    try:
+        yield warehouse
+    finally:
+        if not output:
+            for namespace in warehouse.namespaces().values():
+                spark.sql(f"DROP SCHEMA {namespace} CASCADE")
 
 
 def results_folder(warehouse: Warehouse) -> str:

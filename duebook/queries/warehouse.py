@@ -22,93 +22,93 @@ from duebook.sources.warehouse import (
     FACT_TRANSACTION,
     PAYMENT_MART,
     POLICY_HISTORY,
+    Table,
 )
 
 
 def feed_to_reports(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Clean the raw feed, build and check the warehouse; return who holds the overdue money."""
-    warehouse = own_warehouse(spark, output)
-    build.feed_to_reports(warehouse, RAW_FEED.read(spark, data_dir), results_folder(warehouse))
-    return reports.overdue_share_by_province(warehouse.read(PAYMENT_MART))
+    with own_warehouse(spark, output) as warehouse:
+        raw = RAW_FEED.read(spark, data_dir)
+        results = build.feed_to_reports(warehouse, raw, results_folder(warehouse))
+        return reports.overdue_share_by_province(results[build.MART_SUMMARY])
 
 
 def load_staging(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Hand the staged extract over as CSV and load that into staging; return the staging table."""
-    warehouse = own_warehouse(spark, output)
-    csv_path = f"{results_folder(warehouse)}/clean_csv"
-    csv_files.write_clean_csv(STAGED.read(spark, data_dir), csv_path)
-    return build.load_staging(warehouse, csv_path)
+    with own_warehouse(spark, output) as warehouse:
+        csv_path = f"{results_folder(warehouse)}/clean_csv"
+        csv_files.write_clean_csv(STAGED.read(spark, data_dir), csv_path)
+        return build.load_staging(warehouse, csv_path)
 
 
 def build_warehouse(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Build, report on and check the whole warehouse from the staged extract; return its mart."""
-    warehouse = own_warehouse(spark, output)
-    build.build_warehouse(warehouse, STAGED.read(spark, data_dir), results_folder(warehouse))
-    return warehouse.read(PAYMENT_MART)
+    with own_warehouse(spark, output) as warehouse:
+        build.build_warehouse(warehouse, STAGED.read(spark, data_dir), results_folder(warehouse))
+        return warehouse.read(PAYMENT_MART)
 
 
 def rebuild_after_stop(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """A recovery drill: stop a build after the dimensions, restart it, and count what is stored."""
-    warehouse = own_warehouse(spark, output, resumable=True)
+    """A recovery drill: stop a build after the dimensions, restart it, and count what is stored.
+
+    The build is named after its input files, so a later call resumes it unless they have changed.
+    """
     extract = STAGED.read(spark, data_dir)
-    build.store_staging(warehouse, extract)
-    build.store_dimensions(warehouse)
+    with own_warehouse(spark, output, build_id=STAGED.version(spark, data_dir)) as warehouse:
+        build.store_staging(warehouse, extract)
+        build.store_dimensions(warehouse)
 
-    build.build_warehouse(warehouse, extract, results_folder(warehouse))
-    return build.stored_row_counts(warehouse, CORE_TABLES)
+        build.build_warehouse(warehouse, extract, results_folder(warehouse))
+        return build.stored_row_counts(warehouse, CORE_TABLES)
 
 
 def build_dim_customer(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Store and return the customer dimension of the staged transactions."""
-    customers = star.dim_customer(STAGED.read(spark, data_dir))
-    return own_warehouse(spark, output).replace(DIM_CUSTOMER, customers)
+    return _stored(DIM_CUSTOMER, star.dim_customer(STAGED.read(spark, data_dir)), output)
 
 
 def build_dim_policy(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Store and return the policy dimension of the staged transactions."""
-    policies = star.dim_policy(STAGED.read(spark, data_dir))
-    return own_warehouse(spark, output).replace(DIM_POLICY, policies)
+    return _stored(DIM_POLICY, star.dim_policy(STAGED.read(spark, data_dir)), output)
 
 
 def build_dim_date(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Store and return the date dimension of the staged transactions."""
-    dates = star.dim_date(STAGED.read(spark, data_dir))
-    return own_warehouse(spark, output).replace(DIM_DATE, dates)
+    return _stored(DIM_DATE, star.dim_date(STAGED.read(spark, data_dir)), output)
 
 
 def build_fact_transaction(
     spark: SparkSession, data_dir: str, output: str | None = None
 ) -> DataFrame:
     """Store and return the fact table of the staged transactions."""
-    facts = star.fact_transaction(STAGED.read(spark, data_dir))
-    return own_warehouse(spark, output).replace(FACT_TRANSACTION, facts)
+    return _stored(FACT_TRANSACTION, star.fact_transaction(STAGED.read(spark, data_dir)), output)
 
 
 def build_payment_mart(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Store and return the payment mart of the stored star schema."""
-    return build.store_mart(own_warehouse(spark, output), read_star(spark, data_dir))
+    return _stored(PAYMENT_MART, star.payment_mart(read_star(spark, data_dir)), output)
 
 
 def policy_history(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Store and return the dated versions of each policy."""
-    versions = history.policy_history(STAGED.read(spark, data_dir))
-    return own_warehouse(spark, output).replace(POLICY_HISTORY, versions)
+    return _stored(POLICY_HISTORY, history.policy_history(STAGED.read(spark, data_dir)), output)
 
 
 def current_state_mart(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Store and return a mart that counts each transaction once, under the latest attributes."""
     mart = history.current_state_mart(STAGED.read(spark, data_dir))
-    return own_warehouse(spark, output).replace(CURRENT_STATE_MART, mart)
+    return _stored(CURRENT_STATE_MART, mart, output)
 
 
 def upsert_fact_transactions(
     spark: SparkSession, data_dir: str, output: str | None = None
 ) -> DataFrame:
     """Merge the staged extract into a working copy of the fact table; return the merged table."""
-    warehouse = own_warehouse(spark, output, by_month=True)
-    warehouse.replace(FACT_TRANSACTION, FACTS.read(spark, data_dir))
-    incremental.upsert_facts(warehouse, STAGED.read(spark, data_dir))
-    return warehouse.read(FACT_TRANSACTION)
+    with own_warehouse(spark, output, by_month=True) as warehouse:
+        warehouse.replace(FACT_TRANSACTION, FACTS.read(spark, data_dir))
+        incremental.upsert_facts(warehouse, STAGED.read(spark, data_dir))
+        return warehouse.read(FACT_TRANSACTION)
 
 
 def upsert_dimensions(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
@@ -116,28 +116,31 @@ def upsert_dimensions(spark: SparkSession, data_dir: str, output: str | None = N
 
     Returns the merged policies, each with the province of its holder.
     """
-    warehouse = own_warehouse(spark, output)
-    copies = [
-        partial(warehouse.replace, DIM_CUSTOMER, CUSTOMERS.read(spark, data_dir)),
-        partial(warehouse.replace, DIM_POLICY, POLICIES.read(spark, data_dir)),
-    ]
-    run_concurrently(spark, copies)
-    incremental.upsert_dimensions(warehouse, STAGED.read(spark, data_dir))
-    policies, customers = warehouse.read(DIM_POLICY), warehouse.read(DIM_CUSTOMER)
+    with own_warehouse(spark, output) as warehouse:
+        copies = [
+            partial(warehouse.replace, DIM_CUSTOMER, CUSTOMERS.read(spark, data_dir)),
+            partial(warehouse.replace, DIM_POLICY, POLICIES.read(spark, data_dir)),
+        ]
+        run_concurrently(spark, copies)
+        incremental.upsert_dimensions(warehouse, STAGED.read(spark, data_dir))
+        policies, customers = warehouse.read(DIM_POLICY), warehouse.read(DIM_CUSTOMER)
     return look_up(policies, customers, "customer_id").select(*policies.columns, "province")
 
 
 def refresh_mart_months(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Store the mart, refresh the months that the staged extract covers, and sum up each month."""
-    warehouse = own_warehouse(spark, output, by_month=True)
-    build.store_mart(warehouse, read_star(spark, data_dir))
-    refreshed = incremental.refresh_mart_months(warehouse, STAGED.read(spark, data_dir))
-    return (
-        warehouse.read(PAYMENT_MART)
-        .groupBy("year", "month", PAYMENT_MART.month().isin(refreshed).alias("refreshed"))
-        .agg(
-            F.count("*").alias("transaction_count"),
-            F.sum("premium_amount").alias("total_premium"),
-            F.count_if(F.col("payment_priority") == HIGH).alias("high_priority_transactions"),
-        )
+    with own_warehouse(spark, output, by_month=True) as warehouse:
+        build.store_mart(warehouse, read_star(spark, data_dir))
+        refreshed = incremental.refresh_mart_months(warehouse, STAGED.read(spark, data_dir))
+        mart = warehouse.read(PAYMENT_MART)
+    is_refreshed = PAYMENT_MART.month().isin(refreshed).alias("refreshed")
+    return mart.groupBy("year", "month", is_refreshed).agg(
+        F.count("*").alias("transaction_count"),
+        F.sum("premium_amount").alias("total_premium"),
+        F.count_if(F.col("payment_priority") == HIGH).alias("high_priority_transactions"),
     )
+
+
+def _stored(table: Table, rows: DataFrame, output: str | None) -> DataFrame:
+    with own_warehouse(rows.sparkSession, output) as warehouse:
+        return warehouse.replace(table, rows)

@@ -1,4 +1,4 @@
-"""Small marker files and temporary folders, on any file system that Spark can write to."""
+"""Marker files, moves and temporary folders, on any file system that Spark can write to."""
 
 from contextlib import closing
 
@@ -55,6 +55,19 @@ def matching_names(spark: SparkSession, pattern: str) -> list[str]:
     return [status.getPath().getName() for status in file_system.globStatus(location) or ()]
 
 
+def move_matching(spark: SparkSession, source: str, pattern: str, target: str) -> None:
+    """Move the files that match a glob pattern in one folder to the same places in another."""
+    file_system, location = _locate(spark, f"{source}/{pattern}")
+    depth = pattern.count("/") + 1
+    for status in file_system.globStatus(location) or ():
+        origin = status.getPath()
+        relative = "/".join(origin.toString().split("/")[-depth:])
+        destination = spark._jvm.org.apache.hadoop.fs.Path(f"{target}/{relative}")
+        file_system.mkdirs(destination.getParent())
+        if not file_system.rename(origin, destination):
+            raise OSError(f"could not move {relative} from {source} to {target}")
+
+
 def make_temporary_folder(spark: SparkSession, path: str) -> None:
     """Create a new folder that goes away when the application ends."""
     file_system, location = _locate(spark, path)

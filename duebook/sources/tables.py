@@ -3,6 +3,7 @@
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from duebook import schemas
@@ -24,6 +25,12 @@ class InputTable:
         """The whole table."""
         return spark.read.schema(self.schema).parquet(self.path(data_dir))
 
+    def version(self, spark: SparkSession, data_dir: str) -> str:
+        """A name that changes whenever one of the table's files does. No content is read."""
+        listing = spark.read.format("binaryFile").load(self.path(data_dir))
+        (digest,) = listing.agg(F.bit_xor(F.xxhash64("path", "length", "modificationTime"))).first()
+        return f"{self.name}-{digest}"
+
 
 RAW_FEED = InputTable("raw_transactions", schemas.RAW_FEED)
 FEED_LINES = InputTable("feed_lines", schemas.FEED_LINE)

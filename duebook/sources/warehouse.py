@@ -1,19 +1,20 @@
 """The warehouse: Parquet tables under one root folder, registered in Spark's catalog.
 
-Overwriting Parquet is not atomic, so small files in ``state`` record how far a write got:
+New content for a table is stored in full beside it and then moved into place, so a write that
+fails leaves the table as it was. Small files in ``state`` record how far a write got:
 
 * ``<table>.built`` is filled only once the table is complete.
-* ``<table>.pending`` is filled while new content, already stored in full beside the table, is being
-  copied into it. A job that finds it filled finishes the copy.
-* ``<table>.unsettled`` lists the months whose replacement has begun and not ended.
+* ``<table>.pending`` is filled while new content is being moved in. A job that finds it filled
+  finishes the move.
 
-A table is readable only with the first filled and the others empty. One job writes at a time.
+A table is readable only with the first filled and the second empty. One job writes at a time.
 """
 
 import json
 import logging
 from collections.abc import Sequence
 from dataclasses import dataclass, replace
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
@@ -21,6 +22,7 @@ from pyspark.sql.types import IntegerType, StructField, StructType
 
 from duebook import schemas
 from duebook.operators.star import StarSchema
+from duebook.session import run_concurrently
 from duebook.sources import files
 
 log = logging.getLogger(__name__)
@@ -84,18 +86,25 @@ class Warehouse:
     by_month: bool = False
     build_id: str | None = None
 
+    def namespaces(self) -> dict[str, str]:
+        """The name under which SQL finds each layer."""
+        return {layer: f"`{self.prefix}{layer}`" for layer in LAYERS}
+
     def catalog_name(self, table: Table) -> str:
         """The name under which SQL finds the table."""
-        return f"`{self.prefix}{table.layer}`.{table.name}"
+        return f"{self.namespaces()[table.layer]}.{table.name}"
 
     def path(self, table: Table) -> str:
         """The folder that holds the table's files."""
-        return f"{self._layer_path(table.layer)}/{table.name}"
+        return self._folder(f"{table.layer}/{table.name}")
 
     def create_layers(self) -> None:
-        """Create the staging, dw and mart namespaces where they are absent."""
-        for layer in LAYERS:
-            namespace, location = f"`{self.prefix}{layer}`", _sql_text(self._layer_path(layer))
+        """Create the staging, dw and mart namespaces where they are absent.
+
+        They get folders of their own, so that dropping a namespace never takes a table's files.
+        """
+        for layer, namespace in self.namespaces().items():
+            location = _sql_text(self._folder(f"namespaces/{layer}"))
             self.spark.sql(f"CREATE SCHEMA IF NOT EXISTS {namespace} LOCATION {location}")
 
     def register(self) -> None:
@@ -111,8 +120,7 @@ class Warehouse:
 
     def is_finished(self, table: Table) -> bool:
         """Whether the table is completely written."""
-        in_progress = self._state(table, "pending") or self._state(table, "unsettled")
-        return bool(self._state(table, "built")) and not in_progress
+        return bool(self._state(table, "built")) and not self._state(table, "pending")
 
     def is_by_month(self, table: Table) -> bool:
         """Whether the table was stored month by month."""
@@ -124,11 +132,11 @@ class Warehouse:
 
     def read(self, table: Table, months: Sequence[int] | None = None) -> DataFrame:
         """A finished table, or only some months of one that is stored month by month."""
-        if not self.is_finished(table):
-            raise UnfinishedTableError(f"{table} is unfinished in {self.root}; run its job again")
-        rows = self._scan(table, self.path(table))
+        self._require(table, by_month=months is not None)
+        partitioning = [StructField(MONTH, IntegerType())] if self.is_by_month(table) else []
+        schema = StructType([*table.schema, *partitioning])
+        rows = self.spark.read.schema(schema).parquet(self.path(table))
         if months is not None:
-            self._require_by_month(table)
             rows = rows.where(F.col(MONTH).isin(*months))
         return rows.drop(MONTH)
 
@@ -137,84 +145,87 @@ class Warehouse:
         return StarSchema(*map(self.read, (FACT_TRANSACTION, DIM_CUSTOMER, DIM_POLICY, DIM_DATE)))
 
     def replace(self, table: Table, rows: DataFrame) -> DataFrame:
-        """Store the rows as the whole table and return it. They must not be read from the table."""
+        """Store the rows as the whole table and return it. If that fails, the old table stays."""
+        self.recover(table)
         built = {"build_id": self.build_id, "by_month": self.by_month and bool(table.month_sql)}
-        if self.build_id and self.is_finished(table) and self._state(table, "built") == built:
+        if self.build_id and self._state(table, "built") == built:
             log.info("keeping %s, which build %s has finished", table, self.build_id)
-            return self.read(table)
-
-        log.info("replacing %s", table)
-        for kind in ("built", "pending", "unsettled"):
-            self._set_state(table, kind, {})
-        writer = self._writer(table, rows, built["by_month"], "static")
-        writer.option("path", self.path(table)).saveAsTable(self.catalog_name(table))
-        self._set_state(table, "built", built)
+        elif self.is_finished(table):
+            self._swap_in(table, rows, built, months=None)
+        else:
+            log.info("creating %s", table)
+            self._save_as_table(table, rows, built["by_month"])
+            self._set_state(table, "built", built)
         return self.read(table)
 
-    def replace_months(self, table: Table, rows: DataFrame, months: Sequence[int]) -> None:
-        """Replace the ``months`` that the rows belong to. They must not be read from the table."""
-        self._require_by_month(table)
-        self.recover(table)
-        log.info("replacing months %s of %s", months, table)
-        left_open = set(self._state(table, "unsettled").get("months", ())).difference(months)
-        self._set_state(table, "unsettled", {"months": sorted(left_open.union(months))})
-        self._writer(table, rows, True, "dynamic").save(self.path(table))
-        self._refresh_catalog(table)
-        self._set_state(table, "unsettled", {"months": sorted(left_open)} if left_open else {})
-
     def rewrite(self, table: Table, rows: DataFrame, months: Sequence[int] | None = None) -> None:
-        """Replace the table, or just the given months, by rows that may be read from it.
+        """Replace a table, or just the ``months`` that the rows belong to, keeping its layout.
 
-        The rows are stored beside the table first, so a stop at any point loses nothing.
+        The rows may be read from the table. They are encoded once, and a stop loses nothing.
         """
-        if months is not None:
-            self._require_by_month(table)
-        self.recover(table)
-        self._writer(table, rows, self.is_by_month(table), "static").save(self._pending_path(table))
-        self._set_state(table, "pending", {"months": months})
         self.recover(table)
+        self._require(table, by_month=months is not None)
+        self._swap_in(table, rows, self._state(table, "built"), months)
 
     def recover(self, table: Table) -> None:
-        """Finish a ``rewrite`` whose rows are stored but not yet copied into the table."""
+        """Finish a write whose rows are stored but not yet moved into the table."""
         pending = self._state(table, "pending")
         if not pending:
             return
-        months, source = pending["months"], self._pending_path(table)
-        log.info("copying the pending rows of %s into place", table)
-        scope = "static" if months is None else "dynamic"
-        rows = self._scan(table, source)
-        self._writer(table, rows, self.is_by_month(table), scope).save(self.path(table))
-
-        # A dynamic overwrite leaves alone the months for which there are no rows any more.
-        written = files.matching_names(self.spark, f"{source}/{MONTH}=*")
-        for folder in {f"{MONTH}={month}" for month in months or ()}.difference(written):
-            self._writer(table, rows.limit(0), False, "static").save(f"{self.path(table)}/{folder}")
+        log.info("moving the new rows of %s into place", table)
+        by_month = pending["built"]["by_month"]
+        if not pending["emptied"]:
+            self._empty(table, by_month, pending["months"])
+            self._set_state(table, "pending", pending | {"emptied": True})
+        parts = f"{MONTH}=*/*.parquet" if by_month else "*.parquet"
+        files.move_matching(self.spark, self._pending_path(table), parts, self.path(table))
+        self._set_state(table, "built", pending["built"])
         self._refresh_catalog(table)
         self._set_state(table, "pending", {})
 
-    def _require_by_month(self, table: Table) -> None:
-        if not self.is_by_month(table):
+    def _swap_in(
+        self, table: Table, rows: DataFrame, built: dict, months: Sequence[int] | None
+    ) -> None:
+        log.info("replacing %s", table if months is None else f"months {months} of {table}")
+        self._writer(table, rows, built["by_month"]).save(self._pending_path(table))
+        self._set_state(table, "pending", {"built": built, "months": months, "emptied": False})
+        self.recover(table)
+
+    def _empty(self, table: Table, by_month: bool, months: Sequence[int] | None) -> None:
+        """Overwrite what is being replaced with no rows."""
+        no_rows = self.spark.createDataFrame([], table.schema).limit(0)
+        if months is None:
+            self.create_layers()
+            self._save_as_table(table, no_rows, by_month)
+            return
+        folders = (f"{self.path(table)}/{MONTH}={month}" for month in months)
+        writes = [partial(self._writer(table, no_rows, False).save, path) for path in folders]
+        run_concurrently(self.spark, writes)
+
+    def _require(self, table: Table, by_month: bool) -> None:
+        if not self.is_finished(table):
+            raise UnfinishedTableError(f"{table} is unfinished in {self.root}; run its job again")
+        if by_month and not self.is_by_month(table):
             raise ValueError(f"{table} is not stored month by month; build it with by_month=True")
 
-    def _layer_path(self, layer: str) -> str:
-        return f"{files.qualified(self.spark, self.root)}/{layer}"
+    def _folder(self, name: str) -> str:
+        return f"{files.qualified(self.spark, self.root)}/{name}"
 
     def _pending_path(self, table: Table) -> str:
-        return f"{self.root}/pending/{table}"
+        return self._folder(f"pending/{table}")
 
-    def _scan(self, table: Table, path: str) -> DataFrame:
-        partitioning = [StructField(MONTH, IntegerType())] if self.is_by_month(table) else []
-        return self.spark.read.schema(StructType([*table.schema, *partitioning])).parquet(path)
+    def _save_as_table(self, table: Table, rows: DataFrame, by_month: bool) -> None:
+        writer = self._writer(table, rows, by_month)
+        writer.option("path", self.path(table)).saveAsTable(self.catalog_name(table))
 
-    def _writer(
-        self, table: Table, rows: DataFrame, by_month: bool, overwrite_scope: str
-    ) -> DataFrameWriter:
+    def _writer(self, table: Table, rows: DataFrame, by_month: bool) -> DataFrameWriter:
         rows = rows.select(*table.schema.names)
         writer = rows.write
         if by_month:
-            writer = rows.withColumn(MONTH, table.month()).write.partitionBy(MONTH)
-        writer = writer.option("partitionOverwriteMode", overwrite_scope)
-        return writer.format("parquet").mode("overwrite")
+            # Without this, every task would write a file for every month. Large months are split.
+            clustered = rows.withColumn(MONTH, table.month()).hint("rebalance", MONTH)
+            writer = clustered.write.partitionBy(MONTH)
+        return writer.format("parquet").mode("overwrite").option("partitionOverwriteMode", "static")
 
     def _refresh_catalog(self, table: Table) -> None:
         name = self.catalog_name(table)

@@ -5,13 +5,13 @@ from pathlib import Path
 from uuid import uuid4
 
 import pytest
-from py4j.protocol import Py4JJavaError
-from pyspark.errors import PySparkException
 from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from duebook.operators import star
 from duebook.plans import build, incremental
+from duebook.queries import warehouse as queries
+from duebook.sources import files
 from duebook.sources.warehouse import (
     CORE_TABLES,
     DIM_CUSTOMER,
@@ -23,6 +23,7 @@ from duebook.sources.warehouse import (
     Warehouse,
 )
 from tests.helpers import in_order, rows, staged
+from tests.test_csv_files import HEADER, SPARK_FAILURES, line, write_file
 
 JANUARY, FEBRUARY, MARCH = ({"transaction_date": f"2023-0{month}-10"} for month in (1, 2, 3))
 
@@ -42,18 +43,18 @@ def part_files(warehouse, table, pattern="**"):
     return set(Path(warehouse.root, table.layer, table.name).glob(f"{pattern}/*.parquet"))
 
 
-def stop_while_copying_into(patch, warehouse, table, pattern="**"):
+def stop_while_emptying(patch, warehouse, table, pattern="**"):
     """Stop at the worst moment: some of the old files are gone and the new not yet there."""
-    save = DataFrameWriter.save
+    empty = Warehouse._empty
 
-    def save_or_stop(writer, path):
-        if path != warehouse.path(table):
-            return save(writer, path)
+    def empty_or_stop(self, emptied, *layout):
+        if emptied != table:
+            return empty(self, emptied, *layout)
         for part in part_files(warehouse, table, pattern):
             part.unlink()
         raise Stopped
 
-    patch.setattr(DataFrameWriter, "save", save_or_stop)
+    patch.setattr(Warehouse, "_empty", empty_or_stop)
 
 
 @pytest.mark.parametrize("by_month", [False, True])
@@ -85,7 +86,7 @@ def test_a_stopped_build_resumes_and_distrusts_its_half_written_table(spark, war
     build.store_dimensions(warehouse)
     fails_at_the_second_row = F.assert_true(F.col("transaction_id") < 2).isNull()
     failing = star.fact_transaction(extract).where(fails_at_the_second_row)
-    with pytest.raises((Py4JJavaError, PySparkException)):
+    with pytest.raises(SPARK_FAILURES):
         warehouse.replace(FACT_TRANSACTION, failing)
     with pytest.raises(UnfinishedTableError):
         warehouse.read(FACT_TRANSACTION)
@@ -120,7 +121,7 @@ def test_a_stopped_fact_merge_loses_and_doubles_nothing(spark, warehouse, monkey
     warehouse.replace(FACT_TRANSACTION, star.fact_transaction(stored))
 
     with monkeypatch.context() as patch, pytest.raises(Stopped):
-        stop_while_copying_into(patch, warehouse, FACT_TRANSACTION, "*202301")
+        stop_while_emptying(patch, warehouse, FACT_TRANSACTION, "*202301")
         incremental.upsert_facts(warehouse, staged(spark, correction))
     assert not warehouse.is_finished(FACT_TRANSACTION)
 
@@ -136,7 +137,7 @@ def test_a_stopped_dimension_merge_keeps_the_keys_not_staged(spark, warehouse, m
     extract = staged(spark, {**MARCH, "province": None}, JANUARY)
 
     with monkeypatch.context() as patch, pytest.raises(Stopped):
-        stop_while_copying_into(patch, warehouse, DIM_CUSTOMER)
+        stop_while_emptying(patch, warehouse, DIM_CUSTOMER)
         incremental.upsert_dimensions(warehouse, extract)
 
     incremental.upsert_dimensions(warehouse, extract)
@@ -154,19 +155,76 @@ def test_a_mart_refresh_leaves_other_months_files_alone(spark, warehouse):
     assert january and part_files(warehouse, PAYMENT_MART, "*202301") == january
 
 
-def test_a_stopped_mart_refresh_is_distrusted_until_its_months_are_done(
+def test_a_mart_refresh_stopped_between_two_months_is_distrusted_until_it_is_finished(
     spark, warehouse, monkeypatch
 ):
+    move = files.move_matching
+
+    def move_january_and_stop(spark, source, pattern, target):
+        move(spark, source, pattern.replace("=*", "=202301"), target)
+        raise Stopped
+
     build.store_mart(warehouse, star.StarSchema.from_staging(staged(spark, JANUARY, FEBRUARY)))
-    february = staged(spark, {**FEBRUARY, "transaction_id": 8})
+    both = staged(spark, {**JANUARY, "transaction_id": 7}, {**FEBRUARY, "transaction_id": 8})
     with monkeypatch.context() as patch, pytest.raises(Stopped):
-        stop_while_copying_into(patch, warehouse, PAYMENT_MART, "*202302")
-        incremental.refresh_mart_months(warehouse, february)
+        patch.setattr(files, "move_matching", move_january_and_stop)
+        incremental.refresh_mart_months(warehouse, both)
+    assert not warehouse.is_finished(PAYMENT_MART)
 
     incremental.refresh_mart_months(warehouse, staged(spark, {**MARCH, "transaction_id": 9}))
-    assert not warehouse.is_finished(PAYMENT_MART)
-    incremental.refresh_mart_months(warehouse, february)
-    assert rows(warehouse.read(PAYMENT_MART), "transaction_id") == [(1,), (8,), (9,)]
+    assert rows(warehouse.read(PAYMENT_MART), "transaction_id") == [(7,), (8,), (9,)]
+
+
+@pytest.mark.parametrize("lines", [[HEADER.upper() + "X", line(2)], [HEADER, line(2), line("bad")]])
+def test_a_failed_load_keeps_the_old_staging_table(spark, warehouse, tmp_path, lines):
+    build.load_staging(warehouse, write_file(tmp_path / "sound.csv", HEADER, line(1)))
+    with pytest.raises(SPARK_FAILURES):
+        build.load_staging(warehouse, write_file(tmp_path / "unfit.csv", *lines))
+    for table in (warehouse.read(STAGING), spark.table(warehouse.catalog_name(STAGING))):
+        assert rows(table, "transaction_id") == [(1,)]
+
+
+def test_a_failed_write_keeps_the_old_mart(spark, warehouse):
+    mart = star.payment_mart(star.StarSchema.from_staging(staged(spark, JANUARY, FEBRUARY)))
+    warehouse.replace(PAYMENT_MART, mart)
+    failing = mart.where(F.assert_true(F.col("transaction_id") < 2).isNull())
+    with pytest.raises(SPARK_FAILURES):
+        warehouse.replace(PAYMENT_MART, failing)
+    with pytest.raises(SPARK_FAILURES):
+        warehouse.rewrite(PAYMENT_MART, failing, [202301, 202302])
+    assert rows(warehouse.read(PAYMENT_MART)) == rows(mart)
+
+
+def test_a_month_is_one_file_written_once_however_many_tasks_bring_it(spark, warehouse, monkeypatch):
+    extract = staged(spark, *[JANUARY, FEBRUARY] * 40).repartition(16)
+    warehouse.replace(FACT_TRANSACTION, star.fact_transaction(extract))
+    assert len(part_files(warehouse, FACT_TRANSACTION)) == 2
+
+    save, encoded = DataFrameWriter.save, []
+
+    def save_and_note_the_files(writer, path):
+        save(writer, path)
+        encoded.extend(Path(path.removeprefix("file:")).glob("*=*/*.parquet"))
+
+    monkeypatch.setattr(DataFrameWriter, "save", save_and_note_the_files)
+    incremental.upsert_facts(warehouse, extract)
+    holding_rows = warehouse.read(FACT_TRANSACTION).select("_metadata.file_name")
+    assert len(encoded) == 2 and set(rows(holding_rows)) == {(part.name,) for part in encoded}
+
+
+def test_named_queries_leave_only_the_namespaces_of_a_named_folder(spark, data_root, tmp_path):
+    def namespaces():
+        return {database.name for database in spark.catalog.listDatabases("query_*")}
+
+    data_dir, before = f"{data_root}/sf0.001", namespaces()
+    assert queries.build_dim_date(spark, data_dir).count() > 0
+    assert namespaces() == before
+
+    queries.rebuild_after_stop(spark, data_dir, str(tmp_path))
+    finished = set(tmp_path.glob("mart/**/*.parquet"))
+    queries.rebuild_after_stop(spark, data_dir, str(tmp_path))
+    assert len(namespaces() - before) == 3
+    assert finished and set(tmp_path.glob("mart/**/*.parquet")) == finished
 
 
 def test_row_counts_come_in_the_order_of_the_layers(spark, warehouse):
