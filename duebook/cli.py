@@ -50,13 +50,9 @@ ARGUMENTS = {
     "job": {"choices": STREAMS},
     "name": {"choices": named_queries(), "metavar": "name", "help": "see the list command"},
     "--format": {
-        "choices": ("csv", "deliveries", "parquet"),
+        "choices": ("csv", "parquet"),
         "default": "csv",
-        "help": "CSV with the standard header, brokers' files of any layout, or Parquet",
-    },
-    "--whole-files": {
-        "action": "store_true",
-        "help": "read even very large CSV files in one task each, to allow quoted line breaks",
+        "help": "CSV files whose headers name the ten fields in any order, or Parquet",
     },
     "--date-layout": {
         "action": "append",
@@ -71,7 +67,7 @@ ARGUMENTS = {
     "--output": {"help": "folder for what the query stores; by default it is discarded"},
     "--save": {"help": "folder in which to store the whole result under its name, as Parquet"},
 }
-_FEED = ("source", "--format", "--whole-files", "--date-layout", "--quarantine")
+_FEED = ("source", "--format", "--date-layout", "--quarantine")
 _WAREHOUSE = ("warehouse", "--prefix")
 _NEW_WAREHOUSE = (*_WAREHOUSE, "--by-month", "--build-id")
 
@@ -224,17 +220,11 @@ def _take_in_feed(options: Namespace) -> tuple[DataFrame, Sequence[str]]:
     spark, source = _spark(options), options.source
     if options.format == "parquet":
         raw, order = spark.read.schema(schemas.RAW_FEED).parquet(source), cleaning.FEED_ORDER
-    elif options.format == "deliveries":
-        raw = feed.accept_deliveries(csv_files.read_lines(spark, source), options.output)
-        order = deliveries.LINE_ORDER
     else:
-        split_above_bytes = None if options.whole_files else csv_files.SPLIT_ABOVE_BYTES
-        raw, order = csv_files.read_raw_csv(spark, source, split_above_bytes), csv_files.FILE_ORDER
+        raw, order = feed.accept_files(spark, source, options.output), deliveries.LINE_ORDER
 
     raw = cleaning.restate_dates(raw, options.date_layout)
     if options.quarantine:
-        if order == csv_files.FILE_ORDER:
-            raw = materialize(raw, "raw-records")
         feed.quarantine(raw, options.output, order)
     return raw, order
 
@@ -254,5 +244,6 @@ def _deliver(name: str, result: DataFrame, folder: str | None) -> None:
 
 def _preview(results: Mapping[str, DataFrame]) -> None:
     for name, result in results.items():
-        print(name)
-        result.show(PREVIEW_ROWS, truncate=40)
+        if name != build.MART_SUMMARY:
+            print(name)
+            result.show(PREVIEW_ROWS, truncate=40)

@@ -20,6 +20,11 @@ def line_content(line: Column) -> Column:
     return F.when(line.endswith("\r"), F.left(unmarked, F.length(unmarked) - 1)).otherwise(unmarked)
 
 
+def has_odd_quotes(line: Column) -> Column:
+    """Whether the line opens a quoted field without closing it, or closes one it did not open."""
+    return F.regexp_count(line, F.lit('"')) % 2 == 1
+
+
 def split_fields(line: Column) -> Column:
     """The fields of a line, still quoted; null if a quote does anything but enclose a field."""
     quoted_fields = F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(f"({_FIELD}),"))

@@ -4,7 +4,7 @@ import operator
 from collections.abc import Sequence
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from duebook.functions import parsing
@@ -20,28 +20,53 @@ def raw_quality_report(raw: DataFrame) -> DataFrame:
 
     A date or premium that is present but unreadable is not missing yet.
     """
-    records = coerce_id(raw)
+    counts = coerce_id(raw).agg(*_receipt_counts())
     # Counted apart, so that the shuffle carries the ids alone and not a dozen counters with each.
-    distinct_ids = records.select("transaction_id").distinct().agg(F.count("*")).scalar()
-    counts = records.agg(*_receipt_counts())
-    repeats = (F.col("rows_received") - distinct_ids).alias("duplicate_transaction_ids")
+    repeats = (F.col("rows_received") - distinct_ids(raw)).alias("duplicate_transaction_ids")
     return counts.select("rows_received", repeats, *counts.drop("rows_received").columns)
 
 
-def clean_quality_report(first_records: DataFrame) -> DataFrame:
-    """One row: records written and removed as incomplete, and the defects left in those written."""
-    return _with_defects(first_records).agg(*clean_quality_measures())
+def clean_quality_report(clean: DataFrame, first_records: Column | int) -> DataFrame:
+    """One row: records written and removed as incomplete, and the defects left in those written.
+
+    Args:
+        clean: the rows as cleaning delivered them. Nothing is assumed about them.
+        first_records: how many records were left once the repeats had been discarded.
+    """
+    per_id = clean.groupBy("transaction_id").agg(
+        F.count("*").alias("copies"), missing_values().alias("null_cells")
+    )
+    return per_id.agg(
+        _total("copies").alias("rows_written"),
+        _total(F.col("copies") - 1).alias("remaining_duplicate_ids"),
+        _total("null_cells").alias("remaining_missing_values"),
+    ).select(
+        "rows_written",
+        (F.lit(first_records) - F.col("rows_written")).alias("rows_removed"),
+        "remaining_duplicate_ids",
+        "remaining_missing_values",
+    )
+
+
+def distinct_ids(raw: DataFrame) -> Column:
+    """How many ids the feed has, counting all that cannot be read as one."""
+    return coerce_id(raw).select("transaction_id").distinct().agg(F.count("*")).scalar()
+
+
+def missing_values() -> Column:
+    """Aggregate of typed transactions: how many of their cells are null."""
+    return _total(sum(F.col(name).isNull().cast("long") for name in TRANSACTION_FIELDS))
 
 
 def profiled_first_records(raw: DataFrame, order: Sequence[str] = FEED_ORDER) -> DataFrame:
-    """``cleaning.first_records``, with the counts from which both quality reports add up.
+    """``cleaning.first_records``, with the counts from which the raw quality report adds up.
 
     The counts of the discarded repeats ride along with the record that is kept, so cleaning and
     profiling share one scan and one shuffle.
     """
     first = F.min_by(F.struct(*DETAIL_FIELDS), F.struct(*order)).alias("first")
     per_id = coerce_id(raw).groupBy("transaction_id").agg(first, *_receipt_counts())
-    return _with_defects(typed_fields(per_id.select("*", "first.*").drop("first")))
+    return typed_fields(per_id.select("*", "first.*").drop("first"))
 
 
 def raw_quality_measures() -> list[Column]:
@@ -53,18 +78,6 @@ def raw_quality_measures() -> list[Column]:
     ]
 
 
-def clean_quality_measures() -> list[Column]:
-    """The columns of ``clean_quality_report``, as aggregates of ``profiled_first_records``."""
-    null_cells = F.col("null_cells")
-    written = null_cells == 0
-    return [
-        F.count_if(written).alias("rows_written"),
-        F.count_if(~written).alias("rows_removed"),
-        F.count_if(written & F.col("repeats_id")).alias("remaining_duplicate_ids"),
-        _total(F.when(written, null_cells)).alias("remaining_missing_values"),
-    ]
-
-
 def daily_feed_quality(raw: DataFrame, late_after_days: int = LATE_AFTER_DAYS) -> DataFrame:
     """Volume and defects per UTC day of delivery. Works on a table or on a stream."""
     day, premium = F.col("transaction_date"), F.col("premium_amount")
@@ -94,13 +107,5 @@ def _receipt_counts() -> list[Column]:
     ]
 
 
-def _with_defects(first_records: DataFrame) -> DataFrame:
-    """Add ``null_cells`` and ``repeats_id``. The rows come sorted by id, so nothing is shuffled."""
-    same_id = Window.partitionBy("transaction_id").orderBy("transaction_id")
-    null_cells = sum(F.col(name).isNull().cast("long") for name in TRANSACTION_FIELDS)
-    counted = first_records.withColumn("null_cells", null_cells)
-    return counted.withColumn("repeats_id", F.row_number().over(same_id) > 1)
-
-
 def _total(counts: Column | str) -> Column:
     return F.coalesce(F.sum(counts), F.lit(0))

@@ -1,9 +1,10 @@
 """The cleaning jobs: from a raw feed or delivered files to the clean CSV and its two profiles."""
 
+import logging
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from duebook.operators import cleaning, deliveries, feed_audit, feed_profile
@@ -11,6 +12,8 @@ from duebook.session import run_concurrently
 from duebook.sources import csv_files
 from duebook.sources.results import write_result, write_results
 
+log = logging.getLogger(__name__)
+
 
 @dataclass(frozen=True)
 class CleanedFeed:
@@ -35,22 +38,24 @@ def clean_feed(
     """Profile and clean raw records, which the ``order`` columns put in order of delivery.
 
     Replaces ``raw_quality_report``, ``clean_csv`` and ``clean_quality_report`` in ``output``. The
-    feed is read once: both reports are observed on the rows as they pass to the CSV writer. Spark
-    counts each task of a writing stage once, however often it runs, so the reports are exact.
+    feed is read once: its profile is observed as the rows pass to the CSV writer, and Spark counts
+    each task of a writing stage once however often it runs. The clean rows and their ids are counted
+    in the stored extract. Null cells are counted at the writer, as CSV stores empty text like them.
     """
     spark, csv_path = raw.sparkSession, f"{output}/clean_csv"
-    before, after = Observation(), Observation()
-    first_records = (
-        feed_profile.profiled_first_records(raw, order)
-        .observe(before, *feed_profile.raw_quality_measures())
-        .observe(after, *feed_profile.clean_quality_measures())
-    )
-    csv_files.write_clean_csv(cleaning.drop_incomplete(first_records), csv_path)
-    reports = {
-        "raw_quality_report": _as_report(spark, before),
-        "clean_quality_report": _as_report(spark, after),
-    }
-    return CleanedFeed(csv_files.read_clean_csv(spark, csv_path), write_results(reports, output))
+    received, written = Observation(), Observation()
+    first_records = feed_profile.profiled_first_records(raw, order)
+    profiled = first_records.observe(received, *feed_profile.raw_quality_measures())
+    null_cells = feed_profile.missing_values().alias("remaining_missing_values")
+    clean = cleaning.drop_incomplete(profiled).observe(written, null_cells)
+    csv_files.write_clean_csv(clean, csv_path)
+
+    extract = csv_files.read_clean_csv(spark, csv_path)
+    firsts = received.get["rows_received"] - received.get["duplicate_transaction_ids"]
+    after = feed_profile.clean_quality_report(extract, firsts).withColumns(_counts(written))
+    before = spark.range(1, numPartitions=1).withColumns(_counts(received)).drop("id")
+    reports = {"raw_quality_report": before, "clean_quality_report": after}
+    return CleanedFeed(extract, write_results(reports, output))
 
 
 def accept_deliveries(lines: DataFrame, output: str) -> DataFrame:
@@ -60,9 +65,16 @@ def accept_deliveries(lines: DataFrame, output: str) -> DataFrame:
     return records
 
 
+def accept_files(spark: SparkSession, source: str, output: str) -> DataFrame:
+    """The readable records of the CSV files at ``source``. Replaces ``rejected_lines``."""
+    records, rejected = csv_files.read_raw_csv(spark, source)
+    _set_aside(rejected, output)
+    return records
+
+
 def clean_deliveries(spark: SparkSession, source: str, output: str) -> CleanedFeed:
-    """Clean the brokers' CSV files at ``source``, whatever their columns, quoting and line ends."""
-    return clean_delivered_lines(csv_files.read_lines(spark, source), output)
+    """Clean the CSV files at ``source``, whatever their columns, quoting and line ends."""
+    return clean_feed(accept_files(spark, source, output), output, deliveries.LINE_ORDER)
 
 
 def clean_delivered_lines(lines: DataFrame, output: str) -> CleanedFeed:
@@ -86,9 +98,11 @@ def quarantine(
 
 
 def _set_aside(rejected_lines: DataFrame, output: str) -> None:
-    write_result(rejected_lines, f"{output}/rejected_lines")
+    rejected, path = Observation(), f"{output}/rejected_lines"
+    write_result(rejected_lines.observe(rejected, F.count("*").alias("lines")), path)
+    if count := rejected.get["lines"]:
+        log.warning("%d lines could not be read; they are in %s with the reasons", count, path)
 
 
-def _as_report(spark: SparkSession, observed: Observation) -> DataFrame:
-    counts = (F.lit(count).cast("long").alias(name) for name, count in observed.get.items())
-    return spark.range(1, numPartitions=1).select(*counts)
+def _counts(observed: Observation) -> dict[str, Column]:
+    return {name: F.lit(count).cast("long") for name, count in observed.get.items()}

@@ -74,7 +74,9 @@ def raw_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def clean_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """The feed after cleaning: rows written, rows removed and the defects that remain."""
-    return feed_profile.clean_quality_report(cleaning.first_records(RAW_FEED.read(spark, data_dir)))
+    raw = RAW_FEED.read(spark, data_dir)
+    clean = cleaning.clean_transactions(raw)
+    return feed_profile.clean_quality_report(clean, feed_profile.distinct_ids(raw))
 
 
 def quarantine_rejected_rows(

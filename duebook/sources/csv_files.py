@@ -1,71 +1,37 @@
 """CSV at the edges: raw deliveries coming in, and the clean extract handed to the warehouse."""
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from duebook import schemas
-from duebook.operators.cleaning import null_missing
+from duebook.operators.deliveries import split_lines
+from duebook.operators.line_breaks import join_broken_records
 from duebook.sources import files
-from duebook.sources.scratch import materialize
+from duebook.sources.sizes import estimated_bytes, split_bytes
+from duebook.sources.text_lines import cut_between_records, read_lines
 from duebook.sources.warehouse import UnfinishedTableError
 
-# The columns that put the records of `read_raw_csv` in delivery order. Their values depend on how
-# a scan splits the files, so a job that compares them between scans must store the records first.
-FILE_ORDER = ("source_file", "split_start", "split_position")
+# Parts of this many records fit one split, so they can be read back without being cut first.
+MAX_RECORDS_PER_PART = 1_000_000
 
-# The largest raw file that one task reads whole.
-SPLIT_ABOVE_BYTES = 512 * 2**20
-
-# A file with quoted line breaks is read by one task, so the extract is written in bounded parts.
-MAX_RECORDS_PER_PART = 2_000_000
-
-_DIALECT = {"header": True, "escape": '"', "charToEscapeQuoteEscaping": '"'}
-_CLEAN_DIALECT = {**_DIALECT, "dateFormat": "yyyy-MM-dd"}
+_CLEAN_DIALECT = {
+    "header": True,
+    "escape": '"',
+    "charToEscapeQuoteEscaping": '"',
+    "dateFormat": "yyyy-MM-dd",
+}
 _WHOLE_CENTS = r"\A[+-]?[0-9]{1,16}(?:\.[0-9]{1,2}0*)?\z"
 
 
-def read_raw_csv(
-    spark: SparkSession, path: str, split_above_bytes: int | None = SPLIT_ABOVE_BYTES
-) -> DataFrame:
-    """Raw records from CSV files that all have the standard header; any other header fails.
-
-    The ``FILE_ORDER`` columns order the records by file name and then as they stand in the file.
-
-    A file larger than ``split_above_bytes`` is divided among tasks at its line ends. A quoted line
-    break in such a file fails the read instead of breaking its record; None reads all files whole.
-    """
-    schema = StructType([*schemas.RAW_RECORD, StructField("odd_line", StringType())])
-    options = {**_DIALECT, "enforceSchema": False, "columnNameOfCorruptRecord": "odd_line"}
-
-    def read(condition: Column, multi_line: bool) -> DataFrame:
-        reader = spark.read.options(**options, multiLine=multi_line, columnPruning=False)
-        records = reader.schema(schema).csv(path).where(condition)
-        return records.select(*_file_positions(), *schemas.TRANSACTION_FIELDS)
-
-    # Spark applies a condition on file size to the list of files, so each is read only one way.
-    is_large = F.col("_metadata.file_size") > F.lit(split_above_bytes).cast("long")
-    whole = read(~is_large.eqNullSafe(True), multi_line=True)
-    split = read(is_large & _assert_quotes_closed(F.col("odd_line")), multi_line=False)
-    return null_missing(whole.unionByName(split), schemas.TRANSACTION_FIELDS)
-
-
-def read_lines(spark: SparkSession, path: str) -> DataFrame:
-    """Text files as a table of lines for ``operators.deliveries``; the path is the ``file_id``.
+def read_raw_csv(spark: SparkSession, path: str) -> tuple[DataFrame, DataFrame]:
+    """The records of raw CSV files, and the lines that are rejected, each with its reason.
 
-    Lines are numbered from the line counts of the file's earlier splits, without sorting the file.
+    Columns are found by name, and fields may hold quoted line breaks. Every line with content,
+    headers aside, is in one of the two results, whatever the sizes of files and splits.
+    ``deliveries.LINE_ORDER`` orders the records by file name and then as they stand in the file.
     """
-    text = spark.read.text(path, lineSep="\n")
-    lines = materialize(text.select(*_file_positions(), F.col("value").alias("line_text")), "lines")
-    split = ["source_file", "split_start"]
-    splits_so_far = Window.partitionBy("source_file").orderBy("split_start")
-    lines_so_far = F.sum(F.count("*")).over(splits_so_far)
-    offsets = lines.groupBy(*split).agg((lines_so_far - F.max("split_position")).alias("offset"))
-    return lines.join(materialize(offsets, "line-offsets"), split).select(
-        F.col("source_file").alias("file_id"),
-        (F.col("split_position") + F.col("offset")).alias("line_no"),
-        "line_text",
-    )
+    return split_lines(join_broken_records(read_lines(spark, path)))
 
 
 def write_clean_csv(transactions: DataFrame, path: str) -> None:
@@ -84,6 +50,9 @@ def read_clean_csv(spark: SparkSession, path: str) -> DataFrame:
 
     What a stopped cleaning job leaves behind is refused, or it would pass for a short extract. One
     that is truly empty still has a file with the header.
+
+    Spark gives a file that may hold quoted line breaks to a single task. Any file larger than a
+    split is therefore cut between its records first, and the same parser then reads the parts.
     """
     # Spark's own decimal parser would drop commas and extra digits, reading 1906,53 as 190653.00.
     schema = StructType(
@@ -95,29 +64,18 @@ def read_clean_csv(spark: SparkSession, path: str) -> DataFrame:
     text = F.col("premium_amount")
     unfit = F.raise_error(F.concat(F.lit("premium_amount is not an amount of money: "), text))
     amount = F.when(~text.rlike(_WHOLE_CENTS), unfit).otherwise(text.cast(schemas.MONEY))
-    extract = (
+    reader = (
         spark.read.schema(schema)
         .options(**_CLEAN_DIALECT, multiLine=True, enforceSchema=False, mode="FAILFAST")
         .option("enableDateTimeParsingFallback", False)
-        .csv(path)
     )
+    extract = reader.csv(path)
     if files.is_being_written(spark, path) or not extract.inputFiles():
         raise UnfinishedTableError(f"the extract {path} is unfinished; run its job again")
-    return extract.withColumn("premium_amount", amount)
-
 
-def _assert_quotes_closed(line: Column) -> Column:
-    """True, unless the line ends inside a quoted field, which raises an error."""
-    problem = F.concat(F.lit("a quote is left open, so this file must be read whole: "), line)
-    left_open = F.regexp_count(line, F.lit('"')) % 2 == 1
-    return F.when(left_open, F.raise_error(problem)).otherwise(True)
-
-
-def _file_positions() -> list[Column]:
-    """The ``FILE_ORDER`` columns. A retried task reads the same splits and numbers them alike."""
-    positions = (
-        F.col("_metadata.file_path"),
-        F.col("_metadata.file_block_start"),
-        F.monotonically_increasing_id(),
-    )
-    return [position.alias(name) for position, name in zip(positions, FILE_ORDER)]
+    if estimated_bytes(extract) > split_bytes(spark):
+        # Spark applies a condition on file size to the list of files, so each is read only one way.
+        is_large = F.col("_metadata.file_size") > split_bytes(spark)
+        parts = reader.csv(cut_between_records(spark, path, is_large), recursiveFileLookup=True)
+        extract = extract.where(~is_large).unionByName(parts)
+    return extract.withColumn("premium_amount", amount)

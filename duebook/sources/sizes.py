@@ -1,6 +1,6 @@
 """The size check behind every broadcast and every other shortcut for small tables."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from duebook.sources.scratch import materialize
 
@@ -33,5 +33,10 @@ def gathered_if_tiny(rows: DataFrame) -> DataFrame:
     return rows.coalesce(1) if is_tiny else rows
 
 
+def split_bytes(spark: SparkSession) -> int:
+    """How much of a file one task should read: ``spark.sql.files.maxPartitionBytes``."""
+    return spark._jsparkSession.sessionState().conf().filesMaxPartitionBytes()
+
+
 def _broadcast_limit(rows: DataFrame) -> int:
     return rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()

@@ -10,7 +10,12 @@ from duebook.operators import cleaning, feed_audit, feed_profile
 from duebook.plans import feed
 from duebook.sources.tables import RAW_FEED
 from tests.awkward_tables import awkward_records
-from tests.helpers import frame, raw_feed, rows
+from tests.helpers import frame, raw_feed, rows, staged
+
+
+def clean_report(raw):
+    clean = cleaning.clean_transactions(raw)
+    return feed_profile.clean_quality_report(clean, feed_profile.distinct_ids(raw))
 
 
 def test_a_record_is_typed_and_its_ids_stay_untouched(spark):
@@ -31,7 +36,7 @@ def test_an_unusable_first_record_takes_its_sound_repeat_with_it(spark, any_size
     unusable = {"payment_status": None, "premium_amount": "-1"}
     raw = raw_feed(spark, unusable, {"transaction_id": "01"})
     assert cleaning.clean_transactions(raw).isEmpty()
-    assert rows(feed_profile.clean_quality_report(cleaning.first_records(raw))) == [(0, 1, 0, 0)]
+    assert rows(clean_report(raw)) == [(0, 1, 0, 0)]
     assert rows(feed_audit.id_conflicts(raw)) == [(1, 2, 1, 2, True)]
     assert rows(feed_audit.rejected_records(raw), "feed_seq", "reason", "bad_fields") == [
         (1, "incomplete", "premium_amount,payment_status"),
@@ -63,13 +68,27 @@ def test_the_job_observes_the_same_reports_as_separate_passes_give(spark, tmp_pa
     observed = feed.clean_feed(raw, str(tmp_path)).reports
     separate = {
         "raw_quality_report": feed_profile.raw_quality_report(raw),
-        "clean_quality_report": feed_profile.clean_quality_report(cleaning.first_records(raw)),
+        "clean_quality_report": clean_report(raw),
     }
     for name, report in separate.items():
         assert observed[name].dtypes == report.dtypes
         assert rows(observed[name]) == rows(report)
 
 
+def test_the_clean_report_finds_the_defects_of_rows_that_are_not_clean(spark):
+    defective = staged(spark, {}, {"transaction_id": 1}, {"province": None, "premium_amount": None})
+    assert rows(feed_profile.clean_quality_report(defective, first_records=5)) == [(3, 2, 1, 2)]
+
+
+def test_the_job_reports_on_what_it_really_wrote(spark, tmp_path, monkeypatch):
+    def double_instead_of_dropping(records):
+        return records.withColumn("copy", F.explode(F.lit([1, 2])))
+
+    monkeypatch.setattr(cleaning, "drop_incomplete", double_instead_of_dropping)
+    raw = raw_feed(spark, {"province": " "}, {"province": None})
+    assert rows(feed.clean_feed(raw, str(tmp_path)).reports["clean_quality_report"]) == [(4, -2, 2, 2)]
+
+
 def test_every_record_is_either_clean_or_quarantined(spark, data_root):
     raw = RAW_FEED.read(spark, f"{data_root}/sf0.001")
     clean, rejected = cleaning.clean_transactions(raw), feed_audit.rejected_records(raw)

@@ -6,10 +6,11 @@ import pytest
 
 from duebook import cli
 from duebook.queries import named_queries
+from duebook.sources.csv_files import read_clean_csv
 from duebook.sources.tables import STAGED
 from duebook.sources.warehouse import DIM_DATE, PAYMENT_MART, Warehouse
 from tests.helpers import rows
-from tests.test_csv_files import HEADER, line, write_file
+from tests.test_csv_files import HEADER, line, splits_of, write_file
 
 
 @pytest.fixture
@@ -62,6 +63,22 @@ def test_a_feed_with_other_dates_is_run_to_the_end_and_queried_in_sql(spark, run
     assert rows(spark.read.parquet(f"{output}/result")) == [(15,), (31,)]
 
 
+@pytest.mark.parametrize("split_bytes", [None, 9000])
+def test_cleaning_loses_no_record_to_a_broken_line(spark, run, tmp_path, caplog, split_bytes):
+    records = [line(number) for number in range(1000)]
+    records[1], records[500] = '1,"cut off inside a quo', line(500, '"C\n500"')
+    raw = write_file(tmp_path / "raw.csv", HEADER, *records, line(1000, premium="1,234.50"))
+    with splits_of(spark, split_bytes):
+        assert run("clean", raw, tmp_path / "output") == 0
+
+    extract = read_clean_csv(spark, f"{tmp_path}/output/clean_csv")
+    clean = dict(rows(extract, "transaction_id", "customer_id"))
+    assert clean == {number: "C1" for number in range(1000) if number != 1} | {500: "C\n500"}
+    rejected = spark.read.parquet(f"{tmp_path}/output/rejected_lines")
+    assert rows(rejected, "line_no", "reason") == [(3, "malformed_line"), (1003, "too_many_fields")]
+    assert "2 lines could not be read" in caplog.text
+
+
 def test_an_unfinished_warehouse_is_reported_without_a_traceback(run, tmp_path, caplog):
     assert run("analyse", tmp_path, tmp_path / "output") == cli.TABLE_UNFINISHED
     assert "staging.transactions is unfinished" in caplog.text

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from duebook import schemas
 from duebook.operators import cleaning, deliveries, star
 from duebook.plans import feed
-from duebook.sources import csv_files
+from duebook.sources import csv_files, text_lines
 from duebook.sources.warehouse import UnfinishedTableError
 from tests.helpers import frame, in_order, rows, session_settings, staged
 
@@ -29,14 +29,19 @@ def write_file(path, *lines, line_end="\n"):
     return str(path)
 
 
+def splits_of(spark, size):
+    settings = {"spark.sql.files.maxPartitionBytes": size, "spark.sql.files.openCostInBytes": 0}
+    return session_settings(spark, settings if size else {})
+
+
 @pytest.fixture
 def tiny_splits(spark):
-    settings = {"spark.sql.files.maxPartitionBytes": 2000, "spark.sql.files.openCostInBytes": 0}
-    with session_settings(spark, settings):
+    with splits_of(spark, 2000):
         yield
 
 
-def test_any_text_survives_the_clean_extract(spark, tmp_path):
+@pytest.mark.parametrize("split_bytes", [None, 12_000])
+def test_any_text_survives_the_clean_extract(spark, tmp_path, split_bytes):
     pieces = ["a", " ", '"', ",", "\n", "\r", "\\", "\x00", "#", "é", "NA"]
     combinations = (itertools.product(pieces, repeat=size) for size in range(4))
     texts = ["".join(parts) for parts in itertools.chain(*combinations)]
@@ -46,7 +51,8 @@ def test_any_text_survives_the_clean_extract(spark, tmp_path):
         {"transaction_date": "0001-01-01", "premium_amount": "-9999999999999999.99"},
     )
     csv_files.write_clean_csv(extract, str(tmp_path))
-    read_back = csv_files.read_clean_csv(spark, str(tmp_path))
+    with splits_of(spark, split_bytes):
+        read_back = csv_files.read_clean_csv(spark, str(tmp_path))
     assert rows(read_back) == rows(star.staging(extract))
 
 
@@ -81,10 +87,25 @@ def test_a_clean_extract_with_windows_line_ends_loads(spark, tmp_path):
         [HEADER, "1,C1"],
     ],
 )
-def test_an_unfit_clean_extract_fails_the_read(spark, tmp_path, lines):
+@pytest.mark.parametrize("split_bytes", [None, 100])
+def test_an_unfit_clean_extract_fails_the_read(spark, tmp_path, lines, split_bytes):
     path = write_file(tmp_path / "clean.csv", *lines)
+    with splits_of(spark, split_bytes):
+        extract = csv_files.read_clean_csv(spark, path)
     with pytest.raises(SPARK_FAILURES):
-        csv_files.read_clean_csv(spark, path).collect()
+        extract.collect()
+
+
+@pytest.mark.parametrize("line_end", ["\n", "\r\n"])
+def test_one_large_clean_file_with_line_breaks_is_read_by_many_tasks(spark, tmp_path, line_end):
+    notes = ['"a\n""b""\n\nc"', "C1", f'"\n{line(0)}\n"'] * 40 + ['"' + "long\n" * 1500 + '"', "C2"]
+    write_file(tmp_path / "large.csv", HEADER, *map(line, range(122), notes), line_end=line_end)
+    write_file(tmp_path / "small.csv", HEADER, line(122))
+    whole = rows(csv_files.read_clean_csv(spark, str(tmp_path)))
+    with splits_of(spark, 2000):
+        split = csv_files.read_clean_csv(spark, str(tmp_path))
+        assert len(set(rows(split.select(F.spark_partition_id())))) > 4
+        assert rows(split) == whole and len(whole) == 123
 
 
 def test_what_a_failed_export_leaves_is_not_taken_for_an_empty_extract(spark, tmp_path):
@@ -107,35 +128,42 @@ def test_an_extract_whose_parts_are_still_arriving_is_refused(spark, tmp_path):
 def test_raw_csv_keeps_file_order_across_splits(spark, tmp_path, tiny_splits):
     write_file(tmp_path / "1.csv", HEADER, *(line(1, f"C{number}") for number in range(300)))
     write_file(tmp_path / "2.csv", HEADER, line(1, "N/A"))
-    raw = csv_files.read_raw_csv(spark, str(tmp_path), split_above_bytes=1000)
-    customers = in_order(raw.orderBy(*csv_files.FILE_ORDER), "customer_id")
+    raw, _ = csv_files.read_raw_csv(spark, str(tmp_path))
+    customers = in_order(raw.orderBy(*deliveries.LINE_ORDER), "customer_id")
     assert customers == [(f"C{number}",) for number in range(300)] + [(None,)]
-    assert rows(cleaning.clean_transactions(raw, csv_files.FILE_ORDER), "customer_id") == [("C0",)]
+    assert rows(cleaning.clean_transactions(raw, deliveries.LINE_ORDER), "customer_id") == [("C0",)]
 
 
-@pytest.mark.parametrize("split_above_bytes", [1000, None])
-def test_raw_csv_may_hold_quoted_line_breaks(spark, tmp_path, split_above_bytes):
-    write_file(tmp_path / "small.csv", HEADER, line(1, '"C\n1"'))
-    write_file(tmp_path / "large.csv", HEADER, *[line(2)] * 50)
-    raw = csv_files.read_raw_csv(spark, str(tmp_path), split_above_bytes)
-    assert rows(raw, "customer_id") == [("C\n1",)] + [("C1",)] * 50
-    assert raw.rdd.getNumPartitions() == 2
-
-
-def test_a_quoted_line_break_fails_the_read_of_a_file_that_is_split(spark, tmp_path):
-    path = write_file(tmp_path / "raw.csv", HEADER, line(1, '"C\n1"'))
-    with pytest.raises(SPARK_FAILURES, match="quote is left open"):
-        csv_files.read_raw_csv(spark, path, split_above_bytes=0).select("transaction_id").collect()
+def test_quoted_line_breaks_are_joined_and_cut_off_lines_swallow_nothing(spark, tmp_path, any_size):
+    lines = [
+        f"note,{HEADER}",
+        ',1,"cut off',
+        "," + line(2, '"C\n\n""2"",\r\n"'),
+        '"two\nlines",' + line(3, '"C\n3"'),
+        "," + line(4).replace("Paid", '"Pa'),
+        "," + line(5),
+        "," + line(6).replace("Paid", '"'),
+        "," + line(7),
+    ]
+    path = write_file(tmp_path / "raw.csv", *lines, line_end="\r\n")
+    with splits_of(spark, 70):
+        raw, rejected = csv_files.read_raw_csv(spark, path)
+    assert rows(raw, "line_no", "transaction_id", "customer_id", "payment_status") == [
+        (3, "2", 'C\n\n"2",\r\n', "Paid"),
+        (7, "3", "C\n3", "Paid"),
+        (11, "5", "C1", "Paid"),
+        (13, "7", "C1", "Paid"),
+    ]
+    assert rows(rejected, "line_no", "reason") == [(no, "malformed_line") for no in (2, 10, 12)]
 
 
-@pytest.mark.parametrize("split_above_bytes", [0, None])
+@pytest.mark.parametrize("split_bytes", [50, None])
 @pytest.mark.parametrize("line_end", ["\n", "\r\n"])
-def test_untidy_raw_lines_read_the_same_whole_or_split(
-    spark, tmp_path, split_above_bytes, line_end
-):
+def test_untidy_raw_lines_read_the_same_whole_or_split(spark, tmp_path, split_bytes, line_end):
     lines = ["\N{BYTE ORDER MARK}" + HEADER, '1,"C,1"', "", line(2, " C\\2"), line(3, '"C""3"')]
     path = write_file(tmp_path / "raw.csv", *lines, line_end=line_end)
-    raw = csv_files.read_raw_csv(spark, path, split_above_bytes)
+    with splits_of(spark, split_bytes):
+        raw, _ = csv_files.read_raw_csv(spark, path)
     assert rows(raw, "transaction_id", "customer_id", "payment_status") == [
         ("1", "C,1", None),
         ("2", " C\\2", "Paid"),
@@ -147,7 +175,7 @@ def test_lines_are_numbered_across_splits(spark, tmp_path, tiny_splits):
     sizes = {"long.csv": 3000, "short.csv": 3, "shorter.csv": 2}
     for name, size in sizes.items():
         write_file(tmp_path / name, *map(str, range(1, size + 1)))
-    lines = rows(csv_files.read_lines(spark, str(tmp_path)))
+    lines = rows(text_lines.read_lines(spark, str(tmp_path)))
     assert [(path.rpartition("/")[2], line_no, text) for path, line_no, text in lines] == [
         (name, number, str(number)) for name, size in sizes.items() for number in range(1, size + 1)
     ]
