@@ -12,15 +12,17 @@ from threading import Lock
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import StructType
 
 from duebook.functions.dates import calendar_parts
 from duebook.functions.payments import is_lapsed, is_overdue, payment_priority, premium_where
 from duebook.functions.rounding import rounded
 from duebook.operators import arrears, cleaning, feed_profile, reports
 from duebook.operators.skew import look_up
-from duebook.schemas import BILLING_ORDER, TRANSACTION_FIELDS
+from duebook.schemas import BILLING_ORDER, DETAIL_FIELDS, TRANSACTION, TRANSACTION_FIELDS
+from duebook.sources import files
 from duebook.sources.scratch import materialize
-from duebook.sources.sizes import measured
+from duebook.sources.sizes import is_small, measured
 from duebook.streaming.sinks import AppendTable, UpsertTable
 
 # Applied when a query starts, unless the session has its own value.
@@ -34,6 +36,11 @@ STATE_SETTINGS = {
 }
 _STARTING = Lock()
 
+# A stream cannot be sampled for hot keys, so a join too large to broadcast spreads every key.
+STREAM_JOIN_SLICES = 16
+
+_CLEAN_ROWS, _DISPLACEMENTS = 0, 1
+
 
 @dataclass(frozen=True)
 class StreamJob:
@@ -66,23 +73,35 @@ def clean_feed(raw: DataFrame, path: str) -> StreamJob:
     """Keep a table of clean transactions, equal to cleaning all that has arrived in one go.
 
     The state holds no records, only the lowest position seen for each id, and a record is stored
-    only if it has that position. If it was overtaken on the way by a record sent after it, it is
-    marked as displacing that one, and does so even if it is itself unusable.
+    only if it has that position and is usable. If it was overtaken on the way by a record sent after
+    it, it displaces that one, even if it is itself unusable. Displacements are noted apart from the
+    clean rows, and ``read_clean_feed`` applies them.
     """
+    spark = raw.sparkSession
     records = cleaning.coerce_id(raw).select("feed_seq", *TRANSACTION_FIELDS)
     first_positions = (
         _with_batch_time(records)
         .groupBy("transaction_id")
         .agg(F.min("feed_seq").alias("feed_seq"), (~_is_new()).alias("displaces"))
-        .drop("transaction_id")
     )
     changes = records.unionByName(first_positions, allowMissingColumns=True)
-    table = AppendTable(raw.sparkSession, path, cleaning.typed_fields(changes).schema)
+    table = _clean_feed_table(spark, path)
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        table.write_batch(_first_records(batch), batch_id)
+        table.write_batch(_clean_rows_and_displacements(_first_records(batch)), batch_id)
+
+    return StreamJob(changes, table, write_batch, lambda: read_clean_feed(spark, path))
+
 
-    return StreamJob(changes, table, write_batch, lambda: _undisplaced(table.read()))
+def read_clean_feed(spark: SparkSession, path: str) -> DataFrame:
+    """The clean transactions that ``clean_feed`` keeps at ``path``, whether or not it is running."""
+    clean, displacing = _clean_feed_table(spark, path).read_apart(_CLEAN_ROWS, _DISPLACEMENTS)
+    earliest = displacing.groupBy("transaction_id").agg(F.min("feed_seq").alias("earliest"))
+    return (
+        look_up(clean, measured(earliest, "displacing"), "transaction_id")
+        .where(F.col("feed_seq") == F.coalesce("earliest", "feed_seq"))
+        .select(*TRANSACTION_FIELDS)
+    )
 
 
 def feed_quality(raw: DataFrame, path: str) -> StreamJob:
@@ -134,39 +153,37 @@ def high_priority_alerts(facts: DataFrame, policies: DataFrame, path: str) -> St
     """Raise one alert for each distinct overdue fact whose policy has a lapsed version.
 
     The job keeps its own copy of the lapsed policies, so the dimension may be rebuilt meanwhile.
+    Only facts that raise an alert enter its state.
     """
-    lapsed = materialize(policies.where(is_lapsed()).select("policy_id"), "lapsed-policies")
+    lapsed = materialize(policies.where(is_lapsed()).select("policy_id").distinct(), "lapsed")
     overdue = facts.where(is_overdue()).drop("payment_status")
     # `dropDuplicates` would send all the copies of a fact to one task.
     new = (
-        _with_batch_time(overdue)
+        _with_batch_time(_listed_in(overdue, lapsed))
         .groupBy(*overdue.columns)
         .agg(_is_new().alias("is_new"))
         .where("is_new")
         .drop("is_new")
     )
     table = AppendTable(facts.sparkSession, path, new.schema)
-
-    def write_batch(batch: DataFrame, batch_id: int) -> None:
-        with _cached(batch):
-            table.write_batch(look_up(batch, lapsed, "policy_id", "left_semi"), batch_id)
-
-    return StreamJob(new, table, write_batch, table.read)
+    return StreamJob(new, table, table.write_batch, table.read)
 
 
 def overdue_cases(staged: DataFrame, path: str, gap_days: int = arrears.CASE_GAP_DAYS) -> StreamJob:
     """Keep each customer's collection cases: overdue payments at most ``gap_days`` apart.
 
     The table is the job's state. A batch is merged with the stored cases of its customers and
-    replaces them, so a late payment that bridges two cases leaves one.
+    replaces them, so a late payment that bridges two cases leaves one. Cases are stored by a hash of
+    the customer, and a batch opens only the buckets that it touches.
     """
-    schema = arrears.overdue_spans(staged).schema
-    table = UpsertTable(staged.sparkSession, path, schema, ["customer_id"])
+    spark, schema = staged.sparkSession, arrears.overdue_spans(staged).schema
+    bucket = F.pmod(F.xxhash64("customer_id"), F.lit(_bucket_count(spark, path)))
+    table = UpsertTable(spark, path, schema, ["customer_id"], section=bucket)
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         spans = arrears.overdue_spans(batch, gap_days)
         with _cached(spans):
-            known = table.read_matching(spans, "customer_id")
+            known = table.read_matching(spans)
             table.write_batch(arrears.merge_cases(spans.unionByName(known), gap_days), batch_id)
 
     payments = staged.where(is_overdue()).select(
@@ -185,29 +202,51 @@ def _is_new() -> Column:
     return F.min("batch_time") == F.max("batch_time")
 
 
+def _listed_in(stream: DataFrame, keys: DataFrame) -> DataFrame:
+    """The rows of a stream that match a table of distinct keys, of any size."""
+    if is_small(keys):
+        return stream.join(F.broadcast(keys), keys.columns)
+    spread = F.xxhash64(F.spark_partition_id(), *stream.columns)
+    in_one_slice = stream.withColumn("_slice", F.pmod(spread, F.lit(STREAM_JOIN_SLICES)))
+    in_every_slice = keys.withColumn("_slice", F.explode(F.lit(list(range(STREAM_JOIN_SLICES)))))
+    return in_one_slice.join(in_every_slice, in_every_slice.columns).drop("_slice")
+
+
+def _clean_feed_table(spark: SparkSession, path: str) -> AppendTable:
+    schema = StructType([*TRANSACTION]).add("feed_seq", "long").add("kind", "integer")
+    return AppendTable(spark, path, schema, section=F.col("kind"))
+
+
 def _first_records(batch: DataFrame) -> DataFrame:
-    """The records of a batch that stand at one of its first positions, typed.
+    """The records of a batch that stand at their id's first position, typed.
 
-    Pairing them in a window, and not by a join, computes the batch and its state only once.
+    Pairing them in a window, and not by a join, computes the batch and its state only once. Spark
+    applies the filter on the rank before the shuffle too, which drops each task's repeats.
     """
     displaces = F.col("displaces")
-    paired = batch.withColumns(
-        {
-            "is_record": displaces.isNull(),
-            "displaces": F.max(displaces).over(Window.partitionBy("feed_seq")),
-        }
+    in_order = Window.partitionBy("transaction_id").orderBy("feed_seq")
+    lowest = batch.withColumn("place", F.rank().over(in_order)).where(F.col("place") == 1)
+    paired = lowest.withColumns(
+        {"is_record": displaces.isNull(), "displaces": F.max(displaces).over(in_order)}
     )
-    return cleaning.typed_fields(paired.where(F.col("is_record") & displaces.isNotNull()))
+    return cleaning.typed_fields(paired.where("is_record"))
 
 
-def _undisplaced(first_records: DataFrame) -> DataFrame:
-    """The clean transactions among the stored records. Few displace any, so little is shuffled."""
-    displacing = first_records.where("displaces").groupBy("transaction_id")
-    earliest = measured(displacing.agg(F.min("feed_seq").alias("earliest")), "displacing")
-    standing = look_up(cleaning.drop_incomplete(first_records), earliest, "transaction_id").where(
-        F.col("feed_seq") == F.coalesce("earliest", "feed_seq")
-    )
-    return standing.select(*TRANSACTION_FIELDS)
+def _clean_rows_and_displacements(first_records: DataFrame) -> DataFrame:
+    """A usable record gives a clean row, and one that displaces gives its id and position."""
+    is_usable = ~F.array_contains(F.array(*map(F.isnull, TRANSACTION_FIELDS)), True)
+    kinds = F.array(F.when(is_usable, _CLEAN_ROWS), F.when(F.col("displaces"), _DISPLACEMENTS))
+    details = {name: F.when(F.col("kind") == _CLEAN_ROWS, F.col(name)) for name in DETAIL_FIELDS}
+    entries = first_records.withColumn("kind", F.explode(kinds))
+    return entries.dropna(subset=["kind", "transaction_id"]).withColumns(details)
+
+
+def _bucket_count(spark: SparkSession, path: str) -> int:
+    """Like Spark's own state, a table keeps the number of shuffle partitions it first ran with."""
+    record = f"{path}/buckets"
+    if not files.read_text(spark, record):
+        files.write_text(spark, record, spark.conf.get("spark.sql.shuffle.partitions"))
+    return int(files.read_text(spark, record))
 
 
 def _upserting(changes: DataFrame, path: str, keys: Sequence[str]) -> StreamJob:

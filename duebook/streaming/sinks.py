@@ -6,9 +6,9 @@ batch that Spark runs again after a stop either overwrites its unmarked folder o
 
 import logging
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import KW_ONLY, dataclass
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
@@ -17,17 +17,29 @@ from duebook.sources import files
 
 log = logging.getLogger(__name__)
 
-_BATCH = "_batch_id"
+_BATCH, _SECTION = "_batch_id", "section"
 _MARKER = "_committed_"
 
 
 @dataclass(frozen=True)
 class AppendTable:
-    """A table to which each batch adds rows."""
+    """A table to which each batch adds rows.
+
+    Every ``fan_in``-th batch also absorbs those since the last such batch, every ``fan_in``-th of
+    these does the same, and so on. A row is thus rewritten, and a reader opens folders, in
+    proportion to the logarithm of the table's age. Absorbed folders are reused a full turn later,
+    which leaves readers time to finish. ``fan_in`` and ``section`` are fixed for a table's life.
+
+    Attributes:
+        section: puts each row in one of a few numbered sections, which can be read on their own.
+    """
 
     spark: SparkSession
     path: str
     schema: StructType
+    _: KW_ONLY
+    fan_in: int = 16
+    section: Column | None = None
 
     @property
     def checkpoint(self) -> str:
@@ -43,66 +55,42 @@ class AppendTable:
             # A stateful query saves its state only when the batch is computed in full.
             rows.write.format("noop").mode("overwrite").save()
             return
-        content = self._content(rows.select(*self.schema.names), batch_id)
-        content.withColumn(_BATCH, F.lit(batch_id).cast("long")).write.parquet(folder, "overwrite")
+
+        version = F.lit(batch_id).cast("long")
+        content = rows.select(*self.schema.names).withColumn(_BATCH, version)
+        if self._span(batch_id) > 1:
+            absorbed = [older for older in self._batches() if self._absorbs(batch_id, older)]
+            content = self._current(content.unionByName(self._scan(absorbed)))
+        if self.section is None:
+            content.write.parquet(folder, "overwrite")
+        else:
+            self._in_sections(content).write.parquet(folder, "overwrite", partitionBy=_SECTION)
         files.write_text(self.spark, marker, "")
 
     def read(self) -> DataFrame:
         """The table as of the last stored batch."""
-        return self._scan(self._batches()).drop(_BATCH)
-
-    def _content(self, rows: DataFrame, batch_id: int) -> DataFrame:
-        return rows
-
-    def _folder(self, batch_id: int) -> str:
-        return f"{self.path}/batches/{batch_id}"
-
-    def _batches(self) -> list[int]:
-        markers = files.matching_names(self.spark, f"{self.path}/batches/*/{_MARKER}*")
-        return sorted(int(name.removeprefix(_MARKER)) for name in markers)
-
-    def _scan(self, batches: Sequence[int]) -> DataFrame:
-        schema = StructType([*self.schema, StructField(_BATCH, LongType())])
-        return self.spark.read.schema(schema).parquet(*map(self._folder, batches))
-
-
-@dataclass(frozen=True)
-class UpsertTable(AppendTable):
-    """A table in which a batch's rows replace all earlier rows with the same keys.
-
-    A batch stores only its changes. Every ``fan_in``-th batch also absorbs those since the last
-    such batch, every ``fan_in``-th of these does the same, and so on. A row is thus rewritten, and
-    a reader opens folders, in proportion to the logarithm of the table's age. Absorbed folders are
-    reused a full turn later, which leaves readers time to finish. ``fan_in`` is fixed for the life
-    of a table.
-    """
+        return self._current(self._scan(self._batches())).drop(_BATCH)
 
-    keys: Sequence[str]
-    fan_in: int = 16
-
-    def read(self) -> DataFrame:
-        """The table as of the last stored batch."""
-        return self._newest(self._scan(self._batches()))
+    def read_apart(self, *sections: int) -> list[DataFrame]:
+        """Each of the sections, all as of the same batch."""
+        batches = self._batches()
+        return [self._current(self._scan(batches, [one])).drop(_BATCH) for one in sections]
 
-    def read_matching(self, wanted: DataFrame, key: str) -> DataFrame:
-        """The current rows whose ``key``, one of the table's keys, occurs in ``wanted``."""
-        versions = self._scan(self._batches())
-        return self._newest(look_up(versions, wanted.select(key), key, "left_semi"))
+    def _current(self, versions: DataFrame) -> DataFrame:
+        return versions
 
-    def _content(self, rows: DataFrame, batch_id: int) -> DataFrame:
-        if self._span(batch_id) == 1:
-            return rows
-        absorbed = [older for older in self._batches() if self._absorbs(batch_id, older)]
-        changes = rows.withColumn(_BATCH, F.lit(batch_id))
-        return self._newest(changes.unionByName(self._scan(absorbed)))
+    def _in_sections(self, content: DataFrame) -> DataFrame:
+        return content.withColumn(_SECTION, self.section)
 
     def _folder(self, batch_id: int) -> str:
         span = self._span(batch_id)
         return f"{self.path}/batches/{span}-{batch_id // span % (2 * self.fan_in)}"
 
     def _batches(self) -> list[int]:
+        """The stored batches that no later one has absorbed, newest first."""
+        markers = files.matching_names(self.spark, f"{self.path}/batches/*/{_MARKER}*")
         live = []
-        for batch_id in reversed(super()._batches()):
+        for batch_id in sorted((int(name.removeprefix(_MARKER)) for name in markers), reverse=True):
             if not (live and self._absorbs(live[-1], batch_id)):
                 live.append(batch_id)
         return live
@@ -117,6 +105,42 @@ class UpsertTable(AppendTable):
             span *= self.fan_in
         return span
 
-    def _newest(self, versions: DataFrame) -> DataFrame:
+    def _scan(self, batches: Sequence[int], sections: Sequence[int] | None = None) -> DataFrame:
+        folders = [self._folder(batch_id) for batch_id in batches]
+        if sections is not None:
+            wanted = {f"{_SECTION}={section}" for section in sections}
+            folders = [
+                f"{folder}/{name}"
+                for folder in folders
+                for name in wanted.intersection(files.matching_names(self.spark, f"{folder}/*"))
+            ]
+        schema = StructType([*self.schema, StructField(_BATCH, LongType())])
+        return self.spark.read.schema(schema).parquet(*folders, recursiveFileLookup=True)
+
+
+@dataclass(frozen=True)
+class UpsertTable(AppendTable):
+    """A table in which a batch's rows replace all earlier rows with the same keys.
+
+    A batch stores only its changes. A ``section`` must follow from the keys.
+    """
+
+    keys: Sequence[str]
+
+    def read_matching(self, wanted: DataFrame) -> DataFrame:
+        """The current rows whose keys occur in ``wanted``. Only their sections are opened."""
+        sections = None
+        if self.section is not None:
+            sections = [one for (one,) in wanted.select(self.section).distinct().collect()]
+        versions = self._scan(self._batches(), sections)
+        return self._current(
+            look_up(versions, wanted.select(*self.keys), self.keys, "left_semi")
+        ).select(*self.schema.names)
+
+    def _current(self, versions: DataFrame) -> DataFrame:
         age = F.rank().over(Window.partitionBy(*self.keys).orderBy(F.desc(_BATCH)))
-        return versions.withColumn("_age", age).where(F.col("_age") == 1).select(*self.schema.names)
+        return versions.withColumn("_age", age).where(F.col("_age") == 1).drop("_age")
+
+    def _in_sections(self, content: DataFrame) -> DataFrame:
+        """Keys spread evenly over many sections, and each is written by one task."""
+        return super()._in_sections(content).repartition(_SECTION)

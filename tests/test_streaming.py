@@ -14,7 +14,7 @@ from duebook import schemas
 from duebook.operators import star
 from duebook.queries import streams, streams_sql
 from duebook.streaming import jobs
-from duebook.streaming.sinks import UpsertTable
+from duebook.streaming.sinks import AppendTable, UpsertTable
 from duebook.streaming.sources import landing_stream, replay_table
 from tests.helpers import (
     arrow_table,
@@ -23,6 +23,7 @@ from tests.helpers import (
     raw_records,
     rows,
     run_sql,
+    session_settings,
     sort_rows,
     staged,
     staged_records,
@@ -50,6 +51,10 @@ def run_with_stops(spark, folder, define, schema, deliveries):
     return [spark.createDataFrame(table) for table in tables]
 
 
+def stored_section(spark, folder, section):
+    return spark.read.parquet(f"{folder}/table/batches/*/section={section}")
+
+
 def stopping_after_a_batch(job):
     def write_and_stop(batch, batch_id):
         job.write_batch(batch, batch_id)
@@ -71,6 +76,9 @@ def test_the_clean_feed_follows_feed_order_not_arrival_order(spark, tmp_path):
     before, after = run_with_stops(spark, tmp_path, jobs.clean_feed, schemas.RAW_FEED, deliveries)
     assert rows(before, "transaction_id") == [(2,), (3,)]
     assert rows(after, "transaction_id", "customer_id") == [(3, "C1")]
+    assert rows(jobs.read_clean_feed(spark, f"{tmp_path}/table")) == rows(after)
+    assert rows(stored_section(spark, tmp_path, 0), "feed_seq") == [(3,), (5,)]
+    assert rows(stored_section(spark, tmp_path, 1), "feed_seq", "customer_id") == [(2, None)]
 
 
 def test_the_clean_feed_stores_no_repeats_and_lets_each_earlier_record_displace(spark, tmp_path):
@@ -80,8 +88,7 @@ def test_the_clean_feed_stores_no_repeats_and_lets_each_earlier_record_displace(
     deliveries = [[third], [second, fourth], [first]]
     tables = run_with_stops(spark, tmp_path, jobs.clean_feed, schemas.RAW_FEED, deliveries)
     assert [rows(table, "customer_id") for table in tables] == [[("C3",)], [("C2",)], [("C1",)]]
-    stored = spark.read.parquet(f"{tmp_path}/table/batches/*")
-    assert rows(stored, "feed_seq") == [(1,), (2,), (3,)]
+    assert rows(stored_section(spark, tmp_path, 0), "feed_seq") == [(1,), (2,), (3,)]
 
 
 def test_feed_quality_counts_each_record_once(spark, tmp_path):
@@ -124,7 +131,7 @@ def test_a_late_row_adds_to_a_policy_but_does_not_overwrite_it(spark, tmp_path):
     assert rows(state) == [("P1", 2, date(2023, 1, 15), "C1", None, "Paid", "LOW", 2, Decimal(100))]
 
 
-def test_a_fact_alerts_once_however_often_it_comes(spark, tmp_path):
+def test_a_fact_alerts_once_and_only_alerts_are_remembered(spark, tmp_path, any_size):
     lapsed = {"policy_status": "Lapsed"}
     versions = staged(spark, lapsed, {**lapsed, "customer_id": "C2"}, {"policy_id": "P2"})
     policies = star.dim_policy(versions)
@@ -138,6 +145,7 @@ def test_a_fact_alerts_once_however_often_it_comes(spark, tmp_path):
     deliveries = [[fact("P1", "5")] * 2 + [fact("P2", "5")], [fact("P1", "5"), fact("P1", "6")]]
     *_, alerts = run_with_stops(spark, tmp_path, define, schemas.FACT, deliveries)
     assert rows(alerts, "policy_id", "premium_amount") == [("P1", 5), ("P1", 6)]
+    assert spark.read.format("statestore").load(f"{tmp_path}/table/checkpoint").count() == 2
 
 
 def test_a_late_payment_merges_the_cases_it_bridges(spark, tmp_path):
@@ -150,6 +158,26 @@ def test_a_late_payment_merges_the_cases_it_bridges(spark, tmp_path):
     assert rows(after) == [("C1", day[0], day[2], 3, 300), ("C1", day[3], day[3], 1, 100)]
 
 
+def test_a_batch_of_cases_opens_only_its_own_customers_bucket(spark, tmp_path):
+    payments = staged_records(*({**OVERDUE, "customer_id": f"C{n}"} for n in range(100)))
+    run_with_stops(spark, tmp_path, jobs.overdue_cases, schemas.TRANSACTION, [payments])
+    arrivals = landing_stream(spark, f"{tmp_path}/landing", schemas.TRANSACTION)
+    with session_settings(spark, {"spark.sql.shuffle.partitions": 3}):
+        table = jobs.overdue_cases(arrivals, f"{tmp_path}/table").table
+    known = table.read_matching(staged(spark, {"customer_id": "C7"}))
+    assert rows(known, "customer_id") == [("C7",)]
+    assert (len(known.inputFiles()), len(table.read().inputFiles())) == (1, 8)
+
+
+def test_an_append_table_keeps_all_rows_in_few_folders(spark, tmp_path):
+    table = AppendTable(spark, str(tmp_path), spark.range(0).schema, fan_in=4)
+    for batch_id in range(50):
+        table.write_batch(spark.range(batch_id, batch_id + 1, numPartitions=1), batch_id)
+    assert rows(table.read()) == [(number,) for number in range(50)]
+    spans = Counter(folder.name.partition("-")[0] for folder in (tmp_path / "batches").iterdir())
+    assert spans == {"1": 6, "4": 6, "16": 3}
+
+
 def test_an_upsert_table_stays_right_and_bounded_as_batches_are_absorbed(spark, tmp_path):
     schema = frame(spark, "key string, value long", []).schema
     table = UpsertTable(spark, str(tmp_path), schema, ["key"], fan_in=2)
