@@ -17,6 +17,8 @@ from duebook.operators.skew import look_up
 from duebook.sources.sizes import is_small, measured
 
 _FACT_VALUES = ("transaction_id", "date_key", "premium_amount")
+_DATES = ("transaction_date", *schemas.DATE.names)
+_UNDATED = [name for name in schemas.MART.names if name not in _DATES]
 
 
 def staging(extract: DataFrame) -> DataFrame:
@@ -110,8 +112,15 @@ def mart_rows(mart: Mart) -> DataFrame:
 
 
 def high_priority_rows(mart: Mart) -> DataFrame:
-    """The mart's rows of HIGH priority. A star schema is cut down to them before it is joined."""
+    """The mart's rows of HIGH priority, without their dates.
+
+    In a star schema the lapsed policies are joined first, so only their facts meet the customers.
+    """
     if isinstance(mart, StarSchema):
-        lapsed = measured(mart.policies.where(is_lapsed()), "lapsed-policies")
-        mart = replace(mart.where(is_overdue()), policies=lapsed)
-    return mart_rows(mart).where(F.col("payment_priority") == schemas.HIGH)
+        lookups = mart.lookups()
+        lapsed = measured(lookups["policy_key"].where(is_lapsed()), "lapsed-policies")
+        overdue = mart.where(is_overdue()).keyed_facts().drop("date_key")
+        urgent = look_up(overdue, lapsed, "policy_key", "inner")
+        rows = look_up(urgent, lookups["customer_key"], "customer_key", keys_from=overdue)
+        return rows.withColumn("payment_priority", payment_priority()).select(*_UNDATED)
+    return mart.where(F.col("payment_priority") == schemas.HIGH).select(*_UNDATED)

@@ -7,6 +7,8 @@ from typing import TypeVar
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
+from duebook.sources.scratch import shared_folder
+
 Result = TypeVar("Result")
 
 MAX_CONCURRENT_ACTIONS = 8
@@ -31,11 +33,16 @@ SETTINGS = {
 def build_session(
     master: str | None = None, settings: Mapping[str, str] | None = None
 ) -> SparkSession:
-    """A session with the recommended settings; ``master`` defaults to that of spark-submit."""
+    """A session with the recommended settings; ``master`` defaults to that of spark-submit.
+
+    A cluster without a shared folder is refused now, and not hours into a job.
+    """
     builder = SparkSession.builder.appName("duebook").config(map={**SETTINGS, **(settings or {})})
     if master:
         builder = builder.master(master)
-    return builder.getOrCreate()
+    spark = builder.getOrCreate()
+    shared_folder(spark)
+    return spark
 
 
 def run_concurrently(spark: SparkSession, actions: Iterable[Callable[[], Result]]) -> list[Result]:

@@ -7,10 +7,11 @@ from collections.abc import Callable, Iterable, Mapping
 from contextlib import contextmanager
 from datetime import date, datetime, timezone
 from decimal import Decimal
+from unittest import mock
 
 import duckdb
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -113,6 +114,20 @@ def plan_of(result: DataFrame) -> str:
     return result._jdf.queryExecution().executedPlan().toString()
 
 
+@contextmanager
+def written_plans():
+    """Gather the physical plan of everything that is written meanwhile, from any thread."""
+    plans, start_writing = [], DataFrameWriter.__init__
+
+    def note_plan(writer, written):
+        # Planning a copy leaves alone the observations that the write is to fill.
+        plans.append(plan_of(written.select("*")))
+        start_writing(writer, written)
+
+    with mock.patch.object(DataFrameWriter, "__init__", note_plan):
+        yield plans
+
+
 def statement_of(query: Callable) -> str | None:
     """The SQL that states a named query's result, if it has a single right one."""
     return getattr(importlib.import_module(f"{query.__module__}_sql"), query.__name__.upper(), None)

@@ -16,12 +16,14 @@ from tests.helpers import (
     run_sql,
     session_settings,
     statement_of,
+    written_plans,
 )
 
 QUERIES = named_queries()
 CONCURRENT_QUERIES = 6
+SLOW_STEPS = "CartesianProduct|NestedLoop|EvalPython|InPandas|InArrow"
 
-pytestmark = pytest.mark.parametrize("name", QUERIES)
+each_query = pytest.mark.parametrize("name", QUERIES)
 
 
 @dataclass(frozen=True)
@@ -40,10 +42,16 @@ class Run:
 
 
 @pytest.fixture(scope="module")
-def run_all(spark, request):
+def plans_written():
+    with written_plans() as plans:
+        yield plans
+
+
+@pytest.fixture(scope="module")
+def run_all(spark, request, plans_written):
     """Run the selected queries side by side. Each one's failure is raised in its own test."""
     tests = (item for item in request.session.items if item.module is request.module)
-    names = dict.fromkeys(item.callspec.params["name"] for item in tests)
+    names = dict.fromkeys(item.callspec.params["name"] for item in tests if hasattr(item, "callspec"))
 
     def run(name, data_dir):
         result, statement = QUERIES[name](spark, data_dir), statement_of(QUERIES[name])
@@ -51,7 +59,7 @@ def run_all(spark, request):
 
     def run_selected(data_dir):
         with ThreadPoolExecutor(CONCURRENT_QUERIES) as pool:
-            return {name: pool.submit(run, name, data_dir) for name in names}
+            return {name: pool.submit(run, name, data_dir) for name in names or QUERIES}
 
     return run_selected
 
@@ -72,19 +80,29 @@ def empty_runs(run_all, tmp_path_factory):
     return run_all(write_tables(tmp_path_factory.mktemp("empty"), {}))
 
 
+@each_query
 def test_sample_tables(sample_runs, name):
     assert sample_runs[name].result().check().num_rows > 0
 
 
+@each_query
 def test_awkward_tables_on_the_paths_for_large_data(awkward_runs, name):
     assert awkward_runs[name].result().check().num_rows > 0
 
 
+@each_query
 def test_empty_tables(empty_runs, name):
     empty_runs[name].result().check()
 
 
+@each_query
 def test_no_result_needs_a_cross_join_or_a_python_worker(sample_runs, awkward_runs, name):
     for runs in (sample_runs, awkward_runs):
-        plan = runs[name].result().plan
-        assert not re.search("CartesianProduct|NestedLoop|EvalPython|InPandas|InArrow", plan)
+        assert not re.search(SLOW_STEPS, runs[name].result().plan)
+
+
+def test_nothing_stored_needs_a_cross_join_or_a_python_worker(
+    sample_runs, awkward_runs, plans_written
+):
+    assert any("Join" in plan for plan in plans_written)
+    assert not [plan for plan in plans_written if re.search(SLOW_STEPS, plan)]

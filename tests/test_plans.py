@@ -1,13 +1,19 @@
 """The plans that matter on large tables: what is read, what is pushed down and what is shuffled."""
 
 import re
+from pathlib import Path
+from unittest import mock
 
 import pytest
 
-from duebook.operators import cleaning, feed_profile, quality, reports, skew, star
+from duebook import session
+from duebook.models import overdue_risk
+from duebook.operators import cleaning, feed_profile, quality, reconciliation, reports, skew, star
+from duebook.operators.components import connected_components
+from duebook.queries.models import RISK_CUTOFF
 from duebook.sources import scratch, sizes
-from duebook.sources.tables import RAW_FEED, read_star
-from tests.helpers import plan_of, session_settings
+from duebook.sources.tables import RAW_FEED, STAGED, read_star
+from tests.helpers import plan_of, session_settings, written_plans
 
 
 @pytest.fixture
@@ -31,7 +37,7 @@ def fact_scan(spark, result):
     return scan
 
 
-def test_cleaning_and_both_profiles_share_one_scan_and_one_shuffle(raw):
+def test_cleaning_and_the_raw_profile_share_one_scan_and_one_shuffle(raw):
     profiled = feed_profile.profiled_first_records(raw)
     assert plan_of(profiled).count("FileScan") == 1
     assert shuffle_keys(profiled) == ["transaction_id"]
@@ -79,6 +85,53 @@ def test_only_dimensions_within_the_size_limit_are_broadcast(spark, stored_star)
     assert re.findall(r"BroadcastHashJoin \[(\w+)", plan) == ["date_key"]
 
 
+def test_only_the_facts_of_lapsed_policies_go_on_to_the_customers(stored_star, as_if_large):
+    plan = plan_of(reports.high_priority_transactions(stored_star))
+    last_first = re.findall(r"SortMergeJoin \[(\w+).*?\], (Inner|LeftOuter)", plan)
+    assert last_first == [("customer_key", "LeftOuter"), ("policy_key", "Inner")]
+    assert "date_key" not in plan
+
+
+def test_differences_are_sought_only_among_the_ids_of_the_shared_period(
+    spark, data_root, stored_star, any_size
+):
+    staged = STAGED.read(spark, f"{data_root}/sf0.1")
+    with session_settings(spark, {"spark.sql.maxMetadataStringLength": 10_000}):
+        with written_plans() as plans:
+            plan = plan_of(reconciliation.staging_fact_differences(staged, stored_star.facts))
+    for day in ("transaction_date", "date_key"):
+        assert f"GreaterThanOrEqual({day}," in plans[0] and f"LessThanOrEqual({day}," in plans[0]
+    assert plan.count("GreaterThanOrEqual(transaction_id,") >= 2 and "FullOuter" not in plan
+
+
+def test_overdue_risk_works_out_the_policies_histories_once(spark, data_root, as_if_large):
+    with written_plans() as plans:
+        scored = overdue_risk.fit_and_score(STAGED.read(spark, f"{data_root}/sf0.001"), RISK_CUTOFF)
+    assert sum("Window" in plan for plan in [*plans, plan_of(scored)]) == 1
+
+
+def test_finished_intermediate_tables_are_freed_and_no_others(spark, tmp_path):
+    def edge_folders():
+        return set(Path(spark.conf.get(scratch.SHARED_FOLDER_SETTING)).glob("duebook-edges-*"))
+
+    before = edge_folders()
+    components = connected_components(spark.range(40).selectExpr("id", "id + 1 AS next"))
+    assert edge_folders() == before and components.select("component").distinct().count() == 1
+
+    spark.range(3).write.parquet(f"{tmp_path}/own")
+    scratch.release(own := spark.read.parquet(f"{tmp_path}/own"))
+    assert own.count() == 3
+
+
+def test_a_cluster_without_a_shared_folder_is_refused_at_the_start():
+    cluster = mock.Mock()
+    cluster.conf.get.return_value = cluster.sparkContext.getCheckpointDir.return_value = None
+    cluster.sparkContext.master = "yarn"
+    with mock.patch("pyspark.sql.SparkSession.Builder.getOrCreate", return_value=cluster):
+        with pytest.raises(RuntimeError, match=scratch.SHARED_FOLDER_SETTING):
+            session.build_session()
+
+
 def test_intermediate_tables_are_written_to_the_shared_folder(spark):
     (part,) = scratch.materialize(spark.range(3, numPartitions=1), "numbers").inputFiles()
     assert spark.conf.get(scratch.SHARED_FOLDER_SETTING) in part
