@@ -28,8 +28,8 @@ def running(values: Column, combine: Callable[[Column, Column], Column]) -> Colu
     return bind(values, scan)
 
 
-def sum_of(values: Column, term: Callable[[Column], Column]) -> Column:
-    """The sum of a term over an array, as a double."""
+def sum_of(values: Column, term: Callable[[Column], Column] = lambda value: value) -> Column:
+    """The sum of an array's elements, or of a term of each, as a double."""
     return F.aggregate(values, F.lit(0.0), lambda total, value: total + term(value.cast("double")))
 
 

@@ -14,7 +14,7 @@ from string import ascii_lowercase, ascii_uppercase, digits
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from duebook.llm.arrays import bind, characters, multiplicities, sum_of
+from duebook.llm.arrays import bind, characters, sum_of
 
 # The alphabets of the encodings, smallest first.
 ALPHABETS = {
@@ -28,6 +28,8 @@ ALPHABETS = {
     "base64url": ascii_uppercase + ascii_lowercase + digits + "-_",
 }
 TESTS = ("symbols", "classes", "runs", "serial")
+# A token is taken apart this many characters at a time, so an embedded file needs little memory.
+CHARACTERS_AT_ONCE = 4096
 
 _NUMBER_OR_WORDS = r"^(?:[^A-Za-z]+|[^a-z0-9]+|[A-Z]?[^A-Z0-9]+)$"
 _CLASSES = ("[a-z]", "[A-Z]", "[^a-zA-Z]")
@@ -46,41 +48,47 @@ def infer_encoding(token: Column) -> Column:
 
 
 def battery(token: Column, encoding: Column) -> Column:
-    """A struct with the p-value of each of the ``TESTS``, for a token of at least four characters."""
-    alphabet = _by_encoding(encoding, ALPHABETS)
-    length = F.length(token).cast("double")
-    ranks = F.transform(characters(token), lambda character: F.instr(alphabet, character))
-    class_counts = F.array(*(F.regexp_count(token, F.lit(members)) for members in _CLASSES))
+    """A struct with the p-value of each of the ``TESTS``, for a token of four or more characters."""
+    alphabet, length = _by_encoding(encoding, ALPHABETS), F.octet_length(token)
+    tallies = F.struct(
+        alphabet.alias("alphabet"),
+        length.cast("double").alias("n"),
+        F.transform(
+            characters(alphabet), lambda symbol: length - F.octet_length(F.replace(token, symbol))
+        ).alias("symbols"),
+        F.array(*(F.regexp_count(token, F.lit(members)) for members in _CLASSES)).alias("classes"),
+    )
 
     def run_tests(seen: Column) -> Column:
         p_values = (
-            _symbol_uniformity(seen["ranks"], length, F.length(alphabet)),
-            _class_uniformity(seen["class_counts"], length, encoding),
-            _runs(token, seen["class_counts"], length),
-            _serial_correlation(seen["ranks"], length),
+            _symbol_uniformity(seen["symbols"], seen["n"]),
+            _class_uniformity(seen["classes"], seen["n"], encoding),
+            _runs(token, seen["classes"], seen["n"]),
+            _serial_correlation(token, seen["alphabet"], seen["symbols"], seen["n"]),
         )
         return F.struct(*(p_value.alias(name) for name, p_value in zip(TESTS, p_values)))
 
-    return bind(F.struct(ranks.alias("ranks"), class_counts.alias("class_counts")), run_tests)
+    return bind(tallies, run_tests)
 
 
 def combined_p_value(token: Column, encoding: Column) -> Column:
     """The p-value of the whole battery, by Fisher's method."""
-    surprise = bind(
-        battery(token, encoding),
-        lambda p_values: -reduce(add, (F.log(F.greatest(p_values[t], F.lit(1e-30))) for t in TESTS)),
-    )
+
+    def total_surprise(p_values: Column) -> Column:
+        return -reduce(add, (F.log(F.greatest(p_values[test], F.lit(1e-30))) for test in TESTS))
+
+    surprise = bind(battery(token, encoding), total_surprise)
     return bind(surprise, lambda x: F.least(F.exp(-x) * (1 + x + x**2 / 2 + x**3 / 6), F.lit(1.0)))
 
 
-def _symbol_uniformity(ranks: Column, n: Column, alphabet_size: Column) -> Column:
+def _symbol_uniformity(symbol_counts: Column, n: Column) -> Column:
     """Pearson's test on the counts of the symbols.
 
     Its statistic is linear in the number of equal pairs. Most cells of a short token are empty, so
     the degrees of freedom are fitted to the exact first three moments of that number.
     """
-    chance, pairs = 1 / alphabet_size, n * (n - 1) / 2
-    equal_pairs = sum_of(multiplicities(ranks), lambda count: count * (count - 1) / 2)
+    chance, pairs = 1 / F.size(symbol_counts), n * (n - 1) / 2
+    equal_pairs = sum_of(symbol_counts, lambda count: count * (count - 1) / 2)
     variance = pairs * chance * (1 - chance)
     scale = (1 - 2 * chance + 2 * (n - 2) * chance) / 4
     degrees = variance / (2 * scale**2)
@@ -94,11 +102,11 @@ def _class_uniformity(class_counts: Column, n: Column, encoding: Column) -> Colu
         for name, alphabet in ALPHABETS.items()
     }
 
+    def misfit(seen: Column, share: Column) -> Column:
+        return F.when(share > 0, (seen - n * share) ** 2 / (n * share)).otherwise(0.0)
+
     def test(shares: Column) -> Column:
-        cells = F.zip_with(
-            class_counts, shares, lambda seen, share: F.try_divide((seen - n * share) ** 2, n * share)
-        )
-        statistic = sum_of(cells, lambda cell: F.coalesce(cell, F.lit(0.0)))
+        statistic = sum_of(F.zip_with(class_counts, shares, misfit))
         return _chi_squared_tail(statistic, F.size(F.array_remove(shares, 0.0)) - 1)
 
     return bind(_by_encoding(encoding, class_shares), test)
@@ -117,13 +125,28 @@ def _runs(token: Column, class_counts: Column, n: Column) -> Column:
     return 2 * _normal_tail(bind(sum_of(class_counts, lambda count: count**2), deviations))
 
 
-def _serial_correlation(ranks: Column, n: Column) -> Column:
-    """The test on the circular correlation between each symbol and the next."""
-    products = F.transform(ranks, lambda rank, i: rank * F.get(ranks, (i + 1) % F.size(ranks)))
-    lagged, squares = sum_of(products, lambda x: x), sum_of(ranks, lambda x: x * x)
+def _serial_correlation(token: Column, alphabet: Column, counts: Column, n: Column) -> Column:
+    """The test on the circular correlation between each symbol's rank and that of the next."""
+
+    def neighbour_products(ranks: Column) -> Column:
+        following = F.slice(ranks, 2, CHARACTERS_AT_ONCE)
+        return sum_of(F.transform(following, lambda rank, i: rank * ranks[i]))
+
+    def all_products(ring: Column) -> Column:
+        def products_from(start: Column) -> Column:
+            stretch = F.substring(ring, start.cast("int"), CHARACTERS_AT_ONCE + 1).cast("string")
+            ranks = F.transform(characters(stretch), lambda symbol: F.instr(alphabet, symbol))
+            return bind(ranks, neighbour_products)
+
+        return sum_of(F.sequence(F.lit(1), n.cast("int"), F.lit(CHARACTERS_AT_ONCE)), products_from)
+
+    def rank_moment(power: int) -> Column:
+        return sum_of(F.transform(counts, lambda count, i: count * (i + 1) ** power))
+
+    lagged = bind(F.concat(token, F.substring(token, 1, 1)).cast("binary"), all_products)
     correlation = bind(
-        sum_of(ranks, lambda x: x) ** 2,
-        lambda squared_sum: F.try_divide(n * lagged - squared_sum, n * squares - squared_sum),
+        rank_moment(1) ** 2,
+        lambda centring: F.try_divide(n * lagged - centring, n * rank_moment(2) - centring),
     )
     deviation = n / ((n - 1) * F.sqrt(n - 2))
     return 2 * _normal_tail(F.abs(F.coalesce(correlation, F.lit(1.0)) + 1 / (n - 1)) / deviation)

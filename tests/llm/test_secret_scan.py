@@ -1,6 +1,7 @@
 """Patterns against Python's own matching, and the test battery. Every key here is made up."""
 
 import hashlib
+import math
 import random
 import re
 
@@ -104,6 +105,16 @@ def test_each_test_is_fair_to_random_keys_and_catches_its_own_defect(spark):
         assert 0.01 < np.mean([row[place] < 0.05 for row in p_values[len(defects) :]]) < 0.08, name
 
 
+def test_the_serial_test_sees_every_neighbour_in_a_very_long_token(spark):
+    (token,) = keys("base64", 2 * randomness.CHARACTERS_AT_ONCE + 1, 1)
+    ranks, n = [ALPHABETS["base64"].index(symbol) for symbol in token], len(token)
+    mean, variance = -1 / (n - 1), n**2 / ((n - 1) ** 2 * (n - 2))
+    deviations = abs(np.corrcoef(ranks, np.roll(ranks, 1))[0, 1] - mean) / math.sqrt(variance)
+    p_values = randomness.battery(F.lit(token), F.lit("base64"))
+    ((serial,),) = rows(spark.range(1).select(p_values["serial"]))
+    assert serial == pytest.approx(math.erfc(deviations / math.sqrt(2)), abs=1e-5)
+
+
 def test_many_lookalikes_raise_the_threshold_of_their_own_length_only(spark):
     names = [prose(seed, 8).title().replace(" ", "")[:20] for seed in range(1500)]
     long_keys = keys("base62", 70, 30)
