@@ -103,11 +103,15 @@ class ByteNetwork(NamedTuple):
 def fit(
     texts: pa.Array, labels: np.ndarray, filters_per_width: int, steps: int, seed: int = 0
 ) -> ByteNetwork:
-    """Train by Adam on the windows of non-empty texts, drawing each class equally often."""
+    """Train by Adam on the windows of non-empty texts.
+
+    Classes are drawn by the square root of their size: a small one is learned, but a single
+    mislabelled text does not weigh as much as a whole language.
+    """
     random = np.random.default_rng(seed)
     owners, symbols = map(np.concatenate, zip(*windows(texts)))
     window_labels = labels[owners]
-    chance = 1 / np.bincount(window_labels)[window_labels]
+    chance = np.bincount(window_labels)[window_labels] ** -0.5
     batches = random.choice(len(symbols), (steps, 2 * BATCH_WINDOWS), p=chance / chance.sum())
 
     network = _untrained(filters_per_width * len(FILTER_WIDTHS), labels.max() + 1, random)

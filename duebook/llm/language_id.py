@@ -1,5 +1,6 @@
 """Identifying the language of whole texts with a byte convolutional network."""
 
+from collections import Counter
 from dataclasses import dataclass
 
 import numpy as np
@@ -13,6 +14,8 @@ from duebook.llm.workers import in_batches, utf8
 UNDETERMINED = "und"
 EXCERPT_CHARACTERS = 1024
 
+_DRAWS = 2**48
+
 
 @dataclass(frozen=True)
 class LanguageModel:
@@ -92,22 +95,30 @@ def _has_letter(column: str) -> Column:
 def _sample(labelled: DataFrame, max_examples: int) -> pa.Table:
     """Excerpts of the distinct texts with the lowest hashes in each language, in a fixed order.
 
-    Each task passes on only its own lowest. A cut-off on the hash, from a count of the labels,
-    keeps what all tasks pass on together near the size of the sample however many they are.
+    A cut-off on the hash, from a count of the labels, keeps what is shuffled near the size of the
+    sample. It is widened for as long as copies leave a language short of its quota.
     """
     sizes = labelled.groupBy("lang").count().orderBy(F.desc("count"), "lang")
     sizes = sizes.limit(max_examples).toArrow()
     quota = max_examples // max(sizes.num_rows, 1)
-    oversampling, resolution = 4, 2**48
-
-    draw = F.pmod(F.xxhash64("text"), F.lit(resolution))
+    counted = labelled.join(F.broadcast(labelled.sparkSession.createDataFrame(sizes)), "lang")
+    drawn_rows = 4 * quota
+    while True:
+        examples = _lowest_draws(counted, drawn_rows, quota)
+        found = Counter(examples["lang"].to_pylist())
+        cut_off = (size["lang"] for size in sizes.to_pylist() if size["count"] > drawn_rows)
+        if all(found[lang] == quota for lang in cut_off):
+            return examples
+        drawn_rows *= 32
+
+
+def _lowest_draws(counted: DataFrame, drawn_rows: int, quota: int) -> pa.Table:
     room = F.greatest(F.length("text") - EXCERPT_CHARACTERS, F.lit(0)) + 1
     excerpt = F.substring("text", F.col("draw") % room + 1, EXCERPT_CHARACTERS)
     place = F.row_number().over(Window.partitionBy("lang").orderBy("draw", "excerpt"))
     return (
-        labelled.join(F.broadcast(labelled.sparkSession.createDataFrame(sizes)), "lang")
-        .withColumn("draw", draw)
-        .where(F.col("draw") / resolution * F.col("count") <= oversampling * quota)
+        counted.withColumn("draw", F.pmod(F.xxhash64("text"), F.lit(_DRAWS)))
+        .where(F.col("draw") / _DRAWS * F.col("count") <= drawn_rows)
         .where(_has_letter("text"))
         .select("lang", "draw", utf8(excerpt).alias("excerpt"))
         .distinct()

@@ -83,10 +83,10 @@ def test_without_labels_every_text_is_undetermined(odd_docs, no_docs, model):
     assert language_id.identify(no_docs, model).collect() == []
 
 
-def test_the_order_of_rows_does_not_change_a_model_from_a_bounded_sample(spark):
+def test_neither_order_nor_copies_change_a_model_from_a_bounded_sample(spark):
     one, other = (
         language_id.train(documents(spark, records, partitions), max_examples=9, steps=5)
-        for records, partitions in ((LABELLED, 1), (LABELLED[::-1], 5))
+        for records, partitions in ((LABELLED, 1), (LABELLED[::-1] + LABELLED[:1] * 2000, 5))
     )
     assert same_weights(one, other)
 
