@@ -13,7 +13,7 @@ from duebook.functions.csv_fields import has_odd_quotes, line_content, split_fie
 from duebook.operators.deliveries import LINE_ORDER, file_layouts
 from duebook.operators.ordered import OrderedGroups
 from duebook.operators.skew import look_up
-from duebook.sources.scratch import materialize, materialize_counted, release
+from duebook.sources.scratch import materialize, materialize_counted, materialize_outcome, release
 from duebook.sources.sizes import measured
 
 _SPAN = ["file_id", "first_line"]
@@ -35,20 +35,22 @@ def join_broken_records(lines: DataFrame) -> DataFrame:
         release(odd)
         return lines
 
+    joined = materialize_outcome(lambda: _lines_to_join(lines, odd), "joined-lines")
+    release(odd)
+    in_order = F.sort_array(F.collect_list(F.struct("line_no", "line_text")))["line_text"]
+    records = joined.groupBy(*_SPAN).agg(F.array_join(in_order, "\n"))
+    others = look_up(lines, joined.select(*LINE_ORDER), LINE_ORDER, "left_anti")
+    return others.unionByName(records.toDF(*LINE_ORDER, "line_text"))
+
+
+def _lines_to_join(lines: DataFrame, odd: DataFrame) -> DataFrame:
     numbers = materialize(_line_numbers(_spans(odd)), "span-numbers")
     spanned = look_up(lines, numbers, LINE_ORDER, "inner", spread_by=["line_no"])
     parts = materialize(spanned, "span-lines")
     sound = materialize(_sound_spans(parts, file_layouts(lines)), "sound-spans")
     # A line cannot both end one record and begin the next; the earlier record has it.
     ends = sound.select("file_id", F.col("last_line").alias("first_line"))
-    chosen = sound.join(ends, _SPAN, "left_anti").select(*_SPAN)
-    joined = materialize(look_up(parts, chosen, _SPAN, "left_semi"), "joined-lines")
-    release(odd, numbers, parts, sound)
-
-    in_order = F.sort_array(F.collect_list(F.struct("line_no", "line_text")))["line_text"]
-    records = joined.groupBy(*_SPAN).agg(F.array_join(in_order, "\n"))
-    others = look_up(lines, joined.select(*LINE_ORDER), LINE_ORDER, "left_anti")
-    return others.unionByName(records.toDF(*LINE_ORDER, "line_text"))
+    return look_up(parts, sound.join(ends, _SPAN, "left_anti"), _SPAN, "left_semi")
 
 
 def _spans(odd: DataFrame) -> DataFrame:
@@ -80,11 +82,12 @@ def _sound_spans(parts: DataFrame, layouts: DataFrame) -> DataFrame:
     )
     commas = F.array_size(split_fields(line_content(completed))) - 1
     stands_alone = F.array_size(split_fields(line_content(text))).eqNullSafe(width)
+    fits = commas.isNotNull() & ~stands_alone
     widths = measured(layouts.select("file_id", "width"), "file-widths")
     return (
         look_up(parts, widths, "file_id", "inner", spread_by=["line_no"])
         .groupBy(*_SPAN, "last_line", "width")
-        .agg(F.every(commas.isNotNull() & ~stands_alone).alias("fits"), F.sum(commas).alias("commas"))
+        .agg(F.every(fits).alias("fits"), F.sum(commas).alias("commas"))
         .where(F.col("fits") & (F.col("commas") + 1 == width))
         .select(*_SPAN, "last_line")
     )

@@ -7,10 +7,13 @@ decides where rows are processed, never which rows come out.
 
 import logging
 from collections.abc import Sequence
+from dataclasses import dataclass
+from functools import cached_property
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from duebook.sources.scratch import materialize
 from duebook.sources.sizes import is_small
 
 log = logging.getLogger(__name__)
@@ -39,15 +42,29 @@ def bounded_slice_sample(rows: DataFrame) -> tuple[DataFrame, int]:
     return slice_sample(rows, min_slice_rows=rows.count() // MAX_SLICES + 1)
 
 
-def hot_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame | None:
+@dataclass(frozen=True)
+class KeySample:
+    """A ``slice_sample`` that several joins share. It is drawn when the first of them needs it."""
+
+    rows: DataFrame
+
+    @cached_property
+    def drawn(self) -> tuple[DataFrame, int]:
+        """The stored sample, and how many of its rows stand for one slice."""
+        sample, per_slice = slice_sample(self.rows)
+        return materialize(sample, "key-sample"), per_slice
+
+
+def hot_keys(source: DataFrame | KeySample, keys: Sequence[str]) -> DataFrame | None:
     """The keys that need several slices and how many each needs, or None if there is no such key.
 
     Only the heaviest ``MAX_SLICES`` keys are listed; any other holds too small a share to matter.
     The list is fixed here, so that both sides of a join and every retried task see the same one.
     """
+    rows = source.rows if isinstance(source, KeySample) else source
     if is_small(rows):
         return None
-    sample, per_slice = slice_sample(rows.select(*keys))
+    sample, per_slice = slice_sample(rows.select(*keys)) if source is rows else source.drawn
     slices = F.least(F.ceil(F.count("*") / per_slice), F.lit(MAX_SLICES))
     hot = (
         sample.groupBy(*keys)
@@ -68,7 +85,7 @@ def look_up(
     on: str | Sequence[str],
     how: str = "left",
     *,
-    keys_from: DataFrame | None = None,
+    keys_from: DataFrame | KeySample | None = None,
     spread_by: Sequence[str] | None = None,
 ) -> DataFrame:
     """Join many rows to a lookup table on columns of the same name, whatever their sizes and skew.

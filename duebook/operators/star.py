@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from duebook import schemas
 from duebook.functions.dates import calendar_parts
 from duebook.functions.payments import is_lapsed, is_overdue, payment_priority
-from duebook.operators.skew import look_up
+from duebook.operators.skew import KeySample, look_up
 from duebook.sources.sizes import is_small, measured
 
 _FACT_VALUES = ("transaction_id", "date_key", "premium_amount")
@@ -98,11 +98,11 @@ Mart = DataFrame | StarSchema
 
 def payment_mart(star: StarSchema) -> DataFrame:
     """One row per fact and combination of matching dimension rows, with its collection priority."""
-    rows = facts = star.keyed_facts()
-    lookups = star.lookups()
+    rows, lookups = star.keyed_facts(), star.lookups()
+    sample = KeySample(rows.select(*lookups))
     # Every join widens the rows, so those that need a shuffle go first, and of them the narrowest.
     for key in sorted(lookups, key=lambda key: (is_small(lookups[key]), len(lookups[key].columns))):
-        rows = look_up(rows, lookups[key], key, keys_from=facts, spread_by=_FACT_VALUES)
+        rows = look_up(rows, lookups[key], key, keys_from=sample, spread_by=_FACT_VALUES)
     return rows.withColumn("payment_priority", payment_priority()).select(*schemas.MART.names)
 
 

@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame
 from duebook.operators import dashboard, quality, reconciliation, reports
 from duebook.operators.star import Mart, StarSchema
 from duebook.sources.results import write_result, write_results
-from duebook.sources.scratch import materialize
+from duebook.sources.scratch import freeing_scratch, materialize
 from duebook.sources.sizes import gathered_if_tiny
 
 # These only add rows up, so one summary of the mart serves them all.
@@ -40,6 +40,7 @@ def stored_summary(mart: DataFrame) -> DataFrame:
     return gathered_if_tiny(materialize(reports.report_summary(mart), "mart-summary"))
 
 
+@freeing_scratch()
 def run_quality_checks(
     staged: DataFrame, star: StarSchema, mart: Mart, output: str
 ) -> dict[str, DataFrame]:
@@ -48,6 +49,7 @@ def run_quality_checks(
     return findings | write_results({"scorecard": quality.scorecard(findings)}, output)
 
 
+@freeing_scratch()
 def run_analyses(
     staged: DataFrame, facts: DataFrame, mart: DataFrame, output: str
 ) -> dict[str, DataFrame]:
@@ -61,6 +63,7 @@ def run_analyses(
     return write_results(results, output)
 
 
+@freeing_scratch()
 def refresh_dashboard(mart: Mart, output: str) -> DataFrame:
     """Replace ``dashboard_extract`` in ``output`` and return it."""
     return write_result(dashboard.dashboard_extract(mart), f"{output}/dashboard_extract")

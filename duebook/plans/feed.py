@@ -11,6 +11,7 @@ from duebook.operators import cleaning, deliveries, feed_audit, feed_profile
 from duebook.session import run_concurrently
 from duebook.sources import csv_files
 from duebook.sources.results import write_result, write_results
+from duebook.sources.scratch import freeing_scratch
 
 log = logging.getLogger(__name__)
 
@@ -39,7 +40,7 @@ def clean_feed(
 
     Replaces ``raw_quality_report``, ``clean_csv`` and ``clean_quality_report`` in ``output``. The
     feed is read once: its profile is observed as the rows pass to the CSV writer, and Spark counts
-    each task of a writing stage once however often it runs. The clean rows and their ids are counted
+    each task of a writing stage once however often it runs. Clean rows and their ids are counted
     in the stored extract. Null cells are counted at the writer, as CSV stores empty text like them.
     """
     spark, csv_path = raw.sparkSession, f"{output}/clean_csv"
@@ -72,11 +73,13 @@ def accept_files(spark: SparkSession, source: str, output: str) -> DataFrame:
     return records
 
 
+@freeing_scratch()
 def clean_deliveries(spark: SparkSession, source: str, output: str) -> CleanedFeed:
     """Clean the CSV files at ``source``, whatever their columns, quoting and line ends."""
     return clean_feed(accept_files(spark, source, output), output, deliveries.LINE_ORDER)
 
 
+@freeing_scratch()
 def clean_delivered_lines(lines: DataFrame, output: str) -> CleanedFeed:
     """Clean a table of the files' lines. Writes ``rejected_lines`` and what ``clean_feed`` does."""
     records, rejected = deliveries.split_lines(lines)
@@ -90,6 +93,7 @@ def clean_delivered_lines(lines: DataFrame, output: str) -> CleanedFeed:
     return cleaned
 
 
+@freeing_scratch()
 def quarantine(
     raw: DataFrame, output: str, order: Sequence[str] = cleaning.FEED_ORDER
 ) -> DataFrame:

@@ -12,7 +12,7 @@ from duebook.operators import history, star
 from duebook.operators.skew import look_up
 from duebook.plans import build
 from duebook.session import run_concurrently
-from duebook.sources.scratch import materialize, release
+from duebook.sources.scratch import freeing_scratch, materialize
 from duebook.sources.sizes import measured
 from duebook.sources.warehouse import (
     DIM_CUSTOMER,
@@ -25,6 +25,7 @@ from duebook.sources.warehouse import (
 )
 
 
+@freeing_scratch()
 def upsert_facts(warehouse: Warehouse, staged: DataFrame) -> None:
     """Make each staged transaction the only fact with its id, and leave all other facts alone.
 
@@ -44,9 +45,9 @@ def upsert_facts(warehouse: Warehouse, staged: DataFrame) -> None:
 
     kept = _without(warehouse.read(FACT_TRANSACTION, months), matched, key)
     warehouse.rewrite(FACT_TRANSACTION, kept.unionByName(incoming), months)
-    release(matched)
 
 
+@freeing_scratch()
 def upsert_dimensions(warehouse: Warehouse, staged: DataFrame) -> None:
     """Give each staged customer and policy one row, holding its latest attributes."""
     customers, policies = history.latest_dimensions(staged)
@@ -57,6 +58,7 @@ def upsert_dimensions(warehouse: Warehouse, staged: DataFrame) -> None:
     run_concurrently(warehouse.spark, merges)
 
 
+@freeing_scratch()
 def upsert_dates(warehouse: Warehouse, staged: DataFrame) -> None:
     """Add the staged days that the date dimension lacks."""
     _upsert_table(warehouse, DIM_DATE, measured(star.dim_date(staged), "staged-days"))
@@ -69,6 +71,7 @@ def merge_extract(warehouse: Warehouse, extract: DataFrame) -> None:
     run_concurrently(warehouse.spark, [partial(merge, warehouse, staged) for merge in merges])
 
 
+@freeing_scratch()
 def refresh_mart_months(warehouse: Warehouse, extract: DataFrame) -> list[int]:
     """Rebuild the mart's months that an extract covers from that extract alone; return them."""
     source = star.StarSchema.from_staging(star.staging(extract))

@@ -1,6 +1,9 @@
 """Intermediate tables in the cluster's shared checkpoint folder, where lost executors find them."""
 
 import tempfile
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 from pathlib import Path
 from uuid import uuid4
 from weakref import WeakKeyDictionary
@@ -13,6 +16,7 @@ from duebook.sources import files
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
 _folders: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
+_to_free: ContextVar[list[DataFrame]] = ContextVar("to_free")
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -42,6 +46,16 @@ def materialize(rows: DataFrame, label: str) -> DataFrame:
     rows.write.mode("append").parquet(folder)
     stored = spark.read.schema(rows.schema).parquet(folder)
     _folders[stored] = folder
+    _to_free.get([]).append(stored)
+    return stored
+
+
+def materialize_outcome(steps: Callable[[], DataFrame], label: str) -> DataFrame:
+    """``materialize`` what the steps give, and free whatever they materialized on the way."""
+    with freeing_scratch():
+        stored = materialize(steps(), label)
+        _to_free.get().remove(stored)
+    _to_free.get([]).append(stored)
     return stored
 
 
@@ -57,3 +71,14 @@ def release(*tables: DataFrame) -> None:
     for table in tables:
         if folder := _folders.pop(table, None):
             files.remove_temporary_folder(table.sparkSession, folder)
+
+
+@contextmanager
+def freeing_scratch() -> Iterator[None]:
+    """Free all that is materialized meanwhile. It suits, and decorates, jobs that store results."""
+    outer = _to_free.set(made := [])
+    try:
+        yield
+    finally:
+        _to_free.reset(outer)
+        release(*made)

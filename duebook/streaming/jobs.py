@@ -73,9 +73,9 @@ def clean_feed(raw: DataFrame, path: str) -> StreamJob:
     """Keep a table of clean transactions, equal to cleaning all that has arrived in one go.
 
     The state holds no records, only the lowest position seen for each id, and a record is stored
-    only if it has that position and is usable. If it was overtaken on the way by a record sent after
-    it, it displaces that one, even if it is itself unusable. Displacements are noted apart from the
-    clean rows, and ``read_clean_feed`` applies them.
+    only if it has that position and is usable. If a record sent after it overtook it on the way, it
+    displaces that one, even if it is itself unusable. Displacements are noted apart from the clean
+    rows, and ``read_clean_feed`` applies them.
     """
     spark = raw.sparkSession
     records = cleaning.coerce_id(raw).select("feed_seq", *TRANSACTION_FIELDS)
@@ -94,7 +94,7 @@ def clean_feed(raw: DataFrame, path: str) -> StreamJob:
 
 
 def read_clean_feed(spark: SparkSession, path: str) -> DataFrame:
-    """The clean transactions that ``clean_feed`` keeps at ``path``, whether or not it is running."""
+    """The clean transactions that ``clean_feed`` keeps at ``path``, running or not."""
     clean, displacing = _clean_feed_table(spark, path).read_apart(_CLEAN_ROWS, _DISPLACEMENTS)
     earliest = displacing.groupBy("transaction_id").agg(F.min("feed_seq").alias("earliest"))
     return (
@@ -173,8 +173,8 @@ def overdue_cases(staged: DataFrame, path: str, gap_days: int = arrears.CASE_GAP
     """Keep each customer's collection cases: overdue payments at most ``gap_days`` apart.
 
     The table is the job's state. A batch is merged with the stored cases of its customers and
-    replaces them, so a late payment that bridges two cases leaves one. Cases are stored by a hash of
-    the customer, and a batch opens only the buckets that it touches.
+    replaces them, so a late payment that bridges two cases leaves one. Cases are stored by a hash
+    of the customer, and a batch opens only the buckets that it touches.
     """
     spark, schema = staged.sparkSession, arrears.overdue_spans(staged).schema
     bucket = F.pmod(F.xxhash64("customer_id"), F.lit(_bucket_count(spark, path)))

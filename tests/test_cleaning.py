@@ -86,7 +86,8 @@ def test_the_job_reports_on_what_it_really_wrote(spark, tmp_path, monkeypatch):
 
     monkeypatch.setattr(cleaning, "drop_incomplete", double_instead_of_dropping)
     raw = raw_feed(spark, {"province": " "}, {"province": None})
-    assert rows(feed.clean_feed(raw, str(tmp_path)).reports["clean_quality_report"]) == [(4, -2, 2, 2)]
+    reports = feed.clean_feed(raw, str(tmp_path)).reports
+    assert rows(reports["clean_quality_report"]) == [(4, -2, 2, 2)]
 
 
 def test_every_record_is_either_clean_or_quarantined(spark, data_root):

@@ -51,7 +51,8 @@ def plans_written():
 def run_all(spark, request, plans_written):
     """Run the selected queries side by side. Each one's failure is raised in its own test."""
     tests = (item for item in request.session.items if item.module is request.module)
-    names = dict.fromkeys(item.callspec.params["name"] for item in tests if hasattr(item, "callspec"))
+    cases = (item.callspec for item in tests if hasattr(item, "callspec"))
+    names = dict.fromkeys(case.params["name"] for case in cases)
 
     def run(name, data_dir):
         result, statement = QUERIES[name](spark, data_dir), statement_of(QUERIES[name])

@@ -123,6 +123,26 @@ def test_finished_intermediate_tables_are_freed_and_no_others(spark, tmp_path):
     assert own.count() == 3
 
 
+def test_a_job_frees_what_it_and_its_threads_stored_on_the_way(spark):
+    def stored():
+        return list(Path(spark.conf.get(scratch.SHARED_FOLDER_SETTING)).glob("duebook-step-*"))
+
+    def step():
+        return scratch.materialize(spark.range(3), "step")
+
+    with scratch.freeing_scratch():
+        outcome = scratch.materialize_outcome(lambda: step().union(step()), "step")
+        session.run_concurrently(spark, [step])
+        assert (len(stored()), outcome.count()) == (2, 6)
+    assert not stored()
+
+
+def test_the_facts_are_sampled_once_for_all_large_dimensions(stored_star, as_if_large):
+    with mock.patch.object(skew, "slice_sample", wraps=skew.slice_sample) as sampling:
+        star.payment_mart(stored_star)
+    assert sampling.call_count == 1
+
+
 def test_a_cluster_without_a_shared_folder_is_refused_at_the_start():
     cluster = mock.Mock()
     cluster.conf.get.return_value = cluster.sparkContext.getCheckpointDir.return_value = None

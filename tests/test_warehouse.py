@@ -195,7 +195,7 @@ def test_a_failed_write_keeps_the_old_mart(spark, warehouse):
     assert rows(warehouse.read(PAYMENT_MART)) == rows(mart)
 
 
-def test_a_month_is_one_file_written_once_however_many_tasks_bring_it(spark, warehouse, monkeypatch):
+def test_a_month_from_many_tasks_is_one_file_written_once(spark, warehouse, monkeypatch):
     extract = staged(spark, *[JANUARY, FEBRUARY] * 40).repartition(16)
     warehouse.replace(FACT_TRANSACTION, star.fact_transaction(extract))
     assert len(part_files(warehouse, FACT_TRANSACTION)) == 2

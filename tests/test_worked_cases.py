@@ -19,7 +19,7 @@ def on(day, amount="100", **changes):
 
 def test_a_double_charge_follows_its_twin_within_three_days(spark):
     twins = [on("01-01"), on("01-04"), on("01-08"), on("01-08"), on("01-08")]
-    others = [on("01-08", "100.01"), on("01-08", policy_id="P2"), on("01-09", "0"), on("01-09", "0")]
+    others = [on("01-08", "100.01"), on("01-08", policy_id="P2"), *[on("01-09", "0")] * 2]
     found = billing.suspected_double_charges(staged(spark, *twins, *others))
     columns = "transaction_id", "previous_transaction_id", "days_apart"
     assert rows(found, *columns) == [(2, 1, 3), (4, 3, 0), (5, 4, 0)]
@@ -52,7 +52,7 @@ def test_ages_run_from_the_latest_day_of_any_status_with_inclusive_bounds(spark)
     aged_30_31_60_61_90_91 = ["12-01", "11-30", "11-01", "10-31", "10-02", "10-01"]
     records = [on("12-31"), *(on(day, **OVERDUE) for day in aged_30_31_60_61_90_91)]
     aged = arrears.overdue_aging(staged(spark, *records))
-    assert rows(aged, "age_bucket", "overdue_transactions", "overdue_policies", "overdue_amount") == [
+    assert rows(aged.drop("province", "product_type")) == [
         ("0-30", 1, 1, 100),
         ("31-60", 2, 1, 200),
         ("61-90", 2, 1, 200),
