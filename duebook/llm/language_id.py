@@ -1,6 +1,5 @@
 """Identifying the language of whole texts with a byte convolutional network."""
 
-from collections import Counter
 from dataclasses import dataclass
 
 import numpy as np
@@ -41,14 +40,12 @@ def train(
         filters_per_width: raise it, and ``steps``, for many or closely related languages.
     """
     usable = labelled.select("text", F.col("lang").cast("string")).dropna(subset="lang")
-    examples = _sample(usable, max_examples)
-    if not examples.num_rows:
+    examples = dict(sorted(_sample(usable, max_examples).items()))
+    if not examples:
         return LanguageModel((), None)
-    labels = examples["lang"].combine_chunks().dictionary_encode()
-    network = byte_network.fit(
-        examples["excerpt"].combine_chunks(), labels.indices.to_numpy(), filters_per_width, steps
-    )
-    return LanguageModel(tuple(labels.dictionary.to_pylist()), network)
+    texts = pa.array([text.encode() for excerpts in examples.values() for text in excerpts])
+    labels = np.repeat(np.arange(len(examples)), [len(excerpts) for excerpts in examples.values()])
+    return LanguageModel(tuple(examples), byte_network.fit(texts, labels, filters_per_width, steps))
 
 
 def identify(docs: DataFrame, model: LanguageModel) -> DataFrame:
@@ -92,38 +89,41 @@ def _has_letter(column: str) -> Column:
     return F.col(column).rlike(r"\p{L}")
 
 
-def _sample(labelled: DataFrame, max_examples: int) -> pa.Table:
-    """Excerpts of the distinct texts with the lowest hashes in each language, in a fixed order.
+def _sample(labelled: DataFrame, max_examples: int) -> dict[str, list[str]]:
+    """For each language, excerpts of its distinct texts with the lowest hashes.
 
     A cut-off on the hash, from a count of the labels, keeps what is shuffled near the size of the
-    sample. It is widened for as long as copies leave a language short of its quota.
+    sample. It is widened only for the languages that copies leave short of their quota.
     """
-    sizes = labelled.groupBy("lang").count().orderBy(F.desc("count"), "lang")
-    sizes = sizes.limit(max_examples).toArrow()
-    quota = max_examples // max(sizes.num_rows, 1)
-    counted = labelled.join(F.broadcast(labelled.sparkSession.createDataFrame(sizes)), "lang")
-    drawn_rows = 4 * quota
-    while True:
-        examples = _lowest_draws(counted, drawn_rows, quota)
-        found = Counter(examples["lang"].to_pylist())
-        cut_off = (size["lang"] for size in sizes.to_pylist() if size["count"] > drawn_rows)
-        if all(found[lang] == quota for lang in cut_off):
-            return examples
+    counts = labelled.groupBy("lang").count().orderBy(F.desc("count"), "lang")
+    sizes = dict(counts.limit(max_examples).collect())
+    quota = max_examples // max(len(sizes), 1)
+    drawn_rows, examples = 4 * quota, {}
+    while sizes:
+        examples |= _lowest_draws(labelled, sizes, drawn_rows, quota)
+        sizes = {
+            lang: size
+            for lang, size in sizes.items()
+            if size > drawn_rows and len(examples.get(lang, ())) < quota
+        }
         drawn_rows *= 32
+    return examples
 
 
-def _lowest_draws(counted: DataFrame, drawn_rows: int, quota: int) -> pa.Table:
+def _lowest_draws(
+    labelled: DataFrame, sizes: dict[str, int], drawn_rows: int, quota: int
+) -> dict[str, list[str]]:
+    cut_offs = [min(_DRAWS * drawn_rows // size, _DRAWS) for size in sizes.values()]
+    limits = pa.table({"lang": list(sizes), "cut_off": cut_offs})
     room = F.greatest(F.length("text") - EXCERPT_CHARACTERS, F.lit(0)) + 1
     excerpt = F.substring("text", F.col("draw") % room + 1, EXCERPT_CHARACTERS)
-    place = F.row_number().over(Window.partitionBy("lang").orderBy("draw", "excerpt"))
-    return (
-        counted.withColumn("draw", F.pmod(F.xxhash64("text"), F.lit(_DRAWS)))
-        .where(F.col("draw") / _DRAWS * F.col("count") <= drawn_rows)
-        .where(_has_letter("text"))
-        .select("lang", "draw", utf8(excerpt).alias("excerpt"))
-        .distinct()
-        .withColumn("place", place)
-        .where(F.col("place") <= quota)
-        .toArrow()
-        .sort_by([("lang", "ascending"), ("place", "ascending")])
+    lowest = F.slice(F.sort_array(F.collect_set(F.struct("draw", "excerpt"))), 1, quota)
+    return dict(
+        labelled.join(F.broadcast(labelled.sparkSession.createDataFrame(limits)), "lang")
+        .withColumn("draw", F.pmod(F.xxhash64("text"), F.lit(_DRAWS)))
+        .where((F.col("draw") < F.col("cut_off")) & _has_letter("text"))
+        .withColumn("excerpt", F.make_valid_utf8(excerpt))
+        .groupBy("lang")
+        .agg(lowest["excerpt"])
+        .collect()
     )
