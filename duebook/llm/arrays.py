@@ -42,8 +42,8 @@ def multiplicities(values: Column) -> Column:
     """How often each distinct element of an array occurs."""
 
     def run_ends(ordered: Column) -> Column:
-        ends = F.transform(ordered, lambda x, i: F.when(~x.eqNullSafe(F.get(ordered, i + 1)), i + 1))
-        return F.filter(ends, lambda end: end.isNotNull())
+        places = F.transform(ordered, lambda _, i: i + 1)
+        return F.filter(places, lambda end: ~F.get(ordered, end).eqNullSafe(ordered[end - 1]))
 
     def run_lengths(ends: Column) -> Column:
         return F.transform(ends, lambda end, i: end - F.coalesce(F.get(ends, i - 1), F.lit(0)))

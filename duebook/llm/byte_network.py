@@ -56,7 +56,7 @@ class ByteNetwork(NamedTuple):
     output_bias: np.ndarray
 
     def classify(self, texts: pa.Array) -> np.ndarray:
-        """Class probabilities of whole texts: the mean over all windows, weighted by their letters."""
+        """Class probabilities of whole texts: the mean over all windows, weighted by letters."""
         totals = np.zeros((len(texts), len(self.output_bias)))
         for owner, symbols in windows(texts):
             batches = np.split(symbols, range(BATCH_WINDOWS, len(symbols), BATCH_WINDOWS))

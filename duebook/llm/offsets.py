@@ -49,13 +49,15 @@ def lay_end_to_end(
         part, offset, rank = TaskContext.get().partitionId(), 0, 0
         for batch in map(measure, batches) if measure else batches:
             sizes = batch["size"].to_numpy().astype(np.int64)
-            added = [np.full(len(sizes), part), offset + _before(sizes), rank + np.arange(len(sizes))]
+            ranks = rank + np.arange(len(sizes))
+            added = np.full_like(ranks, part), offset + _before(sizes), ranks
             yield pa.record_batch([*batch.columns, *added], [*batch.schema.names, *_ADDED])
             offset, rank = offset + sizes.sum(), rank + len(sizes)
 
     prepare_workers(spark)
-    fields = [*(measured_schema or rows.schema), *(StructField(name, LongType()) for name in _ADDED)]
-    stored = materialize(rows.mapInArrow(sum_within_partition, StructType(fields)), "local-sums")
+    sums = [StructField(name, LongType()) for name in _ADDED]
+    schema = StructType([*(measured_schema or rows.schema), *sums])
+    stored = materialize(rows.mapInArrow(sum_within_partition, schema), "local-sums")
 
     # One row for each task of the first pass, which bounds what is collected and broadcast.
     parts = (

@@ -64,7 +64,7 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def training_pieces(docs: DataFrame) -> DataFrame:
-    """The documents cut into pieces of training sequences, with their ids and those ids' checksum."""
+    """The documents cut into pieces of training sequences, each with its ids and their CRC."""
     tokenizer = Tokenizer(tokenizer_path(WORD_TOKENIZER))
     pieces = packing.pack(docs, tokenizer, SEQUENCE_LENGTH, END_ID)
     checksum = F.crc32("ids").alias("ids_crc32")
@@ -147,7 +147,7 @@ def page_verdicts(pages: DataFrame, labelled_urls: DataFrame) -> DataFrame:
 
 
 def token_counts(spark: SparkSession, data_dir: str, cache: str | None = None) -> DataFrame:
-    """The bytes and tokens of every document. Name a ``cache`` folder to reuse counts across runs."""
+    """The bytes and tokens of every document. A ``cache`` folder keeps counts for later runs."""
     counts = count_tokens(
         read_table(spark, data_dir, "documents"),
         Tokenizer(tokenizer_path(BYTE_TOKENIZER)),

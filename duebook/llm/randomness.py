@@ -39,7 +39,7 @@ _TAIL_COEFFICIENTS = (0.319381530, -0.356563782, 1.781477937, -1.821255978, 1.33
 
 
 def infer_encoding(token: Column) -> Column:
-    """The name of the token's encoding. Numbers, and words in one case or capitalised, have none."""
+    """The token's encoding. Numbers, and words in one case or capitalised, have none."""
     fits = [
         F.when(token.rlike(f"^[{re.escape(alphabet)}]+$"), name)
         for name, alphabet in ALPHABETS.items()
@@ -48,7 +48,7 @@ def infer_encoding(token: Column) -> Column:
 
 
 def battery(token: Column, encoding: Column) -> Column:
-    """A struct with the p-value of each of the ``TESTS``, for a token of four or more characters."""
+    """A struct with the p-value of each of the ``TESTS``. The token has 4 characters or more."""
     alphabet, length = _by_encoding(encoding, ALPHABETS), F.octet_length(token)
     tallies = F.struct(
         alphabet.alias("alphabet"),

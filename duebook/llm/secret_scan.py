@@ -86,9 +86,9 @@ def lowest_safe_threshold(counts: Sequence[int], false_discovery_rate: float) ->
 def find_secrets(docs: DataFrame, false_discovery_rate: float = 0.05) -> DataFrame:
     """Add the ``secrets`` of each whole ``text``, in order of their start and then of ``KINDS``.
 
-    Each is a struct of ``kind``, ``start`` and exclusive ``end``, in code points. Spans of different
-    kinds may overlap, and an assignment's span begins with its name. A null or empty text has none.
-    Repeated rows each get the same result. Texts are read twice and never shuffled.
+    Each is a struct of ``kind``, ``start`` and exclusive ``end``, in code points. Spans of two
+    kinds may overlap, and an assignment's span begins with its name. A null or empty text has none,
+    and repeated rows each get the same result. Texts are read twice and never shuffled.
     """
     return docs.withColumn("secrets", secret_spans("text", calibrate(docs, false_discovery_rate)))
 
@@ -96,7 +96,7 @@ def find_secrets(docs: DataFrame, false_discovery_rate: float = 0.05) -> DataFra
 def redact_secrets(
     docs: DataFrame, false_discovery_rate: float = 0.05, placeholder: str = "[REDACTED]"
 ) -> DataFrame:
-    """Replace each stretch of ``text`` that ``find_secrets`` covers. All rows stay, and null too."""
+    """Replace each stretch of ``text`` that ``find_secrets`` covers. A null text stays null."""
     spans = secret_spans("text", calibrate(docs, false_discovery_rate))
     return docs.withColumn("text", redacted(F.col("text"), spans, placeholder))
 
@@ -109,8 +109,8 @@ def secret_spans(text: Column | str, thresholds: Mapping[str, float]) -> Column:
         return F.length(F.regexp_extract(assignment["value"], ASSIGNMENT, 2)) >= MIN_ASSIGNED_LENGTH
 
     def tagged(place: int, spans: Column) -> Column:
-        kind = F.lit(place).alias("place")
-        return F.transform(spans, lambda s: F.struct(s.start.alias("start"), kind, s.end.alias("end")))
+        sortable = F.transform(spans, lambda span: F.struct(span.start, F.lit(place), span.end))
+        return sortable.cast("array<struct<start: int, place: int, end: int>>")
 
     def named(span: Column) -> Column:
         kind = F.get(F.lit(list(KINDS)), span["place"])
@@ -120,7 +120,7 @@ def secret_spans(text: Column | str, thresholds: Mapping[str, float]) -> Column:
         F.filter(matches(text, ASSIGNMENT), has_long_value),
         matches(text, ACCESS_KEY),
         matches(text, HEXADECIMAL),
-        F.filter(matches(text, LONG_TOKEN), lambda token: _looks_random(token["value"], thresholds)),
+        F.filter(matches(text, LONG_TOKEN), lambda token: _looks_random(token.value, thresholds)),
     )
     spans = F.concat(*(tagged(place, spans) for place, spans in enumerate(by_kind)))
     return F.transform(F.sort_array(spans), named)
@@ -159,8 +159,8 @@ def _looks_random(token: Column, thresholds: Mapping[str, float]) -> Column:
 
     def passes(encoding: Column) -> Column:
         own = [F.when(_stratum(token, encoding) == name, level) for name, level in stricter.items()]
-        threshold = F.coalesce(*own, F.lit(THRESHOLDS[-1]))
-        return F.when(encoding.isNotNull(), randomness.combined_p_value(token, encoding) >= threshold)
+        p_value = randomness.combined_p_value(token, encoding)
+        return F.when(encoding.isNotNull(), p_value >= F.coalesce(*own, F.lit(THRESHOLDS[-1])))
 
     return bind(randomness.infer_encoding(token), passes)
 

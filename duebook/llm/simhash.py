@@ -17,7 +17,7 @@ from duebook.llm.byte_index import spanning_links
 from duebook.llm.workers import in_batches, utf8
 from duebook.operators.components import connected_components
 from duebook.operators.skew import look_up
-from duebook.sources.scratch import materialize, release
+from duebook.sources.scratch import materialize, materialize_outcome
 from duebook.sources.sizes import is_small
 
 HASH_SEED = 42
@@ -25,7 +25,7 @@ SHINGLES_AT_ONCE = 2**15
 
 
 def fingerprint_of(text: bytes, shingle_words: int) -> int:
-    """The bits that are set in over half of the XXH64 hashes of a text's shingles, repeats included.
+    """The bits set in over half of the XXH64 hashes of a text's shingles, repeats included.
 
     Words are split at ASCII white space, with A-Z in lower case. A text with too few words is one
     shingle, and one without words has the fingerprint 0.
@@ -68,18 +68,14 @@ def drop_near_duplicates(docs: DataFrame, shingle_words: int, max_distance: int)
     key = F.struct(
         F.col("doc_id").isNull().alias("lacks_id"), "doc_id", F.xxhash64("text").alias("text_hash")
     )
-    prints = _fingerprinted(docs, shingle_words, key)
-    is_least = F.col("key") == F.col("least_key")
-    contested = materialize(
-        _with_least_key(prints, max_distance)
-        .groupBy("key", is_least.alias("stays"))
-        .count()
-        .where(~F.col("stays") | (F.col("count") > 1))
-        .select("key", "stays"),
-        "contested-documents",
-    )
-    release(prints)
 
+    def find_contested() -> DataFrame:
+        """The keys that lose to another, and those that stay but have several rows."""
+        grouped = _with_least_key(_fingerprinted(docs, shingle_words, key), max_distance)
+        sizes = grouped.groupBy("key", (F.col("key") == F.col("least_key")).alias("stays")).count()
+        return sizes.where(~F.col("stays") | (F.col("count") > 1)).select("key", "stays")
+
+    contested = materialize_outcome(find_contested, "contested-documents")
     keyed = docs.select(F.struct("*").alias("row"), key.alias("key"))
     if is_small(contested):
         repeated = keyed.join(F.broadcast(contested.where("stays")), "key", "left_semi")
@@ -104,6 +100,11 @@ def _fingerprint_batch(shingle_words: int, texts: pa.Array) -> pa.Array:
 
 def _with_least_key(prints: DataFrame, max_distance: int) -> DataFrame:
     """Add the ``least_key`` that each row's fingerprint is connected to."""
+    names = materialize_outcome(lambda: _least_keys(prints, max_distance), "component-names")
+    return look_up(prints, names, "fingerprint")
+
+
+def _least_keys(prints: DataFrame, max_distance: int) -> DataFrame:
     distinct = materialize(
         prints.groupBy("fingerprint").agg(F.min("key").alias("least_key")), "distinct-simhashes"
     )
@@ -112,14 +113,9 @@ def _with_least_key(prints: DataFrame, max_distance: int) -> DataFrame:
     members = materialize(look_up(distinct, linked, "fingerprint", "inner"), "component-members")
     least = members.groupBy("component").agg(F.min("least_key").alias("least_linked"))
     renamed = look_up(members, least, "component").select("fingerprint", "least_linked")
-    names = materialize(
-        distinct.join(renamed, "fingerprint", "left").select(
-            "fingerprint", F.coalesce("least_linked", "least_key").alias("least_key")
-        ),
-        "component-names",
+    return distinct.join(renamed, "fingerprint", "left").select(
+        "fingerprint", F.coalesce("least_linked", "least_key").alias("least_key")
     )
-    release(distinct, linked, members)
-    return look_up(prints, names, "fingerprint")
 
 
 def _one_row_per_key(keyed: DataFrame) -> DataFrame:

@@ -23,7 +23,7 @@ _applications_with_library: set[str] = set()
 
 
 def prepare_workers(spark: SparkSession) -> None:
-    """Let executors import this library, and bound their batches unless the session already does."""
+    """Let executors import this library, and bound their batches unless the session does."""
     if spark.conf.get(BATCH_BYTES_SETTING, None) is None:
         spark.conf.set(BATCH_BYTES_SETTING, BATCH_BYTES)
     package = Path(duebook.__file__).parent

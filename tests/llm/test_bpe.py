@@ -78,7 +78,8 @@ def test_ids_are_those_of_the_library(codec, texts):
 
 def test_words_glued_from_any_tokens_encode_as_in_the_library(codec):
     chance, library = random.Random(0), library_tokenizer(BYTE_TOKENIZER)
-    words = [library.decode(chance.choices(range(50_256), k=4)).replace(" ", "") for _ in range(5000)]
+    texts = library.decode_batch([chance.choices(range(50_256), k=4) for _ in range(5000)])
+    words = [text.replace(" ", "") for text in texts]
     assert encoded(codec, words) == [library_ids(BYTE_TOKENIZER, word) for word in words]
 
 

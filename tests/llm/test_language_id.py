@@ -51,8 +51,8 @@ def test_gradients_agree_with_finite_differences():
 
 def test_the_whole_text_decides_and_not_its_beginning(spark, model):
     text = f"{prose(0, 2000, 'fr')} {prose(0, 6000, 'de')}"
-    ((lang, score),) = rows(language_id.identify(documents(spark, [(1, text)]), model), "lang_pred", "score")
-    assert lang == "de" and 0.6 < score < 0.9
+    (identified,) = language_id.identify(documents(spark, [(1, text)]), model).collect()
+    assert identified.lang_pred == "de" and 0.6 < identified.score < 0.9
 
 
 def test_odd_rows_each_get_a_language_without_a_shuffle(odd_docs, model):
@@ -93,9 +93,8 @@ def test_neither_order_nor_copies_change_a_model_from_a_bounded_sample(spark):
 
 def test_held_out_documents_do_not_reach_the_model(spark):
     docs = documents(spark, LABELLED)
-    changed = docs.withColumns(
-        {name: F.when(queries.is_held_out(), "zz").otherwise(docs[name]) for name in ("text", "lang")}
-    )
+    spoilt = F.when(queries.is_held_out(), "zz")
+    changed = docs.withColumns({name: spoilt.otherwise(docs[name]) for name in ("text", "lang")})
     assert same_weights(queries.language_model(docs), queries.language_model(changed))
 
 

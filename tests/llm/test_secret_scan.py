@@ -83,7 +83,7 @@ def test_spans_and_redaction_agree_with_plain_matching(spark):
 
 
 def test_random_keys_of_every_encoding_are_found_and_ordinary_tokens_are_not(spark):
-    secrets = [key for name in ALPHABETS for length in (20, 40, 90) for key in keys(name, length, 20)]
+    secrets = [key for name in ALPHABETS for size in (20, 40, 90) for key in keys(name, size, 20)]
     flagged = flagged_as_random(spark, ORDINARY + secrets)
     assert not any(flagged[: len(ORDINARY)])
     assert np.mean(flagged[len(ORDINARY) :]) > 0.98

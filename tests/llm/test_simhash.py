@@ -61,12 +61,15 @@ def awkward_fingerprints():
     return set(values)
 
 
-@pytest.mark.parametrize(("max_distance", "block_rows"), [(0, 8), (1, 50), (2, 8), (2, 1024), (3, 300)])
+@pytest.mark.parametrize(
+    ("max_distance", "block_rows"), [(0, 8), (1, 50), (2, 8), (2, 1024), (3, 300)]
+)
 def test_links_connect_what_all_close_pairs_connect(spark, max_distance, block_rows):
     values = awkward_fingerprints()
     signed = np.array(list(values), np.uint64).view(np.int64).tolist()
     table = frame(spark, "fingerprint long", zip(signed)).coalesce(2)
-    links = [(a % 2**64, b % 2**64) for a, b in rows(spanning_links(table, max_distance, block_rows))]
+    found = rows(spanning_links(table, max_distance, block_rows))
+    links = [(one % 2**64, other % 2**64) for one, other in found]
     assert components(values, links) == components(values, close_pairs(values, max_distance))
 
 
