@@ -4,10 +4,13 @@ Documents in no known language go, one of each group of near duplicates stays, s
 and what remains is packed. Each stage's result is stored as Parquet before the next reads it.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from duebook.llm import language_id, queries, secret_scan, simhash
+from duebook.llm import language_id, packing, queries, secret_scan, simhash
+from duebook.session import build_session
 from duebook.sources.scratch import materialize, release
 
 # A document stays if its main language makes up about this share of it.
@@ -54,3 +57,18 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
         release(docs)
         docs = result
     return docs
+
+
+def main() -> None:
+    """Run the pipeline from the command line and write whole training sequences."""
+    parser = argparse.ArgumentParser(description=__doc__)
+    parser.add_argument("data_dir", help="folder that holds documents.parquet")
+    parser.add_argument("output", help="new folder for the sequences, as Parquet")
+    options = parser.parse_args()
+    pieces = run(build_session(), options.data_dir)
+    sequences = packing.assemble(pieces, queries.SEQUENCE_LENGTH, pad_id=queries.END_ID)
+    sequences.write.parquet(options.output)
+
+
+if __name__ == "__main__":
+    main()
