@@ -45,6 +45,9 @@ def test_stages_keep_the_columns_of_odd_documents(spark):
     assert pack(spark, docs, "").where("start = 0").count() == 8
 
 
-def test_an_empty_corpus_gives_no_pieces(spark, no_docs, tmp_path):
+def test_an_empty_corpus_gives_no_sequences(spark, no_docs, tmp_path, monkeypatch):
     no_docs.write.parquet(str(tmp_path / "documents.parquet"))
-    assert corpus_pipeline.run(spark, str(tmp_path)).collect() == []
+    monkeypatch.setattr("sys.argv", ["corpus_pipeline", str(tmp_path), f"{tmp_path}/sequences"])
+    corpus_pipeline.main()
+    sequences = spark.read.parquet(f"{tmp_path}/sequences")
+    assert sequences.isEmpty() and "boundaries" in sequences.columns
