@@ -93,7 +93,9 @@ class ByteBpe:
 def encode(docs: DataFrame, codec: ByteBpe, text: str = "text") -> DataFrame:
     """Add the ``ids`` of each whole text, packed as little-endian unsigned 32-bit integers.
 
-    A null or empty text has no ids. A special token's string within a text becomes that token.
+    A null or empty text has no ids, and a long one is never truncated. A special token's string
+    within a text becomes that token. Repeated rows each get the same result and an empty table
+    none. A column named ``ids`` is replaced, and all others are kept.
     """
     return docs.withColumn("ids", _apply(docs, codec, ByteBpe.encode, utf8(text), "binary"))
 
@@ -102,7 +104,7 @@ def decode(rows: DataFrame, codec: ByteBpe, ids: str = "ids") -> DataFrame:
     """Add the text ``decoded`` from packed ids, special tokens included.
 
     Null ids give an empty text, unknown ids give nothing, and bytes that are not UTF-8 give
-    replacement characters.
+    replacement characters. A column named ``decoded`` is replaced, and all others are kept.
     """
     packed_ids = F.coalesce(ids, F.lit(b""))
     return rows.withColumn("decoded", _apply(rows, codec, ByteBpe.decode, packed_ids, "string"))

@@ -21,7 +21,7 @@ def pack(docs: DataFrame, tokenizer: Tokenizer, sequence_length: int, end_id: in
 
     Every sequence but the last is exactly full. A null or empty text is the end id alone, and a
     long one runs through as many sequences as it needs. Every row is packed, also where ids repeat
-    or are null. An empty table gives no pieces.
+    or are null. An empty table gives no pieces. Other columns are ignored.
 
     Returns:
         One boundary record per piece: ``doc_id``; ``start`` and ``length`` among the document's

@@ -88,7 +88,8 @@ def find_secrets(docs: DataFrame, false_discovery_rate: float = 0.05) -> DataFra
 
     Each is a struct of ``kind``, ``start`` and exclusive ``end``, in code points. Spans of two
     kinds may overlap, and an assignment's span begins with its name. A null or empty text has none,
-    and repeated rows each get the same result. Texts are read twice and never shuffled.
+    and a long one is scanned to its end. Repeated rows each get the same result and an empty table
+    none. A column named ``secrets`` is replaced. Texts are read twice and never shuffled.
     """
     return docs.withColumn("secrets", secret_spans("text", calibrate(docs, false_discovery_rate)))
 
@@ -96,7 +97,10 @@ def find_secrets(docs: DataFrame, false_discovery_rate: float = 0.05) -> DataFra
 def redact_secrets(
     docs: DataFrame, false_discovery_rate: float = 0.05, placeholder: str = "[REDACTED]"
 ) -> DataFrame:
-    """Replace each stretch of ``text`` that ``find_secrets`` covers. A null text stays null."""
+    """Replace each stretch of ``text`` that ``find_secrets`` covers.
+
+    All rows and all other columns stay as they are, and so does a text that is null or clean.
+    """
     spans = secret_spans("text", calibrate(docs, false_discovery_rate))
     return docs.withColumn("text", redacted(F.col("text"), spans, placeholder))
 

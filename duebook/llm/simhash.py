@@ -51,7 +51,8 @@ def near_duplicate_groups(docs: DataFrame, shingle_words: int, max_distance: int
 
     Documents are linked if their fingerprints differ in at most ``max_distance`` bits. A component
     is named after the smallest id reachable, and is null if all its ids are. Null, empty and blank
-    texts have the fingerprint 0 and are linked like any other. Repeated rows each get a result.
+    texts have the fingerprint 0 and are linked like any other. Repeated rows each get a result and
+    an empty table none. Other columns are ignored.
     """
     prints = _fingerprinted(docs, shingle_words, F.col("doc_id"))
     return _with_least_key(prints, max_distance).select(
@@ -63,7 +64,8 @@ def drop_near_duplicates(docs: DataFrame, shingle_words: int, max_distance: int)
     """Exactly one row, unchanged, of each of the ``near_duplicate_groups``: that with the least id.
 
     Null ids come last. Among rows with the same id a hash of the text decides, and among rows with
-    the same text too, their other columns. Texts are shuffled at most once.
+    the same text too, their other columns, whatever those are called. Of all null and blank texts
+    one stays. Texts are shuffled at most once.
     """
     key = F.struct(
         F.col("doc_id").isNull().alias("lacks_id"), "doc_id", F.xxhash64("text").alias("text_hash")

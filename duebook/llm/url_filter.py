@@ -80,7 +80,8 @@ def judge(pages: DataFrame, model: UrlModel, rules: Sequence[Rule] = ()) -> Data
     The host runs from the first ``://`` to the next ``/``, ``?`` or ``#``, with A-Z in lower case,
     and the path from there to ``?`` or ``#``. Both are empty if the URL is null or has no ``://``.
     The longest rule that fits decides, or the first listed of equally long ones. Without one,
-    ``rule`` is null and a score above a half blocks. Repeated rows each get the same result.
+    ``rule`` is null and a score above a half blocks. Repeated rows each get the same result and
+    an empty table none. Columns of the five names are replaced, and all others kept.
     """
     if any(rule.verdict not in (ALLOW, BLOCK) for rule in rules):
         raise ValueError(f"a rule's verdict must be {ALLOW} or {BLOCK}")
