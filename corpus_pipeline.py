@@ -2,6 +2,9 @@
 
 Documents in no known language go, one of each group of near duplicates stays, secrets are redacted,
 and what remains is packed. Each stage's result is stored as Parquet before the next reads it.
+
+Every stage reads whole texts, however long, and turns an empty table into an empty table. All but
+the last pass on the columns they are given, further ones included, whatever those are called.
 """
 
 import argparse
@@ -18,17 +21,28 @@ MIN_LANGUAGE_SCORE = 0.4
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents without letters, and those that no learned language clearly leads."""
+    """Drop the documents without letters, and those that no learned language clearly leads.
+
+    Null and empty texts go. A null ``lang`` only keeps a row out of the training sample, and
+    repeated rows share one fate.
+    """
     return language_id.keep_identified(docs, queries.language_model(docs), MIN_LANGUAGE_SCORE)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of each group of near duplicates."""
+    """Keep the document with the smallest id of each group of near duplicates.
+
+    One row stays even if ids or whole rows repeat. Null ids come last, and null or empty texts
+    form one group.
+    """
     return simhash.drop_near_duplicates(docs, queries.SHINGLE_WORDS, queries.MAX_DIFFERING_BITS)
 
 
 def redact_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace every secret with a placeholder, and correct the length of the texts that changed."""
+    """Replace every secret with a placeholder, and correct the length of the texts that changed.
+
+    No row goes. Null, empty and clean texts stay as they are.
+    """
     redacted = secret_scan.redact_secrets(docs.select(F.struct("*").alias("row"), "text"))
     length = F.when(F.col("text") != F.col("row.text"), F.length("text"))
     row = F.col("row").withField("text", F.col("text"))
@@ -37,7 +51,10 @@ def redact_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut the documents' tokens into pieces of training sequences."""
+    """Cut the documents' tokens into pieces of training sequences.
+
+    Every row is packed, repeated or not; a null or empty text is the end id alone.
+    """
     return queries.training_pieces(docs)
 
 
