@@ -1,13 +1,13 @@
 """Reconciling the layers of the warehouse with each other."""
 
-from pyspark.sql import Column, DataFrame, Observation
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from duebook.operators.skew import look_up
 from duebook.operators.star import Mart, fact_transaction
 from duebook.operators.subtotals import grouped, joined_subtotals, premium_sum, row_count
 from duebook.schemas import FACT, MONEY_TOTAL
 from duebook.sources.scratch import materialize
-from duebook.sources.sizes import is_small
 from duebook.sources.warehouse import FACT_TRANSACTION, PAYMENT_MART, STAGING
 
 _COMPARED = tuple(name for name in FACT.names if name != "transaction_id")
@@ -64,8 +64,7 @@ def staging_fact_differences(staged: DataFrame, facts: DataFrame) -> DataFrame:
     """The transactions on which staging and the fact table disagree, in the period both cover.
 
     That period runs from the first staged day to the last day in the fact table. An id is examined
-    if any of its rows, on either side, falls in it. Those ids come from two scans of the period
-    alone, and both sides are cut down to them before whole rows are compared.
+    if any of its rows, on either side, falls in it. Only the rows of those ids are shuffled whole.
     """
     differing = F.concat_ws(
         ",",
@@ -98,28 +97,23 @@ def _examined_pairs(staged: DataFrame, facts: DataFrame) -> DataFrame:
     key = "transaction_id"
     (first_day,) = staged.agg(F.min("transaction_date")).first()
     (last_day,) = facts.agg(F.max("date_key")).first()
-    sides = fact_transaction(staged), facts.select(*FACT.names)
-    in_period = sides[0].union(sides[1]).where(F.col("date_key").between(first_day, last_day))
-    id_range = Observation()
-    ids = in_period.select(key).dropna().distinct()
-    examined = materialize(ids.observe(id_range, F.min(key), F.max(key)), "examined-ids")
-
-    # Ids rise over time, so their range lets Parquet skip most of the history on both sides.
-    nearby = (side.where(F.col(key).between(*id_range.get.values())) for side in sides)
-    values = F.struct(*_COMPARED)
-    new, old = (side.select(key, values.alias(n)) for side, n in zip(nearby, ("staged", "stored")))
+    in_period = F.col("date_key").between(first_day, last_day)
+    sides = {"staged": fact_transaction(staged), "stored": facts}
+    new, old = (
+        rows.dropna(subset=key).select(key, "date_key", F.struct(*_COMPARED).alias(side))
+        for side, rows in sides.items()
+    )
     both = new.unionByName(old, allowMissingColumns=True)
-
-    def compared(rows: DataFrame) -> DataFrame:
-        return rows.groupBy(key).agg(
-            F.count("stored").alias("fact_rows"),
-            *(F.first(side, ignorenulls=True).alias(side) for side in ("staged", "stored")),
-        )
-
-    # Many ids are joined after the grouping, whose shuffle then serves the join too.
-    if is_small(examined):
-        return compared(both.join(F.broadcast(examined), key, "left_semi"))
-    return compared(both).join(examined, key)
+    inside, outside = both.where(in_period), both.where(~in_period.eqNullSafe(True))
+
+    # Few ids have rows both inside and outside the period. They are found from the ids alone.
+    inside_ids, outside_ids = (rows.select(key).distinct() for rows in (inside, outside))
+    strays = materialize(inside_ids.join(outside_ids, key), "stray-ids")
+    examined = inside.union(look_up(outside, strays, key, "left_semi"))
+    return examined.groupBy(key).agg(
+        F.count("stored").alias("fact_rows"),
+        *(F.first(side, ignorenulls=True).alias(side) for side in sides),
+    )
 
 
 def _size(rows: DataFrame) -> Column:

@@ -108,6 +108,14 @@ def test_one_large_clean_file_with_line_breaks_is_read_by_many_tasks(spark, tmp_
         assert rows(split) == whole and len(whole) == 123
 
 
+def test_files_that_each_fit_a_split_are_read_where_they_lie(spark, tmp_path, tiny_splits):
+    for number in range(3):
+        write_file(tmp_path / f"{number}.csv", HEADER, *[line(number)] * 20)
+    extract = csv_files.read_clean_csv(spark, str(tmp_path))
+    assert rows(extract, "transaction_id") == [(number // 20,) for number in range(60)]
+    assert all(str(tmp_path) in path for path in extract.inputFiles())
+
+
 def test_what_a_failed_export_leaves_is_not_taken_for_an_empty_extract(spark, tmp_path):
     extract = staged(spark, {}).coalesce(1)
     csv_files.write_clean_csv(extract, str(tmp_path))

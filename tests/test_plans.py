@@ -92,16 +92,17 @@ def test_only_the_facts_of_lapsed_policies_go_on_to_the_customers(stored_star, a
     assert "date_key" not in plan
 
 
-def test_differences_are_sought_only_among_the_ids_of_the_shared_period(
-    spark, data_root, stored_star, any_size
-):
+def test_differences_shuffle_only_the_rows_of_the_shared_period(spark, data_root, stored_star):
     staged = STAGED.read(spark, f"{data_root}/sf0.1")
-    with session_settings(spark, {"spark.sql.maxMetadataStringLength": 10_000}):
-        with written_plans() as plans:
-            plan = plan_of(reconciliation.staging_fact_differences(staged, stored_star.facts))
-    for day in ("transaction_date", "date_key"):
-        assert f"GreaterThanOrEqual({day}," in plans[0] and f"LessThanOrEqual({day}," in plans[0]
-    assert plan.count("GreaterThanOrEqual(transaction_id,") >= 2 and "FullOuter" not in plan
+    too_small_for_the_periods_ids = {
+        "spark.sql.autoBroadcastJoinThreshold": 20_000,
+        "spark.sql.maxMetadataStringLength": 10_000,
+    }
+    with session_settings(spark, too_small_for_the_periods_ids):
+        plan = plan_of(reconciliation.staging_fact_differences(staged, stored_star.facts))
+    _, before_the_shuffle = plan.split("Exchange hashpartitioning")
+    assert len(re.findall(r"GreaterThanOrEqual\((?:transaction_date|date_key)", plan)) == 2
+    assert len(re.findall("BroadcastHashJoin.*LeftSemi", before_the_shuffle)) == 2
 
 
 def test_overdue_risk_works_out_the_policies_histories_once(spark, data_root, as_if_large):
