@@ -10,15 +10,15 @@ from itertools import islice, repeat
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from duebook.llm.byte_index import spanning_links
 from duebook.llm.workers import in_batches, utf8
 from duebook.operators.components import connected_components
+from duebook.operators.ordered import first_per_key
 from duebook.operators.skew import look_up
 from duebook.sources.scratch import materialize, materialize_outcome
-from duebook.sources.sizes import is_small
 
 HASH_SEED = 42
 SHINGLES_AT_ONCE = 2**15
@@ -65,27 +65,23 @@ def drop_near_duplicates(docs: DataFrame, shingle_words: int, max_distance: int)
 
     Null ids come last. Among rows with the same id a hash of the text decides, and among rows with
     the same text too, their other columns, whatever those are called. Of all null and blank texts
-    one stays. Texts are shuffled at most once.
+    one stays. Texts are shuffled once.
     """
     key = F.struct(
         F.col("doc_id").isNull().alias("lacks_id"), "doc_id", F.xxhash64("text").alias("text_hash")
     )
 
-    def find_contested() -> DataFrame:
-        """The keys that lose to another, and those that stay but have several rows."""
+    def find_losers() -> DataFrame:
         grouped = _with_least_key(_fingerprinted(docs, shingle_words, key), max_distance)
-        sizes = grouped.groupBy("key", (F.col("key") == F.col("least_key")).alias("stays")).count()
-        return sizes.where(~F.col("stays") | (F.col("count") > 1)).select("key", "stays")
+        return grouped.where(F.col("key") != F.col("least_key")).select("key")
 
-    contested = materialize_outcome(find_contested, "contested-documents")
+    # A losing key comes without a row, takes the first place, and so leaves no row of that key.
+    # Spark keeps only first places before the shuffle too, so repeats cannot overload a task.
+    losers = materialize_outcome(find_losers, "near-duplicates")
     keyed = docs.select(F.struct("*").alias("row"), key.alias("key"))
-    if is_small(contested):
-        repeated = keyed.join(F.broadcast(contested.where("stays")), "key", "left_semi")
-        unopposed = keyed.join(F.broadcast(contested), "key", "left_anti")
-        return unopposed.unionByName(_one_row_per_key(repeated)).select("row.*")
-    losers = contested.where(~F.col("stays"))
-    judged = _one_row_per_key(keyed).join(losers, "key", "left")
-    return judged.where(F.col("stays").isNull()).select("row.*")
+    other_columns = F.to_json(F.col("row").dropFields("text")).asc_nulls_first()
+    contenders = keyed.unionByName(losers, allowMissingColumns=True)
+    return first_per_key(contenders, ["key"], [other_columns]).dropna(subset="row").select("row.*")
 
 
 def _fingerprinted(docs: DataFrame, shingle_words: int, key: Column) -> DataFrame:
@@ -118,10 +114,3 @@ def _least_keys(prints: DataFrame, max_distance: int) -> DataFrame:
     return distinct.join(renamed, "fingerprint", "left").select(
         "fingerprint", F.coalesce("least_linked", "least_key").alias("least_key")
     )
-
-
-def _one_row_per_key(keyed: DataFrame) -> DataFrame:
-    """Repeats collapse within each task before the shuffle, so no key can overload a task."""
-    other_columns = F.to_json(F.col("row").dropFields("text"))
-    place = F.row_number().over(Window.partitionBy("key").orderBy(other_columns))
-    return keyed.withColumn("place", place).where(F.col("place") == 1).drop("place")

@@ -9,7 +9,7 @@ import xxhash
 
 from duebook.llm import queries, simhash
 from duebook.llm.byte_index import spanning_links
-from tests.helpers import frame, rows, sort_rows
+from tests.helpers import frame, plan_of, rows, sort_rows
 from tests.llm.corpus import ODD_ROWS, documents, prose
 
 
@@ -87,6 +87,8 @@ def test_odd_rows_each_get_their_group(odd_docs, any_size):
 def test_exactly_one_row_of_each_group_stays(odd_docs, any_size):
     kept = simhash.drop_near_duplicates(odd_docs, 3, 2)
     assert kept.columns == odd_docs.columns
+    _, before_the_only_shuffle = plan_of(kept).split("Exchange")
+    assert "WindowGroupLimit" in before_the_only_shuffle
     dropped = {(3, ""), (4, " \n\t "), (7, prose(1, 80)), (None, None)}
     assert rows(kept, "doc_id", "text") == sort_rows(set(ODD_ROWS) - dropped)
 
