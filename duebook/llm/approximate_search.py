@@ -52,7 +52,7 @@ def nearest_neighbours(
     ties go to the smaller id, and with fewer than ``k`` candidates all are returned. A row whose id
     is null, or whose vector is null, zero or has a null or non-finite component, takes no part.
     Short vectors are filled up with zeros. A repeated row counts each time, as a candidate and as
-    a query.
+    a query. An empty table gives no matches, and other columns are ignored.
 
     Args:
         confidence: the error bound in standard deviations. More finds more and reranks more.
@@ -68,7 +68,7 @@ def nearest_neighbours(
         partial(_search, k, confidence),
         k=k,
         score_type="double",
-        best_first=F.asc("score"),
+        highest_first=False,
         block_rows=block_rows,
     )
 
@@ -120,7 +120,7 @@ def _search(k: int, confidence: float, arrays: tuple, queries: Vectors) -> Match
 def _worth_reranking(
     block: CodedBlock, query: np.ndarray, rows: np.ndarray, k: int, confidence: float
 ) -> np.ndarray:
-    """The most promising rows, and all whose lower bound is within the k-th distance among those."""
+    """The most promising rows, and all whose lower bound is within their k-th distance."""
     if len(rows) <= 2 * k:
         return rows
     squared, errors = (values[rows] for values in estimate(block, query))

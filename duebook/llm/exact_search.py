@@ -11,7 +11,6 @@ from typing import NamedTuple
 
 import numpy as np
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from duebook.llm.tiles import BLOCK_ROWS, Matches, Vectors, search_in_tiles
 
@@ -34,7 +33,8 @@ def top_inner_products(
     Both tables have ``vec_id`` and ``embedding``. Rows with the query's own id are no candidates,
     ties go to the smaller id, and with fewer than ``k`` candidates all are returned. A row whose id
     or vector is null, or that has a null or non-finite component, takes no part. Short vectors are
-    filled up with zeros. A repeated row counts each time, as a candidate and as a query.
+    filled up with zeros. A repeated row counts each time, as a candidate and as a query. An empty
+    table gives no matches, and other columns are ignored.
 
     Returns:
         ``query_id``, ``rank`` from 1, ``vec_id`` and the integer ``score``. Sooner than return a
@@ -47,7 +47,7 @@ def top_inner_products(
         partial(_search, scale, k),
         k=k,
         score_type="long",
-        best_first=F.desc("score"),
+        highest_first=True,
         block_rows=block_rows,
     )
 
@@ -66,7 +66,7 @@ def _search(scale: float, k: int, arrays: tuple, queries: Vectors) -> Matches:
     nothing = np.zeros_like(block.slices[:, :1])
     operands = np.concatenate([block.slices, ~block.slices, nothing], axis=1)
     weights = _quantised(queries.values, scale)
-    # Lifting and complementing shift all scores of a query alike; Python's integers undo it exactly.
+    # Lifting and complementing shift all scores of a query alike; exact integers undo that.
     exact = weights.astype(object)
     shifts = exact @ block.minimum + np.minimum(exact, 0).sum(axis=1) * (2 ** len(operands) - 1)
 

@@ -1,11 +1,13 @@
 """Searching a set of query vectors against all rows, one bounded tile at a time.
 
 Rows are dealt into blocks, and each block is indexed once. Queries are dealt into batches. A tile
-is one block with one batch, so a task's memory depends on neither table, and nothing is broadcast.
+is a few blocks with one batch, so a task's memory depends on neither table, and nothing is
+broadcast. Tiles are as large as that bound allows, since both sides are sent to every tile.
 Rows are dealt by their position and not by their content, so copies of one vector spread evenly.
 """
 
 from collections.abc import Callable
+from functools import reduce
 from io import BytesIO
 from typing import NamedTuple
 
@@ -14,13 +16,14 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Observation, Window
 from pyspark.sql import functions as F
 
-from duebook.llm.workers import prepare_workers
+from duebook.llm.workers import positions_in_runs, prepare_workers
 from duebook.sources.scratch import materialize
 
 BLOCK_ROWS = 8192
-BATCH_QUERIES = 1024
-# Blocks and batches of long vectors get fewer rows, to stay near this many components.
-BLOCK_COMPONENTS = 2**22
+# Blocks of long vectors get fewer rows, to stay near this many components.
+BLOCK_COMPONENTS = 2**21
+# The most rows and the most queries of a tile, in blocks.
+TILE_BLOCKS, BATCH_BLOCKS = 8, 4
 
 
 class Vectors(NamedTuple):
@@ -38,6 +41,13 @@ class Matches(NamedTuple):
     ids: np.ndarray
     scores: np.ndarray
 
+    def merged_with(self, other: "Matches", k: int, highest_first: bool) -> "Matches":
+        """Each query's ``k`` best among both, with ties to the smaller id."""
+        queries, ids, scores = map(np.concatenate, zip(self, other))
+        order = np.lexsort((ids, -scores if highest_first else scores, queries))
+        best = order[positions_in_runs(np.bincount(queries)) < k]
+        return Matches(queries[best], ids[best], scores[best])
+
 
 def is_finite(vector: Column | str) -> Column:
     """Whether a vector is there and has only components that are finite numbers."""
@@ -52,7 +62,7 @@ def search_in_tiles(
     *,
     k: int,
     score_type: str,
-    best_first: Column,
+    highest_first: bool,
     block_rows: int,
 ) -> DataFrame:
     """Each query's ``k`` best matches over all blocks: ``query_id, rank, vec_id, score``.
@@ -65,36 +75,38 @@ def search_in_tiles(
     """
     if k < 1 or block_rows < 1:
         raise ValueError("k and block_rows must be positive")
-    prepare_workers(rows.sparkSession)
+    spark = rows.sparkSession
+    prepare_workers(spark)
     rows, row_count, row_width = _numbered(rows)
     queries, query_count, query_width = _numbered(queries)
     width = max(row_width, query_width, 1)
     block_rows = min(block_rows, max(BLOCK_COMPONENTS // width, 1))
-    blocks = max(-(-row_count // block_rows), 1)
-    batches = max(-(-query_count // min(block_rows, BATCH_QUERIES)), 1)
-
-    def search_tile(block: pa.Table, batch: pa.Table) -> pa.Table:
+    blocks = _parts_needed(row_count, block_rows)
+    batches = _parts_needed(query_count, BATCH_BLOCKS * block_rows)
+    to_fill_all_cores = _parts_needed(spark.sparkContext.defaultParallelism, batches)
+    bands = min(blocks, max(_parts_needed(blocks, TILE_BLOCKS), to_fill_all_cores))
+
+    def search_tile(band: pa.Table, batch: pa.Table) -> pa.Table:
+        if not (len(band) and len(batch)):
+            return pa.table({})
         asked = Vectors(*_unpacked(batch["arrays"][0].as_py()))
-        found = search(_unpacked(block["arrays"][0].as_py()), asked)
+        by_block = (search(_unpacked(block.as_py()), asked) for block in band["arrays"])
+        found = reduce(lambda best, more: best.merged_with(more, k, highest_first), by_block)
         columns = [asked.ids[found.queries], asked.serials[found.queries], found.ids, found.scores]
         return pa.table(columns, ["query_id", "serial", "vec_id", "score"])
 
-    def search_tile_if_filled(block: pa.Table, batch: pa.Table) -> pa.Table:
-        return search_tile(block, batch) if len(block) and len(batch) else pa.table({})
-
     index = _dealt(rows, blocks, width, build_index).select(
-        F.col("part").alias("block"), _each_of(batches).alias("batch"), "arrays"
+        (F.col("part") % bands).alias("band"), _each_of(batches).alias("batch"), "arrays"
     )
     probes = _dealt(queries, batches, width, tuple).select(
-        _each_of(blocks).alias("block"), F.col("part").alias("batch"), "arrays"
+        _each_of(bands).alias("band"), F.col("part").alias("batch"), "arrays"
     )
     matches = (
-        index.groupBy("block", "batch")
-        .cogroup(probes.groupBy("block", "batch"))
-        .applyInArrow(
-            search_tile_if_filled, f"query_id long, serial long, vec_id long, score {score_type}"
-        )
+        index.groupBy("band", "batch")
+        .cogroup(probes.groupBy("band", "batch"))
+        .applyInArrow(search_tile, f"query_id long, serial long, vec_id long, score {score_type}")
     )
+    best_first = F.desc("score") if highest_first else F.asc("score")
     rank = F.row_number().over(Window.partitionBy("serial").orderBy(best_first, "vec_id"))
     ranked = matches.select("query_id", rank.alias("rank"), "vec_id", "score")
     return ranked.where(F.col("rank") <= k)
@@ -139,5 +151,9 @@ def _unpacked(content: bytes) -> tuple:
     return tuple(np.load(BytesIO(content)).values())
 
 
+def _parts_needed(count: int, per_part: int) -> int:
+    return max(-(-count // per_part), 1)
+
+
 def _each_of(parts: int) -> Column:
     return F.explode(F.sequence(F.lit(0).cast("long"), F.lit(parts - 1)))

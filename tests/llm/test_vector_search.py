@@ -40,17 +40,19 @@ def recall(found, truth):
     return len(found & truth) / len(truth)
 
 
-@pytest.mark.parametrize(("scale", "dimensions"), [(1, 3), (256, 70), (1e8, 5)])
-def test_bit_slices_find_the_exact_top_rows_across_tiles(spark, scale, dimensions):
+@pytest.mark.parametrize(
+    ("scale", "dimensions", "block_rows"), [(1, 3, 80), (256, 70, 80), (1e8, 5, 80), (2, 4, 9)]
+)
+def test_bit_slices_find_the_exact_top_rows_across_tiles(spark, scale, dimensions, block_rows):
     values = np.random.default_rng(0).normal(size=(300, dimensions))
     values[::3], values[1] = values[0], 0
     records = list(enumerate(values.tolist(), start=-20))
 
     def product(one, other):
-        return int(np.floor(scale * one).astype(np.int64) @ np.floor(scale * other).astype(np.int64))
+        return sum(math.floor(scale * x) * math.floor(scale * y) for x, y in zip(one, other))
 
     table, asked = vectors(spark, records[::-1]), vectors(spark, records[:90])
-    found = top_inner_products(table, asked, 5, scale, block_rows=80)
+    found = top_inner_products(table, asked, 5, scale, block_rows)
     assert rows(found) == brute_force(records, records[:90], 5, product, -1)
     assert not any(node in plan_of(found) for node in ("Broadcast", "Cartesian", "SinglePartition"))
 
@@ -95,14 +97,16 @@ def test_estimates_are_unbiased_and_their_errors_as_stated():
     assert 0.8 < np.std(deviations) < 1.05
 
 
-def test_recall_holds_among_scattered_vectors_tight_clusters_and_copies(spark):
+@pytest.mark.parametrize("block_rows", [900, 60])
+def test_recall_holds_among_scattered_vectors_tight_clusters_and_copies(spark, block_rows):
     random = np.random.default_rng(0)
     values = random.normal(size=(1800, 32))
     values[::3] = values[0]
     values[1::3] = values[1:30:3].repeat(60, axis=0) + random.normal(0, 0.01, (600, 32))
     records = list(enumerate(values.tolist()))
     asked = records[::37]
-    found = rows(nearest_neighbours(vectors(spark, records), vectors(spark, asked), 10, block_rows=900))
+    tables = vectors(spark, records), vectors(spark, asked)
+    found = rows(nearest_neighbours(*tables, 10, block_rows=block_rows))
     assert recall(found, brute_force(records, asked, 10, distance, 1)) >= 0.97
     assert len(found) == 10 * len(asked)
     assert all(score == distance(values[query], values[vec]) for query, _, vec, score in found)
