@@ -1,5 +1,7 @@
 """Counting tokens through a cache of counts, so that no text is encoded twice, now or later."""
 
+from uuid import uuid4
+
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -22,10 +24,10 @@ def count_tokens(docs: DataFrame, tokenizer: Tokenizer, cache: str) -> DataFrame
 
     Counts are looked up in the Parquet folder ``cache`` by the digests of the normalised text and
     of the tokenizer's version. Each distinct text that is missing is encoded once and appended.
-    The cache is only ever added to, and an entry that two runs both added does no harm.
+    Every run appends a folder of its own, so runs may overlap; a count stored twice does no harm.
 
     A null text counts as empty. Rows with repeated or null ids each get a result, and an empty
-    table gives none.
+    table gives none. Other columns are ignored.
     """
     spark = docs.sparkSession
     content = utf8(tokenizer.normalised("text"))
@@ -37,29 +39,28 @@ def count_tokens(docs: DataFrame, tokenizer: Tokenizer, cache: str) -> DataFrame
         F.lit(tokenizer.version_digest).alias("tokenizer_digest"),
     )
     digests = materialize(keyed.drop("content"), "digests")
+    wanted = materialize(digests.select(*_KEY).distinct(), "distinct-digests")
 
-    wanted = digests.select(*_KEY).distinct()
-    misses, miss_count = materialize_counted(
-        wanted.join(_cached(spark, tokenizer, cache), _KEY, "left_anti").select("content_digest"),
-        "cache-misses",
-    )
+    # The filter lets Parquet skip the files of all other tokenizers.
+    stored = read_cache(spark, cache).where(F.col("tokenizer_digest") == tokenizer.version_digest)
+    known = materialize(look_up(stored, wanted, _KEY, "inner").dropDuplicates(_KEY), "cache-hits")
+
+    missing = wanted.join(known, _KEY, "left_anti").select("content_digest")
+    misses, miss_count = materialize_counted(missing, "cache-misses")
     if miss_count:
         texts = _one_text_each(keyed.select(*_KEY, "content"), misses)
         counted = texts.select(*_KEY, _token_count(spark, tokenizer).alias("n_tokens"))
-        counted.write.mode("append").parquet(cache)
-    release(misses)
-
-    counts = _cached(spark, tokenizer, cache).dropDuplicates(_KEY)
-    known = materialize(counts.join(wanted, _KEY, "left_semi"), "known-counts")
+        fresh = materialize(counted, "new-counts")
+        fresh.write.parquet(f"{cache}/{uuid4().hex}")
+        known = known.unionByName(fresh)
+    release(wanted, misses)
     return look_up(digests, known, _KEY).select("doc_id", "n_bytes", "n_tokens")
 
 
-def _cached(spark: SparkSession, tokenizer: Tokenizer, cache: str) -> DataFrame:
-    """The stored counts of one tokenizer. Parquet statistics skip the files of all others."""
-    if not files.exists(spark, cache):
-        return spark.createDataFrame([], CACHE_SCHEMA).limit(0)
-    entries = spark.read.schema(CACHE_SCHEMA).parquet(cache)
-    return entries.where(F.col("tokenizer_digest") == tokenizer.version_digest)
+def read_cache(spark: SparkSession, cache: str) -> DataFrame:
+    """All stored counts; none if the folder is not there yet."""
+    folders = [cache] if files.exists(spark, cache) else []
+    return spark.read.schema(CACHE_SCHEMA).parquet(*folders, recursiveFileLookup=True)
 
 
 def _one_text_each(texts: DataFrame, misses: DataFrame) -> DataFrame:

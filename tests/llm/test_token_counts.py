@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 
 from duebook.llm import queries
 from duebook.llm.queries import BYTE_TOKENIZER, WORD_TOKENIZER
-from duebook.llm.token_counts import count_tokens
+from duebook.llm.token_counts import count_tokens, read_cache
 from duebook.llm.tokenizer import Tokenizer, tokenizer_path
 from tests.helpers import rows, sort_rows
 from tests.llm.corpus import ODD_ROWS, documents, library_ids
@@ -33,19 +33,19 @@ def test_each_odd_row_is_counted_and_each_distinct_text_stored_once(
     spark, odd_docs, tokenizer, cache, any_size
 ):
     assert rows(count_tokens(odd_docs, tokenizer, cache)) == expected_counts(ODD_ROWS)
-    assert spark.read.parquet(cache).count() == len({text or "" for _, text in ODD_ROWS})
+    assert read_cache(spark, cache).count() == len({text or "" for _, text in ODD_ROWS})
 
 
 def test_stored_counts_are_trusted_and_only_misses_appended(spark, tokenizer, cache, any_size):
     count_tokens(documents(spark, [(1, "seen before")]), tokenizer, f"{cache}-first")
     # A count that no tokenizer would give, stored twice, shows where the result comes from.
-    marked = spark.read.parquet(f"{cache}-first").withColumn("n_tokens", F.lit(99).cast("long"))
+    marked = read_cache(spark, f"{cache}-first").withColumn("n_tokens", F.lit(99).cast("long"))
     marked.union(marked).write.parquet(cache)
 
     later = documents(spark, [(2, "seen before"), (3, "new"), (4, "new")])
     for _ in range(2):
         assert rows(count_tokens(later, tokenizer, cache)) == [(2, 11, 99), (3, 3, 1), (4, 3, 1)]
-        assert rows(spark.read.parquet(cache), "n_tokens") == [(1,), (99,), (99,)]
+        assert rows(read_cache(spark, cache), "n_tokens") == [(1,), (99,), (99,)]
 
 
 def test_tokenizers_share_a_cache_but_no_counts(spark, tokenizer, cache):
@@ -55,7 +55,7 @@ def test_tokenizers_share_a_cache_but_no_counts(spark, tokenizer, cache):
     blind_to_spacing = Tokenizer(tokenizer_path(WORD_TOKENIZER))
     counts = count_tokens(docs, blind_to_spacing, cache)
     assert rows(counts) == expected_counts(records, WORD_TOKENIZER)
-    assert spark.read.parquet(cache).count() == 3
+    assert read_cache(spark, cache).count() == 3
 
     path = tokenizer_path("piece_bpe_32k.model")
     pieces = sentencepiece.SentencePieceProcessor(model_file=path)
