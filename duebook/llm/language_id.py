@@ -1,5 +1,6 @@
 """Identifying the language of whole texts with a byte convolutional network."""
 
+import logging
 from dataclasses import dataclass
 
 import numpy as np
@@ -10,10 +11,14 @@ from pyspark.sql import functions as F
 from duebook.llm import byte_network
 from duebook.llm.workers import in_batches, utf8
 
+log = logging.getLogger(__name__)
+
 UNDETERMINED = "und"
 EXCERPT_CHARACTERS = 1024
 
 _DRAWS = 2**48
+# How many times its quota a language draws, which bounds the excerpts that meet in one task.
+_OVERSAMPLING = 4
 
 
 @dataclass(frozen=True)
@@ -42,6 +47,7 @@ def train(
     usable = labelled.select("text", F.col("lang").cast("string")).dropna(subset="lang")
     examples = dict(sorted(_sample(usable, max_examples).items()))
     if not examples:
+        log.warning("no text has both a language and a letter, so all will be undetermined")
         return LanguageModel((), None)
     texts = pa.array([text.encode() for excerpts in examples.values() for text in excerpts])
     labels = np.repeat(np.arange(len(examples)), [len(excerpts) for excerpts in examples.values()])
@@ -51,9 +57,10 @@ def train(
 def identify(docs: DataFrame, model: LanguageModel) -> DataFrame:
     """Add ``lang_pred`` and its ``score`` from 0 to 1, judged on every window of each ``text``.
 
-    The score is roughly the share of the text that is in that language. Ties go to the language
-    that sorts first. A text that is null or has no letter is ``und`` with score 0, as is every text
-    if the model had nothing to learn from. Repeated rows each get the same result.
+    The score is roughly the share of the text, however long, that is in that language. Ties go to
+    the language that sorts first. A text that is null or has no letter is ``und`` with score 0, as
+    is every text if the model had nothing to learn from. Repeated rows each get the same result and
+    an empty table none. Columns of the two names are replaced, and all others kept.
     """
     judged = docs.select(F.struct("*").alias("row"), _prediction(docs, model).alias("guess"))
     row = F.col("row")
@@ -98,7 +105,7 @@ def _sample(labelled: DataFrame, max_examples: int) -> dict[str, list[str]]:
     counts = labelled.groupBy("lang").count().orderBy(F.desc("count"), "lang")
     sizes = dict(counts.limit(max_examples).collect())
     quota = max_examples // max(len(sizes), 1)
-    drawn_rows, examples = 4 * quota, {}
+    drawn_rows, examples = _OVERSAMPLING * quota, {}
     while sizes:
         examples |= _lowest_draws(labelled, sizes, drawn_rows, quota)
         sizes = {
@@ -106,7 +113,7 @@ def _sample(labelled: DataFrame, max_examples: int) -> dict[str, list[str]]:
             for lang, size in sizes.items()
             if size > drawn_rows and len(examples.get(lang, ())) < quota
         }
-        drawn_rows *= 32
+        drawn_rows *= _OVERSAMPLING
     return examples
 
 
