@@ -28,7 +28,8 @@ def assign_shards(
     unless it is larger than that row. A large group is therefore spread over tasks and shards.
 
     A null size counts as 0 and null keys sort first. Repeated rows each get a slot. Shards stay
-    empty if there are too few rows, or one too large, to fill them all.
+    empty if there are too few rows, or one too large, to fill them all. Columns of the two names
+    are replaced, and all others kept.
     """
     if shards < 1:
         raise ValueError("shards must be positive")
