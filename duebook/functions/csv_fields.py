@@ -21,10 +21,20 @@ def line_content(line: Column) -> Column:
 
 
 def has_odd_quotes(line: Column) -> Column:
-    """Whether the line opens a quoted field without closing it, or closes one it did not open."""
+    """Whether a quote has no partner on the line, as where a record starts or stops spanning."""
     return F.regexp_count(line, F.lit('"')) % 2 == 1
 
 
+def opens_field(line: Column) -> Column:
+    """Whether the line could begin a record and stop inside a quoted field."""
+    return F.concat(line, F.lit('"')).rlike(_WELL_FORMED)
+
+
+def closes_field(line: Column) -> Column:
+    """Whether the line could begin inside a quoted field and end its record."""
+    return line_content(F.concat(F.lit('"'), line)).rlike(_WELL_FORMED)
+
+
 def split_fields(line: Column) -> Column:
     """The fields of a line, still quoted; null if a quote does anything but enclose a field."""
     quoted_fields = F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(f"({_FIELD}),"))

@@ -9,7 +9,13 @@ All other lines stay as they are, to be accepted or rejected one by one.
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from duebook.functions.csv_fields import has_odd_quotes, line_content, split_fields
+from duebook.functions.csv_fields import (
+    closes_field,
+    has_odd_quotes,
+    line_content,
+    opens_field,
+    split_fields,
+)
 from duebook.operators.deliveries import LINE_ORDER, file_layouts
 from duebook.operators.ordered import OrderedGroups
 from duebook.operators.skew import look_up
@@ -25,9 +31,7 @@ def join_broken_records(lines: DataFrame) -> DataFrame:
     text = F.col("line_text")
     odd, odd_count = materialize_counted(
         lines.where(has_odd_quotes(text)).select(
-            *LINE_ORDER,
-            split_fields(F.concat(text, F.lit('"'))).isNotNull().alias("opens"),
-            split_fields(line_content(F.concat(F.lit('"'), text))).isNotNull().alias("closes"),
+            *LINE_ORDER, opens_field(text).alias("opens"), closes_field(text).alias("closes")
         ),
         "odd-lines",
     )

@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from duebook.functions.csv_fields import has_odd_quotes, line_content
+from duebook.functions.csv_fields import closes_field, has_odd_quotes, line_content, opens_field
 from duebook.sources.scratch import materialize, materialize_counted, release, scratch_folder
 
 _SPLIT = ["source_file", "split_start"]
@@ -29,7 +29,7 @@ def cut_between_records(spark: SparkSession, path: str, which: Column) -> str:
     """Copy some well-formed CSV files into parts of one split each; return the parts' folder.
 
     Every part begins with its file's header. A split begins inside a record if the splits before it
-    hold an odd number of quotes. Its lines then go to the part before, until that record ends.
+    leave a quoted field open. Its lines then go to the part before, until that record ends.
 
     Args:
         which: a condition on ``_metadata`` that chooses the files.
@@ -59,16 +59,15 @@ def _parts_of_splits(lines: DataFrame) -> DataFrame:
         .orderBy("split_start")
         .rowsBetween(Window.unboundedPreceding, -1)
     )
-    begins_inside = F.sum("odd_lines").over(earlier) % 2 == 1
+    openings = F.col("openings_before")
+    at_last_certainty = F.last(F.when(F.col("certain"), openings), ignorenulls=True).over(earlier)
+    begins_inside = (openings - F.coalesce(at_last_certainty, F.lit(0))) % 2 == 1
     return (
-        lines.withColumn("odd_at", F.when(has_odd_quotes(text), position))
-        .groupBy(*_SPLIT)
-        .agg(
-            F.count("odd_at").alias("odd_lines"),
-            F.min("odd_at").alias("first_odd"),
-            F.min_by(text, F.when(line_content(text) != "", position)).alias("first_text"),
-        )
-        .withColumn("starts_after", F.when(begins_inside, F.col("first_odd")).otherwise(-1))
+        lines.groupBy(*_SPLIT)
+        .agg(F.min_by(text, F.when(line_content(text) != "", position)).alias("first_text"))
+        .join(_quoting_of_splits(lines), _SPLIT, "left")
+        .withColumn("openings_before", F.coalesce(F.sum("openings").over(earlier), F.lit(0)))
+        .withColumn("starts_after", F.when(begins_inside, F.col("first_close")).otherwise(-1))
         .withColumn("part", F.when(F.col("starts_after").isNotNull(), F.xxhash64(*_SPLIT)))
         .withColumn("part_before", F.last("part", ignorenulls=True).over(earlier))
         .withColumn("header_before", F.first("first_text", ignorenulls=True).over(earlier))
@@ -76,6 +75,28 @@ def _parts_of_splits(lines: DataFrame) -> DataFrame:
     )
 
 
+def _quoting_of_splits(lines: DataFrame) -> DataFrame:
+    """What the lines with an unpaired quote do, for each split that has any.
+
+    A line that can only open a field, or only close one, makes it ``certain`` whether one is open,
+    so a stray quote misleads no later split. A line that could do either turns the matter around.
+    ``openings`` counts the lines that can open, from the split's last certainty on.
+    """
+    text, position, opens, closes = map(F.col, ("line_text", "position", "opens", "closes"))
+    last_certainty = F.max(F.when(opens != closes, position)).over(Window.partitionBy(*_SPLIT))
+    return (
+        lines.where(has_odd_quotes(text))
+        .withColumns({"opens": opens_field(text), "closes": closes_field(text)})
+        .withColumn("since", F.coalesce(last_certainty, F.lit(-1)))
+        .groupBy(*_SPLIT)
+        .agg(
+            (F.max("since") >= 0).alias("certain"),
+            F.count_if(opens & (position >= F.col("since"))).alias("openings"),
+            F.min(F.when(closes, position)).alias("first_close"),
+        )
+    )
+
+
 def _positioned_lines(spark: SparkSession, path: str, which: Column) -> DataFrame:
     """A retried task reads the same splits and so gives their lines the same positions."""
     return (

@@ -98,14 +98,16 @@ def test_an_unfit_clean_extract_fails_the_read(spark, tmp_path, lines, split_byt
 
 @pytest.mark.parametrize("line_end", ["\n", "\r\n"])
 def test_one_large_clean_file_with_line_breaks_is_read_by_many_tasks(spark, tmp_path, line_end):
-    notes = ['"a\n""b""\n\nc"', "C1", f'"\n{line(0)}\n"'] * 40 + ['"' + "long\n" * 1500 + '"', "C2"]
-    write_file(tmp_path / "large.csv", HEADER, *map(line, range(122), notes), line_end=line_end)
-    write_file(tmp_path / "small.csv", HEADER, line(122))
+    stray_quotes = ['5" wide', 'wide 5"', 'a"b']
+    notes = ['"a\n""b""\n\nc"', "C1", *stray_quotes, f'"\n{line(0)}\n"', '"\nend"'] * 40
+    notes += ['"' + "long\n" * 1500 + '"', "C2"]
+    write_file(tmp_path / "large.csv", HEADER, *map(line, range(282), notes), line_end=line_end)
+    write_file(tmp_path / "small.csv", HEADER, line(282))
     whole = rows(csv_files.read_clean_csv(spark, str(tmp_path)))
     with splits_of(spark, 2000):
         split = csv_files.read_clean_csv(spark, str(tmp_path))
         assert len(set(rows(split.select(F.spark_partition_id())))) > 4
-        assert rows(split) == whole and len(whole) == 123
+        assert rows(split) == whole and len(whole) == 283
 
 
 def test_files_that_each_fit_a_split_are_read_where_they_lie(spark, tmp_path, tiny_splits):
