@@ -27,7 +27,7 @@ def has_odd_quotes(line: Column) -> Column:
 
 def opens_field(line: Column) -> Column:
     """Whether the line could begin a record and stop inside a quoted field."""
-    return F.concat(line, F.lit('"')).rlike(_WELL_FORMED)
+    return line_content(F.concat(line, F.lit('"'))).rlike(_WELL_FORMED)
 
 
 def closes_field(line: Column) -> Column:

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from duebook.functions.csv_fields import line_content, split_fields, unquote
 from duebook.operators.cleaning import null_missing
+from duebook.operators.ordered import OrderedGroups
 from duebook.operators.skew import look_up
 from duebook.schemas import TRANSACTION_FIELDS
 from duebook.sources.sizes import measured
@@ -75,6 +76,12 @@ def split_lines(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
     return null_missing(records, TRANSACTION_FIELDS), rejected
 
 
+def number_records(records: DataFrame) -> DataFrame:
+    """Add ``record_no``, which counts each file's records from 1. Many tasks share a long file."""
+    in_files = OrderedGroups.of(measured(records, "records"), ["file_id"], ["line_no"])
+    return in_files.with_running_totals(record_no=F.lit(1)).rows()
+
+
 def _with_content(lines: DataFrame) -> DataFrame:
     content = lines.withColumn("content", line_content(F.col("line_text")))
     return content.where(F.col("content") != "")

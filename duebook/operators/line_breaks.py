@@ -2,8 +2,8 @@
 
 Such a record runs from one line with an odd number of quotes to the next. But a line that was cut
 off inside a quote looks the same, and must not swallow the records after it. So lines are joined
-only if together they make one well-formed record as wide as the header, and none is one by itself.
-All other lines stay as they are, to be accepted or rejected one by one.
+only if together they make one well-formed record as wide as the header. All other lines stay as
+they are, to be accepted or rejected one by one. The outcome is that of reading from top to bottom.
 """
 
 from pyspark.sql import DataFrame
@@ -52,9 +52,7 @@ def _lines_to_join(lines: DataFrame, odd: DataFrame) -> DataFrame:
     spanned = look_up(lines, numbers, LINE_ORDER, "inner", spread_by=["line_no"])
     parts = materialize(spanned, "span-lines")
     sound = materialize(_sound_spans(parts, file_layouts(lines)), "sound-spans")
-    # A line cannot both end one record and begin the next; the earlier record has it.
-    ends = sound.select("file_id", F.col("last_line").alias("first_line"))
-    return look_up(parts, sound.join(ends, _SPAN, "left_anti"), _SPAN, "left_semi")
+    return look_up(parts, _without_overlaps(sound), _SPAN, "left_semi")
 
 
 def _spans(odd: DataFrame) -> DataFrame:
@@ -77,21 +75,50 @@ def _line_numbers(spans: DataFrame) -> DataFrame:
 
 
 def _sound_spans(parts: DataFrame, layouts: DataFrame) -> DataFrame:
+    """The well-formed spans that are as wide as their file's header, which may be one of them."""
+    spans = materialize(_well_formed_spans(parts), "well-formed-spans")
+    headers = layouts.select("file_id", "header_line", "width").toDF(*_SPAN, "line_width")
+    widths = headers.join(spans, _SPAN, "left").select(
+        "file_id", F.coalesce("width", "line_width").alias("width")
+    )
+    sound = look_up(spans, measured(widths, "file-widths"), ["file_id", "width"], "left_semi")
+    return sound.select(*_SPAN, "last_line")
+
+
+def _well_formed_spans(parts: DataFrame) -> DataFrame:
     """Judged by counts per line, so that a false span is never gathered, however long it is."""
-    text, line_no, width = F.col("line_text"), F.col("line_no"), F.col("width")
+    line_no = F.col("line_no")
     completed = F.concat(
         F.when(line_no > F.col("first_line"), '"').otherwise(""),
-        text,
+        F.col("line_text"),
         F.when(line_no < F.col("last_line"), '"').otherwise(""),
     )
-    commas = F.array_size(split_fields(line_content(completed))) - 1
-    stands_alone = F.array_size(split_fields(line_content(text))).eqNullSafe(width)
-    fits = commas.isNotNull() & ~stands_alone
-    widths = measured(layouts.select("file_id", "width"), "file-widths")
     return (
-        look_up(parts, widths, "file_id", "inner", spread_by=["line_no"])
-        .groupBy(*_SPAN, "last_line", "width")
-        .agg(F.every(fits).alias("fits"), F.sum(commas).alias("commas"))
-        .where(F.col("fits") & (F.col("commas") + 1 == width))
-        .select(*_SPAN, "last_line")
+        parts.withColumn("commas", F.array_size(split_fields(line_content(completed))) - 1)
+        .groupBy(*_SPAN, "last_line")
+        .agg(F.every(F.isnotnull("commas")).alias("fits"), (F.sum("commas") + 1).alias("width"))
+        .where("fits")
+        .drop("fits")
+    )
+
+
+def _without_overlaps(spans: DataFrame) -> DataFrame:
+    """A line cannot both end one record and begin the next; the earlier record has it.
+
+    So of a chain of spans that each begin where the last one ended, every other one is a record.
+    """
+    ends_chain = (~F.col("last_line").eqNullSafe(F.col("next_first_line"))).cast("long")
+    chains = (
+        OrderedGroups.of(spans, ["file_id"], ["first_line"])
+        .with_next("first_line")
+        .with_running_totals(chains_ended=ends_chain)
+        .rows()
+        .select(*_SPAN, (F.col("chains_ended") - ends_chain).alias("chain"))
+    )
+    return (
+        OrderedGroups.of(measured(chains, "span-chains"), ["file_id", "chain"], ["first_line"])
+        .with_running_totals(place=F.lit(1))
+        .rows()
+        .where(F.col("place") % 2 == 1)
+        .select(*_SPAN)
     )

@@ -2,6 +2,7 @@
 
 import csv
 import itertools
+import random
 
 import pytest
 from py4j.protocol import Py4JJavaError
@@ -13,6 +14,7 @@ from duebook.operators import cleaning, deliveries, star
 from duebook.plans import feed
 from duebook.sources import csv_files, text_lines
 from duebook.sources.warehouse import UnfinishedTableError
+from tests import plain_csv
 from tests.helpers import frame, in_order, rows, session_settings, staged
 
 HEADER = ",".join(schemas.TRANSACTION_FIELDS)
@@ -152,7 +154,7 @@ def test_quoted_line_breaks_are_joined_and_cut_off_lines_swallow_nothing(spark,
         '"two\nlines",' + line(3, '"C\n3"'),
         "," + line(4).replace("Paid", '"Pa'),
         "," + line(5),
-        "," + line(6).replace("Paid", '"'),
+        "," + line(6).replace("Paid", '"P'),
         "," + line(7),
     ]
     path = write_file(tmp_path / "raw.csv", *lines, line_end="\r\n")
@@ -167,6 +169,44 @@ def test_quoted_line_breaks_are_joined_and_cut_off_lines_swallow_nothing(spark,
     assert rows(rejected, "line_no", "reason") == [(no, "malformed_line") for no in (2, 10, 12)]
 
 
+def test_a_quoted_note_is_kept_whole_even_if_one_of_its_lines_looks_like_a_record(spark, tmp_path):
+    note = f"replaces\n{line(9)}\nas agreed"
+    path = write_file(tmp_path / "raw.csv", HEADER, line(1, f'"{note}"'), line(2))
+    raw, rejected = csv_files.read_raw_csv(spark, path)
+    assert rows(raw, "transaction_id", "customer_id") == [("1", note), ("2", "C1")]
+    assert rejected.isEmpty()
+
+
+def test_two_cut_off_lines_that_make_a_whole_record_cannot_be_told_from_a_note(spark, tmp_path):
+    lines = [line(4).replace("Paid", '"Pa'), line(5), line(6).replace("Paid", '"')]
+    raw, rejected = csv_files.read_raw_csv(spark, write_file(tmp_path / "raw.csv", HEADER, *lines))
+    assert rows(raw, "transaction_id", "payment_status") == [("4", "\n".join(lines).split('"')[1])]
+    assert rejected.isEmpty()
+
+
+def test_any_mix_of_broken_lines_reads_as_it_would_from_top_to_bottom(spark, tmp_path, any_size):
+    mark, rest = "\N{BYTE ORDER MARK}", line("")
+    closes_and_opens = '"' + "," * 9
+    pieces = [line(1), line(2, '"C\n2"'), line(3) + ",extra", '4,"cut', "5,C1", 'a"b', "", "\r"]
+    pieces += ['"', '""', '","', closes_and_opens, f'{mark}"6', f'7"{rest}\r', f'8{"," * 9}"']
+    headers = [HEADER, f"{mark}{HEADER}\r", f'"two\nlines",{HEADER}', f'"{HEADER}']
+    rng = random.Random(0)
+    texts = ["\n".join([header, *rng.choices(pieces, k=60)]) for header in headers * 3]
+    texts.append("\n".join([HEADER, *[closes_and_opens] * 9]))
+    for number, text in enumerate(texts):
+        write_file(tmp_path / f"{number:02}.csv", text)
+
+    with splits_of(spark, 1500):
+        raw, _ = csv_files.read_raw_csv(spark, str(tmp_path))
+    numbered = deliveries.number_records(raw).orderBy(*deliveries.LINE_ORDER)
+    assert in_order(numbered, "record_no", *schemas.TRANSACTION_FIELDS) == [
+        (number, *record)
+        for text in texts
+        for number, record in enumerate(plain_csv.read_records(text), start=1)
+    ]
+    assert len(plain_csv.read_records(texts[-1])) == 4
+
+
 @pytest.mark.parametrize("split_bytes", [50, None])
 @pytest.mark.parametrize("line_end", ["\n", "\r\n"])
 def test_untidy_raw_lines_read_the_same_whole_or_split(spark, tmp_path, split_bytes, line_end):
