@@ -93,6 +93,11 @@ def clean_transactions(raw: DataFrame, order: Sequence[str] = FEED_ORDER) -> Dat
     return drop_incomplete(first_records(raw, order))
 
 
+def is_complete() -> Column:
+    """Whether a typed record has a value in every field."""
+    return reduce(operator.and_, map(F.isnotnull, TRANSACTION_FIELDS))
+
+
 def is_usable() -> Column:
     """Whether a raw record is complete and valid, so that cleaning keeps it unless it repeats."""
     return ~reduce(operator.or_, map(is_unusable, TRANSACTION_FIELDS))

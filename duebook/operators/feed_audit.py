@@ -1,8 +1,6 @@
 """Accounts of what cleaning discards: record by record, file by file and id by id."""
 
-import operator
 from collections.abc import Sequence
-from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -14,6 +12,7 @@ from duebook.operators.cleaning import (
     coerce_date,
     coerce_id,
     coerce_premium,
+    is_complete,
     is_unusable,
     is_usable,
     null_missing,
@@ -56,7 +55,7 @@ def first_verdicts(raw: DataFrame) -> DataFrame:
         "transaction_id",
         "transaction_date",
         "premium_amount",
-        reduce(operator.and_, map(F.isnotnull, TRANSACTION_FIELDS)).alias("usable"),
+        is_complete().alias("usable"),
     )
     return first_per_key(verdicts, ["transaction_id"], FEED_ORDER)
 

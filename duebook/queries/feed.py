@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from duebook.functions import parsing
-from duebook.operators import arrivals, cleaning, deliveries, feed_audit, feed_profile
+from duebook.operators import arrivals, cleaning, deliveries, feed_audit, feed_profile, recovery
 from duebook.plans import feed
 from duebook.queries.outputs import output_folder
 from duebook.schemas import CATEGORY_FIELDS, TRANSACTION_FIELDS
@@ -110,3 +110,8 @@ def implausible_dates(spark: SparkSession, data_dir: str) -> DataFrame:
 def reporting_lag(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much of each month's premium had been delivered after each further month."""
     return arrivals.reporting_lag(RAW_FEED.read(spark, data_dir))
+
+
+def unpaid_premium_recovery(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of each month's overdue and pending premium is later reported paid, and how fast."""
+    return recovery.recovery_by_month(RAW_FEED.read(spark, data_dir))

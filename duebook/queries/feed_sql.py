@@ -180,4 +180,25 @@ REPORTING_LAG = f"""
                    count(*) AS transaction_count, {premium_where("true")} AS total_premium
             FROM {_JUDGED_FEED} WHERE {_WRITTEN} GROUP BY ALL))"""
 
+UNPAID_PREMIUM_RECOVERY = f"""
+    WITH sound AS (
+        SELECT *, {_RECEIVED_DAY} AS received_day FROM {_JUDGED_FEED} WHERE bad_fields = ''),
+    items AS (
+        SELECT *, (
+            SELECT arg_min(greatest(paid.received_day - paid.transaction_date, 0), paid.feed_seq)
+            FROM sound AS paid
+            WHERE paid.payment_status = 'Paid' AND paid.feed_seq > item.feed_seq
+              AND paid.transaction_id = item.transaction_id AND paid.policy_id = item.policy_id
+              AND paid.transaction_date = item.transaction_date) AS days_to_pay
+        FROM sound AS item WHERE is_first AND payment_status IN ('Overdue', 'Pending'))
+    SELECT date_trunc('month', transaction_date)::DATE AS transaction_month, payment_status,
+           count(*) AS unpaid_transactions, {premium_where("true")} AS unpaid_amount,
+           count(days_to_pay) AS recovered_transactions,
+           {premium_where("days_to_pay IS NOT NULL")} AS recovered_amount,
+           {premium_where("days_to_pay <= 30")} AS recovered_30_days,
+           {premium_where("days_to_pay <= 60")} AS recovered_60_days,
+           {premium_where("days_to_pay <= 90")} AS recovered_90_days,
+           avg(days_to_pay) AS average_days_to_pay
+    FROM items GROUP BY ALL"""
+
 ANY_FIELD_MISSING = " OR ".join(f"{_present(field)} IS NULL" for field in TRANSACTION_FIELDS)

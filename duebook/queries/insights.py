@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from duebook.operators import arrears, billing, estimates, history, trends
+from duebook.operators import arrears, billing, estimates, history, in_force, trends
 from duebook.sources.tables import STAGED
 
 
@@ -61,6 +61,11 @@ def lapse_cohorts(spark: SparkSession, data_dir: str) -> DataFrame:
     return trends.lapse_cohorts(STAGED.read(spark, data_dir))
 
 
+def in_force_premium_movement(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The active book rolled forward by month: opening, new, revived, changed, ended, closing."""
+    return in_force.premium_movement(STAGED.read(spark, data_dir))
+
+
 def customer_revenue_concentration(spark: SparkSession, data_dir: str) -> DataFrame:
     """All customers ranked by revenue, with cumulative shares of the book."""
     return trends.revenue_concentration(STAGED.read(spark, data_dir))

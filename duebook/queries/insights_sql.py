@@ -165,3 +165,31 @@ CUSTOMER_REVENUE_CONCENTRATION = f"""
                  {EXACT_PREMIUM} AS total_revenue
           FROM staged_transactions GROUP BY ALL)
     WINDOW ranking AS (ORDER BY total_revenue DESC, customer_id)"""
+
+IN_FORCE_PREMIUM_MOVEMENT = """
+    WITH months AS (
+        SELECT unnest(generate_series(date_trunc('month', min(transaction_date)),
+                                      max(transaction_date), INTERVAL 1 MONTH))::DATE AS month_start
+        FROM staged_transactions),
+    standings AS (
+        SELECT policy_id, month_start, if(policy_status = 'Active',
+            premium_amount::DECIMAL(28, 2) * CASE payment_frequency
+                WHEN 'Monthly' THEN 12 WHEN 'Quarterly' THEN 4 WHEN 'Semi-Annual' THEN 2 ELSE 1 END,
+            NULL) AS premium
+        FROM months JOIN staged_transactions ON transaction_date <= last_day(month_start)
+        QUALIFY row_number() OVER (PARTITION BY policy_id, month_start
+                                   ORDER BY transaction_date DESC, transaction_id DESC) = 1),
+    compared AS (
+        SELECT *, lag(premium) OVER life AS previous, count(premium) OVER life AS months_in_force
+        FROM standings WINDOW life AS (PARTITION BY policy_id ORDER BY month_start)),
+    amounts AS (
+        SELECT month_start,
+               unnest(['opening', 'new', 'revived', 'changed', 'ended', 'closing']) AS movement,
+               unnest([previous, if(months_in_force = 1, premium, NULL),
+                       if(months_in_force > 1 AND previous IS NULL, premium, NULL),
+                       nullif(premium - previous, 0), if(premium IS NULL, -previous, NULL),
+                       premium]) AS amount
+        FROM compared)
+    SELECT month_start, movement, count(amount) AS policy_count,
+           coalesce(sum(amount), 0)::DECIMAL(28, 2) AS annual_premium
+    FROM amounts GROUP BY ALL"""

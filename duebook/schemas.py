@@ -19,6 +19,7 @@ PAID, PENDING, OVERDUE = PAYMENT_STATUSES = ("Paid", "Pending", "Overdue")
 ACTIVE, LAPSED = "Active", "Lapsed"
 HIGH, MEDIUM, LOW = PRIORITIES = ("HIGH", "MEDIUM", "LOW")
 BILLING_PERIOD_MONTHS = {"Monthly": 1, "Quarterly": 3}
+INSTALMENTS_PER_YEAR = {"Monthly": 12, "Quarterly": 4, "Semi-Annual": 2}
 
 # The values that the business knows. The list of provinces is open.
 KNOWN_VALUES = {

@@ -1,11 +1,20 @@
 """Insights and audits on cases worked out by hand, right at the edges of their rules."""
 
-from datetime import date
+from datetime import date, datetime
 from decimal import Decimal
 
 from duebook import schemas
-from duebook.operators import arrears, billing, history, reconciliation, star, trends
-from tests.helpers import frame, rows, staged
+from duebook.operators import (
+    arrears,
+    billing,
+    history,
+    in_force,
+    reconciliation,
+    recovery,
+    star,
+    trends,
+)
+from tests.helpers import frame, raw_feed, rows, session_settings, staged
 
 OVERDUE, PENDING = {"payment_status": "Overdue"}, {"payment_status": "Pending"}
 LAPSED = {"policy_status": "Lapsed"}
@@ -194,3 +203,52 @@ def test_customers_are_linked_through_chains_of_exactly_equal_policy_ids(spark):
         ("b", "Z", 3, 3, 500),
         ("c", "Z", 3, 3, 500),
     ]
+
+
+def test_the_book_rolls_forward_on_each_policys_last_word_of_the_month(spark):
+    quarterly, unknown = ({"payment_frequency": name} for name in ("Quarterly", None))
+    first = [on("01-31", **LAPSED), on("01-31", "10"), on("02-01", "30", **quarterly)]
+    first += [on("04-01", **LAPSED), on("05-01", "7", **unknown)]
+    second = [on("01-05", **LAPSED), on("02-05", "0", **OVERDUE), on("05-05", "1")]
+    book = staged(spark, *first, *({**record, "policy_id": "P2"} for record in second))
+    lines = rows(in_force.premium_movement(book))
+    assert len(lines) == 5 * 6
+    assert {(day.month, name): (n, amount) for day, name, n, amount in lines if n or amount} == {
+        (1, "new"): (1, 120),
+        (1, "closing"): (1, 120),
+        (2, "opening"): (1, 120),
+        (2, "new"): (1, 0),
+        (2, "closing"): (2, 120),
+        (3, "opening"): (2, 120),
+        (3, "closing"): (2, 120),
+        (4, "opening"): (2, 120),
+        (4, "ended"): (1, -120),
+        (4, "closing"): (1, 0),
+        (5, "opening"): (1, 0),
+        (5, "revived"): (1, 7),
+        (5, "changed"): (1, 12),
+        (5, "closing"): (2, 19),
+    }
+
+
+def test_only_the_first_sound_payment_of_the_same_instalment_recovers_it(spark):
+    def paid(transaction_id, received, **changes):
+        arrival = datetime.fromisoformat(f"2023-{received}+00:00")
+        return {"transaction_id": transaction_id, "received_at": arrival, **changes}
+
+    items = [OVERDUE, OVERDUE, OVERDUE, OVERDUE, PENDING, {**OVERDUE, "province": None}]
+    corrections = [
+        paid("1", "01-16T00:00", province="N/A"),
+        paid(" 01", "02-14T23:59", payment_status=" PAID", premium_amount="5"),
+        paid("1", "01-20T00:00"),
+        paid("2", "02-15T00:00"),
+        paid("3", "01-01T00:00"),
+        paid("4", "01-20T00:00", policy_id="p1"),
+        paid("5", "01-20T00:00", transaction_date="2023-01-16"),
+        paid("6", "01-20T00:00"),
+    ]
+    with session_settings(spark, {"spark.sql.session.timeZone": "Asia/Tokyo"}):
+        assert rows(recovery.recovery_by_month(raw_feed(spark, *items, *corrections))) == [
+            (date(2023, 1, 1), "Overdue", 4, 400, 3, 300, 200, 300, 300, (30 + 31 + 0) / 3),
+            (date(2023, 1, 1), "Pending", 1, 100, 0, 0, 0, 0, 0, None),
+        ]
