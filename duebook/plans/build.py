@@ -1,12 +1,14 @@
 """The full refresh of the warehouse. Each layer is stored and the next is built from that copy."""
 
 from collections.abc import Sequence
-from functools import partial
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from duebook.operators import checks, cleaning, reports, star
 from duebook.plans import analysis, feed
+from duebook.schemas import MONEY
 from duebook.session import run_concurrently
 from duebook.sources import csv_files
 from duebook.sources.results import write_results
@@ -77,6 +79,24 @@ def stored_row_counts(warehouse: Warehouse, tables: Sequence[Table]) -> DataFram
     return checks.row_counts({str(table): warehouse.read(table) for table in tables})
 
 
+def stored_totals(warehouse: Warehouse, tables: Sequence[Table]) -> DataFrame:
+    """Control totals of each table as SQL now finds it under its name in the catalog.
+
+    Gives ``table_name``, ``row_count`` and ``total_premium``, which is null without any premium.
+    """
+
+    def totals(table: Table) -> DataFrame:
+        rows = warehouse.spark.table(warehouse.catalog_name(table))
+        premium = "premium_amount" if "premium_amount" in rows.columns else F.lit(None).cast(MONEY)
+        return rows.agg(
+            F.lit(str(table)).alias("table_name"),
+            F.count("*").alias("row_count"),
+            F.sum(premium).alias("total_premium"),
+        )
+
+    return reduce(DataFrame.unionByName, map(totals, tables))
+
+
 def build_warehouse(warehouse: Warehouse, extract: DataFrame, output: str) -> dict[str, DataFrame]:
     """Refresh the warehouse from a cleaned extract, then report on it and check it.
 

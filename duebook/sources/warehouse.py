@@ -1,13 +1,14 @@
 """The warehouse: Parquet tables under one root folder, registered in Spark's catalog.
 
-New content for a table is stored in full beside it and then moved into place, so a write that
-fails leaves the table as it was. Small files in ``state`` record how far a write got:
+A table has two folders, ``a`` and ``b``, that hold its versions in turn. A new version is written
+in full to the spare one while readers go on with the other, so a write that fails or stops changes
+nothing, and publishing it moves no data. Small files in ``state`` record how far a write got:
 
-* ``<table>.built`` is filled only once the table is complete.
-* ``<table>.pending`` is filled while new content is being moved in. A job that finds it filled
-  finishes the move.
+* ``<table>.a`` and ``<table>.b`` number the version last completed there. The higher one is live.
+* ``<table>.pending`` is filled while single months, stored in full beforehand, are being moved into
+  the live folder. The table cannot be read meanwhile. A job that finds it filled finishes the move.
 
-A table is readable only with the first filled and the second empty. One job writes at a time.
+One job writes at a time.
 """
 
 import json
@@ -28,6 +29,7 @@ from duebook.sources import files
 log = logging.getLogger(__name__)
 
 LAYERS = ("staging", "dw", "mart")
+_SIDES = ("a", "b")
 
 MONTH = "billing_month"
 NO_MONTH = 0
@@ -95,8 +97,8 @@ class Warehouse:
         return f"{self.namespaces()[table.layer]}.{table.name}"
 
     def path(self, table: Table) -> str:
-        """The folder that holds the table's files."""
-        return self._folder(f"{table.layer}/{table.name}")
+        """The folder that holds the files of the table's live version."""
+        return self._version_path(table, self._live(table).get("version", 0))
 
     def create_layers(self) -> None:
         """Create the staging, dw and mart namespaces where they are absent.
@@ -111,20 +113,15 @@ class Warehouse:
         """Make every finished table known to the catalog of a session that did not build it."""
         self.create_layers()
         for table in filter(self.is_finished, TABLES):
-            partitioning = f"PARTITIONED BY ({MONTH} INT)" if self.is_by_month(table) else ""
-            self.spark.sql(
-                f"CREATE TABLE IF NOT EXISTS {self.catalog_name(table)} ({table.schema.toDDL()}) "
-                f"USING parquet {partitioning} LOCATION {_sql_text(self.path(table))}"
-            )
-            self._refresh_catalog(table)
+            self._announce(table)
 
     def is_finished(self, table: Table) -> bool:
         """Whether the table is completely written."""
-        return bool(self._state(table, "built")) and not self._state(table, "pending")
+        return bool(self._live(table)) and not self._state(table, "pending")
 
     def is_by_month(self, table: Table) -> bool:
         """Whether the table was stored month by month."""
-        return self._state(table, "built").get("by_month", False)
+        return self._live(table).get("by_month", False)
 
     def laid_out_like(self, table: Table) -> "Warehouse":
         """The same warehouse, storing dated tables month by month if this table is stored so."""
@@ -145,17 +142,13 @@ class Warehouse:
         return StarSchema(*map(self.read, (FACT_TRANSACTION, DIM_CUSTOMER, DIM_POLICY, DIM_DATE)))
 
     def replace(self, table: Table, rows: DataFrame) -> DataFrame:
-        """Store the rows as the whole table and return it. If that fails, the old table stays."""
+        """Store the rows as the whole table and return it. Until then, the old table stays."""
         self.recover(table)
         built = {"build_id": self.build_id, "by_month": self.by_month and bool(table.month_sql)}
-        if self.build_id and self._state(table, "built") == built:
+        if self.build_id and built.items() <= self._live(table).items():
             log.info("keeping %s, which build %s has finished", table, self.build_id)
-        elif self.is_finished(table):
-            self._swap_in(table, rows, built, months=None)
         else:
-            log.info("creating %s", table)
-            self._save_as_table(table, rows, built["by_month"])
-            self._set_state(table, "built", built)
+            self._publish(table, rows, built)
         return self.read(table)
 
     def rewrite(self, table: Table, rows: DataFrame, months: Sequence[int] | None = None) -> None:
@@ -165,43 +158,69 @@ class Warehouse:
         """
         self.recover(table)
         self._require(table, by_month=months is not None)
-        self._swap_in(table, rows, self._state(table, "built"), months)
+        if months is None:
+            self._publish(table, rows, self._live(table))
+            return
+        log.info("replacing months %s of %s", months, table)
+        self._writer(table, rows, by_month=True).save(self._pending_path(table))
+        self._set_state(table, "pending", {"months": months, "emptied": False})
+        self.recover(table)
 
     def recover(self, table: Table) -> None:
-        """Finish a write whose rows are stored but not yet moved into the table."""
-        pending = self._state(table, "pending")
-        if not pending:
-            return
-        log.info("moving the new rows of %s into place", table)
-        by_month = pending["built"]["by_month"]
-        if not pending["emptied"]:
-            self._empty(table, by_month, pending["months"])
-            self._set_state(table, "pending", pending | {"emptied": True})
-        parts = f"{MONTH}=*/*.parquet" if by_month else "*.parquet"
-        files.move_matching(self.spark, self._pending_path(table), parts, self.path(table))
-        self._set_state(table, "built", pending["built"])
-        self._refresh_catalog(table)
-        self._set_state(table, "pending", {})
-
-    def _swap_in(
-        self, table: Table, rows: DataFrame, built: dict, months: Sequence[int] | None
-    ) -> None:
-        log.info("replacing %s", table if months is None else f"months {months} of {table}")
-        self._writer(table, rows, built["by_month"]).save(self._pending_path(table))
-        self._set_state(table, "pending", {"built": built, "months": months, "emptied": False})
+        """Finish a write whose rows are stored, but not yet in the table or not in the catalog."""
+        if pending := self._state(table, "pending"):
+            log.info("moving the new months of %s into place", table)
+            if not pending["emptied"]:
+                self._empty(table, pending["months"])
+                self._set_state(table, "pending", pending | {"emptied": True})
+            parts = f"{MONTH}=*/*.parquet"
+            files.move_matching(self.spark, self._pending_path(table), parts, self.path(table))
+        if self._live(table):
+            self._announce(table)
+        if pending:
+            self._set_state(table, "pending", {})
+
+    def _publish(self, table: Table, rows: DataFrame, built: dict) -> None:
+        version = self._live(table).get("version", -1) + 1
+        log.info("writing version %d of %s", version, table)
+        self._writer(table, rows, built["by_month"]).save(self._version_path(table, version))
+        self._set_state(table, _side(version), built | {"version": version})
         self.recover(table)
 
-    def _empty(self, table: Table, by_month: bool, months: Sequence[int] | None) -> None:
-        """Overwrite what is being replaced with no rows."""
+    def _empty(self, table: Table, months: Sequence[int]) -> None:
+        """Overwrite the months that are being replaced with no rows."""
         no_rows = self.spark.createDataFrame([], table.schema).limit(0)
-        if months is None:
-            self.create_layers()
-            self._save_as_table(table, no_rows, by_month)
-            return
         folders = (f"{self.path(table)}/{MONTH}={month}" for month in months)
         writes = [partial(self._writer(table, no_rows, False).save, path) for path in folders]
         run_concurrently(self.spark, writes)
 
+    def _announce(self, table: Table) -> None:
+        """Point the table's name at its live folder. The catalog never owns the files."""
+        sql, catalog = self.spark.sql, self.spark.catalog
+        name, path, by_month = self.catalog_name(table), self.path(table), self.is_by_month(table)
+        partitioning = f"PARTITIONED BY ({MONTH} INT)" if by_month else ""
+        location = f"LOCATION {_sql_text(path)}"
+        definition = f"{name} ({table.schema.toDDL()}) USING parquet {partitioning} {location}"
+        entry = self._catalog_entry(name)
+        if not entry:
+            self.create_layers()
+            sql(f"CREATE TABLE {definition}")
+        elif entry["location"] == path:
+            catalog.refreshTable(name)
+        elif by_month or entry.get("partition_columns"):
+            # The catalog keeps a folder for each month, and these would not follow the table's.
+            sql(f"DROP TABLE {name}")
+            sql(f"CREATE TABLE {definition}")
+        else:
+            sql(f"ALTER TABLE {name} SET {location}")
+        if by_month:
+            catalog.recoverPartitions(name)
+
+    def _catalog_entry(self, name: str) -> dict:
+        if not self.spark.catalog.tableExists(name):
+            return {}
+        return json.loads(self.spark.sql(f"DESCRIBE EXTENDED {name} AS JSON").first()[0])
+
     def _require(self, table: Table, by_month: bool) -> None:
         if not self.is_finished(table):
             raise UnfinishedTableError(f"{table} is unfinished in {self.root}; run its job again")
@@ -214,9 +233,8 @@ class Warehouse:
     def _pending_path(self, table: Table) -> str:
         return self._folder(f"pending/{table}")
 
-    def _save_as_table(self, table: Table, rows: DataFrame, by_month: bool) -> None:
-        writer = self._writer(table, rows, by_month)
-        writer.option("path", self.path(table)).saveAsTable(self.catalog_name(table))
+    def _version_path(self, table: Table, version: int) -> str:
+        return self._folder(f"{table.layer}/{table.name}/{_side(version)}")
 
     def _writer(self, table: Table, rows: DataFrame, by_month: bool) -> DataFrameWriter:
         rows = rows.select(*table.schema.names)
@@ -227,12 +245,10 @@ class Warehouse:
             writer = clustered.write.partitionBy(MONTH)
         return writer.format("parquet").mode("overwrite").option("partitionOverwriteMode", "static")
 
-    def _refresh_catalog(self, table: Table) -> None:
-        name = self.catalog_name(table)
-        if self.spark.catalog.tableExists(name):
-            if self.is_by_month(table):
-                self.spark.catalog.recoverPartitions(name)
-            self.spark.catalog.refreshTable(name)
+    def _live(self, table: Table) -> dict:
+        """The ``version``, ``build_id`` and ``by_month`` of the live version; empty without one."""
+        sides = (self._state(table, side) for side in _SIDES)
+        return max(sides, key=lambda built: built.get("version", -1))
 
     def _state(self, table: Table, kind: str) -> dict:
         return json.loads(files.read_text(self.spark, f"{self.root}/state/{table}.{kind}") or "{}")
@@ -242,6 +258,10 @@ class Warehouse:
             files.write_text(self.spark, f"{self.root}/state/{table}.{kind}", json.dumps(state))
 
 
+def _side(version: int) -> str:
+    return _SIDES[version % len(_SIDES)]
+
+
 def _sql_text(text: str) -> str:
     escaped = text.replace("\\", "\\\\").replace("'", "\\'")
     return f"'{escaped}'"

@@ -2,6 +2,7 @@
 
 from dataclasses import replace
 from pathlib import Path
+from unittest import mock
 from uuid import uuid4
 
 import pytest
@@ -40,7 +41,7 @@ def warehouse(spark, tmp_path):
 
 
 def part_files(warehouse, table, pattern="**"):
-    return set(Path(warehouse.root, table.layer, table.name).glob(f"{pattern}/*.parquet"))
+    return set(Path(warehouse.path(table).removeprefix("file:")).glob(f"{pattern}/*.parquet"))
 
 
 def stop_while_emptying(patch, warehouse, table, pattern="**"):
@@ -57,6 +58,19 @@ def stop_while_emptying(patch, warehouse, table, pattern="**"):
     patch.setattr(Warehouse, "_empty", empty_or_stop)
 
 
+def stop_while_recording(patch, state_file, written=False):
+    """Stop once a state file has been opened, which leaves it empty, or once it is ``written``."""
+    write_text = files.write_text
+
+    def write_or_stop(spark, path, text):
+        if not path.endswith(state_file):
+            return write_text(spark, path, text)
+        write_text(spark, path, text if written else "")
+        raise Stopped
+
+    patch.setattr(files, "write_text", write_or_stop)
+
+
 @pytest.mark.parametrize("by_month", [False, True])
 def test_a_build_replaces_the_last_one_and_sql_sees_it(spark, warehouse, by_month):
     build.build_tables(warehouse, staged(spark, JANUARY, FEBRUARY, MARCH))
@@ -79,6 +93,14 @@ def test_an_empty_warehouse_in_an_oddly_named_folder_can_be_registered(spark, wa
     assert spark.table(other_catalog.catalog_name(PAYMENT_MART)).isEmpty()
 
 
+def test_registering_again_drops_no_table_that_others_may_be_reading(spark, warehouse):
+    warehouse = replace(warehouse, root=f"{warehouse.root}/broker's book")
+    warehouse.replace(FACT_TRANSACTION, star.fact_transaction(staged(spark, JANUARY)))
+    with mock.patch.object(spark, "sql", wraps=spark.sql) as sql:
+        warehouse.register()
+    assert not [call for call in sql.call_args_list if call.args[0].startswith("DROP")]
+
+
 def test_a_stopped_build_resumes_and_distrusts_its_half_written_table(spark, warehouse):
     warehouse = replace(warehouse, build_id="night-1")
     extract = staged(spark, JANUARY, {**FEBRUARY, "province": "Southmark"})
@@ -137,7 +159,7 @@ def test_a_stopped_dimension_merge_keeps_the_keys_not_staged(spark, warehouse, m
     extract = staged(spark, {**MARCH, "province": None}, JANUARY)
 
     with monkeypatch.context() as patch, pytest.raises(Stopped):
-        stop_while_emptying(patch, warehouse, DIM_CUSTOMER)
+        stop_while_recording(patch, f"{DIM_CUSTOMER}.b")
         incremental.upsert_dimensions(warehouse, extract)
 
     incremental.upsert_dimensions(warehouse, extract)
@@ -195,6 +217,45 @@ def test_a_failed_write_keeps_the_old_mart(spark, warehouse):
     assert rows(warehouse.read(PAYMENT_MART)) == rows(mart)
 
 
+@pytest.mark.parametrize("by_month", [False, True])
+def test_a_table_is_whole_wherever_its_replacement_stops(spark, warehouse, monkeypatch, by_month):
+    warehouse = replace(warehouse, by_month=by_month)
+
+    def store(number):
+        extract = staged(spark, {"transaction_id": number})
+        return warehouse.replace(FACT_TRANSACTION, star.fact_transaction(extract))
+
+    def by_path_and_by_name():
+        by_path = warehouse.read(FACT_TRANSACTION)
+        by_name = spark.table(warehouse.catalog_name(FACT_TRANSACTION))
+        return [rows(table, "transaction_id") for table in (by_path, by_name)]
+
+    earlier_reader = store(1)
+    with monkeypatch.context() as patch, pytest.raises(Stopped):
+        stop_while_recording(patch, f"{FACT_TRANSACTION}.b")
+        store(2)
+    assert by_path_and_by_name() == [[(1,)], [(1,)]]
+
+    with monkeypatch.context() as patch, pytest.raises(Stopped):
+        stop_while_recording(patch, f"{FACT_TRANSACTION}.b", written=True)
+        store(3)
+    assert by_path_and_by_name() == [[(3,)], [(1,)]]
+    assert rows(earlier_reader, "transaction_id") == [(1,)]
+
+    failing = warehouse.read(FACT_TRANSACTION).where(F.raise_error("stopped").isNull())
+    with pytest.raises(SPARK_FAILURES):
+        warehouse.replace(FACT_TRANSACTION, failing)
+    assert by_path_and_by_name() == [[(3,)], [(3,)]]
+    store(4)
+    assert by_path_and_by_name() == [[(4,)], [(4,)]]
+
+
+def test_control_totals_count_repeats_and_leave_dimensions_without_a_premium(spark, warehouse):
+    build.build_tables(warehouse, staged(spark, JANUARY, {**MARCH, "province": "Southmark"}))
+    totals = build.stored_totals(warehouse, [STAGING, DIM_CUSTOMER, PAYMENT_MART])
+    assert in_order(totals, "row_count", "total_premium") == [(2, 200), (2, None), (4, 400)]
+
+
 def test_a_month_from_many_tasks_is_one_file_written_once(spark, warehouse, monkeypatch):
     extract = staged(spark, *[JANUARY, FEBRUARY] * 40).repartition(16)
     warehouse.replace(FACT_TRANSACTION, star.fact_transaction(extract))
