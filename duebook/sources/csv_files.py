@@ -36,9 +36,13 @@ def read_raw_csv(spark: SparkSession, path: str) -> tuple[DataFrame, DataFrame]:
 
 def write_clean_csv(transactions: DataFrame, path: str) -> None:
     """Replace the clean extract at ``path``: a folder of CSV parts, each with a header."""
+    write_csv(transactions.select(*schemas.TRANSACTION_FIELDS), path)
+
+
+def write_csv(rows: DataFrame, path: str) -> None:
+    """Replace ``path`` by any table in the clean extract's dialect, which alters no text."""
     (
-        transactions.select(*schemas.TRANSACTION_FIELDS)
-        .write.mode("overwrite")
+        rows.write.mode("overwrite")
         .options(**_CLEAN_DIALECT, ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False)
         .options(lineSep="\n", emptyValue="", maxRecordsPerFile=MAX_RECORDS_PER_PART)
         .csv(path)
