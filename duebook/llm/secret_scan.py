@@ -87,7 +87,7 @@ def find_secrets(docs: DataFrame, false_discovery_rate: float = 0.05) -> DataFra
     """Add the ``secrets`` of each whole ``text``, in order of their start and then of ``KINDS``.
 
     Each is a struct of ``kind``, ``start`` and exclusive ``end``, in code points. Spans of two
-    kinds may overlap, and an assignment's span begins with its name. A null or empty text has none,
+    kinds may overlap, and an assignment's span is its value alone. A null or empty text has none,
     and a long one is scanned to its end. Repeated rows each get the same result and an empty table
     none. A column named ``secrets`` is replaced. Texts are read twice and never shuffled.
     """
@@ -109,8 +109,9 @@ def secret_spans(text: Column | str, thresholds: Mapping[str, float]) -> Column:
     """The spans that ``find_secrets`` adds, for thresholds from ``calibrate``."""
     text = F.coalesce(text, F.lit(""))
 
-    def has_long_value(assignment: Column) -> Column:
-        return F.length(F.regexp_extract(assignment["value"], ASSIGNMENT, 2)) >= MIN_ASSIGNED_LENGTH
+    def assigned_value(assignment: Column) -> Column:
+        length = F.length(F.regexp_extract(assignment["value"], ASSIGNMENT, 2))
+        return assignment.withField("start", assignment.end - length)
 
     def tagged(place: int, spans: Column) -> Column:
         sortable = F.transform(spans, lambda span: F.struct(span.start, F.lit(place), span.end))
@@ -120,8 +121,9 @@ def secret_spans(text: Column | str, thresholds: Mapping[str, float]) -> Column:
         kind = F.get(F.lit(list(KINDS)), span["place"])
         return F.struct(kind.alias("kind"), span.start.alias("start"), span.end.alias("end"))
 
+    assigned = F.transform(matches(text, ASSIGNMENT), assigned_value)
     by_kind = (
-        F.filter(matches(text, ASSIGNMENT), has_long_value),
+        F.filter(assigned, lambda span: span.end - span.start >= MIN_ASSIGNED_LENGTH),
         matches(text, ACCESS_KEY),
         matches(text, HEXADECIMAL),
         F.filter(matches(text, LONG_TOKEN), lambda token: _looks_random(token.value, thresholds)),

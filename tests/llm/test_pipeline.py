@@ -29,7 +29,7 @@ def test_what_is_packed_is_identified_unique_and_redacted(spark, tmp_path):
         packed[doc_id] += np.frombuffer(ids, ID_TYPE).tolist()
 
     kept = {doc_id: text for doc_id, text, _ in LABELLED}
-    kept |= {100: long_text, 105: prose(101, 50) + ' [REDACTED]" the end'}
+    kept |= {100: long_text, 105: leaky % "[REDACTED]"}
     assert packed == {i: [*library_ids(WORD_TOKENIZER, text), END_ID] for i, text in kept.items()}
 
 

@@ -14,7 +14,7 @@ from duebook.llm.randomness import ALPHABETS
 from tests.helpers import frame, in_order, plan_of, rows, sort_rows
 from tests.llm.corpus import ODD_ROWS, documents, prose
 
-# Each kind's pattern, the group that must be long enough, and how long.
+# Each kind's pattern, the group that is the secret, and how long it must be.
 PLAIN_PATTERNS = {
     "assign": (
         r"""(?ai)(password|passwd|secret|token|api_?key)["']? *[:=] *["']?([A-Za-z0-9+/_.=-]+)""",
@@ -42,7 +42,7 @@ ORDINARY = [
 
 def plain_spans(text):
     found = [
-        (match.start(), place, match.end(), kind)
+        (match.start(group), place, match.end(group), kind)
         for place, (kind, (pattern, group, shortest)) in enumerate(PLAIN_PATTERNS.items())
         for match in re.finditer(pattern, text or "")
         if len(match[group]) >= shortest
@@ -82,6 +82,13 @@ def test_spans_and_redaction_agree_with_plain_matching(spark):
     assert redacted == list(enumerate(map(plainly_redacted, texts, found)))
 
 
+def test_an_assignment_keeps_its_name_and_quotes_and_comes_first_at_its_start(spark):
+    docs = documents(spark, [(1, '{"Token": "%s"}' % ("f" * 16))])
+    ((spans,),) = in_order(secret_scan.find_secrets(docs), "secrets")
+    assert list(map(tuple, spans)) == [("assign", 11, 27), ("hex", 11, 27)]
+    assert rows(secret_scan.redact_secrets(docs), "text") == [('{"Token": "[REDACTED]"}',)]
+
+
 def test_random_keys_of_every_encoding_are_found_and_ordinary_tokens_are_not(spark):
     secrets = [key for name in ALPHABETS for size in (20, 40, 90) for key in keys(name, size, 20)]
     flagged = flagged_as_random(spark, ORDINARY + secrets)
