@@ -3,7 +3,8 @@
 Secrets of known shapes are found by patterns. Others are found by looking random: every long token
 is put through a battery of tests, and the p-value that it must reach is set for each encoding and
 band of lengths so that few of the tokens reported are ordinary text. Short tokens need that most,
-because the tests can tell little about them.
+because the tests can tell little about them. A token that fails is tried again part by part, which
+finds a key behind a prefix or within a path.
 """
 
 import math
@@ -24,8 +25,9 @@ ASSIGNMENT = (
 MIN_ASSIGNED_LENGTH = 12
 ACCESS_KEY = r"AKIA[A-Z0-9]{14,}"
 HEXADECIMAL = r"[0-9a-f]{16,}"
-# The tokens that are tested for randomness.
+# The tokens that are tested for randomness, and their parts between separators.
 LONG_TOKEN = r"[A-Za-z0-9+/_-]{16,}"
+TOKEN_PART = r"[A-Za-z0-9]{16,}"
 
 PATTERN_KINDS = ("assign", "access", "hex")
 RANDOM = "random"
@@ -39,13 +41,15 @@ CHUNK_CHARACTERS = 1024
 def calibrate(docs: DataFrame, false_discovery_rate: float = 0.05) -> dict[str, float]:
     """The threshold of each encoding and band of lengths, from all distinct tokens in ``text``.
 
-    A token counts once however often it is copied. Only a histogram is collected, with a row for
-    each encoding, power of two and threshold at most.
+    A token, or part of one, counts once however often it is copied. Only a histogram is collected,
+    with a row for each encoding, power of two and threshold at most.
     """
     token, encoding = F.col("token"), F.col("encoding")
+    parts = F.regexp_extract_all(token, F.lit(TOKEN_PART), 0)
     tokens = (
         docs.select(F.explode_outer(F.regexp_extract_all("text", F.lit(LONG_TOKEN), 0)))
         .toDF("token")
+        .select(F.explode(F.array_union(F.array(token), parts)).alias("token"))
         .withColumn("encoding", randomness.infer_encoding(token))
         .where(encoding.isNotNull())
         .distinct()
@@ -122,11 +126,12 @@ def secret_spans(text: Column | str, thresholds: Mapping[str, float]) -> Column:
         return F.struct(kind.alias("kind"), span.start.alias("start"), span.end.alias("end"))
 
     assigned = F.transform(matches(text, ASSIGNMENT), assigned_value)
+    by_token = F.transform(matches(text, LONG_TOKEN), lambda one: _random_spans(one, thresholds))
     by_kind = (
         F.filter(assigned, lambda span: span.end - span.start >= MIN_ASSIGNED_LENGTH),
         matches(text, ACCESS_KEY),
         matches(text, HEXADECIMAL),
-        F.filter(matches(text, LONG_TOKEN), lambda token: _looks_random(token.value, thresholds)),
+        F.flatten(by_token),
     )
     spans = F.concat(*(tagged(place, spans) for place, spans in enumerate(by_kind)))
     return F.transform(F.sort_array(spans), named)
@@ -160,6 +165,23 @@ def redacted(text: Column, spans: Column, placeholder: str) -> Column:
     return bind(spans, rewrite)
 
 
+def _random_spans(token: Column, thresholds: Mapping[str, float]) -> Column:
+    """The span of a token if it looks random, or else the spans of those of its parts that do."""
+
+    def in_text(part: Column) -> Column:
+        start, end = token.start + part.start, token.start + part.end
+        return part.withField("start", start).withField("end", end)
+
+    def unless_found(found: Column, tried: Column) -> Column:
+        passing = F.filter(tried, lambda span: _looks_random(span.value, thresholds))
+        return F.when(F.size(found) > 0, found).otherwise(passing)
+
+    whole = F.array(token)
+    parts = F.filter(matches(token.value, TOKEN_PART), lambda part: part.value != token.value)
+    attempts = F.array(whole, F.transform(parts, in_text))
+    return F.aggregate(attempts, F.slice(whole, 1, 0), unless_found)
+
+
 def _looks_random(token: Column, thresholds: Mapping[str, float]) -> Column:
     stricter = {stratum: level for stratum, level in thresholds.items() if level > THRESHOLDS[-1]}
 

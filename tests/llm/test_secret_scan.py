@@ -96,6 +96,19 @@ def test_random_keys_of_every_encoding_are_found_and_ordinary_tokens_are_not(spa
     assert np.mean(flagged[len(ORDINARY) :]) > 0.98
 
 
+def test_keys_are_found_behind_prefixes_and_within_paths_but_only_once(spark):
+    layouts = ["%s", "org/my-team/hooks/%s/send", "production_service_account_%s"]
+    planted = [(layout % key, key) for layout in layouts for key in keys("base62", 24, 50)]
+    planted += [(key, key) for key in keys("base64", 200, 50)]
+    docs = documents(spark, [(place, f"é {text}.") for place, (text, _) in enumerate(planted)])
+    found = rows(secret_scan.find_secrets(docs), "doc_id", "text", "secrets")
+    covered = [
+        [key in text[span.start : span.end] for span in spans if span.kind == "random"] == [True]
+        for (_, key), (_, text, spans) in zip(planted, found)
+    ]
+    assert np.mean(covered) > 0.98
+
+
 def test_each_test_is_fair_to_random_keys_and_catches_its_own_defect(spark):
     defects = {
         "symbols": "a11a1aa1a111aa1a1a11aaa1a11a1a11",
