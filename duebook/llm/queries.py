@@ -22,6 +22,7 @@ from duebook.llm.token_counts import count_tokens
 from duebook.llm.tokenizer import Tokenizer, tokenizer_path
 from duebook.llm.url_filter import ALLOW, BLOCK, Rule
 from duebook.llm.word_memo import ID_BYTES
+from duebook.llm.workers import on_all_cores
 from duebook.sources.scratch import materialize, scratch_folder
 
 BYTE_TOKENIZER = "byte_bpe_50k.json"
@@ -46,6 +47,11 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
 
 
+def read_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All documents, for work on their texts that costs far more than reading them."""
+    return on_all_cores(read_table(spark, data_dir, "documents"))
+
+
 def is_held_out() -> Column:
     """The quarter of all ids that no model learns from. A null id is not held out."""
     return (F.crc32(F.col("doc_id").cast("string")) % 4).eqNullSafe(2)
@@ -58,7 +64,7 @@ def language_model(docs: DataFrame) -> language_id.LanguageModel:
 
 def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     """The predicted language of every document, and whether it was held out from training."""
-    docs = read_table(spark, data_dir, "documents")
+    docs = read_documents(spark, data_dir)
     identified = language_id.identify(docs, language_model(docs))
     return identified.select("doc_id", is_held_out().alias("held_out"), "lang_pred", "score")
 
@@ -75,13 +81,13 @@ def training_pieces(docs: DataFrame) -> DataFrame:
 
 def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where each piece of each document lies among the training sequences."""
-    return training_pieces(read_table(spark, data_dir, "documents")).drop("ids")
+    return training_pieces(read_documents(spark, data_dir)).drop("ids")
 
 
 def bpe_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Digests of every document's byte-level BPE ids and of the text decoded from them."""
     codec = bpe.ByteBpe(tokenizer_path(BYTE_TOKENIZER))
-    return bpe.round_trip(read_table(spark, data_dir, "documents"), codec).select(
+    return bpe.round_trip(read_documents(spark, data_dir), codec).select(
         "doc_id",
         (F.octet_length("bpe.ids") / ID_BYTES).cast("long").alias("n_tokens"),
         F.sha2("bpe.ids", 256).alias("ids_sha256"),
@@ -132,7 +138,7 @@ def secret_findings(spark: SparkSession, data_dir: str) -> DataFrame:
         return F.array_join(entries, ",")
 
     kinds = secret_scan.PATTERN_KINDS
-    return secret_scan.find_secrets(read_table(spark, data_dir, "documents")).select(
+    return secret_scan.find_secrets(read_documents(spark, data_dir)).select(
         "doc_id",
         *(F.size(of_kinds(kind)).cast("long").alias(f"n_{kind}") for kind in kinds),
         F.sha2(listed(of_kinds(*kinds)), 256).alias("base_sha256"),
@@ -149,7 +155,7 @@ def page_verdicts(pages: DataFrame, labelled_urls: DataFrame) -> DataFrame:
 def token_counts(spark: SparkSession, data_dir: str, cache: str | None = None) -> DataFrame:
     """The bytes and tokens of every document. A ``cache`` folder keeps counts for later runs."""
     counts = count_tokens(
-        read_table(spark, data_dir, "documents"),
+        read_documents(spark, data_dir),
         Tokenizer(tokenizer_path(BYTE_TOKENIZER)),
         cache or scratch_folder(spark, "token-cache"),
     )
@@ -158,7 +164,7 @@ def token_counts(spark: SparkSession, data_dir: str, cache: str | None = None) -
 
 def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """The SimHash of every document, and the smallest id in its group of near duplicates."""
-    docs = read_table(spark, data_dir, "documents")
+    docs = read_documents(spark, data_dir)
     groups = simhash.near_duplicate_groups(docs, SHINGLE_WORDS, MAX_DIFFERING_BITS)
     return groups.withColumn("fingerprint", simhash.as_hex("fingerprint"))
 

@@ -8,16 +8,19 @@ from zipfile import ZipFile
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 import duebook
 from duebook.sources import files
 from duebook.sources.scratch import scratch_folder
+from duebook.sources.sizes import estimated_bytes, split_bytes
 
 # A worker needs some ten times the size of a batch while it splits and encodes it.
 BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 BATCH_BYTES = "8m"
+# Less text than this is not worth the start of another worker.
+MIN_TASK_BYTES = 2**20
 
 _applications_with_library: set[str] = set()
 
@@ -40,6 +43,19 @@ def prepare_workers(spark: SparkSession) -> None:
     _applications_with_library.add(application)
 
 
+def on_all_cores(stored: DataFrame) -> DataFrame:
+    """Deal a stored table over the cores if it has fewer files than they and fits one split.
+
+    Such a table is often a single row group, which one task would read and work on alone.
+    """
+    spark = stored.sparkSession
+    size = estimated_bytes(stored)
+    tasks = min(spark.sparkContext.defaultParallelism, size // MIN_TASK_BYTES)
+    if size <= split_bytes(spark) and len(stored.inputFiles()) < tasks:
+        return stored.repartition(tasks)
+    return stored
+
+
 def utf8(text: Column | str) -> Column:
     """A text as UTF-8 bytes. Null is empty, and invalid bytes become replacement characters."""
     return F.coalesce(F.make_valid_utf8(text), F.lit("")).cast("binary")
