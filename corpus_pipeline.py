@@ -68,7 +68,7 @@ STAGES = [
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply all stages to the table ``documents`` in a folder, and return the packed pieces."""
-    docs = queries.read_table(spark, sf_dir, "documents")
+    docs = queries.read_documents(spark, sf_dir)
     for name, stage in STAGES:
         result = materialize(stage(spark, docs, sf_dir), name)
         release(docs)
