@@ -25,10 +25,14 @@ ASSIGNMENT = (
 MIN_ASSIGNED_LENGTH = 12
 ACCESS_KEY = r"AKIA[A-Z0-9]{14,}"
 HEXADECIMAL = r"[0-9a-f]{16,}"
-# The tokens that are tested for randomness, and their parts between separators.
-LONG_TOKEN = r"[A-Za-z0-9+/_-]{16,}"
+# The tokens that are tested for randomness, and their parts between separators. Every access key
+# and hexadecimal string lies within one. Looking behind spares a short word a try at each letter.
+LONG_TOKEN = r"(?<![A-Za-z0-9+/_-])[A-Za-z0-9+/_-]{16,}"
 TOKEN_PART = r"[A-Za-z0-9]{16,}"
 
+# Any long value after a sign. Most texts have none, which is quick to tell.
+_LONG_VALUE = rf"""[:=]\x20*["']?[A-Za-z0-9+/_.=-]{{{MIN_ASSIGNED_LENGTH}}}"""
+
 PATTERN_KINDS = ("assign", "access", "hex")
 RANDOM = "random"
 KINDS = (*PATTERN_KINDS, RANDOM)
@@ -117,24 +121,29 @@ def secret_spans(text: Column | str, thresholds: Mapping[str, float]) -> Column:
         length = F.length(F.regexp_extract(assignment["value"], ASSIGNMENT, 2))
         return assignment.withField("start", assignment.end - length)
 
-    def tagged(place: int, spans: Column) -> Column:
-        sortable = F.transform(spans, lambda span: F.struct(span.start, F.lit(place), span.end))
+    def tagged(kind: str, spans: Column) -> Column:
+        place = F.lit(KINDS.index(kind))
+        sortable = F.transform(spans, lambda span: F.struct(span.start, place, span.end))
         return sortable.cast("array<struct<start: int, place: int, end: int>>")
 
     def named(span: Column) -> Column:
         kind = F.get(F.lit(list(KINDS)), span["place"])
         return F.struct(kind.alias("kind"), span.start.alias("start"), span.end.alias("end"))
 
-    assigned = F.transform(matches(text, ASSIGNMENT), assigned_value)
-    by_token = F.transform(matches(text, LONG_TOKEN), lambda one: _random_spans(one, thresholds))
-    by_kind = (
-        F.filter(assigned, lambda span: span.end - span.start >= MIN_ASSIGNED_LENGTH),
-        matches(text, ACCESS_KEY),
-        matches(text, HEXADECIMAL),
-        F.flatten(by_token),
+    def in_token(token: Column) -> Column:
+        return F.concat(
+            tagged("access", _matches_within(token, ACCESS_KEY)),
+            tagged("hex", _matches_within(token, HEXADECIMAL)),
+            tagged(RANDOM, _random_spans(token, thresholds)),
+        )
+
+    assignments = F.when(text.rlike(_LONG_VALUE), matches(text, ASSIGNMENT)).otherwise(F.array())
+    assigned = F.filter(
+        F.transform(assignments, assigned_value),
+        lambda span: span.end - span.start >= MIN_ASSIGNED_LENGTH,
     )
-    spans = F.concat(*(tagged(place, spans) for place, spans in enumerate(by_kind)))
-    return F.transform(F.sort_array(spans), named)
+    in_tokens = F.flatten(F.transform(matches(text, LONG_TOKEN), in_token))
+    return F.transform(F.sort_array(F.concat(tagged("assign", assigned), in_tokens)), named)
 
 
 def redacted(text: Column, spans: Column, placeholder: str) -> Column:
@@ -165,21 +174,26 @@ def redacted(text: Column, spans: Column, placeholder: str) -> Column:
     return bind(spans, rewrite)
 
 
-def _random_spans(token: Column, thresholds: Mapping[str, float]) -> Column:
-    """The span of a token if it looks random, or else the spans of those of its parts that do."""
+def _matches_within(token: Column, pattern: str) -> Column:
+    """The ``matches`` of a pattern in a token, with their places in the token's text."""
 
     def in_text(part: Column) -> Column:
         start, end = token.start + part.start, token.start + part.end
         return part.withField("start", start).withField("end", end)
 
+    return F.transform(matches(token.value, pattern), in_text)
+
+
+def _random_spans(token: Column, thresholds: Mapping[str, float]) -> Column:
+    """The span of a token if it looks random, or else the spans of those of its parts that do."""
+
     def unless_found(found: Column, tried: Column) -> Column:
         passing = F.filter(tried, lambda span: _looks_random(span.value, thresholds))
         return F.when(F.size(found) > 0, found).otherwise(passing)
 
     whole = F.array(token)
-    parts = F.filter(matches(token.value, TOKEN_PART), lambda part: part.value != token.value)
-    attempts = F.array(whole, F.transform(parts, in_text))
-    return F.aggregate(attempts, F.slice(whole, 1, 0), unless_found)
+    parts = F.filter(_matches_within(token, TOKEN_PART), lambda part: part.value != token.value)
+    return F.aggregate(F.array(whole, parts), F.slice(whole, 1, 0), unless_found)
 
 
 def _looks_random(token: Column, thresholds: Mapping[str, float]) -> Column:
