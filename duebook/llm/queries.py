@@ -128,7 +128,10 @@ def shard_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def secret_findings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The spans of all secrets in every document, with counts and a digest of the patterns' own."""
+    """The spans of all secrets in every document, with counts and a digest of the patterns' own.
+
+    A pattern's span is its whole match, so that of an assignment begins at its name.
+    """
 
     def of_kinds(*kinds: str) -> Column:
         return F.filter("secrets", lambda span: span.kind.isin(*kinds))
@@ -138,7 +141,7 @@ def secret_findings(spark: SparkSession, data_dir: str) -> DataFrame:
         return F.array_join(entries, ",")
 
     kinds = secret_scan.PATTERN_KINDS
-    return secret_scan.find_secrets(read_documents(spark, data_dir)).select(
+    return secret_scan.find_secrets(read_documents(spark, data_dir), whole_assignments=True).select(
         "doc_id",
         *(F.size(of_kinds(kind)).cast("long").alias(f"n_{kind}") for kind in kinds),
         F.sha2(listed(of_kinds(*kinds)), 256).alias("base_sha256"),

@@ -91,15 +91,22 @@ def lowest_safe_threshold(counts: Sequence[int], false_discovery_rate: float) ->
     return min(safe, default=THRESHOLDS[0])
 
 
-def find_secrets(docs: DataFrame, false_discovery_rate: float = 0.05) -> DataFrame:
+def find_secrets(
+    docs: DataFrame, false_discovery_rate: float = 0.05, *, whole_assignments: bool = False
+) -> DataFrame:
     """Add the ``secrets`` of each whole ``text``, in order of their start and then of ``KINDS``.
 
     Each is a struct of ``kind``, ``start`` and exclusive ``end``, in code points. Spans of two
     kinds may overlap, and an assignment's span is its value alone. A null or empty text has none,
     and a long one is scanned to its end. Repeated rows each get the same result and an empty table
     none. A column named ``secrets`` is replaced. Texts are read twice and never shuffled.
+
+    Args:
+        whole_assignments: begin an assignment's span at its name, where the pattern's match begins.
     """
-    return docs.withColumn("secrets", secret_spans("text", calibrate(docs, false_discovery_rate)))
+    thresholds = calibrate(docs, false_discovery_rate)
+    spans = secret_spans("text", thresholds, whole_assignments=whole_assignments)
+    return docs.withColumn("secrets", spans)
 
 
 def redact_secrets(
@@ -113,13 +120,17 @@ def redact_secrets(
     return docs.withColumn("text", redacted(F.col("text"), spans, placeholder))
 
 
-def secret_spans(text: Column | str, thresholds: Mapping[str, float]) -> Column:
+def secret_spans(
+    text: Column | str, thresholds: Mapping[str, float], *, whole_assignments: bool = False
+) -> Column:
     """The spans that ``find_secrets`` adds, for thresholds from ``calibrate``."""
     text = F.coalesce(text, F.lit(""))
 
+    def value_length(assignment: Column) -> Column:
+        return F.length(F.regexp_extract(assignment["value"], ASSIGNMENT, 2))
+
     def assigned_value(assignment: Column) -> Column:
-        length = F.length(F.regexp_extract(assignment["value"], ASSIGNMENT, 2))
-        return assignment.withField("start", assignment.end - length)
+        return assignment.withField("start", assignment.end - value_length(assignment))
 
     def tagged(kind: str, spans: Column) -> Column:
         place = F.lit(KINDS.index(kind))
@@ -138,10 +149,9 @@ def secret_spans(text: Column | str, thresholds: Mapping[str, float]) -> Column:
         )
 
     assignments = F.when(text.rlike(_LONG_VALUE), matches(text, ASSIGNMENT)).otherwise(F.array())
-    assigned = F.filter(
-        F.transform(assignments, assigned_value),
-        lambda span: span.end - span.start >= MIN_ASSIGNED_LENGTH,
-    )
+    assigned = F.filter(assignments, lambda match: value_length(match) >= MIN_ASSIGNED_LENGTH)
+    if not whole_assignments:
+        assigned = F.transform(assigned, assigned_value)
     in_tokens = F.flatten(F.transform(matches(text, LONG_TOKEN), in_token))
     return F.transform(F.sort_array(F.concat(tagged("assign", assigned), in_tokens)), named)
 
