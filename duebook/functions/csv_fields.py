@@ -22,7 +22,7 @@ def line_content(line: Column) -> Column:
 
 def has_odd_quotes(line: Column) -> Column:
     """Whether a quote has no partner on the line, as where a record starts or stops spanning."""
-    return F.regexp_count(line, F.lit('"')) % 2 == 1
+    return _occurrences(line, '"') % 2 == 1
 
 
 def opens_field(line: Column) -> Column:
@@ -43,8 +43,23 @@ def split_fields(line: Column) -> Column:
     )
 
 
+def is_malformed(line: Column) -> Column:
+    """Whether a quote does anything but enclose a field."""
+    return line.contains('"') & ~line.rlike(_WELL_FORMED)
+
+
+def field_count(line: Column) -> Column:
+    """How many fields a well-formed line has. One without quotes is not taken apart for this."""
+    quoted_fields = F.regexp_count(F.concat(line, F.lit(",")), F.lit(f"{_FIELD},"))
+    return F.when(~line.contains('"'), _occurrences(line, ",") + 1).otherwise(quoted_fields)
+
+
 def unquote(field: Column) -> Column:
     """The text of a field from ``split_fields``."""
     enclosed = F.substring(field, 2, F.length(field) - 2)
     unescaped = F.replace(enclosed, F.lit('""'), F.lit('"'))
     return F.when(field.startswith('"'), unescaped).otherwise(field)
+
+
+def _occurrences(line: Column, ascii_character: str) -> Column:
+    return F.octet_length(line) - F.octet_length(F.replace(line, F.lit(ascii_character)))

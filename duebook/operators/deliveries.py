@@ -7,7 +7,13 @@ turned into a small layout and joined to the lines, so a file of any length is r
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from duebook.functions.csv_fields import line_content, split_fields, unquote
+from duebook.functions.csv_fields import (
+    field_count,
+    is_malformed,
+    line_content,
+    split_fields,
+    unquote,
+)
 from duebook.operators.cleaning import null_missing
 from duebook.operators.ordered import OrderedGroups
 from duebook.operators.skew import look_up
@@ -23,11 +29,13 @@ def file_layouts(lines: DataFrame) -> DataFrame:
     The header is the first line with any content. It must name each field exactly once.
     """
     # Only a line that names a field can be a sound header; the others are compared without text.
+    # Choosing a text takes a sort, so the lines are first reduced to a few for each file.
     content = F.col("content")
     candidate = F.when(content.contains(TRANSACTION_FIELDS[0]), content).otherwise("")
     headers = (
         _with_content(lines)
-        .select("file_id", "line_no", candidate.alias("content"))
+        .groupBy("file_id", candidate.alias("content"))
+        .agg(F.min("line_no").alias("line_no"))
         .groupBy("file_id")
         .agg(F.min("line_no").alias("header_line"), F.min_by(content, "line_no").alias("content"))
         .withColumn("names", F.transform(split_fields(content), unquote))
@@ -88,8 +96,8 @@ def _with_content(lines: DataFrame) -> DataFrame:
 
 
 def _rejection_reason() -> Column:
-    cells = F.col("cells")
-    line_fault = F.when(cells.isNull(), "malformed_line").when(
-        F.size(cells) > F.col("width"), "too_many_fields"
+    content = F.col("content")
+    line_fault = F.when(is_malformed(content), "malformed_line").when(
+        field_count(content) > F.col("width"), "too_many_fields"
     )
     return F.coalesce("header_fault", line_fault)

@@ -20,7 +20,7 @@ from duebook.operators.deliveries import LINE_ORDER, file_layouts
 from duebook.operators.ordered import OrderedGroups
 from duebook.operators.skew import look_up
 from duebook.sources.scratch import materialize, materialize_counted, materialize_outcome, release
-from duebook.sources.sizes import measured
+from duebook.sources.sizes import is_small, measured
 
 _SPAN = ["file_id", "first_line"]
 _NUMBERS_AT_ONCE = 4096
@@ -43,7 +43,11 @@ def join_broken_records(lines: DataFrame) -> DataFrame:
     release(odd)
     in_order = F.sort_array(F.collect_list(F.struct("line_no", "line_text")))["line_text"]
     records = joined.groupBy(*_SPAN).agg(F.array_join(in_order, "\n"))
-    others = look_up(lines, joined.select(*LINE_ORDER), LINE_ORDER, "left_anti")
+    taken = joined.select(*LINE_ORDER)
+    others = look_up(lines, taken, LINE_ORDER, "left_anti")
+    if not is_small(taken):
+        # Stored, or every later pass over the lines would shuffle them again.
+        others = materialize(others, "single-lines")
     return others.unionByName(records.toDF(*LINE_ORDER, "line_text"))
 
 

@@ -5,24 +5,39 @@ from pyspark.sql import functions as F
 
 from duebook.functions.csv_fields import closes_field, has_odd_quotes, line_content, opens_field
 from duebook.sources.scratch import materialize, materialize_counted, release, scratch_folder
+from duebook.sources.sizes import estimated_bytes, is_small, split_bytes
 
 _SPLIT = ["source_file", "split_start"]
+_MIN_TASKS_PER_CORE = 2
 
 
 def read_lines(spark: SparkSession, path: str) -> DataFrame:
     """Text files as a table of ``file_id``, ``line_no`` and ``line_text``; the path is the id.
 
     Lines are numbered from the line counts of the file's earlier splits, without sorting the file.
+    Small files share tasks, whose number follows the bytes to be read and not the number of files.
     """
-    lines = materialize(_positioned_lines(spark, path, F.lit(True)), "lines")
+    text = _text(spark, path)
+    tasks = max(
+        _MIN_TASKS_PER_CORE * spark.sparkContext.defaultParallelism,
+        estimated_bytes(text) // split_bytes(spark) + 1,
+    )
+    lines = materialize(_positioned_lines(text).coalesce(tasks), "lines")
     splits_so_far = Window.partitionBy("source_file").orderBy("split_start")
     lines_so_far = F.sum(F.count("*")).over(splits_so_far)
     offsets = lines.groupBy(*_SPLIT).agg((lines_so_far - F.max("position")).alias("offset"))
-    return lines.join(materialize(offsets, "line-offsets"), _SPLIT).select(
+    offsets = materialize(offsets, "line-offsets")
+    numbered = lines.join(offsets, _SPLIT).select(
         F.col("source_file").alias("file_id"),
         (F.col("position") + F.col("offset")).alias("line_no"),
         "line_text",
     )
+    if is_small(offsets):
+        return numbered
+    # Stored, or every later pass over the lines would shuffle them again.
+    numbered = materialize(numbered, "numbered-lines")
+    release(lines, offsets)
+    return numbered
 
 
 def cut_between_records(spark: SparkSession, path: str, which: Column) -> str:
@@ -35,7 +50,8 @@ def cut_between_records(spark: SparkSession, path: str, which: Column) -> str:
         which: a condition on ``_metadata`` that chooses the files.
     """
     folder = scratch_folder(spark, "csv-parts")
-    lines, line_count = materialize_counted(_positioned_lines(spark, path, which), "lines")
+    chosen = _text(spark, path).where(which)
+    lines, line_count = materialize_counted(_positioned_lines(chosen), "lines")
     if line_count:
         splits = materialize(_parts_of_splits(lines), "splits")
         is_own = F.col("position") > F.col("starts_after")
@@ -97,15 +113,15 @@ def _quoting_of_splits(lines: DataFrame) -> DataFrame:
     )
 
 
-def _positioned_lines(spark: SparkSession, path: str, which: Column) -> DataFrame:
+def _text(spark: SparkSession, path: str) -> DataFrame:
+    return spark.read.text(path, lineSep="\n")
+
+
+def _positioned_lines(text: DataFrame) -> DataFrame:
     """A retried task reads the same splits and so gives their lines the same positions."""
-    return (
-        spark.read.text(path, lineSep="\n")
-        .where(which)
-        .select(
-            F.col("_metadata.file_path").alias("source_file"),
-            F.col("_metadata.file_block_start").alias("split_start"),
-            F.monotonically_increasing_id().alias("position"),
-            F.col("value").alias("line_text"),
-        )
+    return text.select(
+        F.col("_metadata.file_path").alias("source_file"),
+        F.col("_metadata.file_block_start").alias("split_start"),
+        F.monotonically_increasing_id().alias("position"),
+        F.col("value").alias("line_text"),
     )

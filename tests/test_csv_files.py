@@ -10,12 +10,12 @@ from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from duebook import schemas
-from duebook.operators import cleaning, deliveries, star
+from duebook.operators import cleaning, deliveries, line_breaks, star
 from duebook.plans import feed
 from duebook.sources import csv_files, text_lines
 from duebook.sources.warehouse import UnfinishedTableError
 from tests import plain_csv
-from tests.helpers import frame, in_order, rows, session_settings, staged
+from tests.helpers import frame, in_order, plan_of, rows, session_settings, staged
 
 HEADER = ",".join(schemas.TRANSACTION_FIELDS)
 SPARK_FAILURES = (Py4JJavaError, PySparkException)
@@ -231,6 +231,31 @@ def test_lines_are_numbered_across_splits(spark, tmp_path, tiny_splits):
     ]
 
 
+def test_many_small_files_share_a_few_tasks(spark, tmp_path):
+    count = 10 * spark.sparkContext.defaultParallelism
+    for number in range(count):
+        write_file(tmp_path / f"{number}.csv", "1", "2")
+    with session_settings(spark, {"spark.sql.files.openCostInBytes": "128m"}):
+        lines = text_lines.read_lines(spark, str(tmp_path))
+    assert rows(lines, "line_no", "line_text") == [(1, "1")] * count + [(2, "2")] * count
+    assert len(lines.inputFiles()) < count / 2
+
+
+def test_further_passes_do_not_shuffle_all_lines_again(spark, tmp_path, as_if_large):
+    path = write_file(tmp_path / "raw.csv", HEADER, line(1, '"C\n1"'), line(2))
+    lines = text_lines.read_lines(spark, path)
+    joined = line_breaks.join_broken_records(lines)
+    assert "Join" not in plan_of(lines) + plan_of(joined)
+    assert rows(joined, "line_no") == [(1,), (2,), (4,)]
+
+
+def test_lines_are_rejected_without_being_split_into_fields(spark, tmp_path, as_if_large):
+    lines = [HEADER, line(1), line(2) + ",", line(3, '"C,3"'), line(4, '"C,4"') + ',""']
+    _, rejected = csv_files.read_raw_csv(spark, write_file(tmp_path / "raw.csv", *lines))
+    assert "split(" not in plan_of(rejected)
+    assert rows(rejected, "line_no", "reason") == [(3, "too_many_fields"), (5, "too_many_fields")]
+
+
 def test_files_and_lines_are_rejected_with_a_reason(spark, any_size):
     files = [
         ["", HEADER, line(1), "2,C2", HEADER, line(3) + ",", line(4, '"C4'), "\r"],
