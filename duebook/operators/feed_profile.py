@@ -1,7 +1,7 @@
 """Profiles of the feed: before cleaning, after cleaning and per day of delivery."""
 
 import operator
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
@@ -10,7 +10,9 @@ from pyspark.sql import functions as F
 from duebook.functions import parsing
 from duebook.functions.dates import utc_day
 from duebook.operators.cleaning import FEED_ORDER, coerce_id, typed_fields
+from duebook.operators.repeats import separate_unique
 from duebook.schemas import DETAIL_FIELDS, TRANSACTION_FIELDS
+from duebook.sources.sizes import is_plain_scan, is_small
 
 LATE_AFTER_DAYS = 30
 
@@ -62,11 +64,19 @@ def profiled_first_records(raw: DataFrame, order: Sequence[str] = FEED_ORDER) ->
     """``cleaning.first_records``, with the counts from which the raw quality report adds up.
 
     The counts of the discarded repeats ride along with the record that is kept, so cleaning and
-    profiling share one scan and one shuffle.
+    profiling share one scan and one shuffle. A large feed that is cheap to read again is first
+    searched for ids that may repeat, and only their records are sorted and shuffled.
     """
+    records, unique = coerce_id(raw), None
+    if not is_small(raw) and is_plain_scan(raw):
+        unique, records = separate_unique(records, "transaction_id")
     first = F.min_by(F.struct(*DETAIL_FIELDS), F.struct(*order)).alias("first")
-    per_id = coerce_id(raw).groupBy("transaction_id").agg(first, *_receipt_counts())
-    return typed_fields(per_id.select("*", "first.*").drop("first"))
+    per_id = records.groupBy("transaction_id").agg(first, *_receipt_counts())
+    firsts = per_id.select("*", "first.*").drop("first")
+    if unique is not None:
+        own_counts = _receipt_counts(lambda holds: holds.cast("long"))
+        firsts = firsts.unionByName(unique.select(*TRANSACTION_FIELDS, *own_counts))
+    return typed_fields(firsts)
 
 
 def raw_quality_measures() -> list[Column]:
@@ -97,13 +107,13 @@ def daily_feed_quality(raw: DataFrame, late_after_days: int = LATE_AFTER_DAYS) -
     )
 
 
-def _receipt_counts() -> list[Column]:
+def _receipt_counts(count_if: Callable[[Column], Column] = F.count_if) -> list[Column]:
     """Aggregates of records with typed ids: how many there are and how many lack each field."""
     missing = {name: parsing.is_missing(F.col(name)) for name in DETAIL_FIELDS}
     missing["transaction_id"] = F.col("transaction_id").isNull()
     return [
-        F.count("*").alias("rows_received"),
-        *(F.count_if(missing[name]).alias(f"missing_{name}") for name in TRANSACTION_FIELDS),
+        count_if(F.lit(True)).alias("rows_received"),
+        *(count_if(missing[name]).alias(f"missing_{name}") for name in TRANSACTION_FIELDS),
     ]
 
 

@@ -34,14 +34,20 @@ class CleanedFeed:
 
 
 def clean_feed(
-    raw: DataFrame, output: str, order: Sequence[str] = cleaning.FEED_ORDER
+    raw: DataFrame,
+    output: str,
+    order: Sequence[str] = cleaning.FEED_ORDER,
+    compression: str | None = None,
 ) -> CleanedFeed:
     """Profile and clean raw records, which the ``order`` columns put in order of delivery.
 
     Replaces ``raw_quality_report``, ``clean_csv`` and ``clean_quality_report`` in ``output``. The
-    feed is read once: its profile is observed as the rows pass to the CSV writer, and Spark counts
-    each task of a writing stage once however often it runs. Clean rows and their ids are counted
-    in the stored extract. Null cells are counted at the writer, as CSV stores empty text like them.
+    feed's profile is observed as the rows pass to the CSV writer, and Spark counts each task of a
+    writing stage once however often it runs. Clean rows and their ids are counted in the stored
+    extract. Null cells are counted at the writer, as CSV stores empty text like them.
+
+    Args:
+        compression: a codec for the extract's parts, such as ``gzip``; by default they are plain.
     """
     spark, csv_path = raw.sparkSession, f"{output}/clean_csv"
     received, written = Observation(), Observation()
@@ -49,7 +55,7 @@ def clean_feed(
     profiled = first_records.observe(received, *feed_profile.raw_quality_measures())
     null_cells = feed_profile.missing_values().alias("remaining_missing_values")
     clean = cleaning.drop_incomplete(profiled).observe(written, null_cells)
-    csv_files.write_clean_csv(clean, csv_path)
+    csv_files.write_clean_csv(clean, csv_path, compression)
 
     extract = csv_files.read_clean_csv(spark, csv_path)
     firsts = received.get["rows_received"] - received.get["duplicate_transaction_ids"]

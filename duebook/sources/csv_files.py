@@ -12,8 +12,8 @@ from duebook.sources.sizes import estimated_bytes, split_bytes
 from duebook.sources.text_lines import cut_between_records, read_lines
 from duebook.sources.warehouse import UnfinishedTableError
 
-# Parts of this many records fit one split, so they can be read back without being cut first.
-MAX_RECORDS_PER_PART = 1_000_000
+# Room allowed for a record, so that a part fits one split and is read back without being cut first.
+RECORD_BYTES = 128
 
 _CLEAN_DIALECT = {
     "header": True,
@@ -34,18 +34,23 @@ def read_raw_csv(spark: SparkSession, path: str) -> tuple[DataFrame, DataFrame]:
     return split_lines(join_broken_records(read_lines(spark, path)))
 
 
-def write_clean_csv(transactions: DataFrame, path: str) -> None:
+def write_clean_csv(transactions: DataFrame, path: str, compression: str | None = None) -> None:
     """Replace the clean extract at ``path``: a folder of CSV parts, each with a header."""
-    write_csv(transactions.select(*schemas.TRANSACTION_FIELDS), path)
+    write_csv(transactions.select(*schemas.TRANSACTION_FIELDS), path, compression)
 
 
-def write_csv(rows: DataFrame, path: str) -> None:
-    """Replace ``path`` by any table in the clean extract's dialect, which alters no text."""
+def write_csv(rows: DataFrame, path: str, compression: str | None = None) -> None:
+    """Replace ``path`` by any table in the clean extract's dialect, which alters no text.
+
+    Args:
+        compression: a codec such as ``gzip``. ``read_clean_csv`` tells it from the parts' names.
+    """
+    records_per_part = split_bytes(rows.sparkSession) // RECORD_BYTES + 1
     (
         rows.write.mode("overwrite")
         .options(**_CLEAN_DIALECT, ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False)
-        .options(lineSep="\n", emptyValue="", maxRecordsPerFile=MAX_RECORDS_PER_PART)
-        .csv(path)
+        .options(lineSep="\n", emptyValue="", maxRecordsPerFile=records_per_part)
+        .csv(path, compression=compression)
     )
 
 

@@ -18,6 +18,11 @@ def is_small(rows: DataFrame) -> bool:
     return estimated_bytes(rows) <= _broadcast_limit(rows)
 
 
+def is_plain_scan(rows: DataFrame) -> bool:
+    """Whether the rows come straight from files, so that reading them again repeats no work."""
+    return rows._jdf.queryExecution().optimizedPlan().nodeName() == "LogicalRelation"
+
+
 def measured(rows: DataFrame, label: str) -> DataFrame:
     """The same rows with a size that ``is_small`` can trust.
 

@@ -39,12 +39,17 @@ _MART_MONTH = "`year` * 100 + `month`"
 
 @dataclass(frozen=True)
 class Table:
-    """A table of the warehouse. One with a ``month_sql`` can be stored month by month."""
+    """A table of the warehouse. One with a ``month_sql`` can be stored month by month.
+
+    A ``bulky`` one has a row per transaction and is compressed with Zstandard. The others keep the
+    session's codec, because the size of their files decides whether they are broadcast.
+    """
 
     layer: str
     name: str
     schema: StructType
     month_sql: str | None = None
+    bulky: bool = False
 
     def __str__(self) -> str:
         return f"{self.layer}.{self.name}"
@@ -54,14 +59,14 @@ class Table:
         return F.coalesce(F.expr(self.month_sql).cast("int"), F.lit(NO_MONTH))
 
 
-STAGING = Table("staging", "transactions", schemas.TRANSACTION)
+STAGING = Table("staging", "transactions", schemas.TRANSACTION, bulky=True)
 DIM_CUSTOMER = Table("dw", "dim_customer", schemas.CUSTOMER)
 DIM_POLICY = Table("dw", "dim_policy", schemas.POLICY)
 DIM_DATE = Table("dw", "dim_date", schemas.DATE)
-FACT_TRANSACTION = Table("dw", "fact_transaction", schemas.FACT, _FACT_MONTH)
+FACT_TRANSACTION = Table("dw", "fact_transaction", schemas.FACT, _FACT_MONTH, bulky=True)
 POLICY_HISTORY = Table("dw", "policy_history", schemas.POLICY_VERSION)
-PAYMENT_MART = Table("mart", "operations_payment_mart", schemas.MART, _MART_MONTH)
-CURRENT_STATE_MART = Table("mart", "current_state_mart", schemas.MART, _MART_MONTH)
+PAYMENT_MART = Table("mart", "operations_payment_mart", schemas.MART, _MART_MONTH, bulky=True)
+CURRENT_STATE_MART = Table("mart", "current_state_mart", schemas.MART, _MART_MONTH, bulky=True)
 
 CORE_TABLES = (STAGING, DIM_CUSTOMER, DIM_POLICY, DIM_DATE, FACT_TRANSACTION, PAYMENT_MART)
 TABLES = (*CORE_TABLES, POLICY_HISTORY, CURRENT_STATE_MART)
@@ -243,6 +248,8 @@ class Warehouse:
             # Without this, every task would write a file for every month. Large months are split.
             clustered = rows.withColumn(MONTH, table.month()).hint("rebalance", MONTH)
             writer = clustered.write.partitionBy(MONTH)
+        if table.bulky:
+            writer = writer.option("compression", "zstd")
         return writer.format("parquet").mode("overwrite").option("partitionOverwriteMode", "static")
 
     def _live(self, table: Table) -> dict:

@@ -120,6 +120,17 @@ def test_files_that_each_fit_a_split_are_read_where_they_lie(spark, tmp_path, ti
     assert all(str(tmp_path) in path for path in extract.inputFiles())
 
 
+@pytest.mark.parametrize("compression", [None, "gzip"])
+def test_an_extract_is_written_in_parts_that_need_no_cutting(spark, tmp_path, compression):
+    extract = staged(spark, *[{"province": 'a "b",\nc'}] * 60).coalesce(1)
+    with splits_of(spark, 2000):
+        csv_files.write_clean_csv(extract, str(tmp_path), compression)
+        read_back = csv_files.read_clean_csv(spark, str(tmp_path))
+    assert rows(read_back) == rows(extract)
+    suffix = ".csv.gz" if compression else ".csv"
+    assert all(str(tmp_path) in path and path.endswith(suffix) for path in read_back.inputFiles())
+
+
 def test_what_a_failed_export_leaves_is_not_taken_for_an_empty_extract(spark, tmp_path):
     extract = staged(spark, {}).coalesce(1)
     csv_files.write_clean_csv(extract, str(tmp_path))
